@@ -1,0 +1,29 @@
+"""Finding the keys that hold a large share of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.names import columns
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """List the keys that hold more than ``share`` of all rows, with their ``row_count``.
+
+    A Misra-Gries summary of about ``1 / share`` counters per task names candidates and misses no
+    heavy key. A second scan counts only those. Nothing that grows with the number of distinct keys
+    is shuffled. Null is a value like any other.
+    """
+    # A null adds nothing to a hash, so different keys may share one. That only adds candidates.
+    hashed = rows.select(*columns(keys), F.xxhash64(*columns(keys)).alias("_hash"))
+    candidates = hashed.freqItems(["_hash"], share).select(F.explode("_hash_freqItems").alias("_hash"))
+    total = rows.agg(F.count("*")).scalar()
+    return (
+        hashed.join(F.broadcast(candidates), "_hash", "left_semi")
+        .groupBy(*columns(keys))
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") > total * share)
+    )
