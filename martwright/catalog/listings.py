@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import equals_ignoring_case
 from martwright.functions.types import type_classes, type_declaration, type_label, type_spelling
 from martwright.operators.joins import KeyedRows
+from martwright.session import checkpoint
 
 RELATION_NAME = ("table_catalog", "table_schema", "table_name")
 _SIZES = ("character_maximum_length", "numeric_precision", "numeric_scale")
@@ -130,10 +131,13 @@ def staging_drift(columns: DataFrame, suffix: str) -> DataFrame:
     Gives one row per column that is ``missing`` from the staging table, ``extra`` in it, or
     ``retyped``. Of columns whose names differ only in case, the first by position counts.
     """
+    columns = columns.drop(*_SIZES)
     staged = columns.where(F.col("table_name").endswith(suffix)).withColumn(
         "table_name", F.left("table_name", F.length("table_name") - len(suffix))
     )
-    targets = KeyedRows(columns, RELATION_NAME).found_in(staged)
+    # Both sides are a small part of the listing, and are used more than once.
+    staged = checkpoint(staged)
+    targets = checkpoint(KeyedRows(columns, RELATION_NAME).found_in(staged))
     staged = KeyedRows(staged, RELATION_NAME).found_in(targets)
     both = targets.withColumn("is_staged", F.lit(False)).unionByName(
         staged.withColumn("is_staged", F.lit(True))

@@ -17,13 +17,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from martwright.errors import ReadOnlyRelationError, RelationExistsError
 from martwright.functions.names import quote_name, quote_text
-from martwright.session import session_settings, shared_folder
+from martwright.session import session_settings
 
 TABLE = "table"
 VIEW = "view"
 
 # The field metadata in which Spark keeps varchar(n), which a DataFrame shows as plain string.
 _SIZED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+_LAST_RUN = "martwright.last_run"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,14 @@ class Layout:
         fields = [StructField(column.name, column.dataType) for column in rows.schema]
         return cls(StructType(fields), partition_by)
 
+    def after_run(self, run: int) -> Layout:
+        """Note a run's number in a property, which takes effect together with that run's rows."""
+        return replace(self, properties={**self.properties, _LAST_RUN: str(run)})
+
+    def has_run(self, run: int) -> bool:
+        """Tell whether this run or a later one has been written."""
+        return _LAST_RUN in self.properties and run <= int(self.properties[_LAST_RUN])
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -55,14 +64,18 @@ class Schema:
     catalog: str = "spark_catalog"
     read_only: bool = False
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Schema:
-        """Name a schema that no other run uses, in the shared folder. It is not created yet."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", shared_folder(spark))
-
     def __str__(self) -> str:
         return f"{quote_name(self.catalog)}.{quote_name(self.name)}"
 
+    @property
+    def location(self) -> str:
+        """The folder of an existing schema's data."""
+        return self.spark.catalog.getDatabase(str(self)).locationUri
+
+    def for_sources(self) -> Schema:
+        """Name the schema beside this one in which its models' sources are registered."""
+        return replace(self, name=f"{self.name}_sources")
+
     def relation(self, name: str) -> Relation:
         """Name a table or view in this schema, whether or not it exists."""
         return Relation(self, name)
@@ -146,8 +159,11 @@ class Relation:
         """Read columns, partitioning, comments and properties from the catalog."""
         details = self._details()
         partition_columns = details.get("partition_columns") or [None]
-        if len(partition_columns) > 1:
-            raise ValueError(f"{self} is partitioned by several columns; only one is supported")
+        is_plain = details.get("provider", "").lower() == "parquet" and "num_buckets" not in details
+        if not is_plain or len(partition_columns) > 1:
+            raise ValueError(
+                f"{self} must be an unbucketed Parquet table with at most one partition column"
+            )
         return Layout(
             self.columns(),
             partition_columns[0],
@@ -163,10 +179,6 @@ class Relation:
         """Return the stored description of the relation itself."""
         return self._details().get("comment") or None
 
-    def is_partitioned(self) -> bool:
-        """Tell whether the table has partition columns."""
-        return bool(self._details().get("partition_columns"))
-
     def create(self, layout: Layout) -> None:
         """Create an empty Parquet table. An overwrite replaces only the partitions it writes."""
         self.require_writable()
@@ -177,8 +189,7 @@ class Relation:
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({quote_name(layout.partition_by)})")
         if layout.properties:
-            pairs = (f"{quote_text(k)} = {quote_text(v)}" for k, v in layout.properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+            clauses.append(_properties_clause(layout.properties))
         self.spark.sql(" ".join(clauses) + _comment_clause(layout.comment))
 
     def define_view(
@@ -202,6 +213,18 @@ class Relation:
             self.require_writable()
             self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({', '.join(definitions)})")
 
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        """Add or change table properties."""
+        if properties:
+            self.require_writable()
+            self.spark.sql(f"ALTER TABLE {self} SET {_properties_clause(properties)}")
+
+    def drop_partition(self, name: str, value: str | None) -> None:
+        """Drop the partition in which a column has this value, given as text, if there is one."""
+        self.require_writable()
+        partition = f"{quote_name(name)} = {quote_text(value)}"
+        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({partition})")
+
     def drop(self, kind: str | None = None) -> None:
         """Drop the relation if it exists. No kind means a table, and the wrong kind is an error."""
         if kind not in (None, TABLE, VIEW):
@@ -268,6 +291,11 @@ def _comment_clause(comment: str | None) -> str:
     return f" COMMENT {quote_text(comment)}" if comment else ""
 
 
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    pairs = (f"{quote_text(name)} = {quote_text(value)}" for name, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
 def _parsing_settings(view_details: Mapping[str, Any]) -> dict[str, str]:
     """Pick the settings stored with a view that decide what its text means."""
     stored = view_details.get("view_creation_spark_configuration", {})

@@ -1,32 +1,30 @@
-"""Strict reading of JSON text into variants."""
+"""Strict reading of JSON text into variants.
+
+``try_parse_json`` stops after the first value, so it accepts ``{} rest``. Here a text is parsed as
+the first item of an array whose second item is a seal, made from the text's own hash. The parser
+reaches the seal only if nothing else follows the value.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value, and give null for anything else.
-
-    ``try_parse_json`` stops after the first value, so it accepts ``{} rest``. Here the text is
-    parsed as the first item of an array whose second item is the text's hash: the parser gets to
-    that item only if nothing else follows the value.
-    """
+    """Parse text that is exactly one JSON value, and give null for anything else."""
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
-
-    # Mapping over a one-item array lets both lookups share one parse.
-    return F.transform(F.array(sealed), unseal)[0]
+    items = _parse_pair(text, seal, "variant")
+    return _once(items, lambda pair: F.when(F.get(pair, 1).try_cast("bigint") == seal, pair[0]))
 
 
 def json_members(text: Column) -> Column:
-    """Map the top-level keys of one strictly valid JSON object to their values, else null."""
-    return strict_json(text).try_cast("map<string,variant>")
+    """Map the top-level keys of exactly one JSON object to their values, else give null."""
+    seal = F.xxhash64(text)
+    items = _parse_pair(text, F.concat(F.lit('{"":'), seal, F.lit("}")), "map<string,variant>")
+    return _once(items, lambda pair: F.when(F.get(pair, 1)[""].try_cast("bigint") == seal, pair[0]))
 
 
 def json_string(value: Column) -> Column:
@@ -43,3 +41,13 @@ def json_number(value: Column) -> Column:
 def is_absent(value: Column) -> Column:
     """Tell whether a member is missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
+
+
+def _parse_pair(first: Column, second: Column, item_type: str) -> Column:
+    array = F.try_parse_json(F.concat(F.lit("["), first, F.lit(","), second, F.lit("]")))
+    return F.try_variant_get(array, "$", f"array<{item_type}>")
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once, however often ``use`` mentions it."""
+    return F.transform(F.array(costly), use)[0]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.catalog.docs import Docs, stored_docs
-from martwright.catalog.relations import VIEW, Layout, Schema
+from martwright.catalog.relations import VIEW, Layout
+from martwright.catalog.scratch import scratch_schema
 from martwright.jobs.support import (
     START_OF_APRIL,
     arrivals_by_run,
@@ -93,7 +94,7 @@ def persist_docs(spark: SparkSession, data_dir: str) -> DataFrame:
         "Each user's events by type",
         {"user_id": "Who acted; null if anonymous", "event_count": "Rows, repeats included"},
     )
-    schema = Schema.scratch(spark, "described")
+    schema = scratch_schema(spark, "described")
     for model in (draft, replace(draft, docs=final)):
         Project([RAW_EVENTS], [model]).run(schema, data_dir)
     return stored_docs(schema.relation(draft.name))
@@ -110,7 +111,8 @@ def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, candidate in enumerate([deliveries, identified.missing_from(repeated)], start=1):
         verdict = publish_checked(live, candidate, KEY_CHECKS)
         failures = verdict.failures(Unique.name), verdict.failures(NotNull.name)
-        lines.append((attempt, verdict.candidate_rows, *failures, verdict.passed, live.read().count()))
+        live_rows = live.read().count()
+        lines.append((attempt, verdict.candidate_rows, *failures, verdict.passed, live_rows))
     return report_frame(
         spark,
         lines,

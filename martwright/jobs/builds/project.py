@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Relation, Schema
+from martwright.catalog.relations import Relation
+from martwright.catalog.scratch import scratch_schema
 from martwright.jobs.support import build_model
 from martwright.warehouse.project import CORE_MODELS, EVENT_WAREHOUSE
 
@@ -19,7 +20,7 @@ _EVENT_COUNTS = {"stg_event_summary": "event_count", "top_platform_events": "eve
 
 def project_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four core models twice over, and report each one's kind, rows and events."""
-    schema = Schema.scratch(spark, "project")
+    schema = scratch_schema(spark, "project")
     EVENT_WAREHOUSE.run(schema, data_dir, _CORE)
     EVENT_WAREHOUSE.run(schema, data_dir, _CORE)
     return reduce(DataFrame.unionByName, [_coverage(schema.relation(name)) for name in _CORE])
@@ -27,14 +28,14 @@ def project_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the incremental event table, and report which of its declared checks it passes."""
-    schema = Schema.scratch(spark, "project")
+    schema = scratch_schema(spark, "project")
     EVENT_WAREHOUSE.run(schema, data_dir, ["events_incremental"])
     return EVENT_WAREHOUSE.test(schema, data_dir, ["events_incremental"])
 
 
 def project_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four core models, and produce their data dictionary from the live catalog."""
-    schema = Schema.scratch(spark, "project")
+    schema = scratch_schema(spark, "project")
     EVENT_WAREHOUSE.run(schema, data_dir, _CORE)
     return EVENT_WAREHOUSE.docs(schema).drop("table_database", "table_schema")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.catalog.relations import Schema
+from martwright.catalog.scratch import scratch_schema
 from martwright.jobs.support import build_model, copy_of_stored_events
 from martwright.plans.incremental import DELETE_INSERT, Incremental
 from martwright.plans.model import Model
@@ -21,7 +21,7 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each past load, reading a read-only schema's table by its full name."""
-    archive = STORED_EVENTS.register(Schema.scratch(spark, "archive"), data_dir)
+    archive = STORED_EVENTS.register(scratch_schema(spark, "archive"), data_dir)
     return run_statement(
         spark, f"SELECT loaded_at, count(*) AS row_count FROM {archive} GROUP BY loaded_at"
     )

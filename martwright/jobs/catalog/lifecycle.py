@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog.relations import TABLE, VIEW, Schema
+from martwright.catalog.scratch import scratch_schema
 from martwright.jobs.support import copy_of_stored_events
 from martwright.plans.tables import replace_table, replace_view
 from martwright.session import report_frame
@@ -53,7 +54,7 @@ def truncate_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap a new table into place by renaming, and move the old one to an archive schema."""
     live = copy_of_stored_events(spark, data_dir, "live")
-    main, archive = live.schema, Schema.scratch(spark, "archive").create()
+    main, archive = live.schema, scratch_schema(spark, "archive").create()
     incoming, previous, draft = map(main.relation, ["incoming", "previous", "draft"])
     replace_table(incoming, RAW_EVENTS.read(spark, data_dir))
 
@@ -79,7 +80,7 @@ def rename_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a schema before each of two loads. The second time keeps what the first stored."""
-    schema = Schema.scratch(spark, "landing")
+    schema = scratch_schema(spark, "landing")
     lines = [("absent", *_contents(schema))]
     for source in (STORED_EVENTS, EVENT_BATCHES):
         replace_table(schema.create().relation(source.name), source.read(spark, data_dir))
@@ -98,8 +99,8 @@ def drop_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill two schemas, create them again, drop one twice and bring it back, reporting each stage."""
-    prod, dev = Schema.scratch(spark, "prod"), Schema.scratch(spark, "dev")
+    """Fill two schemas, create them again, then drop one twice and bring it back empty."""
+    prod, dev = scratch_schema(spark, "prod"), scratch_schema(spark, "dev")
     lines = []
 
     def report(stage: int) -> None:

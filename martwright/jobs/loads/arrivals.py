@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Relation, Schema
+from martwright.catalog.relations import Relation
+from martwright.catalog.scratch import scratch_schema
 from martwright.errors import AmbiguousMergeError
 from martwright.jobs.support import (
     LOAD_TIMES,
@@ -90,7 +91,7 @@ def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote a model from a view to an incremental table, then append newer events to it."""
     target = new_relation(spark, "events")
-    stored = STORED_EVENTS.register(Schema.scratch(spark, "sources"), data_dir)
+    stored = STORED_EVENTS.register(scratch_schema(spark, "sources"), data_dir)
     replace_view(target, f"SELECT * FROM {stored}")
     settings = replace(MERGE_NEWER_EVENTS, strategy=APPEND)
     for run, visible in visible_by_run(RAW_EVENTS.read(spark, data_dir), [START_OF_APRIL]):

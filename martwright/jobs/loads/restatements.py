@@ -11,7 +11,8 @@ from martwright.catalog.relations import Layout
 from martwright.errors import AmbiguousMergeError
 from martwright.functions.times import load_time
 from martwright.functions.types import declared_schema
-from martwright.jobs.support import batches_in_order, copy_of_stored_events, new_relation
+from martwright.jobs.support import copy_of_stored_events, new_relation
+from martwright.operators.batches import batches_in_order
 from martwright.plans.incremental import APPEND, DELETE_INSERT, MERGE, Incremental
 from martwright.plans.tables import append_rows, replace_table, staged
 from martwright.session import checkpoint, report_frame

@@ -7,23 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.jobs.support import (
-    LOAD_TIMES,
-    MID_APRIL,
-    arrivals_by_run,
-    batches_in_order,
-    new_relation,
-)
+from martwright.jobs.support import LOAD_TIMES, MID_APRIL, arrivals_by_run, new_relation
 from martwright.operators.rollup import Rollup
 from martwright.plans.snapshots import Snapshot
 from martwright.plans.summaries import fold_into
-from martwright.warehouse.activity import refresh_daily_counts
-from martwright.warehouse.events import SUMMARY, summarize
+from martwright.warehouse.activity import build_daily_counts, refresh_daily_counts
+from martwright.warehouse.events import SUMMARY, partial_summaries
 from martwright.warehouse.sessions import update_sessions
 from martwright.warehouse.sources import RAW_EVENTS, USER_EXTRACTS
 
 _LATE_APRIL = datetime(2024, 4, 25)
-_USER_HISTORY = Snapshot(keys=["user_id"], tracked=["plan_name", "country"])
 
 
 def event_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +24,8 @@ def event_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_relation(spark, "event_summary")
     rollup = Rollup(SUMMARY.keys, {**SUMMARY.measures, "last_run": F.max})
     for run, arrivals in arrivals_by_run(RAW_EVENTS.read(spark, data_dir), LOAD_TIMES):
-        fold_into(table, summarize(arrivals).withColumn("last_run", F.lit(run)), rollup, run)
+        partials = partial_summaries(arrivals).withColumn("last_run", F.lit(run))
+        fold_into(table, partials, rollup, run)
     return table.read()
 
 
@@ -39,7 +33,7 @@ def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts right despite late events, by replacing only the days they fall on."""
     table, events = new_relation(spark, "daily_counts"), RAW_EVENTS.read(spark, data_dir)
     (_, early), (_, late) = arrivals_by_run(events, [_LATE_APRIL])
-    refresh_daily_counts(table, early, arrivals=early, run=1)
+    build_daily_counts(table, early, run=1)
     refresh_daily_counts(table, events, arrivals=late, run=2)
     return table.read().select("event_date", "platform", "events", "users", "built_in_run")
 
@@ -47,22 +41,23 @@ def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a session table current, although late events extend or join stored sessions."""
     table = new_relation(spark, "sessions")
-    for _, arrivals in arrivals_by_run(RAW_EVENTS.read(spark, data_dir), [MID_APRIL]):
-        update_sessions(table, arrivals)
+    for run, arrivals in arrivals_by_run(RAW_EVENTS.read(spark, data_dir), [MID_APRIL]):
+        update_sessions(table, arrivals, run)
     return table.read().drop("session_month")
 
 
 def snapshot_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a history of users, with a new version whenever their update time advances."""
-    table = new_relation(spark, "user_history")
-    for _, extract in batches_in_order(USER_EXTRACTS.read(spark, data_dir), "extracted_on"):
-        _USER_HISTORY.apply_by_timestamp(table, extract, "updated_at")
-    return table.read()
+    return _user_history(spark, data_dir, updated_at="updated_at")
 
 
 def snapshot_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a history of users by comparing extracts, closing the versions of deleted users."""
+    return _user_history(spark, data_dir, updated_at=None)
+
+
+def _user_history(spark: SparkSession, data_dir: str, updated_at: str | None) -> DataFrame:
     table = new_relation(spark, "user_history")
-    for day, extract in batches_in_order(USER_EXTRACTS.read(spark, data_dir), "extracted_on"):
-        _USER_HISTORY.apply_by_columns(table, extract, day)
+    snapshot = Snapshot(["user_id"], ["plan_name", "country"], updated_at)
+    snapshot.catch_up(table, USER_EXTRACTS.read(spark, data_dir), "extracted_on")
     return table.read()

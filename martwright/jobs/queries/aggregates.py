@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Schema
+from martwright.catalog.scratch import scratch_schema
 from martwright.functions.text import recode
 from martwright.functions.times import seconds_between
 from martwright.operators.high_water import past_high_water
@@ -27,7 +27,7 @@ _PLATFORM_GROUPS = {"mobile": ["ios", "android"], "computer": ["web", "desktop"]
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a statement with bound parameters: each user's recent purchases and editor's picks."""
-    source = RAW_EVENTS.register(Schema.scratch(spark, "sources"), data_dir)
+    source = RAW_EVENTS.register(scratch_schema(spark, "sources"), data_dir)
     parameters = {
         "source": str(source),
         "one_type": "purchase",

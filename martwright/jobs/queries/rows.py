@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Schema
+from martwright.catalog.scratch import scratch_schema
 from martwright.functions.text import add_text, equals_ignoring_case
 from martwright.functions.times import seconds_between, shift_time
 from martwright.operators.high_water import past_high_water
@@ -71,5 +71,5 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch any 100 rows of a statement's result, as a console does while a query is drafted."""
-    stored = STORED_EVENTS.register(Schema.scratch(spark, "sources"), data_dir)
+    stored = STORED_EVENTS.register(scratch_schema(spark, "sources"), data_dir)
     return run_statement(spark, f"SELECT * FROM {stored}", limit=100)

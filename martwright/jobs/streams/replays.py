@@ -52,7 +52,7 @@ def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user event summary current."""
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
-        return sinks.summarize_into(stream, table, events.summarize, events.SUMMARY)
+        return sinks.summarize_into(events.partial_summaries(stream), table, events.SUMMARY)
 
     return _replay(spark, data_dir, ["user_id", "event_type", "event_time"], connect)
 
@@ -83,7 +83,7 @@ def _replay(
 ) -> DataFrame:
     """Stream these columns and the arrival time into a new table, and read the table back."""
     table = new_relation(spark, "streamed")
-    folder = f"{table.schema.folder}/{table.schema.name}.stream"
+    folder = f"{table.schema.location}/stream-files"
     source = RAW_EVENTS.read(spark, data_dir).select(*columns, "arrived_at")
     for _, delivery in arrivals_by_run(source, [MID_APRIL]):
         delivery.write.parquet(f"{folder}/landing", mode="append")

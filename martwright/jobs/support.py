@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Relation, Schema
+from martwright.catalog.relations import Relation
+from martwright.catalog.scratch import scratch_schema
 from martwright.functions.times import moment
 from martwright.plans.tables import replace_table
 from martwright.warehouse.project import EVENT_WAREHOUSE
@@ -20,10 +20,12 @@ START_OF_APRIL = datetime(2024, 4, 1)
 MID_APRIL = datetime(2024, 4, 16)
 LOAD_TIMES = (START_OF_APRIL, MID_APRIL)
 
+Runs = Iterator[tuple[int, DataFrame]]
+
 
 def new_relation(spark: SparkSession, name: str) -> Relation:
     """Name a relation in a new, empty schema."""
-    return Schema.scratch(spark, name).create().relation(name)
+    return scratch_schema(spark, name).create().relation(name)
 
 
 def copy_of_stored_events(spark: SparkSession, data_dir: str, name: str = "events") -> Relation:
@@ -35,27 +37,21 @@ def copy_of_stored_events(spark: SparkSession, data_dir: str, name: str = "event
 
 def build_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Build one of the warehouse's models, after those it reads, and read it back."""
-    schema = Schema.scratch(spark, name)
+    schema = scratch_schema(spark, name)
     EVENT_WAREHOUSE.run(schema, data_dir, [name])
     return schema.relation(name).read()
 
 
-def visible_by_run(events: DataFrame, times: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
+def visible_by_run(events: DataFrame, times: Sequence[datetime]) -> Runs:
     """Yield run numbers from 1, each with all rows that had arrived by then."""
     for run, time in enumerate(times, start=1):
         yield run, events.where(F.col("arrived_at") < moment(time))
     yield len(times) + 1, events
 
 
-def arrivals_by_run(events: DataFrame, times: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
+def arrivals_by_run(events: DataFrame, times: Sequence[datetime]) -> Runs:
     """Yield run numbers from 1, each with the rows that arrived since the run before."""
     for run, visible in visible_by_run(events, times):
         if run > 1:
             visible = visible.where(F.col("arrived_at") >= moment(times[run - 2]))
         yield run, visible
-
-
-def batches_in_order(rows: DataFrame, name: str) -> Iterator[tuple[Any, DataFrame]]:
-    """Yield each value of a batch column with its rows, ascending. Only the values are collected."""
-    for value in sorted(row[0] for row in rows.select(name).distinct().collect()):
-        yield value, rows.where(F.col(name) == value)

@@ -23,8 +23,11 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def align(rows: DataFrame, target: T.StructType) -> DataFrame:
     """Give rows the target's columns, order and types. Columns pair by name; others are dropped."""
+    wanted = [(field.name, _unsized(field.dataType)) for field in target]
+    if [(field.name, field.dataType) for field in rows.schema] == wanted:
+        return rows
     require_columns(rows, target.names)
-    return rows.select(*[column(f.name).cast(_unsized(f.dataType)).alias(f.name) for f in target])
+    return rows.select(*[column(name).cast(data_type).alias(name) for name, data_type in wanted])
 
 
 def new_columns(rows: DataFrame, target: T.StructType) -> list[T.StructField]:

@@ -19,7 +19,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """
     # A null adds nothing to a hash, so different keys may share one. That only adds candidates.
     hashed = rows.select(*columns(keys), F.xxhash64(*columns(keys)).alias("_hash"))
-    candidates = hashed.freqItems(["_hash"], share).select(F.explode("_hash_freqItems").alias("_hash"))
+    summary = hashed.freqItems(["_hash"], share)
+    candidates = summary.select(F.explode("_hash_freqItems").alias("_hash"))
     total = rows.agg(F.count("*")).scalar()
     return (
         hashed.join(F.broadcast(candidates), "_hash", "left_semi")

@@ -42,7 +42,7 @@ def advance_by_columns(
     tracked: Sequence[str],
     taken_at: Column,
 ) -> DataFrame:
-    """Close the open versions that a full extract lacks or contradicts, and open their successors."""
+    """Close the open versions that a full extract lacks or contradicts, and open the next ones."""
 
     def values(side: str) -> Column:
         return F.struct(*[F.col(side)[name] for name in tracked])

@@ -116,13 +116,13 @@ class KeyedRows:
         exact copies, and unlike a random number it is the same when a lost task is run again.
         """
         salts = shuffle_partitions(self.rows.sparkSession)
-        is_hot = F.xxhash64(*columns(self.keys)).isin(self._hot_hashes)
+        # Equal values of different types hash differently, so both sides use the rows' types.
+        fields = self.rows.select(*columns(self.keys)).schema
+        key_hash = F.xxhash64(*[column(field.name).try_cast(field.dataType) for field in fields])
+        is_hot = key_hash.isin(self._hot_hashes)
         own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        # Equal values of different types hash differently, so the hot ones must share a type.
-        if self.rows.select(*columns(self.keys)).dtypes != lookup.select(*columns(self.keys)).dtypes:
-            raise TypeError(f"Both sides must have the same types for {', '.join(self.keys)}")
-        return self.rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, F.explode(every_salt))
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        return self.rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
 
     @cached_property
     def _hot_hashes(self) -> list[int]:

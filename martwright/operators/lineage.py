@@ -91,7 +91,8 @@ class ModelGraph:
         pass yields the best walks known, the depth reached, and how many of them are that deep
         or one hop short of it. Only the deepest go on.
         """
-        frontier = thin(start)
+        # With the filter that the join would add anyway, both uses share one shuffle.
+        frontier = thin(start.where(F.isnotnull("node")))
         known = frontier.withColumn("hops", F.lit(0))
         for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
             found = [known]

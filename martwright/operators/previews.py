@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import column, columns
@@ -49,47 +51,84 @@ def changed_columns(
     """Tell for each batch and key whether it is ``new``, ``changed`` or the ``same``.
 
     ``flags`` maps each result column to the column it compares. A column has changed when the two
-    sides hold different sets of values for the key, null being a value. The sets are never built:
-    two sets are equal when each is as large as their intersection, and those sizes are counts.
+    sides hold different sets of values for the key, null being a value.
+
+    The sets are never built. Their outlines settle every key but those that hold several values
+    between the same least and greatest on both sides, and only those are compared value by value.
     """
     batch_keys = [batch_column, *keys]
-    matched = KeyedRows(stored, keys).found_in(batches)
-    stored_cells = _distinct_cells(matched, keys, flags)
-    batch_cells = _distinct_cells(batches.where(has_key(keys)), batch_keys, flags)
-
-    def per_flag(prefix: str, counted: str) -> list:
-        return [
-            F.count(F.when(F.col("_flag") == flag, F.col(counted))).alias(prefix + flag)
-            for flag in flags
-        ]
-
-    batch_sizes = (
-        batch_cells.join(stored_cells.withColumn("_known", F.lit(1)), stored_cells.columns, "left")
-        .groupBy(*columns(batch_keys))
-        .agg(*per_flag("_batch_", "_flag"), *per_flag("_both_", "_known"))
+    batches = batches.where(has_key(keys))
+    stored = KeyedRows(stored, keys).found_in(batches)
+    outlines = _outlines(batches, batch_keys, flags, "_batch").join(
+        _outlines(stored, keys, flags, "_stored"), list(keys), "left"
     )
-    stored_sizes = stored_cells.groupBy(*columns(keys)).agg(*per_flag("_stored_", "_flag"))
-    sizes = batch_sizes.join(stored_sizes, list(keys), "left")
-
-    # Twice the intersection falls short of the two sizes exactly when the sets differ.
-    changes = {
-        flag: column("_both_" + flag) * 2 < column("_batch_" + flag) + column("_stored_" + flag)
-        for flag in flags
-    }
-    any_change = F.array_max(F.array(*changes.values()))
-    status = F.when(any_change.isNull(), "new").when(any_change, "changed").otherwise("same")
-    return sizes.select(
-        *columns(batch_keys),
-        status.alias("status"),
-        *[changed.alias(flag) for flag, changed in changes.items()],
+    differs = {flag: F.col("_batch")[flag] != F.col("_stored")[flag] for flag in flags}
+    is_open = [~differs[flag] & F.col("_batch")[flag]["has_several"] for flag in flags]
+    compared, totals = checkpoint_with_totals(
+        outlines.withColumns(differs).select(
+            *columns([*batch_keys, *flags]), _any(is_open).eqNullSafe(True).alias("_is_open")
+        ),
+        open_keys=F.count(F.when(F.col("_is_open"), 1)),
     )
+    if totals["open_keys"]:
+        unsettled = compared.where("_is_open").select(*columns(batch_keys))
+        exact = _compare_values(stored, batches, unsettled, keys, flags)
+        compared = compared.where(~F.col("_is_open")).drop("_is_open").unionByName(exact)
+
+    has_changed = _any(columns(flags))
+    status = F.when(has_changed, "changed").when(~has_changed, "same").otherwise("new")
+    return compared.select(*columns(batch_keys), status.alias("status"), *columns(flags))
 
 
 def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*columns(keys)).agg(F.count("*").alias(name))
 
 
-def _distinct_cells(rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str]) -> DataFrame:
+def _any(conditions: Sequence[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def _outlines(
+    rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str], name: str
+) -> DataFrame:
+    """Outline each key's values per column: the least, the greatest, and whether one is null."""
+    outlines = [
+        F.struct(
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+            (F.min(value) < F.max(value)).alias("has_several"),
+            F.max(value.isNull()).alias("has_null"),
+        ).alias(flag)
+        for flag, value in zip(flags, columns(flags.values()))
+    ]
+    return rows.groupBy(*columns(keys)).agg(F.struct(*outlines).alias(name))
+
+
+def _compare_values(
+    stored: DataFrame,
+    batches: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    flags: Mapping[str, str],
+) -> DataFrame:
+    """Compare sets by counting: they are equal when each is as large as their intersection."""
+    stored_cells = _cells(KeyedRows(stored, keys).found_in(wanted), keys, flags)
+    batch_cells = _cells(KeyedRows(batches, wanted.columns).found_in(wanted), wanted.columns, flags)
+    batch_sizes = (
+        batch_cells.join(stored_cells.withColumn("_known", F.lit(1)), stored_cells.columns, "left")
+        .groupBy(*columns(wanted.columns), "_flag")
+        .agg(F.count("*").alias("_in_batch"), F.count("_known").alias("_in_both"))
+    )
+    stored_sizes = _row_counts(stored_cells, [*keys, "_flag"], "_in_stored")
+    differs = F.col("_in_both") < F.greatest("_in_batch", "_in_stored")
+    return (
+        batch_sizes.join(stored_sizes, [*keys, "_flag"])
+        .groupBy(*columns(wanted.columns))
+        .agg(*[F.max(differs & (F.col("_flag") == flag)).alias(flag) for flag in flags])
+    )
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str]) -> DataFrame:
     """List each key's distinct values per compared column, as text in which null can be joined."""
     as_text = [
         F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("")).alias(flag)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -20,7 +21,7 @@ class Rollup:
     keys: tuple[str, ...]
     measures: Mapping[str, Callable[[Column], Column]]
 
-    def combine(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
-        """Give one row per group of either summary. Null keys form groups like any other."""
+    def total(self, *partials: DataFrame) -> DataFrame:
+        """Give one row per group of the partial summaries. Null keys form groups like any other."""
         totals = [total(column(name)).alias(name) for name, total in self.measures.items()]
-        return earlier.unionByName(later).groupBy(*columns(self.keys)).agg(*totals)
+        return reduce(DataFrame.unionByName, partials).groupBy(*columns(self.keys)).agg(*totals)

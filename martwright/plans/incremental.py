@@ -39,6 +39,10 @@ class WriteReport:
     updated: int = 0
     deleted: int = 0
 
+    def __str__(self) -> str:
+        counts = f"{self.inserted} inserted, {self.updated} updated, {self.deleted} deleted"
+        return f"{self.operation}, {counts}"
+
 
 @dataclass(frozen=True)
 class Incremental:
@@ -108,7 +112,7 @@ class Incremental:
             rows = past_high_water(rows, stored, self.high_water, self.lookback)
         added = new_columns(rows, stored.schema) if self.add_new_columns else []
         batch = align(self._winners(rows), StructType([*stored.schema, *added]))
-        if self.keys and self.strategy != APPEND:
+        if self.keys and self.strategy != APPEND and not stored.isEmpty():
             return self._replace_by_key(target, batch, added, audit)
         return _append(target, batch, added, audit)
 
@@ -135,7 +139,7 @@ class Incremental:
                 rewrite_rows(
                     target,
                     revise=lambda stored: apply(stored, batch, shared),
-                    affected=lambda: shared.rows_matched(target.read()).unionByName(batch),
+                    affected=lambda stored: shared.rows_matched(stored).unionByName(batch),
                 )
             elif summary["rows"]:
                 append_rows(target, batch)

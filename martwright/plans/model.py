@@ -14,6 +14,7 @@ from martwright.operators.checks import Check
 from martwright.plans.incremental import Incremental, WriteReport
 from martwright.plans.tables import RESERVED_SUFFIXES, recover, replace_table, replace_view
 from martwright.session import session_settings
+from martwright.sources.statements import run_for_effect
 
 logger = logging.getLogger(__name__)
 
@@ -84,10 +85,10 @@ class Model:
         recover(target)
         with session_settings(schema.spark, self.settings):
             for statement in filter(None, [*self.pre_hooks, self.header]):
-                schema.spark.sql(statement.format_map(names))
+                run_for_effect(schema.spark, statement.format_map(names))
             report = self._write(target, names, full_refresh)
             for statement in self.post_hooks:
-                schema.spark.sql(statement.format_map(names))
+                run_for_effect(schema.spark, statement.format_map(names))
         logger.info("Built %s: %s", target, report)
         return report
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from functools import reduce
 from graphlib import TopologicalSorter
 
@@ -50,7 +49,7 @@ class Project:
         """
         models = self._selected(select, upstream)
         schema.create()
-        source_schema = replace(schema, name=f"{schema.name}_sources")
+        source_schema = schema.for_sources()
         needed = self.sources.keys() & {name for model in models for name in model.reads}
         sources = {name: self.sources[name].register(source_schema, data_dir) for name in needed}
         return {m.name: m.build(schema, sources, full_refresh=full_refresh) for m in models}

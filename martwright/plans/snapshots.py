@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import VIEW, Relation
+from martwright.catalog.relations import VIEW, Layout, Relation
 from martwright.functions.names import column
-from martwright.operators import history
-from martwright.operators.columns import require_columns
+from martwright.operators.batches import batches_in_order
+from martwright.operators.history import advance_by_columns, advance_by_timestamp, open_versions
 from martwright.plans.tables import recover, replace_table
 
 
@@ -20,35 +20,43 @@ from martwright.plans.tables import recover, replace_table
 class Snapshot:
     """A history of the ``tracked`` columns per key, with ``valid_from`` and ``valid_to``.
 
-    Apply extracts oldest first. Applying the latest one again changes nothing.
+    With ``updated_at``, a version opens whenever that column advances, and starts at its value.
+    Without it, the extracts must be full: a version opens on the day an extract shows new values,
+    and closes on the day one contradicts or lacks it.
     """
 
     keys: Sequence[str]
     tracked: Sequence[str]
-
-    def apply_by_timestamp(self, target: Relation, extract: DataFrame, updated_at: str) -> None:
-        """Open a version wherever the source's own update time has advanced."""
-        offered = history.open_versions(extract, self.keys, self.tracked, column(updated_at))
-        _apply(target, offered, lambda h: history.advance_by_timestamp(h, offered, self.keys))
-
-    def apply_by_columns(self, target: Relation, extract: DataFrame, taken_on: date) -> None:
-        """Open a version wherever a full extract shows new values, and close those it lacks."""
-        day = F.lit(taken_on)
-        offered = history.open_versions(extract, self.keys, self.tracked, day)
-        _apply(
-            target,
-            offered,
-            lambda h: history.advance_by_columns(h, offered, self.keys, self.tracked, day),
-        )
-
-
-def _apply(target: Relation, offered: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> None:
-    recover(target)
-    kind = target.kind()
-    if kind == VIEW:
-        raise ValueError(f"{target} is a view, which cannot keep a history")
-    if kind is None:
-        replace_table(target, offered)
-        return
-    require_columns(target.read(), offered.columns)
-    replace_table(target, advance(target.read()), target.layout())
+    updated_at: str | None = None
+
+    def catch_up(self, target: Relation, extracts: DataFrame, taken_on: str) -> None:
+        """Apply the extracts that the history has not seen, in order of their ``taken_on`` date."""
+        for day, extract in batches_in_order(extracts, taken_on):
+            self.apply(target, extract, day)
+        recover(target)
+        if not target.exists():
+            target.create(Layout.of(self._offered(extracts, column(taken_on))))
+
+    def apply(self, target: Relation, extract: DataFrame, taken_on: date) -> None:
+        """Apply one extract, unless the history has already seen that day or a later one."""
+        recover(target)
+        if target.kind() == VIEW:
+            raise ValueError(f"{target} is a view, which cannot keep a history")
+        day, run = F.lit(taken_on), taken_on.toordinal()
+        offered = self._offered(extract, day)
+        if not target.exists():
+            replace_table(target, offered, Layout.of(offered).after_run(run))
+            return
+
+        layout = target.layout()
+        if layout.has_run(run):
+            return
+        if self.updated_at:
+            history = advance_by_timestamp(target.read(), offered, self.keys)
+        else:
+            history = advance_by_columns(target.read(), offered, self.keys, self.tracked, day)
+        replace_table(target, history, layout.after_run(run))
+
+    def _offered(self, extract: DataFrame, day: Column) -> DataFrame:
+        valid_from = column(self.updated_at) if self.updated_at else day
+        return open_versions(extract, self.keys, self.tracked, valid_from)

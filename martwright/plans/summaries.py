@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from martwright.catalog.relations import Layout, Relation
 from martwright.operators.rollup import Rollup
 from martwright.plans.tables import recover, replace_table
 
-LAST_RUN_PROPERTY = "martwright.last_run"
-
 
-def fold_into(target: Relation, partial: DataFrame, rollup: Rollup, run: int) -> bool:
-    """Combine one run's summary with the stored one, and tell whether that was still to do.
+def fold_into(target: Relation, partials: DataFrame, rollup: Rollup, run: int) -> None:
+    """Combine one run's partial summaries with the stored summary, unless that has been done.
 
-    Run numbers must rise. The number is a property of the table and is swapped in together with
-    the rows, so a run that is repeated after a stop counts nothing twice.
+    Run numbers must rise. The table remembers the last one, so a run that is repeated after a stop
+    counts nothing twice.
     """
     recover(target)
-    if target.exists():
-        layout = target.layout()
-        if run <= int(layout.properties.get(LAST_RUN_PROPERTY, run - 1)):
-            return False
-        partial = rollup.combine(target.read(), partial)
-    else:
-        layout = Layout.of(partial)
-    properties = {**layout.properties, LAST_RUN_PROPERTY: str(run)}
-    replace_table(target, partial, replace(layout, properties=properties))
-    return True
+    if not target.exists():
+        first = rollup.total(partials)
+        replace_table(target, first, Layout.of(first).after_run(run))
+    elif not (layout := target.layout()).has_run(run):
+        replace_table(target, rollup.total(target.read(), partials), layout.after_run(run))

@@ -13,10 +13,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.catalog.docs import Docs
 from martwright.catalog.relations import TABLE, Layout, Relation
-from martwright.functions.names import column, quote_name, quote_text
+from martwright.functions.names import column
 from martwright.operators.columns import align
 from martwright.session import observe, report_frame, session_settings
 
@@ -76,17 +77,22 @@ def overwrite_partitions(target: Relation, rows: DataFrame) -> None:
 
 
 def rewrite_rows(
-    target: Relation, revise: Callable[[DataFrame], DataFrame], affected: Callable[[], DataFrame]
+    target: Relation,
+    revise: Callable[[DataFrame], DataFrame],
+    affected: Callable[[DataFrame], DataFrame],
+    run: int | None = None,
 ) -> None:
     """Replace a table's rows by ``revise(rows)``, sparing the partitions that do not change.
 
-    ``affected`` gives all rows that go or come, and is asked for only if the table is partitioned.
+    ``affected(rows)`` gives all rows that go or come, and is asked only of a partitioned table.
     Replacing single partitions writes them twice, so it pays only while they hold less than half
-    of the table.
+    of the table. A ``run`` number is stored together with the new rows.
     """
     layout, stored = target.layout(), target.read()
+    if run is not None:
+        layout = layout.after_run(run)
     if layout.partition_by:
-        touched, share = _touched_partitions(stored, affected(), layout.partition_by)
+        touched, share = _touched_partitions(stored, affected(stored), layout.partition_by)
         if share < 0.5:
             _replace_partitions(target, layout, touched, revise)
             return
@@ -224,8 +230,9 @@ def _replace_partitions(
     markers = report_frame(target.spark, [(value,) for value in touched], "value string").select(
         F.col("value").cast(data_type).alias(name), F.lit(True).alias("_is_marker")
     )
+    patch_columns = StructType([*layout.columns, markers.schema["_is_marker"]])
     with _candidate(target) as candidate:
-        candidate.create(Layout(layout.columns[:].add("_is_marker", "boolean")))
+        candidate.create(Layout(patch_columns, properties=layout.properties))
         _insert(candidate, rows.unionByName(markers.coalesce(1), allowMissingColumns=True))
         candidate.rename(target.sibling(_PATCH_SUFFIX))
     _apply_patch(target)
@@ -239,6 +246,6 @@ def _apply_patch(target: Relation) -> None:
 
         sizes = patch.read().groupBy(column(layout.partition_by).cast("string").alias("value"))
         for emptied in sizes.agg(F.count_if(is_row).alias("rows")).where("rows = 0").collect():
-            partition = f"{quote_name(layout.partition_by)} = {quote_text(emptied.value)}"
-            target.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({partition})")
+            target.drop_partition(layout.partition_by, emptied.value)
+        target.set_properties(patch.layout().properties)
     patch.drop()

@@ -30,16 +30,15 @@ def parse_csv_lines(lines: DataFrame, text_column: str, declared: StructType) ->
     Nothing is trimmed, and an empty field is null.
     """
     text = column(text_column)
-    is_well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(declared) - 1}}}+\z")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = lines.where(~text.isin("", ",".join(declared.names))).withColumn(
-        "_fields", F.when(is_well_formed, fields)
-    )
+    # Fields are taken from the start for as long as they follow each other without a gap.
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    is_well_formed = (F.size("_fields") == len(declared)) & (F.array_join("_fields", ",") == text)
+    split = lines.where(~text.isin("", ",".join(declared.names))).withColumn("_fields", fields)
     texts = {name: _unquote(F.get("_fields", place)) for place, name in enumerate(declared.names)}
     typed = parse_columns(split.withColumns(texts), declared, trim=False)
 
     status = (
-        F.when(F.isnull("_fields"), BAD_FORMAT)
+        F.when(~is_well_formed, BAD_FORMAT)
         .when(F.col("bad_values") > 0, BAD_VALUE)
         .otherwise(LOADED)
     )

@@ -47,14 +47,15 @@ class Source:
 
         The entry is an external table: nothing is copied, and dropping it leaves the files alone.
         """
-        catalog, path = schema.spark.catalog, self.path(data_dir)
-        require_columns(schema.spark.read.load(path, self.format), self.columns)
+        path = self.path(data_dir)
+        files = schema.spark.read.load(path, self.format)
+        require_columns(files, self.columns)
         entry = replace(schema, read_only=False).create().relation(self.name)
         if entry.is_external():
             entry.drop()
         elif entry.exists():
             raise RelationExistsError(f"Cannot register a source as {entry}: the name is taken")
-        catalog.createTable(str(entry), path, self.format, description=self.description)
-        if entry.is_partitioned():
-            catalog.recoverPartitions(str(entry))
+        schema.spark.catalog.createTable(
+            str(entry), path, self.format, files.schema, self.description
+        )
         return replace(schema, read_only=True).relation(self.name)

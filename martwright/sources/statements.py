@@ -37,6 +37,11 @@ def run_statement(
     return rows if limit is None else rows.limit(limit)
 
 
+def run_for_effect(spark: SparkSession, statement: str) -> None:
+    """Run a statement to its end and discard its rows. Spark would leave a query unevaluated."""
+    spark.sql(statement).write.format("noop").mode("append").save()
+
+
 def _bindable(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo is None:
         return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")

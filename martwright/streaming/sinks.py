@@ -6,7 +6,7 @@ watermark: no row is dropped for being late.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,11 +29,12 @@ from martwright.plans.tables import (
 )
 from martwright.session import session_settings
 
-# RocksDB keeps a stream's state on disk instead of in the executors' heaps.
-_STATE_ON_DISK = {
+# Unless the session says otherwise, a stream's state lives on disk and not in the executors' heaps.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,7 +53,9 @@ class TableStream:
     def start(self, progress: str, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer.option("checkpointLocation", progress).trigger(**trigger)
-        with session_settings(self.tables[0].spark, _STATE_ON_DISK):
+        spark = self.tables[0].spark
+        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with session_settings(spark, chosen):
             return writer.toTable(str(self.tables[0])) if self.is_plain_append else writer.start()
 
     def catch_up(self, progress: str) -> None:
@@ -109,19 +112,14 @@ def upsert_latest(
     return TableStream(stream.writeStream.foreachBatch(upsert), [target, quarantine])
 
 
-def summarize_into(
-    stream: DataFrame,
-    target: Relation,
-    summarize: Callable[[DataFrame], DataFrame],
-    rollup: Rollup,
-) -> TableStream:
-    """Fold each batch's own summary into a stored one. The table is the only state."""
-    _prepare(target, Layout.of(summarize(stream)))
+def summarize_into(partials: DataFrame, target: Relation, rollup: Rollup) -> TableStream:
+    """Fold a stream of partial summaries into a stored summary. The table is the only state."""
+    _prepare(target, Layout.of(rollup.total(partials)))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_into(target.in_session(batch.sparkSession), summarize(batch), rollup, run=batch_id)
+        fold_into(target.in_session(batch.sparkSession), batch, rollup, run=batch_id)
 
-    return TableStream(stream.writeStream.foreachBatch(fold), [target])
+    return TableStream(partials.writeStream.foreachBatch(fold), [target])
 
 
 def upsert_totals(totals: DataFrame, target: Relation, keys: Sequence[str]) -> TableStream:
@@ -152,8 +150,7 @@ def _keep_greatest(
     table: Relation, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
     """Let the rows compete with the stored rows of their keys; the others are not shuffled."""
-    shared = shared_keys(table.read(), rows, keys)
-    if not shared.key_count:
+    if table.read().isEmpty() or not (shared := shared_keys(table.read(), rows, keys)).key_count:
         append_rows(table, latest_per_key(rows, keys, order))
         return
 
@@ -164,4 +161,4 @@ def _keep_greatest(
         winners = latest_per_key(rivals(stored), keys, order)
         return shared.rows_unmatched(stored).unionByName(winners)
 
-    rewrite_rows(table, revise, affected=lambda: rivals(table.read()))
+    rewrite_rows(table, revise, affected=rivals)

@@ -12,18 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Relation
+from martwright.catalog.relations import Layout, Relation
 from martwright.functions.times import week_start
 from martwright.operators.rollup import Rollup
-from martwright.plans.incremental import DELETE_INSERT, Incremental
+from martwright.plans.tables import overwrite_partitions, replace_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_PRECISION = 14
 
 WEEKLY_USERS = Rollup(("week_start", "platform"), {"events": F.sum, "sketch": F.hll_union_agg})
 
-_REPLACE_DAYS = Incremental("event_date", DELETE_INSERT, partition_by="event_date")
-
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Count the rows and the distinct users of each date and platform."""
@@ -34,16 +32,26 @@ def daily_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_counts(target: Relation, events: DataFrame, arrivals: DataFrame, run: int) -> None:
-    """Count again, from all ``events``, the dates on which the new ``arrivals`` happened."""
-    # One value per calendar day. As literals they reach the scan, and no join is needed.
+def build_daily_counts(target: Relation, events: DataFrame, run: int) -> None:
+    """Build the daily table from all events, with a partition for each date."""
+    counts = daily_counts(events).withColumn("built_in_run", F.lit(run))
+    replace_table(target, counts.repartition("event_date"), Layout.of(counts, "event_date"))
+
+
+def refresh_daily_counts(
+    target: Relation, events: DataFrame, arrivals: DataFrame, run: int
+) -> None:
+    """Replace the dates on which new ``arrivals`` happened, counting all their ``events`` again."""
+    # One value per calendar day is collected. As literals they need no join, and the earliest
+    # lets the scan skip older files.
     dates = arrivals.select(F.to_date("event_time").alias("day")).dropna().distinct()
     touched = [row.day for row in dates.collect()]
-    is_touched = F.to_date("event_time").isin(touched)
-    if touched:
-        is_touched &= F.col("event_time") >= F.lit(min(touched)).cast("timestamp_ntz")
-    counts = daily_counts(events.where(is_touched)).withColumn("built_in_run", F.lit(run))
-    _REPLACE_DAYS.load(target, counts.repartition("event_date"))
+    if not touched:
+        return
+    recent = events.where(F.col("event_time") >= F.lit(min(touched)).cast("timestamp_ntz"))
+    counts = daily_counts(recent.where(F.to_date("event_time").isin(touched)))
+    counts = counts.withColumn("built_in_run", F.lit(run))
+    overwrite_partitions(target, counts.repartition("event_date"))
 
 
 def rolling_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -61,7 +69,8 @@ def rolling_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> Dat
         .agg(F.count("*").alias("users"))
     )
     totals = [
-        F.sum(F.when(F.col("age") < days, F.col("users"))).alias(f"users_{days}d") for days in windows
+        F.sum(F.when(F.col("age") < days, F.col("users"))).alias(f"users_{days}d")
+        for days in windows
     ]
     return (
         gaps.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))

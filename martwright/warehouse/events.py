@@ -37,13 +37,19 @@ def with_load_time(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, load_time().alias("loaded_at"))
 
 
+def partial_summaries(events: DataFrame) -> DataFrame:
+    """Write each event as a summary of itself, so that one shuffle adds it to a stored summary."""
+    return events.select(
+        *SUMMARY.keys,
+        F.lit(1).alias("event_count"),
+        F.col("event_time").alias("first_event_time"),
+        F.col("event_time").alias("last_event_time"),
+    )
+
+
 def summarize(events: DataFrame) -> DataFrame:
     """Count the rows of each user and event type, with their first and last time."""
-    return events.groupBy(*SUMMARY.keys).agg(
-        F.count("*").alias("event_count"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-    )
+    return SUMMARY.total(partial_summaries(events))
 
 
 def hourly_counts(events: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:

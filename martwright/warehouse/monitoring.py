@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import duration, hour_start, moment, seconds_between, shift_time
 from martwright.operators.checks import value_counts
+from martwright.session import checkpoint
 
 # Quantiles are off by at most one rank in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -99,7 +100,7 @@ def arrival_delays(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 def volume_anomalies(
     events: DataFrame, threshold: float = 4.0, retired_after: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """Judge each platform's hourly arrivals as ``low``, ``high`` or ``normal``.
+    """Grade each platform's hourly arrivals as ``low``, ``high`` or ``normal``.
 
     An hour is compared with the same hour of the platform's other working or weekend days. Their
     median and median deviation are not moved by the outliers being sought. Counts are compared by
@@ -134,8 +135,8 @@ def _hourly_arrivals(events: DataFrame, retired_after: timedelta) -> DataFrame:
 
     Silence is followed up to the source's last hour, or until the platform counts as retired.
     """
-    counts = events.groupBy("platform", hour_start("arrived_at").alias("hour")).count()
-    last_hour = events.agg(hour_start(F.max("arrived_at"))).scalar()
+    counts = checkpoint(events.groupBy("platform", hour_start("arrived_at").alias("hour")).count())
+    last_hour = counts.agg(F.max("hour")).scalar()
     next_hour = F.lead("hour").over(Window.partitionBy("platform").orderBy("hour"))
     until = F.least(shift_time(next_hour, -1), F.col("hour") + duration(retired_after), last_hour)
     silent_hours = (seconds_between("hour", "until") / 3600).cast("int")

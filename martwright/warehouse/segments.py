@@ -19,7 +19,7 @@ _GOOD_ENOUGH = 0.25
 def segment_users(events: DataFrame, tracking_plan: DataFrame, segments: int = 4) -> DataFrame:
     """Group the users by k-means on the share of their events in each planned category."""
     # The categories are the dimensions of the model, and do not grow with the events.
-    categories = sorted(row.category for row in tracking_plan.select("category").distinct().collect())
+    categories = sorted(row[0] for row in tracking_plan.select("category").distinct().collect())
     shares = [F.count_if(F.col("category") == name) / F.count("*") for name in categories]
     profiles = (
         KeyedRows(events.where(F.isnotnull("user_id")), ["event_type"])

@@ -20,8 +20,10 @@ def sessions(events: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     return _join_spans(_spans(events, gap), gap)
 
 
-def update_sessions(target: Relation, arrivals: DataFrame, gap: timedelta = DEFAULT_GAP) -> None:
-    """Bring a session table up to date with newly arrived events, each of which comes once.
+def update_sessions(
+    target: Relation, arrivals: DataFrame, run: int, gap: timedelta = DEFAULT_GAP
+) -> None:
+    """Bring a session table up to date with one run's arrivals. A repeated run changes nothing.
 
     A late event may extend a stored session or join two of them. Earlier events are not read
     again: a stored session takes part as one span. The table is partitioned by month, and months
@@ -30,7 +32,9 @@ def update_sessions(target: Relation, arrivals: DataFrame, gap: timedelta = DEFA
     recover(target)
     if not target.exists():
         first = _with_month(sessions(arrivals, gap))
-        replace_table(target, first, Layout.of(first, partition_by="session_month"))
+        replace_table(target, first, Layout.of(first, "session_month").after_run(run))
+        return
+    if target.layout().has_run(run):
         return
 
     spans = _spans(arrivals, gap)
@@ -39,8 +43,8 @@ def update_sessions(target: Relation, arrivals: DataFrame, gap: timedelta = DEFA
         reach = spans.groupBy("user_id").agg(earliest.alias("reach"))
 
         def beside_reach(stored: DataFrame, how: str) -> DataFrame:
-            within = F.col("session_end") >= F.col("reach")
-            return KeyedRows(stored, ["user_id"]).join(reach, how, size=totals["size"], where=within)
+            near = F.col("session_end") >= F.col("reach")
+            return KeyedRows(stored, ["user_id"]).join(reach, how, size=totals["size"], where=near)
 
         def reopened(stored: DataFrame) -> DataFrame:
             return beside_reach(stored, "left_semi").unionByName(_with_month(spans))
@@ -49,7 +53,7 @@ def update_sessions(target: Relation, arrivals: DataFrame, gap: timedelta = DEFA
             rejoined = _with_month(_join_spans(reopened(stored), gap))
             return beside_reach(stored, "left_anti").unionByName(rejoined)
 
-        rewrite_rows(target, revise, affected=lambda: reopened(target.read()))
+        rewrite_rows(target, revise, affected=reopened, run=run)
 
 
 def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
