@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright import Relation, Schema
 from martwright.operators.joins import BROADCAST_LIMIT_SETTING
-from martwright.session import session_settings
+from martwright.session import report_frame, session_settings
+from martwright.warehouse.sources import RAW_EVENTS
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +39,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Build a DataFrame from rows and their column declarations."""
+    return partial(report_frame, spark)
+
+
+@pytest.fixture(scope="session")
+def deliveries(frame: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Build raw events from dictionaries that name only the values which matter."""
+
+    def build(*rows: dict) -> DataFrame:
+        filled = [{"arrived_at": datetime(2024, 1, 1), **row} for row in rows]
+        lines = [[row.get(name) for name in RAW_EVENTS.columns] for row in filled]
+        return frame(lines, RAW_EVENTS.schema.toDDL())
+
+    return build
+
+
+@pytest.fixture
+def eight_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles from being merged into one task, to see how their rows are spread."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def schema(spark: SparkSession, tmp_path: Path) -> Iterator[Schema]:
     created = Schema(spark, "work", str(tmp_path)).create()
     yield created
     created.drop()
-    Schema(spark, "work_sources").drop()
+    created.for_sources().drop()
 
 
 @pytest.fixture

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright import Relation, Schema
 
@@ -24,14 +23,26 @@ def bag(rows: DataFrame | Relation | Iterable[Sequence]) -> Counter:
     return Counter(tuple(row) for row in rows)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Give the same columns, but make the tasks that produce them fail."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "broken").isNull())
+
+
+def files_of(table: Relation) -> set[str]:
+    return {row[0] for row in table.read().select("_metadata.file_path").distinct().collect()}
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def names_in(schema: Schema) -> list[str]:
     return [relation.name for relation in schema.relations()]
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """Give the physical plan as text."""
+    return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
@@ -39,19 +50,22 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for file in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(file / "*.parquet" if file.is_dir() else file)).create_view(
-            file.stem
-        )
+        pattern = file / "*.parquet" if file.is_dir() else file
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     """Compare column names, types and rows with what DuckDB makes of the same tables."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     ours, theirs = _arrow_bag(actual), _arrow_bag(expected)
     surplus, lacking = list((ours - theirs).items()), list((theirs - ours).items())
-    assert (surplus[:5], lacking[:5]) == ([], [])
+    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+
+
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in table.schema]
 
 
 def _arrow_bag(table: pa.Table) -> Counter:
