@@ -3,10 +3,11 @@
 from martwright.catalog.docs import Docs
 from martwright.catalog.relations import Layout, Relation, Schema
 from martwright.operators.checks import AcceptedValues, NotNull, Relationship, Unique
-from martwright.plans.incremental import Incremental, WriteReport
+from martwright.plans.incremental import Incremental
 from martwright.plans.model import Model
 from martwright.plans.project import Project
 from martwright.plans.snapshots import Snapshot
+from martwright.plans.tables import WriteReport
 from martwright.sources.declared import Source
 
 __all__ = [

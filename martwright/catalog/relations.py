@@ -151,7 +151,7 @@ class Relation:
         return self.spark.table(str(self))
 
     def refresh(self) -> None:
-        """Forget the cached file list, to see what other sessions have written."""
+        """Forget the cached columns and files of this name; other sessions may have changed it."""
         if self.kind() == TABLE:
             self.spark.catalog.refreshTable(str(self))
 
@@ -191,6 +191,7 @@ class Relation:
         if layout.properties:
             clauses.append(_properties_clause(layout.properties))
         self.spark.sql(" ".join(clauses) + _comment_clause(layout.comment))
+        self.refresh()
 
     def define_view(
         self,
@@ -249,6 +250,7 @@ class Relation:
             return
         new_name = f"{quote_name(to.schema.name)}.{quote_name(to.name)}"
         self.spark.sql(f"ALTER {self.kind() or TABLE} {self} RENAME TO {new_name}")
+        to.refresh()
 
     def _move(self, to: Relation) -> None:
         """Copy, then drop the original, since the catalog cannot rename across schemas."""

@@ -12,6 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON lets an object repeat a key. Spark reads that only under this setting, and keeps the last.
+ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def strict_json(text: Column) -> Column:
     """Parse text that is exactly one JSON value, and give null for anything else."""

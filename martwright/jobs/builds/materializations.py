@@ -109,10 +109,10 @@ def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = []
     for attempt, candidate in enumerate([deliveries, identified.missing_from(repeated)], start=1):
-        verdict = publish_checked(live, candidate, KEY_CHECKS)
-        failures = verdict.failures(Unique.name), verdict.failures(NotNull.name)
+        found = publish_checked(live, candidate, KEY_CHECKS)
+        failures = found.failures(Unique.name), found.failures(NotNull.name)
         live_rows = live.read().count()
-        lines.append((attempt, verdict.candidate_rows, *failures, verdict.passed, live_rows))
+        lines.append((attempt, found.candidate_rows, *failures, found.passed, live_rows))
     return report_frame(
         spark,
         lines,

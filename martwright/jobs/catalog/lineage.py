@@ -15,6 +15,11 @@ def model_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelGraph(MODEL_REFS.read(spark, data_dir)).build_levels()
 
 
+def model_circular_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dependencies on and between circles, among which are those that block builds."""
+    return ModelGraph(MODEL_REFS.read(spark, data_dir)).circular_refs()
+
+
 def model_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each model to all the sources that it finally reads."""
     return ModelGraph(MODEL_REFS.read(spark, data_dir)).sources_by_model()

@@ -22,6 +22,7 @@ from martwright.jobs.support import (
     new_relation,
     visible_by_run,
 )
+from martwright.operators.reconcile import reconcile
 from martwright.plans.incremental import APPEND, DELETE_INSERT
 from martwright.plans.tables import replace_view
 from martwright.session import checkpoint
@@ -55,6 +56,13 @@ def events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*EVENT_COLUMNS, "load_run")
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the incremental table against a full refresh, to see on which days it has drifted."""
+    refreshed = RAW_EVENTS.read(spark, data_dir).select(*EVENT_COLUMNS)
+    by_date = F.to_date("event_time").alias("event_date")
+    return reconcile(refreshed, events_incremental(spark, data_dir), by_date)
+
+
 def events_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load with a three-day lookback, which catches late events and keeps the key unique."""
     table = new_relation(spark, "events")

@@ -7,14 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.jobs.support import LOAD_TIMES, MID_APRIL, arrivals_by_run, new_relation
+from martwright.jobs.support import (
+    LOAD_TIMES,
+    MID_APRIL,
+    arrivals_by_run,
+    build_model,
+    new_relation,
+)
 from martwright.operators.rollup import Rollup
-from martwright.plans.snapshots import Snapshot
 from martwright.plans.summaries import fold_into
 from martwright.warehouse.activity import build_daily_counts, refresh_daily_counts
 from martwright.warehouse.events import SUMMARY, partial_summaries
 from martwright.warehouse.sessions import update_sessions
-from martwright.warehouse.sources import RAW_EVENTS, USER_EXTRACTS
+from martwright.warehouse.sources import RAW_EVENTS
 
 _LATE_APRIL = datetime(2024, 4, 25)
 
@@ -48,16 +53,9 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a history of users, with a new version whenever their update time advances."""
-    return _user_history(spark, data_dir, updated_at="updated_at")
+    return build_model(spark, data_dir, "user_updates")
 
 
 def snapshot_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a history of users by comparing extracts, closing the versions of deleted users."""
-    return _user_history(spark, data_dir, updated_at=None)
-
-
-def _user_history(spark: SparkSession, data_dir: str, updated_at: str | None) -> DataFrame:
-    table = new_relation(spark, "user_history")
-    snapshot = Snapshot(["user_id"], ["plan_name", "country"], updated_at)
-    snapshot.catch_up(table, USER_EXTRACTS.read(spark, data_dir), "extracted_on")
-    return table.read()
+    return build_model(spark, data_dir, "user_history")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.frequent import heavy_keys
+from martwright.operators.sketches import heavy_keys
 from martwright.warehouse import monitoring
 from martwright.warehouse.sources import RAW_EVENTS
 

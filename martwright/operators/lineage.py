@@ -48,6 +48,20 @@ class ModelGraph:
                 level = F.when(F.col("hops") < depth, F.col("hops"))
                 return known.select(F.col("node").alias("relation_id"), level.alias("build_level"))
 
+    def circular_refs(self) -> DataFrame:
+        """List the dependencies that lie on a circle, or on a way from one circle to another.
+
+        Among the blocked relations, these join the ones that are also blocked when every
+        dependency is turned around. They are where to look for the dependency to remove.
+        """
+
+        def among_blocked(graph: ModelGraph) -> DataFrame:
+            blocked = graph.build_levels().where(F.isnull("build_level"))
+            return graph._by_parent.found_in(blocked.withColumnRenamed("relation_id", "node"))
+
+        turned = ModelGraph(among_blocked(self).toDF("parent_id", "model_id"))
+        return among_blocked(turned).select("node", "reader").toDF("model_id", "parent_id")
+
     def sources_by_model(self) -> DataFrame:
         """Pair each model with every source that it finally reads, and the fewest hops between."""
         readers = self._edges.select(F.col("reader").alias("node")).distinct()

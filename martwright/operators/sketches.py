@@ -1,4 +1,4 @@
-"""Finding the keys that hold a large share of a table."""
+"""Answers from small summaries that every task keeps of its own rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import columns
+from martwright.session import shuffle_partitions
+
+_SKETCHES_PER_CORE = 2
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read rows in a few long tasks per core, without a shuffle.
+
+    The tasks' sketches of a group are merged in one place, so their number must follow the size of
+    the cluster and not that of the data.
+    """
+    spark = rows.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.coalesce(_SKETCHES_PER_CORE * cores)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
@@ -19,7 +33,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """
     # A null adds nothing to a hash, so different keys may share one. That only adds candidates.
     hashed = rows.select(*columns(keys), F.xxhash64(*columns(keys)).alias("_hash"))
-    summary = hashed.freqItems(["_hash"], share)
+    summary = for_sketching(hashed).freqItems(["_hash"], share)
     candidates = summary.select(F.explode("_hash_freqItems").alias("_hash"))
     total = rows.agg(F.count("*")).scalar()
     return (

@@ -17,6 +17,7 @@ from martwright.operators.joins import has_key
 from martwright.operators.latest import latest_per_key
 from martwright.plans.tables import (
     Audit,
+    WriteReport,
     append_rows,
     recover,
     replace_table,
@@ -30,20 +31,6 @@ APPEND = "append"
 STRATEGIES = (MERGE, DELETE_INSERT, APPEND)
 
 
-@dataclass(frozen=True)
-class WriteReport:
-    """What a write did: ``create`` or the strategy used, and how many rows it affected."""
-
-    operation: str
-    inserted: int = 0
-    updated: int = 0
-    deleted: int = 0
-
-    def __str__(self) -> str:
-        counts = f"{self.inserted} inserted, {self.updated} updated, {self.deleted} deleted"
-        return f"{self.operation}, {counts}"
-
-
 @dataclass(frozen=True)
 class Incremental:
     """How batches are chosen for a table and applied to it.
@@ -129,6 +116,9 @@ class Incremental:
         with staged(target, rows, strategies.key_summary(rows, self.keys)) as (batch, summary):
             if audit:
                 audit(batch)
+            if not summary["rows"]:
+                target.add_columns(added)
+                return WriteReport(self.strategy)
             shared = strategies.shared_keys(target.read(), batch, self.keys, summary)
             if self.strategy == MERGE:
                 shared.require_unambiguous()
@@ -141,7 +131,7 @@ class Incremental:
                     revise=lambda stored: apply(stored, batch, shared),
                     affected=lambda stored: shared.rows_matched(stored).unionByName(batch),
                 )
-            elif summary["rows"]:
+            else:
                 append_rows(target, batch)
 
         if self.strategy == MERGE:

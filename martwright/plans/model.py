@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame
 from martwright.catalog.docs import Docs, store_docs
 from martwright.catalog.relations import TABLE, VIEW, Relation, Schema
 from martwright.operators.checks import Check
-from martwright.plans.incremental import Incremental, WriteReport
-from martwright.plans.tables import RESERVED_SUFFIXES, recover, replace_table, replace_view
+from martwright.plans.incremental import Incremental
+from martwright.plans.snapshots import Snapshot
+from martwright.plans.tables import (
+    RESERVED_SUFFIXES,
+    WriteReport,
+    recover,
+    replace_table,
+    replace_view,
+)
 from martwright.session import session_settings
 from martwright.sources.statements import run_for_effect
 
@@ -23,7 +30,7 @@ Query = str | Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A named query that is kept as a table, a view or an incremental table.
+    """A named query that is kept as a table, a view, an incremental table or a history.
 
     SQL text names relations in braces, as ``spark.sql`` does: each entry of ``reads``, ``{this}``
     for the model itself and ``{schema}`` for its schema. A literal brace is written twice.
@@ -31,7 +38,8 @@ class Model:
     Attributes:
         query: SQL text, or a function that takes one DataFrame per entry of ``reads``.
         reads: The names of the sources and models that the query needs.
-        materialized: ``"table"``, ``"view"`` (for SQL text only) or an :class:`Incremental`.
+        materialized: ``"table"``, ``"view"`` (for SQL text only), an :class:`Incremental` or a
+            :class:`Snapshot`. A full refresh spares a snapshot, whose past cannot be rebuilt.
         incremental_query: Takes the place of ``query`` once the incremental table exists, so it
             may read that table. A function receives it as a last argument.
         pre_hooks: SQL statements that run first, in order. One that fails stops the build.
@@ -45,7 +53,7 @@ class Model:
     name: str
     query: Query
     reads: Sequence[str] = ()
-    materialized: str | Incremental = TABLE
+    materialized: str | Incremental | Snapshot = TABLE
     incremental_query: Query | None = None
     pre_hooks: Sequence[str] = ()
     header: str | None = None
@@ -57,20 +65,16 @@ class Model:
     def __post_init__(self) -> None:
         if self.name.lower().endswith(RESERVED_SUFFIXES):
             raise ValueError(f"{self.name} ends like the helper tables of a build")
-        if not self.is_incremental and self.materialized not in (TABLE, VIEW):
+        is_loaded = isinstance(self.materialized, (Incremental, Snapshot))
+        if not is_loaded and self.materialized not in (TABLE, VIEW):
             raise ValueError(f"{self.name} cannot be materialized as {self.materialized!r}")
         if self.materialized == VIEW and not isinstance(self.query, str):
             raise ValueError(f"{self.name} is a view, so its query must be SQL text")
-        if self.incremental_query and not self.is_incremental:
+        if self.incremental_query and not isinstance(self.materialized, Incremental):
             raise ValueError(f"{self.name} has an incremental query but is not incremental")
         if any(isinstance(items, str) for items in (self.reads, self.pre_hooks, self.post_hooks)):
             raise ValueError(f"{self.name} must give reads and hooks as lists")
 
-    @property
-    def is_incremental(self) -> bool:
-        """Whether later builds add to the table instead of replacing it."""
-        return isinstance(self.materialized, Incremental)
-
     def build(
         self,
         schema: Schema,
@@ -105,8 +109,10 @@ class Model:
         else:
             rows = query(*[names[name].read() for name in reads])
 
-        if self.is_incremental:
+        if isinstance(self.materialized, Incremental):
             report = self.materialized.load(target, rows, full_refresh=full_refresh)
+        elif isinstance(self.materialized, Snapshot):
+            report = self.materialized.load(target, rows)
         else:
             report = WriteReport("create", replace_table(target, rows))
         store_docs(target, self.docs)

@@ -14,8 +14,8 @@ from martwright.catalog import information_schema
 from martwright.catalog.listings import dictionary
 from martwright.catalog.relations import Schema
 from martwright.operators.checks import OUTCOME_COLUMNS, run_checks
-from martwright.plans.incremental import WriteReport
 from martwright.plans.model import Model
+from martwright.plans.tables import WriteReport
 from martwright.session import report_frame
 from martwright.sources.declared import Source
 

@@ -15,7 +15,7 @@ from martwright.plans.tables import replace_table
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Inspection:
     """The size of a candidate table and the outcome of each check on it."""
 
     candidate_rows: int
@@ -37,14 +37,15 @@ class Verdict:
             raise ChecksFailedError(f"Failed checks: {', '.join(failed)}")
 
 
-def publish_checked(target: Relation, rows: DataFrame, checks: Sequence[Check]) -> Verdict:
+def publish_checked(target: Relation, rows: DataFrame, checks: Sequence[Check]) -> Inspection:
     """Write rows beside a table, check what was written, and swap it in only if it passes."""
-    verdicts = []
+    inspections = []
 
     def audit(candidate: DataFrame) -> None:
-        verdicts.append(Verdict(candidate.count(), run_checks(candidate, checks).collect()))
-        verdicts[0].require_passed()
+        outcomes = run_checks(candidate, checks).collect()
+        inspections.append(Inspection(candidate.count(), outcomes))
+        inspections[0].require_passed()
 
     with suppress(ChecksFailedError):
         replace_table(target, rows, audit=audit)
-    return verdicts[0]
+    return inspections[0]

@@ -6,57 +6,64 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.catalog.relations import VIEW, Layout, Relation
 from martwright.functions.names import column
 from martwright.operators.batches import batches_in_order
 from martwright.operators.history import advance_by_columns, advance_by_timestamp, open_versions
-from martwright.plans.tables import recover, replace_table
+from martwright.plans.tables import WriteReport, recover, replace_table
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """A history of the ``tracked`` columns per key, with ``valid_from`` and ``valid_to``.
 
-    With ``updated_at``, a version opens whenever that column advances, and starts at its value.
-    Without it, the extracts must be full: a version opens on the day an extract shows new values,
-    and closes on the day one contradicts or lacks it.
+    Attributes:
+        taken_on: The date column that tells to which extract a row belongs.
+        updated_at: If given, a version opens whenever this column advances, and starts at its
+            value. Otherwise the extracts must be full: a version opens on the day an extract shows
+            new values, and closes on the day one contradicts or lacks it.
     """
 
     keys: Sequence[str]
     tracked: Sequence[str]
+    taken_on: str
     updated_at: str | None = None
 
-    def catch_up(self, target: Relation, extracts: DataFrame, taken_on: str) -> None:
-        """Apply the extracts that the history has not seen, in order of their ``taken_on`` date."""
-        for day, extract in batches_in_order(extracts, taken_on):
-            self.apply(target, extract, day)
-        recover(target)
-        if not target.exists():
-            target.create(Layout.of(self._offered(extracts, column(taken_on))))
+    def load(self, target: Relation, extracts: DataFrame) -> WriteReport:
+        """Apply, oldest first, the extracts that are later than all the history has seen.
 
-    def apply(self, target: Relation, extract: DataFrame, taken_on: date) -> None:
-        """Apply one extract, unless the history has already seen that day or a later one."""
+        The report counts opened versions as inserted, and closed ones as updated.
+        """
+        if extracts.select(column(self.taken_on)).dtypes[0][1] != "date":
+            raise ValueError(f"{self.taken_on} must be a date column")
         recover(target)
         if target.kind() == VIEW:
             raise ValueError(f"{target} is a view, which cannot keep a history")
-        day, run = F.lit(taken_on), taken_on.toordinal()
-        offered = self._offered(extract, day)
         if not target.exists():
-            replace_table(target, offered, Layout.of(offered).after_run(run))
-            return
+            target.create(Layout.of(self._offered(extracts)))
+
+        versions_before, closed_before = _version_counts(target)
+        for day, extract in batches_in_order(extracts, self.taken_on):
+            layout, run = target.layout(), day.toordinal()
+            if not layout.has_run(run):
+                history = self._advance(target.read(), extract, day)
+                replace_table(target, history, layout.after_run(run))
+        versions, closed = _version_counts(target)
+        return WriteReport("snapshot", versions - versions_before, closed - closed_before)
 
-        layout = target.layout()
-        if layout.has_run(run):
-            return
+    def _advance(self, history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
+        offered = self._offered(extract)
         if self.updated_at:
-            history = advance_by_timestamp(target.read(), offered, self.keys)
-        else:
-            history = advance_by_columns(target.read(), offered, self.keys, self.tracked, day)
-        replace_table(target, history, layout.after_run(run))
+            return advance_by_timestamp(history, offered, self.keys)
+        return advance_by_columns(history, offered, self.keys, self.tracked, F.lit(day))
 
-    def _offered(self, extract: DataFrame, day: Column) -> DataFrame:
-        valid_from = column(self.updated_at) if self.updated_at else day
+    def _offered(self, extract: DataFrame) -> DataFrame:
+        valid_from = column(self.updated_at or self.taken_on)
         return open_versions(extract, self.keys, self.tracked, valid_from)
+
+
+def _version_counts(history: Relation) -> tuple[int, int]:
+    return tuple(history.read().agg(F.count("*"), F.count("valid_to")).first())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,20 @@ _DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 Audit = Callable[[DataFrame], None]
 
 
+@dataclass(frozen=True)
+class WriteReport:
+    """What a write did, such as ``create`` or ``merge``, and how many rows it affected."""
+
+    operation: str
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
+
+    def __str__(self) -> str:
+        counts = f"{self.inserted} inserted, {self.updated} updated, {self.deleted} deleted"
+        return f"{self.operation}, {counts}"
+
+
 def replace_table(
     target: Relation, rows: DataFrame, layout: Layout | None = None, audit: Audit | None = None
 ) -> int:
@@ -118,9 +133,9 @@ def staged(
 def recover(target: Relation) -> None:
     """Undo or complete the write of a run that was stopped, and drop its helper tables."""
     target.require_writable()
+    target.refresh()
     _finish_swap(target)
     _discard(target.sibling(BATCH_SUFFIX))
-    target.refresh()
 
 
 def _insert(
@@ -241,6 +256,7 @@ def _replace_partitions(
 def _apply_patch(target: Relation) -> None:
     patch = target.sibling(_PATCH_SUFFIX)
     if target.exists():
+        patch.refresh()
         layout, is_row = target.layout(), F.isnull("_is_marker")
         overwrite_partitions(target, patch.read().where(is_row))
 

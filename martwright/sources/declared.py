@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.catalog.relations import Relation, Schema
+from martwright.catalog.relations import TABLE, Relation, Schema
 from martwright.errors import RelationExistsError
+from martwright.functions.names import quote_name
 from martwright.operators.columns import align, require_columns
 
 
@@ -20,7 +21,8 @@ class Source:
     Attributes:
         columns: Column names with their Spark SQL types.
         location: The path below the data folder, if it is not ``<name>.<format>``.
-        format: A file format that carries its own schema, such as ``parquet`` or ``orc``.
+        format: Any file format that Spark reads, such as ``parquet``, ``orc`` or ``csv``.
+        options: Options of that format, such as ``{"header": "true"}``.
     """
 
     name: str
@@ -28,11 +30,13 @@ class Source:
     description: str = ""
     location: str | None = None
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         """The declared columns as a Spark schema."""
-        return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in self.columns.items()))
+        declarations = [f"{quote_name(name)} {type_}" for name, type_ in self.columns.items()]
+        return StructType.fromDDL(", ".join(declarations))
 
     def path(self, data_dir: str) -> str:
         """Tell where the files lie."""
@@ -40,22 +44,29 @@ class Source:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the declared columns. Files that lack one are rejected, not filled with nulls."""
-        return align(spark.read.load(self.path(data_dir), self.format), self.schema)
+        return align(self._files(spark, data_dir), self.schema)
 
     def register(self, schema: Schema, data_dir: str) -> Relation:
         """Enter the files in the catalog, so that views can read them, and return them read-only.
 
-        The entry is an external table: nothing is copied, and dropping it leaves the files alone.
+        An external table points at the files: nothing is copied, and dropping it leaves them
+        alone. A view of the source's name gives that table's declared columns their types.
         """
-        path = self.path(data_dir)
-        files = schema.spark.read.load(path, self.format)
+        files = self._files(schema.spark, data_dir)
         require_columns(files, self.columns)
-        entry = replace(schema, read_only=False).create().relation(self.name)
-        if entry.is_external():
-            entry.drop()
-        elif entry.exists():
-            raise RelationExistsError(f"Cannot register a source as {entry}: the name is taken")
+        view = replace(schema, read_only=False).create().relation(self.name)
+        table = view.sibling("_files")
+        if view.kind() == TABLE or (table.exists() and not table.is_external()):
+            raise RelationExistsError(f"Cannot register a source as {view}: the name is taken")
+
+        table.drop()
         schema.spark.catalog.createTable(
-            str(entry), path, self.format, files.schema, self.description
+            str(table), self.path(data_dir), self.format, files.schema, **self.options
         )
+        names = map(quote_name, self.columns)
+        typed = [f"CAST({n} AS {t}) AS {n}" for n, t in zip(names, self.columns.values())]
+        view.define_view(f"SELECT {', '.join(typed)} FROM {table}", self.description)
         return replace(schema, read_only=True).relation(self.name)
+
+    def _files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.load(self.path(data_dir), self.format, **self.options)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.catalog.relations import Layout, Relation
-from martwright.functions.times import week_start
+from martwright.functions.times import falls_on, week_start
 from martwright.operators.rollup import Rollup
+from martwright.operators.sketches import for_sketching
 from martwright.plans.tables import overwrite_partitions, replace_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -42,15 +43,10 @@ def refresh_daily_counts(
     target: Relation, events: DataFrame, arrivals: DataFrame, run: int
 ) -> None:
     """Replace the dates on which new ``arrivals`` happened, counting all their ``events`` again."""
-    # One value per calendar day is collected. As literals they need no join, and the earliest
-    # lets the scan skip older files.
+    # At most one value per calendar day is collected.
     dates = arrivals.select(F.to_date("event_time").alias("day")).dropna().distinct()
-    touched = [row.day for row in dates.collect()]
-    if not touched:
-        return
-    recent = events.where(F.col("event_time") >= F.lit(min(touched)).cast("timestamp_ntz"))
-    counts = daily_counts(recent.where(F.to_date("event_time").isin(touched)))
-    counts = counts.withColumn("built_in_run", F.lit(run))
+    touched = events.where(falls_on("event_time", [row.day for row in dates.collect()]))
+    counts = daily_counts(touched).withColumn("built_in_run", F.lit(run))
     overwrite_partitions(target, counts.repartition("event_date"))
 
 
@@ -105,7 +101,7 @@ def retention(*event_tables: DataFrame) -> DataFrame:
 def weekly_user_sketches(events: DataFrame) -> DataFrame:
     """Count each week's and platform's rows, and sketch its users in a way later loads extend."""
     return (
-        _timed(events)
+        for_sketching(_timed(events))
         .groupBy(week_start("event_time").alias("week_start"), "platform")
         .agg(
             F.count("*").alias("events"),

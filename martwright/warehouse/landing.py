@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.catalog.relations import Layout, Relation
+from martwright.functions.json_values import ALLOW_REPEATED_KEYS
 from martwright.functions.types import declared_schema
 from martwright.operators.columns import parse_columns
 from martwright.plans.tables import replace_table, staged
+from martwright.session import session_settings
 from martwright.sources.csv_lines import LOADED, parse_csv_lines
 
 PAYMENT_TYPES = {
@@ -36,7 +38,9 @@ EXPORT_TYPES = {
 def load_payments(target: Relation, landed: DataFrame) -> None:
     """Store payments with their declared types, and with each row's number of bad values."""
     columns = declared_schema({"row_id": "BIGINT", **PAYMENT_TYPES}).add("bad_values", "integer")
-    replace_table(target, parse_columns(landed, declared_schema(PAYMENT_TYPES)), Layout(columns))
+    with session_settings(target.spark, ALLOW_REPEATED_KEYS):
+        typed = parse_columns(landed, declared_schema(PAYMENT_TYPES))
+        replace_table(target, typed, Layout(columns))
 
 
 def load_export(target: Relation, quarantine: Relation, lines: DataFrame) -> None:

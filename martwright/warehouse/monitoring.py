@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import duration, hour_start, moment, seconds_between, shift_time
 from martwright.operators.checks import value_counts
+from martwright.operators.sketches import for_sketching
 from martwright.session import checkpoint
 
 # Quantiles are off by at most one rank in this many rows.
@@ -88,7 +89,7 @@ def arrival_delays(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     delay = seconds_between("event_time", "arrived_at")
     quantiles = F.percentile_approx(delay, [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        events.where(F.isnotnull("event_time"))
+        for_sketching(events.where(F.isnotnull("event_time")))
         .groupBy("platform")
         .agg(
             F.count("*").alias("events"),

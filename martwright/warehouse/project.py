@@ -10,6 +10,7 @@ from martwright.operators.checks import AcceptedValues, NotNull, Relationship, U
 from martwright.operators.sampling import sample_by_key
 from martwright.plans.model import Model
 from martwright.plans.project import Project
+from martwright.plans.snapshots import Snapshot
 from martwright.warehouse import activity, events
 from martwright.warehouse.enrichment import enrich
 from martwright.warehouse.funnel import funnel
@@ -82,6 +83,23 @@ DEVELOPMENT_MODELS = (
     ),
 )
 
+HISTORIES = (
+    Model(
+        "user_updates",
+        "SELECT * FROM {user_extracts}",
+        reads=["user_extracts"],
+        materialized=Snapshot(["user_id"], ["plan_name", "country"], "extracted_on", "updated_at"),
+        docs=Docs("A version of each user for every advance of their update time"),
+    ),
+    Model(
+        "user_history",
+        "SELECT * FROM {user_extracts}",
+        reads=["user_extracts"],
+        materialized=Snapshot(["user_id"], ["plan_name", "country"], "extracted_on"),
+        docs=Docs("A version of each user for every run of extracts that show the same values"),
+    ),
+)
+
 MARTS = (
     Model(
         "user_totals",
@@ -139,5 +157,5 @@ MARTS = (
 
 EVENT_WAREHOUSE = Project(
     sources=[RAW_EVENTS, STORED_EVENTS, USER_EXTRACTS, TRACKING_PLAN],
-    models=[*CORE_MODELS, *DEVELOPMENT_MODELS, *MARTS],
+    models=[*CORE_MODELS, *DEVELOPMENT_MODELS, *HISTORIES, *MARTS],
 )

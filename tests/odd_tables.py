@@ -81,7 +81,7 @@ _PAYMENT_TEXTS = {
         "2024-03-10 02:30:00-05:00", "2024-01-01 00:00:00.5+05:30", "2024-01-01 00:00:00",
         "2024-01-01 00:00:00Z", "2024-01-01 00:00:00+25:00",
     ],
-    "details": ["{}", "null", "1", '"a"', "{} x", "{a:1}", "1,2", "[1,]"],
+    "details": ["{}", "null", "1", '"a"', "{} x", "{a:1}", "1,2", "[1,]", '{"a":1,"a":2}'],
 }
 _SPELLINGS = [None, "text", "Number", "INT", "double precision", "DATETIME", "char", " INT", "odd"]
 

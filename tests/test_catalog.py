@@ -47,6 +47,18 @@ def test_dropping_a_schema_spares_the_folder_it_was_put_in(spark, schema, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour.txt"]
 
 
+@pytest.mark.parametrize("by_rename", [False, True])
+def test_a_name_that_another_session_dropped_starts_afresh(spark, table, by_rename):
+    replace_table(table, spark.range(3))
+    table.read().count()
+    table.in_session(spark.newSession()).drop()
+    successor = table.sibling("_next") if by_rename else table
+    successor.create(Layout(declared_schema({"name": "TEXT"})))
+    if by_rename:
+        successor.rename(table)
+    assert (table.read().columns, table.read().count()) == (["name"], 0)
+
+
 def test_truncating_keeps_the_table_and_its_columns(spark, table):
     replace_table(table, spark.range(3))
     table.truncate()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -61,6 +61,15 @@ def test_a_time_that_the_session_zone_skips_is_an_ordinary_time(frame):
     assert values(rows, times.seconds_between("t", noon)) == [9.5 * 3600 - 0.5]
 
 
+@pytest.mark.parametrize("days", [[], [3], [0, 1, 2, 9], [n * n for n in range(19)]])
+def test_times_are_selected_by_their_dates_however_scattered(frame, days):
+    midnights = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(330)]
+    moments = midnights + [midnight - timedelta(microseconds=1) for midnight in midnights]
+    dates = [midnights[n].date() for n in days]
+    rows = frame([(moment,) for moment in moments], "t timestamp_ntz")
+    assert values(rows, times.falls_on("t", dates)) == [m.date() in dates for m in moments]
+
+
 @pytest.mark.parametrize(
     ("declaration", "expected"),
     [

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from martwright import Docs, Incremental, WriteReport
@@ -106,6 +107,20 @@ def test_a_new_session_restarts_an_interrupted_load(spark, frame, stored, strate
     assert names_in(stored.schema) == [stored.name, source.name]
 
 
+def test_rows_are_written_and_counted_once_when_tasks_are_lost(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    def unsteady(start: int, end: int):
+        return spark.range(start, end, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+
+    assert Incremental("id").load(table, unsteady(0, 100)) == WriteReport("create", 100)
+    assert Incremental("id").load(table, unsteady(60, 130)) == WriteReport("merge", 30, 40)
+    assert bag(table) == bag(spark.range(130))
+
+
 def test_a_view_is_replaced_by_a_full_build_and_its_data_stays(frame, stored):
     model = stored.sibling("_model")
     replace_view(model, f"SELECT * FROM {stored}")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.batches import batches_in_order
-from martwright.operators.frequent import heavy_keys
 from martwright.operators.lineage import ModelGraph
 from martwright.operators.ordering import with_row_numbers
+from martwright.operators.reconcile import reconcile
 from martwright.operators.sampling import sample_by_key
+from martwright.operators.sketches import heavy_keys
 from tests.helpers import bag, rows_per_task
 
 
@@ -46,6 +47,13 @@ def test_heavy_keys_are_exact_in_any_order(frame, arrange):
     assert bag(heavy_keys(frame(rows, "a int, b int"), ["a", "b"], 0.01)) == bag(expected)
 
 
+def test_reconciling_counts_copies_and_lets_null_equal_null(frame):
+    expected = frame([(1, None)] * 3 + [(1, "a"), (None, "b")], "day int, v string")
+    actual = frame([(None, 1), ("a", 1), ("a", 1), ("c", 2)], "v string, day bigint")
+    counts = reconcile(expected, actual, F.col("day"))
+    assert bag(counts) == bag([(1, 2, 2, 1), (None, 0, 1, 0), (2, 0, 0, 1)])
+
+
 def test_rows_that_belong_to_no_batch_are_rejected(frame):
     with pytest.raises(ValueError, match="no batch"):
         list(batches_in_order(frame([(1,), (None,)], "batch_no int"), "batch_no"))

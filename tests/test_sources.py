@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
@@ -27,8 +28,16 @@ def data_dir(frame, tmp_path):
     return str(tmp_path)
 
 
-def test_a_source_gives_exactly_its_declared_columns(spark, data_dir):
-    assert CLICKS.read(spark, data_dir).dtypes == [("id", "bigint"), ("day", "int")]
+def test_a_source_gives_exactly_its_declared_columns(spark, schema, data_dir):
+    for rows in (CLICKS.read(spark, data_dir), CLICKS.register(schema, data_dir).read()):
+        assert rows.dtypes == [("id", "bigint"), ("day", "int")]
+
+
+def test_a_csv_file_can_be_a_source(schema, tmp_path):
+    (tmp_path / "hand-kept.txt").write_text("Day;ID\n3;7\n")
+    options = {"header": "true", "sep": ";"}
+    listed = replace(CLICKS, location="hand-kept.txt", format="csv", options=options)
+    assert bag(listed.register(schema, str(tmp_path))) == bag([(7, 3)])
 
 
 def test_a_source_that_lacks_a_declared_column_is_rejected(spark, schema, data_dir):
@@ -48,9 +57,9 @@ def test_registering_and_dropping_leave_the_files_alone(spark, schema, data_dir)
 
 
 @pytest.mark.parametrize("write", [replace_table, append_rows, Incremental("id").load])
-def test_a_source_is_never_written_even_by_its_bare_name(schema, data_dir, write):
+def test_neither_a_source_nor_its_files_are_ever_written(schema, data_dir, write):
     registered = CLICKS.register(schema, data_dir)
-    for target in (registered, schema.relation("clicks")):
+    for target in (registered, schema.relation("clicks_files")):
         with pytest.raises(ReadOnlyRelationError):
             write(target, registered.read())
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from martwright import Snapshot
+from martwright import Snapshot, WriteReport
 from martwright.plans.summaries import fold_into
 from martwright.plans.tables import replace_view
 from martwright.warehouse import activity, events
@@ -93,18 +93,19 @@ def test_snapshots_of_a_record_that_vanishes_and_returns(frame, table, updated_a
         [(key, plan, day(taken), day(changed)) for key, plan, taken, changed in rows * 2],
         "id int, plan string, taken_on date, changed_on date",
     )
-    snapshot = Snapshot(["id"], ["plan"], updated_at)
-    snapshot.catch_up(table, extracts.where("taken_on < '2024-01-03'"), "taken_on")
-    for _ in range(2):
-        snapshot.catch_up(table, extracts, "taken_on")
-        versions = bag(table.read().where("id = 1").drop("id"))
-        assert versions == bag([(plan, day(start), day(end)) for plan, start, end in expected])
+    snapshot = Snapshot(["id"], ["plan"], "taken_on", updated_at)
+    first = snapshot.load(table, extracts.where("taken_on = '2024-01-01'"))
+    assert first == WriteReport("snapshot", inserted=1)
+    assert snapshot.load(table, extracts).inserted == len(expected)
+    assert snapshot.load(table, extracts) == WriteReport("snapshot")
+    versions = bag(table.read().where("id = 1").drop("id"))
+    assert versions == bag([(plan, day(start), day(end)) for plan, start, end in expected])
 
 
-def test_a_view_cannot_keep_a_history(spark, table):
+def test_a_view_cannot_keep_a_history(frame, table):
     replace_view(table, "SELECT 1 AS id")
     with pytest.raises(ValueError, match="view"):
-        Snapshot(["id"], []).apply(table, spark.range(1), date(2024, 1, 1))
+        Snapshot(["id"], [], "day").load(table, frame([], "id int, day date"))
 
 
 def test_deduplication_accounts_for_every_delivery(deliveries, table):
