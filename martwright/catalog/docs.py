@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from martwright.catalog.relations import Relation
+from martwright.catalog.relations import Layout, Relation
 from martwright.functions.names import quote_name, quote_text
 from martwright.session import report_frame
 
@@ -24,15 +25,27 @@ class Docs:
         described = {name.lower(): text for name, text in self.columns.items()}
         return {name: described.get(name.lower()) for name in names}
 
+    def applied_to(self, layout: Layout) -> Layout:
+        """Give a table that is about to be created these descriptions."""
+        texts = self.for_columns(layout.columns.names)
+        fields = [
+            StructField(column.name, column.dataType, metadata={"comment": texts[column.name]})
+            for column in layout.columns
+        ]
+        return replace(layout, columns=StructType(fields), comment=self.description)
+
 
 def store_docs(table: Relation, docs: Docs) -> None:
-    """Make a table's comments equal the descriptions, clearing those that are no longer given."""
+    """Update an existing table's comments, clearing those that are no longer given.
+
+    Spark cannot alter a partition column, so that one keeps its comment until a full rebuild.
+    """
     table.require_writable()
-    if table.comment() != docs.description:
+    layout = table.layout()
+    if layout.comment != docs.description:
         table.spark.sql(f"COMMENT ON TABLE {table} IS {quote_text(docs.description)}")
-    columns = table.columns()
-    for name, text in docs.for_columns(columns.names).items():
-        if columns[name].metadata.get("comment") != text:
+    for name, text in docs.for_columns(layout.columns.names).items():
+        if layout.columns[name].metadata.get("comment") != text and name != layout.partition_by:
             change = f"ALTER COLUMN {quote_name(name)} COMMENT {quote_text(text or '')}"
             table.spark.sql(f"ALTER TABLE {table} {change}")
 

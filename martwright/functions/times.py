@@ -74,7 +74,7 @@ def falls_on(time: Column | str, dates: Iterable[date]) -> Column:
             moment(datetime.combine(first, datetime.min.time())),
             moment(datetime.combine(last, datetime.max.time())),
         )
-    return in_range & time.cast("date").isin(dates)
+    return in_range & time.cast("date").isin([F.lit(str(day)).cast("date") for day in dates])
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.catalog.scratch import scratch_schema
 from martwright.functions.text import recode
 from martwright.functions.times import seconds_between
-from martwright.operators.high_water import past_high_water
+from martwright.operators.high_water import HighWaterMark
 from martwright.sources.statements import run_statement
 from martwright.warehouse.events import summarize
 from martwright.warehouse.sources import RAW_EVENTS, STORED_EVENTS
@@ -110,8 +110,8 @@ def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the deliveries that wait beyond the stored event table's high-water mark."""
-    stored = STORED_EVENTS.read(spark, data_dir)
-    waiting = past_high_water(RAW_EVENTS.read(spark, data_dir), stored, "event_time")
+    mark = HighWaterMark.of(STORED_EVENTS.read(spark, data_dir), "event_time")
+    waiting = mark.rows_past(RAW_EVENTS.read(spark, data_dir))
     return waiting.agg(F.count("*").alias("waiting_rows"))
 
 

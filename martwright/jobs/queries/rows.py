@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.catalog.scratch import scratch_schema
 from martwright.functions.text import add_text, equals_ignoring_case
 from martwright.functions.times import seconds_between, shift_time
-from martwright.operators.high_water import past_high_water
+from martwright.operators.high_water import HighWaterMark
 from martwright.operators.ordering import with_row_numbers
 from martwright.sources.statements import run_statement
 from martwright.warehouse.sources import RAW_EVENTS, STORED_EVENTS
@@ -36,8 +36,8 @@ def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the deliveries that the next load of the stored event table would take."""
-    stored = STORED_EVENTS.read(spark, data_dir)
-    return past_high_water(RAW_EVENTS.read(spark, data_dir), stored, "event_time")
+    mark = HighWaterMark.of(STORED_EVENTS.read(spark, data_dir), "event_time")
+    return mark.rows_past(RAW_EVENTS.read(spark, data_dir))
 
 
 def timestamp_add(spark: SparkSession, data_dir: str) -> DataFrame:

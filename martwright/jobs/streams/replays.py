@@ -61,13 +61,17 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per platform, correcting past hours as late events arrive."""
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
-        return sinks.upsert_totals(events.hourly_counts(stream), table, ["hour_start", "platform"])
+        partials = events.partial_hourly_counts(stream)
+        return sinks.summarize_into(partials, table, events.HOURLY_COUNTS)
 
     return _replay(spark, data_dir, ["event_id", "event_time", "platform"], connect)
 
 
 def stream_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of repeated and missing event ids, however far apart the repeats come."""
+    """Keep a table of repeated and missing event ids, however far apart the repeats come.
+
+    All ids seen are the stream's state, so a batch costs a lookup per id and no scan of the past.
+    """
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
         return sinks.upsert_totals(events.key_violations(stream), table, ["event_id"])

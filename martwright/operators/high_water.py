@@ -2,43 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DataType, TimestampType
 
 from martwright.functions.names import column
 from martwright.functions.times import duration
 
 
-def high_water_mark(stored: DataFrame, name: str) -> Column | None:
-    """Give a column's greatest value as a literal, or None if it has no value.
+@dataclass(frozen=True)
+class HighWaterMark:
+    """The greatest value of a column, or None if it has no value.
 
-    A literal reaches the source's scan as a pushed filter. The value travels as text or as
-    microseconds, because a Python ``datetime`` would pass through the local time zone.
+    The value is held as text, because a Python ``datetime`` would pass through the local time zone.
     """
-    newest = stored.agg(F.max(column(name)).alias("mark"))
-    data_type = newest.schema["mark"].dataType
-    if isinstance(data_type, TimestampType):
-        micros = newest.select(F.unix_micros("mark")).first()[0]
-        return None if micros is None else F.timestamp_micros(F.lit(micros))
-    text = newest.select(F.col("mark").cast("string")).first()[0]
-    return None if text is None else F.lit(text).cast(data_type)
 
+    name: str
+    data_type: DataType
+    text: str | None
 
-def past_high_water(
-    rows: DataFrame, stored: DataFrame, name: str, lookback: timedelta | None = None
-) -> DataFrame:
-    """Keep the rows that are strictly newer than everything stored.
+    @classmethod
+    def of(cls, stored: DataFrame, name: str, earlier: str | None = None) -> HighWaterMark:
+        """Find the mark of the stored rows.
 
-    Late rows, ties and nulls are skipped. With a ``lookback``, rows from that long before the mark
-    onwards are kept instead. A table without a mark takes every row, so that an emptied table
-    fills again.
-    """
-    mark = high_water_mark(stored, name)
-    if mark is None:
-        return rows
-    if lookback is None:
-        return rows.where(column(name) > mark)
-    return rows.where(column(name) >= mark - duration(lookback))
+        The text of an ``earlier`` mark lets the scan skip every file that is older. It is only a
+        shortcut: if no row reaches it any more, all rows are read.
+        """
+        data_type = stored.select(column(name)).schema[0].dataType
+        recent = stored
+        if earlier is not None:
+            recent = stored.where(column(name) >= _from_text(earlier, data_type))
+        text = recent.agg(_to_text(F.max(column(name)), data_type)).first()[0]
+        if text is None and earlier is not None:
+            return cls.of(stored, name)
+        return cls(name, data_type, text)
+
+    def rows_past(self, rows: DataFrame, lookback: timedelta | None = None) -> DataFrame:
+        """Keep the rows that are strictly past the mark, by a filter that reaches their scan.
+
+        Late rows, ties and nulls are skipped. With a ``lookback``, rows from that long before the
+        mark onwards are kept instead. Without a mark every row is kept, so that an emptied table
+        fills again.
+        """
+        if self.text is None:
+            return rows
+        mark = _from_text(self.text, self.data_type)
+        if lookback is None:
+            return rows.where(column(self.name) > mark)
+        return rows.where(column(self.name) >= mark - duration(lookback))
+
+
+def _to_text(value: Column, data_type: DataType) -> Column:
+    """Write an instant in microseconds, since its clock time is ambiguous when clocks go back."""
+    return (F.unix_micros(value) if isinstance(data_type, TimestampType) else value).cast("string")
+
+
+def _from_text(text: str, data_type: DataType) -> Column:
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_micros(F.lit(text).try_cast("bigint"))
+    return F.lit(text).try_cast(data_type)

@@ -38,9 +38,17 @@ _COPIES_PER_CHUNK = 100_000
 
 @dataclass(frozen=True)
 class SharedKeys:
-    """The keys that occur both in a table and in a batch, with what is known about them."""
+    """The keys that occur both in a table and in a batch.
+
+    Attributes:
+        in_range: A cheap filter that all rows with these keys pass.
+        counts: One row per key, with its numbers of stored and batch rows. ``size`` is its bytes.
+        stored_rows: The stored rows of all these keys. ``most_copies`` are those of the commonest.
+        ambiguous_keys: How many of the keys have several batch rows.
+    """
 
     keys: tuple[str, ...]
+    in_range: Column
     counts: DataFrame
     size: int
     key_count: int
@@ -50,7 +58,8 @@ class SharedKeys:
 
     def rows_matched(self, stored: DataFrame) -> DataFrame:
         """Keep the stored rows that the batch replaces."""
-        return KeyedRows(stored, self.keys).join(self.counts, "left_semi", size=self.size)
+        candidates = KeyedRows(stored.where(self.in_range), self.keys)
+        return candidates.join(self.counts, "left_semi", size=self.size)
 
     def rows_unmatched(self, stored: DataFrame) -> DataFrame:
         """Keep the stored rows that the batch leaves alone."""
@@ -93,14 +102,14 @@ def shared_keys(
     if summary is None:
         aggregates = [total.alias(name) for name, total in key_summary(batch, keys).items()]
         summary = batch.agg(*aggregates).first().asDict()
-    stored_keys = stored.select(*columns(keys)).where(has_key(keys))
-    batch_keys = batch.select(*columns(keys)).where(has_key(keys))
 
     # Where keys rise over time, the batch's range lets Parquet skip the older files.
+    in_range = has_key(keys)
     for place, key in enumerate(columns(keys)):
         if f"least_{place}" in summary:
-            in_range = key.between(summary[f"least_{place}"], summary[f"greatest_{place}"])
-            stored_keys = stored_keys.where(in_range)
+            in_range &= key.between(summary[f"least_{place}"], summary[f"greatest_{place}"])
+    stored_keys = stored.select(*columns(keys)).where(in_range)
+    batch_keys = batch.select(*columns(keys)).where(has_key(keys))
     if fits_broadcast(stored.sparkSession, summary["key_bytes"]):
         stored_keys = stored_keys.join(F.broadcast(batch_keys), list(keys), "left_semi")
 
@@ -120,7 +129,7 @@ def shared_keys(
         most_copies=F.coalesce(F.max(_STORED_ROWS), F.lit(0)),
         ambiguous_keys=F.count(F.when(F.col(_BATCH_ROWS) > 1, 1)),
     )
-    return SharedKeys(tuple(keys), counts, **totals)
+    return SharedKeys(tuple(keys), in_range, counts, **totals)
 
 
 def delete_insert(stored: DataFrame, batch: DataFrame, shared: SharedKeys) -> DataFrame:

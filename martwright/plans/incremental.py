@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from martwright.catalog.docs import Docs
 from martwright.catalog.relations import TABLE, Layout, Relation
 from martwright.operators import strategies
 from martwright.operators.columns import align, new_columns, require_columns
-from martwright.operators.high_water import past_high_water
+from martwright.operators.high_water import HighWaterMark
 from martwright.operators.joins import has_key
 from martwright.operators.latest import latest_per_key
 from martwright.plans.tables import (
@@ -80,23 +81,33 @@ class Incremental:
         *,
         full_refresh: bool = False,
         audit: Audit | None = None,
+        docs: Docs = Docs(),
     ) -> WriteReport:
         """Load rows into a table, using nothing but what the table itself remembers.
 
-        The table is built from all rows if it is absent, if a view has its name, or on a
-        ``full_refresh``. ``audit`` sees the written batch before it takes effect. A load that
-        fails or is refused leaves the stored rows as they were.
+        The table is built from all rows, and described by ``docs``, if it is absent, if a view has
+        its name, or on a ``full_refresh``. ``audit`` sees the written batch before it takes
+        effect. A load that fails or is refused leaves the stored rows as they were.
         """
         named = [*self.keys, *self.latest_by, self.high_water, self.partition_by]
         require_columns(rows, filter(None, named))
         recover(target)
         if full_refresh or target.kind() != TABLE:
-            layout = Layout.of(rows, self.partition_by)
+            layout = docs.applied_to(Layout.of(rows, self.partition_by))
             return WriteReport("create", replace_table(target, self._winners(rows), layout, audit))
-
+        if not self.high_water:
+            return self._apply(target, rows, audit)
+
+        note = f"martwright.high_water.{self.high_water}"
+        earlier = target.layout().properties.get(note)
+        mark = HighWaterMark.of(target.read(), self.high_water, earlier)
+        report = self._apply(target, mark.rows_past(rows, self.lookback), audit)
+        if mark.text not in (None, earlier):
+            target.set_properties({note: mark.text})
+        return report
+
+    def _apply(self, target: Relation, rows: DataFrame, audit: Audit | None) -> WriteReport:
         stored = target.read()
-        if self.high_water:
-            rows = past_high_water(rows, stored, self.high_water, self.lookback)
         added = new_columns(rows, stored.schema) if self.add_new_columns else []
         batch = align(self._winners(rows), StructType([*stored.schema, *added]))
         if self.keys and self.strategy != APPEND and not stored.isEmpty():

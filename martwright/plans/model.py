@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from martwright.catalog.docs import Docs, store_docs
-from martwright.catalog.relations import TABLE, VIEW, Relation, Schema
+from martwright.catalog.relations import TABLE, VIEW, Layout, Relation, Schema
 from martwright.operators.checks import Check
 from martwright.plans.incremental import Incremental
 from martwright.plans.snapshots import Snapshot
@@ -99,21 +99,24 @@ class Model:
     def _write(self, target: Relation, names: Mapping, full_refresh: bool) -> WriteReport:
         if self.materialized == VIEW:
             replace_view(target, self.query.format_map(names), self.docs)
-            return WriteReport("create")
+            return WriteReport("create view")
 
-        query, reads = self.query, self.reads
-        if self.incremental_query and not full_refresh and target.kind() == TABLE:
-            query, reads = self.incremental_query, [*reads, "this"]
-        if isinstance(query, str):
-            rows = target.spark.sql(query.format_map(names))
-        else:
-            rows = query(*[names[name].read() for name in reads])
+        rows = self._rows(target, names, full_refresh)
+        if self.materialized == TABLE:
+            layout = self.docs.applied_to(Layout.of(rows))
+            return WriteReport("create", replace_table(target, rows, layout))
 
         if isinstance(self.materialized, Incremental):
-            report = self.materialized.load(target, rows, full_refresh=full_refresh)
-        elif isinstance(self.materialized, Snapshot):
-            report = self.materialized.load(target, rows)
+            report = self.materialized.load(target, rows, full_refresh=full_refresh, docs=self.docs)
         else:
-            report = WriteReport("create", replace_table(target, rows))
+            report = self.materialized.load(target, rows)
         store_docs(target, self.docs)
         return report
+
+    def _rows(self, target: Relation, names: Mapping, full_refresh: bool) -> DataFrame:
+        query, reads = self.query, self.reads
+        if self.incremental_query and not full_refresh and target.kind() == TABLE:
+            query, reads = self.incremental_query, [*reads, "this"]
+        if isinstance(query, str):
+            return target.spark.sql(query.format_map(names))
+        return query(*[names[name].read() for name in reads])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.catalog.relations import Layout, Relation
+from martwright.errors import MartwrightError
 from martwright.operators.joins import has_key
 from martwright.operators.latest import latest_per_key
 from martwright.operators.rollup import Rollup
@@ -70,7 +71,11 @@ class TableStream:
 
 
 def append_to(stream: DataFrame, target: Relation) -> TableStream:
-    """Add every row exactly once. Spark's file sink logs which files belong to which batch."""
+    """Add every row exactly once.
+
+    Spark's file sink logs each batch's files and readers see only those, so the table must have
+    no other writer.
+    """
     _prepare(target, Layout.of(stream))
     return TableStream(stream.writeStream.format("parquet"), [target], is_plain_append=True)
 
@@ -78,8 +83,10 @@ def append_to(stream: DataFrame, target: Relation) -> TableStream:
 def load_into(stream: DataFrame, target: Relation, settings: Incremental) -> TableStream:
     """Treat each batch as one run of an incremental model.
 
-    A replayed batch is harmless when its rows are behind the high-water mark or have full keys.
+    The model needs a strict high-water mark, behind which the rows of a replayed batch then lie.
     """
+    if settings.high_water is None or settings.lookback is not None:
+        raise ValueError("A streamed model needs a high_water column and no lookback")
     _prepare(target, Layout.of(stream, settings.partition_by))
 
     def load(batch: DataFrame, _: int) -> None:
@@ -94,13 +101,14 @@ def upsert_latest(
     quarantine: Relation,
     keys: Sequence[str],
     order: Sequence[str],
+    partition_by: str | None = None,
 ) -> TableStream:
     """Keep each key's greatest row by ``order``, in whichever batch it comes.
 
     Rows without a key go to the quarantine table, into a partition per batch that a replay
     overwrites.
     """
-    _prepare(target, Layout.of(stream))
+    _prepare(target, Layout.of(stream, partition_by))
     _prepare(quarantine, Layout.of(_with_batch_id(stream, 0), partition_by="batch_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +125,10 @@ def summarize_into(partials: DataFrame, target: Relation, rollup: Rollup) -> Tab
     _prepare(target, Layout.of(rollup.total(partials)))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_into(target.in_session(batch.sparkSession), batch, rollup, run=batch_id)
+        table = target.in_session(batch.sparkSession)
+        if table.layout().has_run(batch_id + 1):
+            raise MartwrightError(f"{table} is ahead of this stream's saved progress")
+        fold_into(table, batch, rollup, run=batch_id)
 
     return TableStream(partials.writeStream.foreachBatch(fold), [target])
 
@@ -150,7 +161,8 @@ def _keep_greatest(
     table: Relation, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
     """Let the rows compete with the stored rows of their keys; the others are not shuffled."""
-    if table.read().isEmpty() or not (shared := shared_keys(table.read(), rows, keys)).key_count:
+    shared = None if table.read().isEmpty() else shared_keys(table.read(), rows, keys)
+    if shared is None or not shared.key_count:
         append_rows(table, latest_per_key(rows, keys, order))
         return
 

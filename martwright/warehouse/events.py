@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.catalog.relations import Relation
-from martwright.functions.times import duration, hour_start, load_time
+from martwright.functions.times import hour_start, load_time, shift_time
 from martwright.operators.checks import NotNull, Unique
 from martwright.operators.latest import latest_per_key
 from martwright.operators.rollup import Rollup
@@ -30,6 +28,7 @@ SUMMARY = Rollup(
     ("user_id", "event_type"),
     {"event_count": F.sum, "first_event_time": F.min, "last_event_time": F.max},
 )
+HOURLY_COUNTS = Rollup(("hour_start", "platform"), {"events": F.sum, "late_events": F.sum})
 
 
 def with_load_time(events: DataFrame) -> DataFrame:
@@ -52,16 +51,15 @@ def summarize(events: DataFrame) -> DataFrame:
     return SUMMARY.total(partial_summaries(events))
 
 
-def hourly_counts(events: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Count the identified events of each hour and platform, and those that arrived late."""
-    is_late = F.col("arrived_at") > F.col("event_time") + duration(late_after)
-    return (
-        events.where(F.isnotnull("event_time"))
-        .groupBy(hour_start("event_time").alias("hour_start"), "platform")
-        .agg(
-            F.count("event_id").alias("events"),
-            F.count(F.when(is_late, F.col("event_id"))).alias("late_events"),
-        )
+def partial_hourly_counts(events: DataFrame) -> DataFrame:
+    """Write what each timed event adds to its hour: one if it has an id, and one if also late."""
+    has_id = F.isnotnull("event_id")
+    is_late = F.col("arrived_at") > shift_time("event_time", 1, "hour")
+    return events.where(F.isnotnull("event_time")).select(
+        hour_start("event_time").alias("hour_start"),
+        "platform",
+        has_id.cast("int").alias("events"),
+        (has_id & is_late).cast("int").alias("late_events"),
     )
 
 

@@ -12,7 +12,7 @@ from martwright.session import checkpoint_with_totals
 
 _MOST_STARTS = 6
 
-# A clustering that leaves no more than this share of the variance needs no further start.
+# A clustering that uses all segments and leaves this share of the variance needs no further start.
 _GOOD_ENOUGH = 0.25
 
 
@@ -45,6 +45,7 @@ def _best_clustering(profiles: DataFrame, segments: int, scatter: float) -> KMea
     for seed in range(_MOST_STARTS):
         kmeans = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment")
         models.append(kmeans.fit(profiles))
-        if models[-1].summary.trainingCost <= _GOOD_ENOUGH * scatter:
+        summary = models[-1].summary
+        if summary.trainingCost <= _GOOD_ENOUGH * scatter and all(summary.clusterSizes):
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -54,6 +54,7 @@ _OFFSETS = [timedelta(minutes=m) for m in (-60, -30, 0, 0, 29, 30, 60)] + [
     timedelta(microseconds=-1),
     timedelta(minutes=90, microseconds=1),
 ]
+_WRONG_CLOCKS = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(900, 3, 1)]
 _DELAYS = [timedelta(hours=h) for h in (0, 0, 0, 0, -1, 1, 72, 24 * 7, 24 * 28)]
 
 _HEADER = "event_id,event_type,user_id,event_time,event_properties,platform"
@@ -86,9 +87,9 @@ _PAYMENT_TEXTS = {
 _SPELLINGS = [None, "text", "Number", "INT", "double precision", "DATETIME", "char", " INT", "odd"]
 
 
-def write_odd_tables(folder: Path) -> None:
+def write_odd_tables(folder: Path, seed: int = 7) -> None:
     """Write every source table with nulls, copies, ties, a hot key and damaged text."""
-    pick = random.Random(7).choice
+    pick = random.Random(seed).choice
     relations = _relations(pick)
     tables = {
         "raw_events": _raw_events(pick),
@@ -126,7 +127,7 @@ def _write(folder: Path, tables: dict[str, list[tuple]]) -> None:
 
 
 def _event(pick, event_id: int | None, time: datetime) -> tuple:
-    time = pick([time] * 12 + [None, datetime(1969, 12, 31, 23, 59, 59, 999_999)])
+    time = pick([time] * 20 + [None, None, *_WRONG_CLOCKS])
     return event_id, pick(_TYPES), pick(_USERS), time, pick(_PROPERTIES)
 
 
@@ -140,7 +141,8 @@ def _raw_events(pick) -> list[tuple]:
         event = _event(pick, event_id, arrived_at - pick(_DELAYS))
         rows += [(*event, pick(_PLATFORMS), arrived_at)] * pick([1, 1, 1, 1, 2])
     resent = (0, "purchase", _HOT_USER, datetime(2024, 4, 10), None, "ios", datetime(2024, 4, 10))
-    return [*rows, resent, *[rows[0]] * 300]
+    ahead = (9, "view_item", 0, datetime(9000, 1, 31), None, "ios", datetime(2024, 4, 26))
+    return [*rows, resent, ahead, *[rows[0]] * 300]
 
 
 def _stored_events(pick) -> list[tuple]:

@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from martwright import Docs, Incremental, WriteReport
 from martwright.catalog.docs import store_docs
 from martwright.errors import AmbiguousMergeError, MissingColumnsError
-from martwright.operators.high_water import past_high_water
-from martwright.plans.tables import replace_table, replace_view
+from martwright.operators.high_water import HighWaterMark
+from martwright.plans.tables import append_rows, replace_table, replace_view
 from martwright.warehouse.events import MERGE_NEWER_EVENTS, with_load_time
 from martwright.warehouse.sources import RAW_EVENTS, STORED_EVENTS
 from tests.helpers import bag, failing, files_of, names_in, plan_of
@@ -178,11 +178,23 @@ def test_each_run_has_one_load_time_and_untouched_rows_keep_theirs(frame, table)
 def test_the_mark_is_exact_for_any_type_and_skips_ties_and_nulls(frame, data_type, mark, step):
     around = [(-1, mark - step), (0, mark), (1, mark + step), (2, None)]
     rows = frame(around, f"n int, t {data_type}")
-    assert bag(past_high_water(rows, rows.where("n = 0"), "t").select("n")) == bag([(1,)])
-    assert past_high_water(rows, rows.where("n = 2"), "t").count() == 4
+    found = HighWaterMark.of(rows.where("n = 0"), "t")
+    assert bag(found.rows_past(rows).select("n")) == bag([(1,)])
+    assert HighWaterMark.of(rows.where("n = 2"), "t").rows_past(rows).count() == 4
+
+
+def test_the_mark_follows_the_rows_and_not_the_note_of_the_last_load(frame, stored):
+    settings = Incremental("k", high_water="t")
+    settings.load(stored, frame([(8, 5)], COLUMNS))
+    assert stored.layout().properties == {"martwright.high_water.t": "4"}
+    stored.truncate()
+    append_rows(stored, frame([(1, 1)], COLUMNS))
+    settings.load(stored, frame([(2, 1), (3, 2)], COLUMNS))
+    assert bag(stored) == bag([(1, 1), (3, 2)])
 
 
 def test_the_mark_reaches_the_scan_of_the_source(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    events, loaded = RAW_EVENTS.read(spark, data_dir), STORED_EVENTS.read(spark, data_dir)
-    assert "GreaterThan(event_time,2024-" in plan_of(past_high_water(events, loaded, "event_time"))
+    mark = HighWaterMark.of(STORED_EVENTS.read(spark, data_dir), "event_time")
+    batch = mark.rows_past(RAW_EVENTS.read(spark, data_dir))
+    assert "GreaterThan(event_time,2024-" in plan_of(batch)

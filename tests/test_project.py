@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from graphlib import CycleError
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -24,6 +26,8 @@ from martwright.catalog.docs import stored_docs
 from martwright.plans.publish import publish_checked
 from martwright.plans.tables import replace_table
 from martwright.sources.statements import DOUBLE_QUOTED_NAMES
+from martwright.warehouse.project import EVENT_WAREHOUSE
+from martwright.warehouse.sources import RAW_EVENTS
 from tests.helpers import bag, failing, names_in
 
 ORDERS = Source("orders", {"id": "int", "state": "string"})
@@ -82,6 +86,13 @@ def test_a_rerun_completes_a_build_that_stopped(schema, data_dir):
     assert sizes == {"counts": 3, "loaded": 4, "staged": 4}
 
 
+def test_a_rerun_does_not_double_events_that_have_no_time(deliveries, schema, tmp_path):
+    deliveries({"event_id": 1}, {"event_id": 1}, {}).write.parquet(RAW_EVENTS.path(str(tmp_path)))
+    for _ in range(2):
+        EVENT_WAREHOUSE.run(schema, str(tmp_path), ["events_incremental"])
+    assert schema.relation("events_incremental").read().count() == 3
+
+
 def test_a_model_reads_itself_only_on_incremental_runs(spark, schema):
     model = Model(
         "counter",
@@ -161,3 +172,13 @@ def test_only_a_candidate_that_passes_is_published(spark, table):
     assert (table.read().count(), names_in(table.schema)) == (1, [table.name])
     assert publish_checked(table, spark.range(3), [Unique("id")]).passed
     assert (table.read().count(), names_in(table.schema)) == (3, [table.name])
+
+
+def test_the_example_in_the_readme_runs_and_passes_its_checks(spark, data_root):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = {"spark": spark, "data_dir": str(data_root / "sf0.001")}
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    outcomes = names["project"].test(names["analytics"], names["data_dir"])
+    assert bag(outcomes.select("status")) == bag([("pass",)] * 2)
+    names["analytics"].drop()
+    names["analytics"].for_sources().drop()

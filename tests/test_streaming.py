@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright import Incremental
 from martwright.operators.latest import latest_per_key
+from martwright.plans.summaries import fold_into
 from martwright.streaming import sinks
 from martwright.streaming.files import arriving_files
 from martwright.warehouse import events
@@ -93,21 +94,33 @@ def test_upsert(run_stream, everything, table):
     assert bag(quarantine.read().drop("batch_id")) == bag(everything.where("event_id IS NULL"))
 
 
-def test_summary(run_stream, everything, table):
-    def connect(stream):
-        return sinks.summarize_into(events.partial_summaries(stream), table, events.SUMMARY)
+@pytest.mark.parametrize(
+    ("partials", "rollup"),
+    [
+        (events.partial_summaries, events.SUMMARY),
+        (events.partial_hourly_counts, events.HOURLY_COUNTS),
+    ],
+)
+def test_summaries(run_stream, everything, table, partials, rollup):
+    assert run_stream(lambda s: sinks.summarize_into(partials(s), table, rollup)) == [0, 1, 1, 2]
+    assert bag(table) == bag(rollup.total(partials(everything)))
 
-    assert run_stream(connect) == [0, 1, 1, 2]
-    assert bag(table) == bag(events.summarize(everything))
 
+def test_a_summary_refuses_a_stream_that_lost_its_progress(spark, files, table, tmp_path):
+    landing = str(tmp_path / "landing")
+    files[0].write.parquet(landing)
+    fold_into(table, events.partial_summaries(files[1]), events.SUMMARY, run=5)
+    partials = events.partial_summaries(arriving_files(spark, landing, RAW_EVENTS.schema))
+    with pytest.raises(StreamingQueryException, match="ahead of this stream"):
+        sinks.summarize_into(partials, table, events.SUMMARY).catch_up(str(tmp_path / "new"))
 
-@pytest.mark.parametrize(
-    ("totals", "keys"),
-    [(events.hourly_counts, ["hour_start", "platform"]), (events.key_violations, ["event_id"])],
-)
-def test_stateful_totals(run_stream, everything, table, totals, keys):
-    assert run_stream(lambda s: sinks.upsert_totals(totals(s), table, keys)) == [0, 1, 1, 2]
-    assert bag(table) == bag(totals(everything))
+
+def test_stateful_totals(run_stream, everything, table):
+    def connect(stream):
+        return sinks.upsert_totals(events.key_violations(stream), table, ["event_id"])
+
+    assert run_stream(connect) == [0, 1, 1, 2]
+    assert bag(table) == bag(events.key_violations(everything))
 
 
 def test_a_streamed_model_equals_the_same_runs_in_batch(run_stream, files, table):
@@ -117,3 +130,8 @@ def test_a_streamed_model_equals_the_same_runs_in_batch(run_stream, files, table
     for file in files:
         settings.load(twin, file)
     assert bag(table) == bag(twin)
+
+
+def test_a_model_that_would_load_a_replayed_batch_twice_is_rejected(files, table):
+    with pytest.raises(ValueError, match="high_water"):
+        sinks.load_into(files[0], table, Incremental("event_id"))
