@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, StructField, StructType
 
 from martwright.errors import ReadOnlyRelationError, RelationExistsError
 from martwright.functions.names import quote_name, quote_text
@@ -29,13 +29,22 @@ _LAST_RUN = "martwright.last_run"
 
 @dataclass(frozen=True)
 class Layout:
-    """Everything about a table except its rows."""
+    """Everything about a table except its rows.
+
+    The partition column must be a date or a whole number. Other values do not survive as folder
+    names: empty text comes back as null, and an instant shifts with the session's time zone.
+    """
 
     columns: StructType
     partition_by: str | None = None
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        allowed = [f.name for f in self.columns if isinstance(f.dataType, (DateType, IntegralType))]
+        if self.partition_by and self.partition_by.lower() not in map(str.lower, allowed):
+            raise ValueError(f"Cannot partition by {self.partition_by}: not a date or whole number")
+
     @classmethod
     def of(cls, rows: DataFrame, partition_by: str | None = None) -> Layout:
         """Lay out a table for these rows, leaving behind comments inherited from their source."""
@@ -235,9 +244,10 @@ class Relation:
         self.spark.sql(f"DROP {kind or TABLE} IF EXISTS {self}")
 
     def truncate(self) -> None:
-        """Remove all rows of a table and keep its columns."""
+        """Remove all rows of a table and keep its columns. Earlier runs may then load again."""
         self.require_writable()
         self.spark.sql(f"TRUNCATE TABLE {self}")
+        self.spark.sql(f"ALTER TABLE {self} UNSET TBLPROPERTIES IF EXISTS ('{_LAST_RUN}')")
 
     def rename(self, to: Relation) -> None:
         """Give a table or view a name that is free, in this schema or another one."""

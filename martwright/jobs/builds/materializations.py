@@ -38,7 +38,10 @@ _AUDIT_COLUMNS = "hook string, hook_no int, row_count bigint, last_loaded_at tim
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all events, then replace that table by daily counts computed from the table itself."""
+    """Store all events, then replace that table by daily counts computed from the table itself.
+
+    A plain overwrite cannot do this, since it would remove the rows that the query still reads.
+    """
     table = new_relation(spark, "events")
     replace_table(table, RAW_EVENTS.read(spark, data_dir))
     daily = (
@@ -62,7 +65,10 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a batch between hooks that note the table's state in an audit table."""
+    """Append a batch between hooks that note the table's state in an audit table.
+
+    The model's header defines the batch. Only the two hooks after the write see its rows.
+    """
     table = copy_of_stored_events(spark, data_dir)
     audit = table.schema.relation("audit")
     audit.create(Layout(StructType.fromDDL(_AUDIT_COLUMNS)))
@@ -101,7 +107,10 @@ def persist_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to publish all deliveries, then only the events delivered once, and report both tries."""
+    """Try to publish all deliveries, then only the events delivered once, and report both tries.
+
+    A candidate with repeated or missing ids is thrown away, and readers keep the table they had.
+    """
     live = copy_of_stored_events(spark, data_dir)
     deliveries = RAW_EVENTS.read(spark, data_dir)
     repeated = checkpoint(repeated_values(deliveries, "event_id"))

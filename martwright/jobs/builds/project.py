@@ -19,7 +19,10 @@ _EVENT_COUNTS = {"stg_event_summary": "event_count", "top_platform_events": "eve
 
 
 def project_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the four core models twice over, and report each one's kind, rows and events."""
+    """Build the four core models twice over, and report each one's kind, rows and events.
+
+    The second run shows that a run is safe to repeat: it changes none of the figures.
+    """
     schema = scratch_schema(spark, "project")
     EVENT_WAREHOUSE.run(schema, data_dir, _CORE)
     EVENT_WAREHOUSE.run(schema, data_dir, _CORE)
@@ -51,12 +54,18 @@ def staged_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of counts and first and last times per user and event type."""
+    """Build the table of counts and first and last times per user and event type.
+
+    Anonymous users and missing types form groups of their own, so the counts add up to the source.
+    """
     return build_model(spark, data_dir, "stg_event_summary")
 
 
 def top_platform_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of the 100 most frequent pairs of platform and event type."""
+    """Build the table of the 100 most frequent pairs of platform and event type.
+
+    Only deliveries with an event id count. Ties go to the smaller platform, then the smaller type.
+    """
     return build_model(spark, data_dir, "top_platform_events")
 
 

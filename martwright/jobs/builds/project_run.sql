@@ -1,7 +1,8 @@
 WITH summary AS (
     SELECT count(*) AS n FROM raw_events GROUP BY user_id, event_type
 ), top_pairs AS (
-    SELECT count(event_id) AS n FROM raw_events GROUP BY platform, event_type ORDER BY n DESC LIMIT 100
+    SELECT count(event_id) AS n FROM raw_events GROUP BY platform, event_type
+    ORDER BY n DESC LIMIT 100
 )
 SELECT 'stg_events' AS model, 'view' AS relation_type,
        count(*) AS row_count, count(*) AS events_covered

@@ -11,7 +11,10 @@ from martwright.warehouse.sources import INFO_TABLES, MODEL_REFS
 
 
 def model_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all models into build waves, and find those that circular dependencies block."""
+    """Order all models into build waves, and find those that circular dependencies block.
+
+    The models of one wave can be built side by side. A blocked model has no level.
+    """
     return ModelGraph(MODEL_REFS.read(spark, data_dir)).build_levels()
 
 

@@ -46,7 +46,11 @@ class _Stopped(KeyboardInterrupt):
 
 
 def events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the event table current by merging only events newer than its newest one."""
+    """Keep the event table current by merging only events newer than its newest one.
+
+    Three runs are replayed, and ``load_run`` tells which one last wrote a row. Late, tied and
+    untimed events are skipped. A run with ambiguous updates is logged and changes nothing.
+    """
     table = new_relation(spark, "events")
     for run, visible in visible_by_run(RAW_EVENTS.read(spark, data_dir), LOAD_TIMES):
         try:
@@ -64,7 +68,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load with a three-day lookback, which catches late events and keeps the key unique."""
+    """Load with a three-day lookback, which catches late events and keeps the key unique.
+
+    Of an event's deliveries within reach of a run, the latest replaces the stored row.
+    """
     table = new_relation(spark, "events")
     settings = replace(_MERGE_BY_RUN, lookback=timedelta(hours=72), latest_by=DELIVERY_ORDER)
     identified = RAW_EVENTS.read(spark, data_dir).where(F.isnotnull("event_id")).drop("platform")
@@ -81,7 +88,10 @@ def events_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build an event table that passes the key checks, from each event's latest delivery."""
+    """Build an event table that passes the key checks, from each event's latest delivery.
+
+    ``deliveries`` tells how often the event came. Deliveries without an id are quarantined.
+    """
     table = new_relation(spark, "events")
     store_deduplicated(table, RAW_EVENTS.read(spark, data_dir))
     return table.read()

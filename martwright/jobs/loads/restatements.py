@@ -25,17 +25,27 @@ _USER_AND_EVENT = ("user_id", "event_id")
 
 
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each batch on the event id, refusing a batch whose updates are ambiguous."""
+    """Upsert each batch on the event id, refusing a batch whose updates are ambiguous.
+
+    A batch is ambiguous when it has several rows for a stored id. It is logged and changes nothing,
+    and the later batches still apply.
+    """
     return _load_each_batch(spark, data_dir, Incremental("event_id", MERGE))
 
 
 def incremental_merge_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each batch on user and event id together."""
+    """Upsert each batch on user and event id together.
+
+    A key with a null part matches nothing, so such rows are always inserted.
+    """
     return _load_each_batch(spark, data_dir, Incremental(_USER_AND_EVENT, MERGE))
 
 
 def incremental_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace all stored rows of each delivered event id by the batch's rows for it."""
+    """Replace all stored rows of each delivered event id by the batch's rows for it.
+
+    Unlike a merge this refuses no batch, and it does not keep the number of stored copies.
+    """
     return _load_each_batch(spark, data_dir, Incremental("event_id", DELETE_INSERT))
 
 
@@ -89,13 +99,19 @@ def incremental_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the table gain the platform column that its batches have started to deliver."""
+    """Let the table gain the platform column that its batches have started to deliver.
+
+    No full refresh is needed: the rows stored earlier have a null platform.
+    """
     settings = Incremental("event_id", DELETE_INSERT, add_new_columns=True)
     return _load_at_once(spark, data_dir, settings)
 
 
 def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on all batches in one merge, in which each event's latest restatement wins."""
+    """Catch up on all batches in one merge, in which each event's latest restatement wins.
+
+    Rows without an id cannot be matched to anything, and go to a quarantine table.
+    """
     table = copy_of_stored_events(spark, data_dir)
     backlog = EVENT_BATCHES.read(spark, data_dir)
     replace_table(table.sibling(QUARANTINE_SUFFIX), backlog.where(F.isnull("event_id")))

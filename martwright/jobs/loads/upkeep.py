@@ -25,7 +25,11 @@ _LATE_APRIL = datetime(2024, 4, 25)
 
 
 def event_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the per-user summary current from each run's arrivals alone."""
+    """Keep the per-user summary current from each run's arrivals alone.
+
+    The result equals a rebuild from the whole source, and ``last_run`` tells when a group last
+    grew.
+    """
     table = new_relation(spark, "event_summary")
     rollup = Rollup(SUMMARY.keys, {**SUMMARY.measures, "last_run": F.max})
     for run, arrivals in arrivals_by_run(RAW_EVENTS.read(spark, data_dir), LOAD_TIMES):
@@ -35,7 +39,10 @@ def event_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily counts right despite late events, by replacing only the days they fall on."""
+    """Keep daily counts right despite late events, by replacing only the days they fall on.
+
+    Distinct users cannot be added up, so those days are counted again from the whole source.
+    """
     table, events = new_relation(spark, "daily_counts"), RAW_EVENTS.read(spark, data_dir)
     (_, early), (_, late) = arrivals_by_run(events, [_LATE_APRIL])
     build_daily_counts(table, early, run=1)
@@ -44,7 +51,10 @@ def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a session table current, although late events extend or join stored sessions."""
+    """Keep a session table current, although late events extend or join stored sessions.
+
+    A session ends with a pause of more than 30 minutes.
+    """
     table = new_relation(spark, "sessions")
     for run, arrivals in arrivals_by_run(RAW_EVENTS.read(spark, data_dir), [MID_APRIL]):
         update_sessions(table, arrivals, run)
@@ -52,10 +62,16 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a history of users, with a new version whenever their update time advances."""
+    """Keep a history of users, with a new version whenever their update time advances.
+
+    This trusts the application: a change that does not move the update time is not seen.
+    """
     return build_model(spark, data_dir, "user_updates")
 
 
 def snapshot_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a history of users by comparing extracts, closing the versions of deleted users."""
+    """Keep a history of users by comparing extracts, closing the versions of deleted users.
+
+    This needs no update time, but dates a change only to the extract that first shows it.
+    """
     return build_model(spark, data_dir, "user_history")

@@ -45,7 +45,10 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which users will be active in the next two weeks, and keep their scores as a table."""
+    """Learn which users will be active in the next two weeks, and keep their scores as a table.
+
+    Only what had arrived by 17 April is used, so the rest of the month can measure the scores.
+    """
     table = new_relation(spark, "return_scores")
     replace_table(table, return_scores(RAW_EVENTS.read(spark, data_dir), _SCORING_DAY))
     return table.read()

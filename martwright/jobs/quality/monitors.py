@@ -14,7 +14,10 @@ _END_OF_APRIL = datetime(2024, 5, 1)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the feeds that had gone quiet by the end of April."""
+    """Find the feeds that had gone quiet by the end of April.
+
+    A feed is a platform and event type. It gets a warning after 12 hours and an error after 24.
+    """
     return monitoring.freshness(RAW_EVENTS.read(spark, data_dir), as_of=_END_OF_APRIL)
 
 
@@ -29,7 +32,11 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of user and event type that hold more than a thousandth of the source."""
+    """Find the pairs of user and event type that hold more than a thousandth of the source.
+
+    Such pairs are usually shared or runaway accounts. A sketch finds them and their counts are
+    exact.
+    """
     heavy = heavy_keys(RAW_EVENTS.read(spark, data_dir), ["user_id", "event_type"], share=0.001)
     return heavy.withColumnRenamed("row_count", "estimated_rows")
 

@@ -64,7 +64,10 @@ def string_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all events in time order, for an ordered export."""
+    """Number all events in time order, for an ordered export.
+
+    Ties are broken by id, user and type, and nulls come last.
+    """
     events = RAW_EVENTS.read(spark, data_dir).select(*_EXPORT_ORDER)
     return with_row_numbers(events, [F.asc_nulls_last(name) for name in _EXPORT_ORDER])
 

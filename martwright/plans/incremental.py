@@ -44,8 +44,8 @@ class Incremental:
         lookback: Loads rows from this long before the high-water mark as well.
         latest_by: Columns that rank a batch's rows. Only each key's greatest row is loaded, so no
             merge is refused.
-        partition_by: A date or number column. Partitions that a batch does not touch are not
-            rewritten.
+        partition_by: A date or whole-number column. A batch that touches only a few partitions
+            leaves the others alone.
         add_new_columns: Whether columns that only the batch has are added to the table, or ignored.
     """
 

@@ -87,6 +87,8 @@ def append_rows(target: Relation, rows: DataFrame) -> int:
 def overwrite_partitions(target: Relation, rows: DataFrame) -> None:
     """Replace the partitions that the rows fall into, and keep the others. Safe to repeat."""
     target.require_writable()
+    if not target.layout().partition_by:
+        raise ValueError(f"{target} has no partitions, so all its rows would be overwritten")
     with session_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
         align(rows, target.read().schema).write.insertInto(str(target), overwrite=True)
 

@@ -20,6 +20,7 @@ class Source:
 
     Attributes:
         columns: Column names with their Spark SQL types.
+        column_docs: What the columns mean. It is stored in the catalog with the ``description``.
         location: The path below the data folder, if it is not ``<name>.<format>``.
         format: Any file format that Spark reads, such as ``parquet``, ``orc`` or ``csv``.
         options: Options of that format, such as ``{"header": "true"}``.
@@ -28,6 +29,7 @@ class Source:
     name: str
     columns: Mapping[str, str]
     description: str = ""
+    column_docs: Mapping[str, str] = field(default_factory=dict)
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -65,7 +67,8 @@ class Source:
         )
         names = map(quote_name, self.columns)
         typed = [f"CAST({n} AS {t}) AS {n}" for n, t in zip(names, self.columns.values())]
-        view.define_view(f"SELECT {', '.join(typed)} FROM {table}", self.description)
+        comments = {name: self.column_docs.get(name) for name in self.columns}
+        view.define_view(f"SELECT {', '.join(typed)} FROM {table}", self.description, comments)
         return replace(schema, read_only=True).relation(self.name)
 
     def _files(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,7 @@ from martwright.warehouse.segments import segment_users
 from martwright.warehouse.sources import RAW_EVENTS, STORED_EVENTS, TRACKING_PLAN, USER_EXTRACTS
 
 _COLUMN_DOCS = {
-    "event_id": "Meant to identify the event; the source does not enforce that",
-    "event_type": "What happened, spelled as the client sent it",
-    "user_id": "Who acted; null if anonymous",
-    "event_time": "When it happened, by the device's clock",
-    "event_properties": "Details as JSON text, not validated",
-    "platform": "The kind of client",
+    **RAW_EVENTS.column_docs,
     "loaded_at": "When the load that last wrote the row began",
     "event_count": "Rows, repeats included",
     "first_event_time": "The earliest event time",

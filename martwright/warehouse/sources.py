@@ -19,6 +19,15 @@ RAW_EVENTS = Source(
     "raw_events",
     {**_EVENT, "platform": "string", "arrived_at": "timestamp_ntz"},
     "One row per delivery of an event. Deliveries repeat, come late and lack values.",
+    column_docs={
+        "event_id": "Meant to identify the event; the source does not enforce that",
+        "event_type": "What happened, spelled as the client sent it",
+        "user_id": "Who acted; null if anonymous",
+        "event_time": "When it happened, by the device's clock",
+        "event_properties": "Details as JSON text, not validated",
+        "platform": "The kind of client",
+        "arrived_at": "When the warehouse received the row",
+    },
 )
 STORED_EVENTS = Source(
     "stored_events",

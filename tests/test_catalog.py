@@ -59,9 +59,10 @@ def test_a_name_that_another_session_dropped_starts_afresh(spark, table, by_rena
     assert (table.read().columns, table.read().count()) == (["name"], 0)
 
 
-def test_truncating_keeps_the_table_and_its_columns(spark, table):
-    replace_table(table, spark.range(3))
+def test_truncating_keeps_the_columns_and_forgets_the_runs(spark, table):
+    replace_table(table, spark.range(3), Layout.of(spark.range(3)).after_run(1))
     table.truncate()
+    assert not table.layout().has_run(1)
     assert (table.read().dtypes, table.read().count()) == ([("id", "bigint")], 0)
 
 

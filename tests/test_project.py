@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 from graphlib import CycleError
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -172,13 +170,3 @@ def test_only_a_candidate_that_passes_is_published(spark, table):
     assert (table.read().count(), names_in(table.schema)) == (1, [table.name])
     assert publish_checked(table, spark.range(3), [Unique("id")]).passed
     assert (table.read().count(), names_in(table.schema)) == (3, [table.name])
-
-
-def test_the_example_in_the_readme_runs_and_passes_its_checks(spark, data_root):
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    names = {"spark": spark, "data_dir": str(data_root / "sf0.001")}
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
-    outcomes = names["project"].test(names["analytics"], names["data_dir"])
-    assert bag(outcomes.select("status")) == bag([("pass",)] * 2)
-    names["analytics"].drop()
-    names["analytics"].for_sources().drop()

@@ -11,6 +11,7 @@ from itertools import product
 import pytest
 
 from martwright import Incremental, Source
+from martwright.catalog.docs import stored_docs
 from martwright.errors import MissingColumnsError, ReadOnlyRelationError, RelationExistsError
 from martwright.functions.types import declared_schema
 from martwright.plans.tables import append_rows, replace_table
@@ -33,6 +34,12 @@ def test_a_source_gives_exactly_its_declared_columns(spark, schema, data_dir):
         assert rows.dtypes == [("id", "bigint"), ("day", "int")]
 
 
+def test_a_source_is_described_in_the_catalog(schema, data_dir):
+    described = replace(CLICKS, description="Clicks", column_docs={"day": "When"})
+    docs = stored_docs(described.register(schema, data_dir))
+    assert bag(docs) == bag([(None, "Clicks"), ("id", None), ("day", "When")])
+
+
 def test_a_csv_file_can_be_a_source(schema, tmp_path):
     (tmp_path / "hand-kept.txt").write_text("Day;ID\n3;7\n")
     options = {"header": "true", "sep": ";"}

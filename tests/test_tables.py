@@ -14,6 +14,7 @@ from martwright.functions.types import declared_schema
 from martwright.plans import tables
 from martwright.plans.tables import (
     append_rows,
+    overwrite_partitions,
     recover,
     replace_table,
     replace_view,
@@ -109,6 +110,16 @@ def test_a_staged_batch_is_evaluated_once_and_dropped(spark, table):
     assert names_in(table.schema) == []
 
 
+def test_partitioning_that_could_lose_rows_is_rejected(frame, table):
+    rows = frame([(1, ""), (2, None)], "n int, country string")
+    with pytest.raises(ValueError, match="Cannot partition by country"):
+        Layout.of(rows, partition_by="country")
+    replace_table(table, rows)
+    with pytest.raises(ValueError, match="no partitions"):
+        overwrite_partitions(table, rows.limit(1))
+    assert bag(table) == bag(rows)
+
+
 @pytest.fixture
 def daily(frame, table):
     rows = frame(list(enumerate([None, *DAYS])), "n int, day date")
