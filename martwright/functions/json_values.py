@@ -7,8 +7,6 @@ reaches the seal only if nothing else follows the value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,18 +14,18 @@ from pyspark.sql import functions as F
 ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value, and give null for anything else."""
+def strict_json(text: Column, data_type: str = "variant") -> Column:
+    """Parse text that is exactly one JSON value of a type, and give null for anything else."""
     seal = F.xxhash64(text)
-    items = _parse_pair(text, seal, "variant")
-    return _once(items, lambda pair: F.when(F.get(pair, 1).try_cast("bigint") == seal, pair[0]))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+    # Spark shares one parse between both lookups only if neither stands in a conditional branch.
+    return F.get(F.array(F.try_variant_get(pair, "$[0]", data_type)), F.when(is_whole, 0))
 
 
 def json_members(text: Column) -> Column:
     """Map the top-level keys of exactly one JSON object to their values, else give null."""
-    seal = F.xxhash64(text)
-    items = _parse_pair(text, F.concat(F.lit('{"":'), seal, F.lit("}")), "map<string,variant>")
-    return _once(items, lambda pair: F.when(F.get(pair, 1)[""].try_cast("bigint") == seal, pair[0]))
+    return strict_json(text, "map<string,variant>")
 
 
 def json_string(value: Column) -> Column:
@@ -44,13 +42,3 @@ def json_number(value: Column) -> Column:
 def is_absent(value: Column) -> Column:
     """Tell whether a member is missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
-
-
-def _parse_pair(first: Column, second: Column, item_type: str) -> Column:
-    array = F.try_parse_json(F.concat(F.lit("["), first, F.lit(","), second, F.lit("]")))
-    return F.try_variant_get(array, "$", f"array<{item_type}>")
-
-
-def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate an expression once, however often ``use`` mentions it."""
-    return F.transform(F.array(costly), use)[0]

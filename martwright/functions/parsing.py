@@ -36,7 +36,7 @@ def parse_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.VarcharType):
         return F.when(F.length(text) <= data_type.length, text)
     if isinstance(data_type, (T.VariantType, T.MapType, T.ArrayType)):
-        return strict_json(text).try_cast(data_type)
+        return strict_json(text, data_type.simpleString())
     if type(data_type) not in _FORMS:
         raise ValueError(f"Text cannot be converted to {data_type.simpleString()}")
     value = text.try_cast(data_type)

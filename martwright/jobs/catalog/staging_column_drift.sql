@@ -14,7 +14,9 @@ WITH listed AS (
 SELECT table_catalog, table_schema, table_name, column_upper,
        t.spelling AS target_type, s.spelling AS staged_type,
        CASE
-           WHEN s.spelling IS NULL THEN 'missing' WHEN t.spelling IS NULL THEN 'extra' ELSE 'retyped'
+           WHEN s.spelling IS NULL THEN 'missing'
+           WHEN t.spelling IS NULL THEN 'extra'
+           ELSE 'retyped'
        END AS drift
 FROM (FROM listed SEMI JOIN staged USING (table_catalog, table_schema, table_name)) t
 FULL JOIN (FROM staged SEMI JOIN listed USING (table_catalog, table_schema, table_name)) s

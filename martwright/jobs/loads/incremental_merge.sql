@@ -7,7 +7,8 @@ WITH RECURSIVE batches AS (
 ), states AS (
     -- The marker row carries the recursion on while the table is empty.
     SELECT 0::BIGINT AS step, * FROM (
-        SELECT false AS is_marker, event_id, event_type, user_id, event_time, event_properties, loaded_at
+        SELECT false AS is_marker,
+               event_id, event_type, user_id, event_time, event_properties, loaded_at
         FROM stored_events
         UNION ALL BY NAME
         SELECT true AS is_marker
@@ -20,15 +21,15 @@ WITH RECURSIVE batches AS (
             SELECT * FROM batches WHERE step = (SELECT max(step) FROM earlier)
         ), accepted AS (
             SELECT * FROM offered WHERE NOT EXISTS (
-                SELECT 1 FROM offered b JOIN earlier t ON t.event_id = b.event_id
+                SELECT 1 FROM offered b JOIN earlier t USING (event_id)
                 WHERE b.rows_of_key > 1
             )
         )
-        SELECT t.* FROM earlier t ANTI JOIN accepted b ON t.event_id = b.event_id
+        SELECT t.* FROM earlier t ANTI JOIN accepted b USING (event_id)
         UNION ALL
         SELECT b.step, false,
                b.event_id, b.event_type, b.user_id, b.event_time, b.event_properties, b.loaded_at
-        FROM accepted b LEFT JOIN earlier t ON t.event_id = b.event_id
+        FROM accepted b LEFT JOIN earlier t USING (event_id)
     )
 )
 SELECT event_id, event_type, user_id, event_time, event_properties, loaded_at

@@ -10,15 +10,13 @@ WITH parsed AS MATERIALIZED (
     END AS doc
     FROM raw_events
 ), rules AS (
-    SELECT DISTINCT event_type, unnest(required_keys) AS required_key FROM tracking_plan
+    SELECT *, '/' || replace(replace(required_key, '~', '~0'), '/', '~1') AS pointer
+    FROM (SELECT DISTINCT event_type, unnest(required_keys) AS required_key FROM tracking_plan)
 )
 SELECT r.event_type, required_key,
        count(p.event_type) AS events,
        count(p.event_type) - count(doc) AS unreadable_rows,
-       count(doc) FILTER (
-           coalesce(json_type(doc, '/' || replace(replace(required_key, '~', '~0'), '/', '~1')), 'NULL')
-               = 'NULL'
-       ) AS missing_rows
+       count(doc) FILTER (coalesce(json_type(doc, pointer), 'NULL') = 'NULL') AS missing_rows
 FROM rules r LEFT JOIN parsed p ON p.event_type = r.event_type
 WHERE required_key IS NOT NULL
 GROUP BY r.event_type, required_key

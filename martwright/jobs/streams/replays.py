@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.catalog.relations import Relation
 from martwright.jobs.support import MID_APRIL, arrivals_by_run, new_relation
@@ -18,6 +19,9 @@ from martwright.streaming.files import arriving_files
 from martwright.warehouse import events
 from martwright.warehouse.sources import EVENT_COLUMNS, RAW_EVENTS
 
+# Tables of events are partitioned by this column, so that a batch rewrites only recent months.
+_MONTH = "arrival_month"
+
 
 def stream_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery in a table exactly once, across a stop and restart."""
@@ -29,9 +33,11 @@ def stream_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
         quarantine = table.sibling(events.QUARANTINE_SUFFIX)
-        return sinks.upsert_latest(stream, table, quarantine, ["event_id"], events.DELIVERY_ORDER)
+        return sinks.upsert_latest(
+            _with_month(stream), table, quarantine, ["event_id"], events.DELIVERY_ORDER, _MONTH
+        )
 
-    return _replay(spark, data_dir, EVENT_COLUMNS, connect)
+    return _replay(spark, data_dir, EVENT_COLUMNS, connect).drop(_MONTH)
 
 
 def stream_high_water_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +46,14 @@ def stream_high_water_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A stream cannot come back to a refused batch, so where a batch repeats an id, the latest
     delivery is taken.
     """
-    settings = replace(events.MERGE_NEWER_EVENTS, latest_by=events.DELIVERY_ORDER)
+    settings = replace(
+        events.MERGE_NEWER_EVENTS, latest_by=events.DELIVERY_ORDER, partition_by=_MONTH
+    )
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
-        return sinks.load_into(stream, table, settings)
+        return sinks.load_into(_with_month(stream), table, settings)
 
-    return _replay(spark, data_dir, EVENT_COLUMNS, connect)
+    return _replay(spark, data_dir, EVENT_COLUMNS, connect).drop(_MONTH)
 
 
 def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +87,10 @@ def stream_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, ["event_id"], connect)
 
 
+def _with_month(stream: DataFrame) -> DataFrame:
+    return stream.withColumn(_MONTH, F.trunc(F.to_date("arrived_at"), "month"))
+
+
 def _replay(
     spark: SparkSession,
     data_dir: str,

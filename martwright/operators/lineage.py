@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,16 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import UNBOUNDED, KeyedRows, fits_broadcast, total_bytes
 from martwright.session import checkpoint_with_totals
 
-# A checkpoint costs more than a hop, so several hops are taken between two of them.
-_HOPS_PER_PASS = 4
+# A checkpoint costs more than a step, so several steps are taken between two of them.
+_STEPS_PER_PASS = 4
 
-_Reducer = Callable[[DataFrame], DataFrame]
+# Walks that get deeper than this go on in ever longer steps. The join that makes longer steps may
+# yield only so many rows per dependency of the graph.
+_USUAL_DEPTH = 16
+_MOST_ROWS_PER_EDGE = 8
+
+# Reduces walks to the best one for each end point.
+_Best = Callable[[DataFrame], DataFrame]
 
 
 class ModelGraph:
@@ -26,52 +31,42 @@ class ModelGraph:
 
     def __init__(self, refs: DataFrame) -> None:
         self._refs = refs.select("model_id", "parent_id")
-        edges = self._refs.where(F.col("model_id") != F.col("parent_id")).distinct()
-        edges = edges.toDF("reader", "node")
-        self._edges, totals = checkpoint_with_totals(edges, size=total_bytes(edges.schema))
-        self._is_small = fits_broadcast(refs.sparkSession, totals["size"])
-        self._by_parent = KeyedRows(self._edges, ["node"])
+        edges = self._refs.where(F.col("model_id") != F.col("parent_id"))
+        self._edges = _Steps(edges.toDF("reader", "node"), hops=1)
 
     def build_levels(self) -> DataFrame:
         """Give each relation its build wave: 0 without parents, else one after its last parent.
 
-        The level is null on and below a circle. Walks of every length end at those relations,
-        while the others drop out once the walks are longer than their level.
+        The level is null on and below a circle, where walks of every length end. Levels have no
+        gaps, so once one is empty, all relations beyond it are of that kind.
         """
         nodes = self._refs.select(F.explode(F.array("model_id", "parent_id")).alias("node"))
 
         def longest(walks: DataFrame) -> DataFrame:
             return walks.groupBy("node").agg(F.max("hops").alias("hops"))
 
-        for known, depth, counts in self._walk(nodes, DataFrame.distinct, longest):
-            if counts["one_short"] == 0:
-                level = F.when(F.col("hops") < depth, F.col("hops"))
-                return known.select(F.col("node").alias("relation_id"), level.alias("build_level"))
+        known, depth = self._walk(nodes, longest, until_empty_at=-1)
+        level = F.when(F.col("hops") < depth, F.col("hops"))
+        return known.select(F.col("node").alias("relation_id"), level.alias("build_level"))
 
     def circular_refs(self) -> DataFrame:
         """List the dependencies that lie on a circle, or on a way from one circle to another.
 
-        Among the blocked relations, these join the ones that are also blocked when every
-        dependency is turned around. They are where to look for the dependency to remove.
+        They are the blocked ones that are still blocked when every dependency is turned around,
+        and are where to look for the dependency to remove.
         """
-
-        def among_blocked(graph: ModelGraph) -> DataFrame:
-            blocked = graph.build_levels().where(F.isnull("build_level"))
-            return graph._by_parent.found_in(blocked.withColumnRenamed("relation_id", "node"))
-
-        turned = ModelGraph(among_blocked(self).toDF("parent_id", "model_id"))
-        return among_blocked(turned).select("node", "reader").toDF("model_id", "parent_id")
+        turned = ModelGraph(self._blocked_edges().toDF("parent_id", "model_id"))
+        return turned._blocked_edges().select("node", "reader").toDF("model_id", "parent_id")
 
     def sources_by_model(self) -> DataFrame:
         """Pair each model with every source that it finally reads, and the fewest hops between."""
-        readers = self._edges.select(F.col("reader").alias("node")).distinct()
-        sources = self._edges.select("node").distinct().join(readers, "node", "left_anti")
+        readers = self._edges.pairs.select(F.col("reader").alias("node")).distinct()
+        sources = self._edges.pairs.select("node").distinct().join(readers, "node", "left_anti")
 
         def shortest(walks: DataFrame) -> DataFrame:
             return walks.groupBy("node", "origin").agg(F.min("hops").alias("hops"))
 
-        reached = self._spread(sources, DataFrame.distinct, shortest)
-        return reached.toDF("model_id", "source_id", "hops")
+        return self._spread(sources, shortest).toDF("model_id", "source_id", "hops")
 
     def downstream_of(self, origins: DataFrame) -> DataFrame:
         """Find the models that depend on any of a one-column table of ids, the ids excepted.
@@ -79,52 +74,80 @@ class ModelGraph:
         Each comes with the fewest ``hops`` to one of them, and the smallest ``origin_id`` there.
         """
 
-        def smallest(walks: DataFrame) -> DataFrame:
-            return walks.groupBy("node").agg(F.min("origin").alias("origin"))
-
         def nearest(walks: DataFrame) -> DataFrame:
             best = F.min(F.struct("hops", "origin")).alias("best")
             return walks.groupBy("node").agg(best).select("node", "best.origin", "best.hops")
 
-        reached = self._spread(origins.toDF("node"), smallest, nearest)
-        return reached.toDF("model_id", "origin_id", "hops")
+        return self._spread(origins.toDF("node"), nearest).toDF("model_id", "origin_id", "hops")
+
+    def _blocked_edges(self) -> DataFrame:
+        blocked = self.build_levels().where(F.isnull("build_level"))
+        edges = KeyedRows(self._edges.pairs, ["node"])
+        return edges.found_in(blocked.withColumnRenamed("relation_id", "node"))
 
-    def _spread(self, origins: DataFrame, thin: _Reducer, best: _Reducer) -> DataFrame:
-        """Search breadth first from the origins until a hop finds nothing new."""
-        start = origins.withColumn("origin", F.col("node"))
-        for known, _, counts in self._walk(start, thin, best):
-            if counts["deepest"] == 0:
-                return known.where(F.col("hops") > 0).select("node", "origin", "hops")
+    def _spread(self, origins: DataFrame, best: _Best) -> DataFrame:
+        """Search breadth first from the origins until nothing new is found."""
+        known, _ = self._walk(origins.withColumn("origin", F.col("node")), best, until_empty_at=0)
+        return known.where(F.col("hops") > 0).select("node", "origin", "hops")
 
-    def _walk(
-        self, start: DataFrame, thin: _Reducer, best: _Reducer
-    ) -> Iterator[tuple[DataFrame, int, dict[str, int]]]:
-        """Walk from parents to readers for as long as the caller keeps asking.
+    def _walk(self, start: DataFrame, best: _Best, until_empty_at: int) -> tuple[DataFrame, int]:
+        """Walk from parents to readers, and return the best walks and the depth searched.
 
-        ``thin`` merges walks of equal length, and ``best`` picks among walks of all lengths. Each
-        pass yields the best walks known, the depth reached, and how many of them are that deep
-        or one hop short of it. Only the deepest go on.
+        After each pass the best of all walks up to that depth are known, and only those that took
+        the last step go on. The search ends when none has ``depth + until_empty_at`` hops.
         """
         # With the filter that the join would add anyway, both uses share one shuffle.
-        frontier = thin(start.where(F.isnotnull("node")))
-        known = frontier.withColumn("hops", F.lit(0))
-        for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+        known = best(start.where(F.isnotnull("node")).withColumn("hops", F.lit(0)))
+        frontier, steps, depth = known, self._edges, 0
+        while True:
             found = [known]
-            for hops in range(depth - _HOPS_PER_PASS + 1, depth + 1):
-                frontier = thin(self._to_readers(frontier))
-                found.append(frontier.withColumn("hops", F.lit(hops)))
-            known, counts = checkpoint_with_totals(
+            for _ in range(_STEPS_PER_PASS):
+                frontier = best(steps.extend(frontier))
+                found.append(frontier)
+                depth += steps.hops
+            known, totals = checkpoint_with_totals(
                 best(reduce(DataFrame.unionByName, found)),
-                deepest=F.count(F.when(F.col("hops") == depth, 1)),
-                one_short=F.count(F.when(F.col("hops") == depth - 1, 1)),
+                open_walks=F.count(F.when(F.col("hops") == depth + until_empty_at, 1)),
             )
-            yield known, depth, counts
-            frontier = known.where(F.col("hops") == depth).drop("hops")
-
-    def _to_readers(self, walks: DataFrame) -> DataFrame:
-        """Extend every walk by one hop. In a large graph, much-read parents are salted."""
+            if not totals["open_walks"]:
+                return known, depth
+            if depth > _USUAL_DEPTH:
+                steps = steps.doubled(most_rows=_MOST_ROWS_PER_EDGE * self._edges.count)
+            frontier = known.where(F.col("hops") > depth - steps.hops)
+
+
+class _Steps:
+    """The pairs of a ``node`` and a ``reader`` that a walk of exactly so many hops joins."""
+
+    def __init__(self, pairs: DataFrame, hops: int) -> None:
+        self.pairs, totals = checkpoint_with_totals(
+            pairs.distinct(), size=total_bytes(pairs.schema), count=F.count("*")
+        )
+        self.hops = hops
+        self.count = totals["count"]
+        self._is_small = fits_broadcast(pairs.sparkSession, totals["size"])
+        self._by_node = KeyedRows(self.pairs, ["node"])
+
+    def extend(self, walks: DataFrame) -> DataFrame:
+        """Extend every walk by one step. In a large graph, much-read parents are salted."""
         if self._is_small:
-            extended = walks.join(F.broadcast(self._edges), "node")
+            extended = walks.join(F.broadcast(self.pairs), "node")
         else:
-            extended = self._by_parent.join(walks, size=UNBOUNDED)
-        return extended.drop("node").withColumnRenamed("reader", "node")
+            extended = self._by_node.join(walks, size=UNBOUNDED)
+        moved = {"node": F.col("reader"), "hops": F.col("hops") + self.hops}
+        return extended.withColumns(moved).drop("reader")
+
+    def doubled(self, most_rows: int) -> _Steps:
+        """Give steps of twice the length, so that a chain of n models takes about log n passes.
+
+        Around a hub that would pair all its parents with all its readers. The pairs are therefore
+        counted first, and if they are too many the steps stay as they are.
+        """
+        ends = self.pairs.select(F.posexplode(F.array("node", "reader")).alias("side", "node"))
+        through = F.count_if(F.col("side") == 0).cast("double") * F.count_if(F.col("side") == 1)
+        rows = ends.groupBy("node").agg(through.alias("rows")).agg(F.sum("rows")).first()[0]
+        if rows is None or rows > most_rows:
+            return self
+        walks = self.pairs.select("reader", "node", F.lit(self.hops)).toDF("node", "origin", "hops")
+        pairs = self.extend(walks).select("node", "origin").toDF("reader", "node")
+        return _Steps(pairs, 2 * self.hops)

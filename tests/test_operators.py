@@ -85,7 +85,9 @@ def tangle(seed: int) -> list[tuple[int, int]]:
 
 
 GRAPHS = {
-    "chain with a shortcut": [(n + 1, n) for n in range(16)] + [(16, 0)],
+    "long chain with shortcuts and a circle": (
+        [(n + 1, n) for n in range(130)] + [(16, 0), (90, 45), (70, 1000), (120, 123)]
+    ),
     "circles only": [(1, 2), (2, 3), (3, 1), (4, 4)],
     "tangle": tangle(1),
 }
@@ -110,3 +112,17 @@ def test_lineage_equals_a_search_by_hand(either_join, frame, shape):
             nearest[model] = min(nearest.get(model, (hops, origin)), (hops, origin))
     expected = [(m, origin, hops) for m, (hops, origin) in nearest.items() if m not in origins]
     assert bag(graph.downstream_of(frame([(o,) for o in origins], "id bigint"))) == bag(expected)
+
+
+@pytest.mark.parametrize("length", [27, 28, 5000])
+def test_every_link_of_a_chain_gets_its_level(spark, length):
+    chain = spark.range(length).selectExpr("id + 1 AS model_id", "id AS parent_id")
+    assert bag(ModelGraph(chain).build_levels()) == bag((n, n) for n in range(length + 1))
+
+
+def test_a_deep_graph_does_not_pair_the_parents_of_a_hub_with_its_readers(spark):
+    chain = spark.range(30).selectExpr("id + 1 AS model_id", "id AS parent_id")
+    spokes = spark.range(100, 100_100)
+    refs = chain.union(spokes.selectExpr("0", "id")).union(spokes.selectExpr("-id", "0"))
+    levels = ModelGraph(refs).build_levels().groupBy("build_level").count()
+    assert dict(levels.collect()) == {**dict.fromkeys(range(32), 1), 0: 100_000, 2: 100_001}
