@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, IntegralType, StructField, StructType
@@ -79,7 +80,7 @@ class Schema:
     @property
     def location(self) -> str:
         """The folder of an existing schema's data."""
-        return self.spark.catalog.getDatabase(str(self)).locationUri
+        return unquote(self.spark.catalog.getDatabase(str(self)).locationUri)
 
     def for_sources(self) -> Schema:
         """Name the schema beside this one in which its models' sources are registered."""
@@ -199,7 +200,7 @@ class Relation:
             clauses.append(f"PARTITIONED BY ({quote_name(layout.partition_by)})")
         if layout.properties:
             clauses.append(_properties_clause(layout.properties))
-        self.spark.sql(" ".join(clauses) + _comment_clause(layout.comment))
+        self._declare(" ".join(clauses) + _comment_clause(layout.comment))
         self.refresh()
 
     def define_view(
@@ -221,7 +222,7 @@ class Relation:
         definitions = [_column_definition(column) for column in fields]
         if definitions:
             self.require_writable()
-            self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({', '.join(definitions)})")
+            self._declare(f"ALTER TABLE {self} ADD COLUMNS ({', '.join(definitions)})")
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
@@ -261,6 +262,17 @@ class Relation:
         new_name = f"{quote_name(to.schema.name)}.{quote_name(to.name)}"
         self.spark.sql(f"ALTER {self.kind() or TABLE} {self} RENAME TO {new_name}")
         to.refresh()
+        to.repair_partitions()
+
+    def repair_partitions(self) -> None:
+        """Find the partitions again after a rename in Spark's in-memory catalog.
+
+        That catalog edits their paths as text, which goes wrong if the name of a parent folder has
+        a space or starts like the table's.
+        """
+        is_in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if is_in_memory and self._details().get("partition_columns"):
+            self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
     def _move(self, to: Relation) -> None:
         """Copy, then drop the original, since the catalog cannot rename across schemas."""
@@ -280,6 +292,11 @@ class Relation:
             copy.drop()
         self.drop()
 
+    def _declare(self, statement: str) -> None:
+        """Run a statement in which TIMESTAMP means an instant, whatever the session prefers."""
+        with session_settings(self.spark, {"spark.sql.timestampType": "TIMESTAMP_LTZ"}):
+            self.spark.sql(statement)
+
     def _table_type(self) -> str | None:
         return self.spark.catalog.getTable(str(self)).tableType if self.exists() else None
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,20 @@ def new_columns(rows: DataFrame, target: T.StructType) -> list[T.StructField]:
     return [T.StructField(f.name, f.dataType) for f in rows.schema if f.name.lower() not in known]
 
 
+def comparable(field: T.StructField) -> Column:
+    """Select a column in a form that can be sorted and grouped, and tells the same values apart."""
+    return _orderable(column(field.name), field.dataType).alias(field.name)
+
+
+def is_orderable(data_type: T.DataType) -> bool:
+    """Tell whether a type is free of variants and maps, which Spark cannot compare."""
+    if isinstance(data_type, T.StructType):
+        return all(is_orderable(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return is_orderable(data_type.elementType)
+    return not isinstance(data_type, (T.VariantType, T.MapType))
+
+
 def parse_columns(rows: DataFrame, declared: T.StructType, *, trim: bool = True) -> DataFrame:
     """Convert text columns to their declared types, and count the failures in ``bad_values``.
 
@@ -59,6 +73,21 @@ def parse_columns(rows: DataFrame, declared: T.StructType, *, trim: bool = True)
     )
 
 
+def _orderable(value: Column, data_type: T.DataType) -> Column:
+    """Write variants as JSON and maps as their sorted entries, at any depth."""
+    if is_orderable(data_type):
+        return value
+    if isinstance(data_type, T.VariantType):
+        return F.to_json(value)
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda item: _orderable(item, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        values = F.transform_values(value, lambda _, item: _orderable(item, data_type.valueType))
+        return F.sort_array(F.map_entries(values))
+    parts = [_orderable(value[f.name], f.dataType).alias(f.name) for f in data_type]
+    return F.when(value.isNotNull(), F.struct(*parts))
+
+
 def _unsized(data_type: T.DataType) -> T.DataType:
     """Casts cannot carry a text length; the table enforces it when rows are inserted."""
     return T.StringType() if isinstance(data_type, (T.VarcharType, T.CharType)) else data_type

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import columns
-from martwright.operators.columns import require_columns
+from martwright.operators.columns import comparable, is_orderable, require_columns
 
 
 def latest_per_key(
@@ -21,13 +21,18 @@ def latest_per_key(
     winners before the shuffle, so a hot key costs one row per task.
     """
     require_columns(rows, [*keys, *order])
-    ranking = dict.fromkeys(name.lower() for name in [*order, *rows.columns])
-    for key in keys:
-        del ranking[key.lower()]
+    fields = {field.name.lower(): field for field in rows.schema}
+    ranked_names = dict.fromkeys([*map(str.lower, order), *fields])
+    ranked = [fields[name] for name in ranked_names if name not in map(str.lower, keys)]
+    values = F.struct(*columns(field.name for field in ranked))
+    if all(is_orderable(field.dataType) for field in ranked):
+        winner = F.max(values)
+    else:
+        winner = F.max_by(values, F.struct(*map(comparable, ranked)))
+
     counts = [count_as] if count_as else []
     winners = rows.groupBy(*columns(keys)).agg(
-        F.max(F.struct(*columns(ranking))).alias("_winner"),
-        *[F.count("*").alias(name) for name in counts],
+        winner.alias("_winner"), *[F.count("*").alias(name) for name in counts]
     )
     names = [*rows.columns, *counts]
     return winners.select("*", "_winner.*").select(*columns(names)).toDF(*names)

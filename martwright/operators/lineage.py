@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,11 +143,15 @@ class _Steps:
         Around a hub that would pair all its parents with all its readers. The pairs are therefore
         counted first, and if they are too many the steps stay as they are.
         """
-        ends = self.pairs.select(F.posexplode(F.array("node", "reader")).alias("side", "node"))
-        through = F.count_if(F.col("side") == 0).cast("double") * F.count_if(F.col("side") == 1)
-        rows = ends.groupBy("node").agg(through.alias("rows")).agg(F.sum("rows")).first()[0]
-        if rows is None or rows > most_rows:
+        if not 0 < self._double_steps <= most_rows:
             return self
         walks = self.pairs.select("reader", "node", F.lit(self.hops)).toDF("node", "origin", "hops")
         pairs = self.extend(walks).select("node", "origin").toDF("reader", "node")
         return _Steps(pairs, 2 * self.hops)
+
+    @cached_property
+    def _double_steps(self) -> float:
+        """Count the ways to take two steps: over all nodes, the steps in times the steps out."""
+        ends = self.pairs.select(F.posexplode(F.array("node", "reader")).alias("side", "node"))
+        through = F.count_if(F.col("side") == 0).cast("double") * F.count_if(F.col("side") == 1)
+        return ends.groupBy("node").agg(through.alias("ways")).agg(F.sum("ways")).first()[0] or 0

@@ -9,7 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import column, columns
+from martwright.functions.names import columns
+from martwright.operators.columns import comparable
 from martwright.operators.joins import KeyedRows, has_key, total_bytes
 from martwright.session import checkpoint_with_totals
 
@@ -92,6 +93,7 @@ def _outlines(
     rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str], name: str
 ) -> DataFrame:
     """Outline each key's values per column: the least, the greatest, and whether one is null."""
+    compared = rows.select(*columns(flags.values())).schema
     outlines = [
         F.struct(
             F.min(value).alias("least"),
@@ -99,7 +101,7 @@ def _outlines(
             (F.min(value) < F.max(value)).alias("has_several"),
             F.max(value.isNull()).alias("has_null"),
         ).alias(flag)
-        for flag, value in zip(flags, columns(flags.values()))
+        for flag, value in zip(flags, map(comparable, compared))
     ]
     return rows.groupBy(*columns(keys)).agg(F.struct(*outlines).alias(name))
 
@@ -129,10 +131,14 @@ def _compare_values(
 
 
 def _cells(rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str]) -> DataFrame:
-    """List each key's distinct values per compared column, as text in which null can be joined."""
-    as_text = [
-        F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("")).alias(flag)
-        for flag, name in flags.items()
+    """List each key's distinct values per compared column.
+
+    A value fills its own column's slot of a struct. So it keeps its type, and null joins with null.
+    """
+    compared = rows.select(*columns(flags.values())).schema
+    slots = [
+        F.when(F.col("_flag") == flag, comparable(field)).alias(flag)
+        for flag, field in zip(flags, compared)
     ]
-    cells = rows.select(*columns(keys), *as_text).unpivot(columns(keys), None, "_flag", "_value")
-    return cells.distinct()
+    cells = rows.withColumn("_flag", F.explode(F.lit(list(flags))))
+    return cells.select(*columns(keys), "_flag", F.struct(*slots).alias("_value")).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import column
+from martwright.operators.columns import comparable
 from martwright.session import report_frame
 
 
@@ -18,6 +19,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Columns of one type are counted together, so values keep their type, every column is read
     once, and a wide table needs no more shuffles than a narrow one.
     """
+    rows = rows.select(*map(comparable, rows.schema))
     places_by_type = defaultdict(list)
     for place, (_, data_type) in enumerate(rows.dtypes):
         places_by_type[data_type].append(place)

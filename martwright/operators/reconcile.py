@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import columns
-from martwright.operators.columns import align
+from martwright.operators.columns import align, comparable
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, *by: Column) -> DataFrame:
@@ -15,15 +15,16 @@ def reconcile(expected: DataFrame, actual: DataFrame, *by: Column) -> DataFrame:
     Rows are compared on all columns of ``expected``. Null equals null and every copy counts, so
     no key is needed. Copies are counted before the shuffle.
     """
+    whole_row = F.struct(*map(comparable, expected.schema)).alias("_row")
     is_expected = F.col("_is_expected")
     copies = (
         expected.withColumn("_is_expected", F.lit(True))
         .unionByName(align(actual, expected.schema).withColumn("_is_expected", F.lit(False)))
-        .groupBy(*columns(expected.columns))
+        .groupBy(*by, whole_row)
         .agg(F.count_if(is_expected).alias("_expected"), F.count_if(~is_expected).alias("_actual"))
     )
     matching = F.least("_expected", "_actual")
-    return copies.groupBy(*by).agg(
+    return copies.groupBy(*columns(copies.columns[: len(by)])).agg(
         F.sum(matching).alias("matching_rows"),
         F.sum(F.col("_expected") - matching).alias("missing_rows"),
         F.sum(F.col("_actual") - matching).alias("surplus_rows"),

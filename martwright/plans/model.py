@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -32,8 +33,8 @@ Query = str | Callable[..., DataFrame]
 class Model:
     """A named query that is kept as a table, a view, an incremental table or a history.
 
-    SQL text names relations in braces, as ``spark.sql`` does: each entry of ``reads``, ``{this}``
-    for the model itself and ``{schema}`` for its schema. A literal brace is written twice.
+    SQL text names relations in braces: each entry of ``reads``, ``{this}`` for the model itself
+    and ``{schema}`` for its schema. Other braces, as in JSON or patterns, are left as they are.
 
     Attributes:
         query: SQL text, or a function that takes one DataFrame per entry of ``reads``.
@@ -89,16 +90,16 @@ class Model:
         recover(target)
         with session_settings(schema.spark, self.settings):
             for statement in filter(None, [*self.pre_hooks, self.header]):
-                run_for_effect(schema.spark, statement.format_map(names))
+                run_for_effect(schema.spark, _with_full_names(statement, names))
             report = self._write(target, names, full_refresh)
             for statement in self.post_hooks:
-                run_for_effect(schema.spark, statement.format_map(names))
+                run_for_effect(schema.spark, _with_full_names(statement, names))
         logger.info("Built %s: %s", target, report)
         return report
 
     def _write(self, target: Relation, names: Mapping, full_refresh: bool) -> WriteReport:
         if self.materialized == VIEW:
-            replace_view(target, self.query.format_map(names), self.docs)
+            replace_view(target, _with_full_names(self.query, names), self.docs)
             return WriteReport("create view")
 
         rows = self._rows(target, names, full_refresh)
@@ -118,5 +119,9 @@ class Model:
         if self.incremental_query and not full_refresh and target.kind() == TABLE:
             query, reads = self.incremental_query, [*reads, "this"]
         if isinstance(query, str):
-            return target.spark.sql(query.format_map(names))
+            return target.spark.sql(_with_full_names(query, names))
         return query(*[names[name].read() for name in reads])
+
+
+def _with_full_names(text: str, names: Mapping[str, Relation | Schema]) -> str:
+    return re.sub(r"\{(\w+)\}", lambda found: str(names.get(found[1], found[0])), text)

@@ -32,6 +32,10 @@ class Snapshot:
     taken_on: str
     updated_at: str | None = None
 
+    def __post_init__(self) -> None:
+        if not self.keys or isinstance(self.keys, str) or isinstance(self.tracked, str):
+            raise ValueError("Give keys and tracked columns as lists, with at least one key")
+
     def load(self, target: Relation, extracts: DataFrame) -> WriteReport:
         """Apply, oldest first, the extracts that are later than all the history has seen.
 

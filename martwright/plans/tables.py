@@ -185,8 +185,10 @@ def _swap(candidate: Relation, target: Relation) -> None:
     try:
         target.rename(target.sibling(_OLD_SUFFIX))
         candidate.rename(target)
-    finally:
+    except Exception:
         _finish_swap(target)
+        raise
+    _discard(target.sibling(_OLD_SUFFIX))
 
 
 def _finish_swap(target: Relation) -> None:
@@ -194,6 +196,7 @@ def _finish_swap(target: Relation) -> None:
     old = target.sibling(_OLD_SUFFIX)
     if old.exists():
         if target.exists():
+            target.repair_partitions()
             _discard(old)
         else:
             old.rename(target)

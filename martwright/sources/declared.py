@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +43,11 @@ class Source:
         return StructType.fromDDL(", ".join(declarations))
 
     def path(self, data_dir: str) -> str:
-        """Tell where the files lie."""
-        return f"{data_dir.rstrip('/')}/{self.location or f'{self.name}.{self.format}'}"
+        """Give the files' full path. The catalog would seek a relative one in its own folder."""
+        folder = os.fspath(data_dir)
+        if not urlparse(folder).scheme:
+            folder = os.path.abspath(folder)
+        return folder.rstrip("/") + "/" + (self.location or f"{self.name}.{self.format}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the declared columns. Files that lack one are rejected, not filled with nulls."""

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import ArrayType, TimestampType
 
 from martwright import Docs, Layout, Schema
 from martwright.catalog import information_schema, listings
@@ -75,6 +76,19 @@ def test_a_rename_onto_a_taken_name_is_rejected(spark, table):
     assert (table.read().count(), other.read().count()) == (1, 2)
 
 
+@pytest.mark.parametrize("folder", ["with space", "things_of_old"])
+def test_partitions_survive_a_rename_whatever_the_folder_is_called(spark, frame, tmp_path, folder):
+    rows = frame([("a", 1), ("b", None)], "v string, part int")
+    schema = Schema(spark, "placed", str(tmp_path / folder)).create()
+    try:
+        replace_table(schema.relation("things"), rows, Layout.of(rows, "part"))
+        schema.relation("things").rename(schema.relation("items"))
+        assert bag(schema.relation("items")) == bag(rows)
+        assert schema.location == f"file:{tmp_path / folder}/placed.db"
+    finally:
+        schema.drop()
+
+
 def test_a_table_moves_to_another_schema_with_its_layout(frame, table, archive):
     rows = frame([("a", 1), ("a", 1), (None, None)], "v string, part int")
     replace_table(table, rows, Layout.of(rows, "part").after_run(3))
@@ -134,9 +148,12 @@ def test_scratch_schemas_end_with_their_scope(spark):
     assert not inner.exists() and not inner.for_sources().exists()
 
 
-def test_a_table_can_have_every_declared_type(table):
+@pytest.mark.parametrize("bare_timestamp", ["TIMESTAMP_LTZ", "TIMESTAMP_NTZ"])
+def test_a_table_can_have_every_declared_type(spark, table, bare_timestamp):
     declared = declared_schema({f"c{n}": spelling for n, spelling in enumerate(SPARK_TYPES)})
-    table.create(Layout(declared))
+    declared.add("instants", ArrayType(TimestampType()))
+    with session_settings(spark, {"spark.sql.timestampType": bare_timestamp}):
+        table.create(Layout(declared))
     assert table.columns() == declared
 
 

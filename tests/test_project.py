@@ -124,6 +124,11 @@ def test_hooks_header_settings_and_docs_work_for_every_kind(spark, schema, mater
     assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers") == "false"
 
 
+def test_braces_that_name_nothing_are_ordinary_text(schema):
+    Model("model", """SELECT '{"a":{}}' AS json, 'aa' RLIKE 'a{2}' AS is_pair""").build(schema)
+    assert bag(schema.relation("model")) == bag([('{"a":{}}', True)])
+
+
 def test_a_failing_pre_hook_stops_the_build(schema):
     model = Model(
         "model",

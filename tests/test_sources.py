@@ -34,6 +34,15 @@ def test_a_source_gives_exactly_its_declared_columns(spark, schema, data_dir):
         assert rows.dtypes == [("id", "bigint"), ("day", "int")]
 
 
+@pytest.mark.parametrize("folder", ["data", "it's 100% data/"])
+def test_a_relative_data_folder_is_found_from_the_working_directory(
+    frame, schema, tmp_path, monkeypatch, folder
+):
+    frame([(1, 2)], "id int, day int").write.parquet(str(tmp_path / folder / "clicks.parquet"))
+    monkeypatch.chdir(tmp_path)
+    assert bag(CLICKS.register(schema, folder)) == bag([(1, 2)])
+
+
 def test_a_source_is_described_in_the_catalog(schema, data_dir):
     described = replace(CLICKS, description="Clicks", column_docs={"day": "When"})
     docs = stored_docs(described.register(schema, data_dir))

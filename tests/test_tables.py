@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from martwright import Layout, Relation
+from martwright import Layout, Relation, Schema
 from martwright.errors import MissingColumnsError
 from martwright.functions.types import declared_schema
 from martwright.plans import tables
@@ -77,6 +77,25 @@ def test_a_failed_rename_puts_the_old_table_back(spark, table, monkeypatch):
     assert (table.read().count(), names_in(table.schema)) == (2, [table.name])
 
 
+def test_the_old_table_stays_until_the_new_ones_partitions_are_found(frame, tmp_path, monkeypatch):
+    rows = frame([(1, 1), (2, 2)], "n int, part int")
+    table = Schema(rows.sparkSession, "spaced", str(tmp_path / "a b")).create().relation("t")
+    replace_table(table, rows, Layout.of(rows, "part"))
+    repair = Relation.repair_partitions
+
+    def fail_on_the_new_table(self):
+        if self == table:
+            raise OSError("storage is away")
+        repair(self)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Relation, "repair_partitions", fail_on_the_new_table)
+        replace_table(table, rows, Layout.of(rows, "part"))
+    recover(table)
+    assert (bag(table), names_in(table.schema)) == (bag(rows), [table.name])
+    table.schema.drop()
+
+
 @pytest.mark.parametrize(
     ("left_behind", "rows_afterwards"),
     [
