@@ -26,6 +26,7 @@ VIEW = "view"
 # The field metadata in which Spark keeps varchar(n), which a DataFrame shows as plain string.
 _SIZED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _LAST_RUN = "martwright.last_run"
+_MASKED = "*********(redacted)"
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,10 @@ class Relation:
             self.spark.catalog.refreshTable(str(self))
 
     def layout(self) -> Layout:
-        """Read columns, partitioning, comments and properties from the catalog."""
+        """Read columns, partitioning, comments and properties from the catalog.
+
+        Properties that Spark masks as secrets cannot be read, and are left out.
+        """
         details = self._details()
         partition_columns = details.get("partition_columns") or [None]
         is_plain = details.get("provider", "").lower() == "parquet" and "num_buckets" not in details
@@ -178,7 +182,7 @@ class Relation:
             self.columns(),
             partition_columns[0],
             details.get("comment") or None,
-            details.get("table_properties", {}),
+            {k: v for k, v in details.get("table_properties", {}).items() if v != _MASKED},
         )
 
     def columns(self) -> StructType:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,7 @@ from martwright.functions.parsing import parse_text
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise unless the rows have all of these columns, ignoring case."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in names if name.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"Missing {', '.join(missing)} among {', '.join(rows.columns)}")
+    _require_names(rows.columns, names)
 
 
 def align(rows: DataFrame, target: T.StructType) -> DataFrame:
@@ -27,7 +24,10 @@ def align(rows: DataFrame, target: T.StructType) -> DataFrame:
     if [(field.name, field.dataType) for field in rows.schema] == wanted:
         return rows
     require_columns(rows, target.names)
-    return rows.select(*[column(name).cast(data_type).alias(name) for name, data_type in wanted])
+    given = {field.name.lower(): field.dataType for field in rows.schema}
+    return rows.select(
+        *[_fit(column(name), given[name.lower()], type_).alias(name) for name, type_ in wanted]
+    )
 
 
 def new_columns(rows: DataFrame, target: T.StructType) -> list[T.StructField]:
@@ -73,6 +73,28 @@ def parse_columns(rows: DataFrame, declared: T.StructType, *, trim: bool = True)
     )
 
 
+def _require_names(given: Sequence[str], wanted: Iterable[str]) -> None:
+    present = {name.lower() for name in given}
+    if missing := [name for name in wanted if name.lower() not in present]:
+        raise MissingColumnsError(f"Missing {', '.join(missing)} among {', '.join(given)}")
+
+
+def _fit(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """Cast a value, pairing the fields of structs by name. A plain cast pairs them by position."""
+    if given == wanted:
+        return value
+    if isinstance(given, T.StructType) and isinstance(wanted, T.StructType):
+        _require_names(given.names, wanted.names)
+        types = {field.name.lower(): field.dataType for field in given}
+        parts = [_fit(value[f.name], types[f.name.lower()], f.dataType) for f in wanted]
+        value = F.when(value.isNotNull(), F.struct(*parts))
+    elif isinstance(given, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        value = F.transform(value, lambda item: _fit(item, given.elementType, wanted.elementType))
+    elif isinstance(given, T.MapType) and isinstance(wanted, T.MapType):
+        value = F.transform_values(value, lambda _, v: _fit(v, given.valueType, wanted.valueType))
+    return value.cast(wanted)
+
+
 def _orderable(value: Column, data_type: T.DataType) -> Column:
     """Write variants as JSON and maps as their sorted entries, at any depth."""
     if is_orderable(data_type):

@@ -50,9 +50,10 @@ class HighWaterMark:
         if self.text is None:
             return rows
         mark = _from_text(self.text, self.data_type)
+        as_stored = column(self.name).cast(self.data_type)
         if lookback is None:
-            return rows.where(column(self.name) > mark)
-        return rows.where(column(self.name) >= mark - duration(lookback))
+            return rows.where(as_stored > mark)
+        return rows.where(as_stored >= mark - duration(lookback))
 
 
 def _to_text(value: Column, data_type: DataType) -> Column:

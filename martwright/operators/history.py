@@ -1,6 +1,6 @@
 """History tables: one row per version of a record, valid from one point until the next.
 
-A version is open while its ``valid_to`` is null. An extract must hold one distinct row per key.
+A version is open while its ``valid_to`` is null.
 """
 
 from __future__ import annotations
@@ -17,11 +17,20 @@ from martwright.operators.joins import KeyedRows, has_key, measure
 def open_versions(
     extract: DataFrame, keys: Sequence[str], tracked: Sequence[str], valid_from: Column
 ) -> DataFrame:
-    """Turn an extract into the versions that it would open. Rows without a key or time are none."""
+    """Turn an extract into the versions that it would open, one per key.
+
+    Rows without a key or a time open none, and copies count once. Rows that disagree about a key
+    make the query fail, since either choice would falsify the history.
+    """
     versions = extract.select(*columns([*keys, *tracked]), valid_from.alias("valid_from"))
+    values = F.struct(*columns([*tracked, "valid_from"]))
+    complaint = F.concat_ws(" ", F.lit("The extract has conflicting rows for key"), *columns(keys))
+    agreed = F.when(F.min(values) == F.max(values), F.min(values))
     return (
         versions.where(has_key([*keys, "valid_from"]))
-        .distinct()
+        .groupBy(*columns(keys))
+        .agg(agreed.otherwise(F.raise_error(complaint)).alias("_values"))
+        .select(*columns(keys), "_values.*")
         .withColumn("valid_to", F.lit(None).cast(versions.schema["valid_from"].dataType))
     )
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from martwright.catalog.relations import Relation
+from martwright.catalog.relations import Layout, Relation
 from martwright.errors import ChecksFailedError
 from martwright.operators.checks import Check, run_checks
 from martwright.plans.tables import replace_table
@@ -37,15 +37,21 @@ class Inspection:
             raise ChecksFailedError(f"Failed checks: {', '.join(failed)}")
 
 
-def publish_checked(target: Relation, rows: DataFrame, checks: Sequence[Check]) -> Inspection:
-    """Write rows beside a table, check what was written, and swap it in only if it passes."""
+def publish_checked(
+    target: Relation, rows: DataFrame, checks: Sequence[Check], layout: Layout | None = None
+) -> Inspection:
+    """Write rows beside a table, check what was written, and swap it in only if it passes.
+
+    The table is replaced whole, so give its ``layout`` to keep partitions and comments. Tables
+    that a check names are sought in the same schema.
+    """
     inspections = []
 
     def audit(candidate: DataFrame) -> None:
-        outcomes = run_checks(candidate, checks).collect()
-        inspections.append(Inspection(candidate.count(), outcomes))
+        outcomes = run_checks(candidate, checks, lambda name: target.schema.relation(name).read())
+        inspections.append(Inspection(candidate.count(), outcomes.collect()))
         inspections[0].require_passed()
 
     with suppress(ChecksFailedError):
-        replace_table(target, rows, audit=audit)
+        replace_table(target, rows, layout, audit)
     return inspections[0]

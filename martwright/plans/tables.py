@@ -81,6 +81,7 @@ def replace_view(target: Relation, query: str, docs: Docs = Docs()) -> None:
 def append_rows(target: Relation, rows: DataFrame) -> int:
     """Add rows to a table, paired with its columns by name, and return their number."""
     target.require_writable()
+    _apply_patch(target)
     return _insert(target, rows)["rows"]
 
 
@@ -89,8 +90,8 @@ def overwrite_partitions(target: Relation, rows: DataFrame) -> None:
     target.require_writable()
     if not target.layout().partition_by:
         raise ValueError(f"{target} has no partitions, so all its rows would be overwritten")
-    with session_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
-        align(rows, target.read().schema).write.insertInto(str(target), overwrite=True)
+    _apply_patch(target)
+    _overwrite(target, rows)
 
 
 def rewrite_rows(
@@ -149,6 +150,11 @@ def _insert(
     return observation.get
 
 
+def _overwrite(table: Relation, rows: DataFrame) -> None:
+    with session_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
+        align(rows, table.read().schema).write.insertInto(str(table), overwrite=True)
+
+
 def _discard(helper: Relation) -> None:
     if kind := helper.kind():
         helper.drop(kind)
@@ -200,8 +206,7 @@ def _finish_swap(target: Relation) -> None:
             _discard(old)
         else:
             old.rename(target)
-    if target.sibling(_PATCH_SUFFIX).exists():
-        _apply_patch(target)
+    _apply_patch(target)
     _discard(target.sibling(_NEW_SUFFIX))
 
 
@@ -259,11 +264,14 @@ def _replace_partitions(
 
 
 def _apply_patch(target: Relation) -> None:
+    """Apply the table's patch, if it has one. That must come before any other write to it."""
     patch = target.sibling(_PATCH_SUFFIX)
+    if not patch.exists():
+        return
     if target.exists():
         patch.refresh()
         layout, is_row = target.layout(), F.isnull("_is_marker")
-        overwrite_partitions(target, patch.read().where(is_row))
+        _overwrite(target, patch.read().where(is_row))
 
         sizes = patch.read().groupBy(column(layout.partition_by).cast("string").alias("value"))
         for emptied in sizes.agg(F.count_if(is_row).alias("rows")).where("rows = 0").collect():

@@ -6,6 +6,7 @@ watermark: no row is dropped for being late.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from martwright.plans.tables import (
 )
 from martwright.session import session_settings
 
+_PROGRESS_PROPERTY = "martwright.stream_progress"
+
 # Unless the session says otherwise, a stream's state lives on disk and not in the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +46,8 @@ _STATE_DEFAULTS = {
 class TableStream:
     """A stream wired to the tables it keeps, ready to run.
 
-    ``progress`` is a shared folder in which Spark saves how far the stream got. It belongs with
-    the tables: use the same folder for as long as they live.
+    ``progress`` is a shared folder in which Spark saves how far the stream got. The tables remember
+    it and refuse any other, under which new batches would be mistaken for replays.
     """
 
     writer: DataStreamWriter
@@ -53,6 +56,8 @@ class TableStream:
 
     def start(self, progress: str, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as ``processingTime="5 minutes"``."""
+        for table in self.tables:
+            self._claim(table, progress)
         writer = self.writer.option("checkpointLocation", progress).trigger(**trigger)
         spark = self.tables[0].spark
         chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
@@ -69,6 +74,17 @@ class TableStream:
             for table in self.tables:
                 table.refresh()
 
+    def _claim(self, table: Relation, progress: str) -> None:
+        # A digest is stored, since the catalog masks values that look like addresses or secrets.
+        digest = hashlib.sha256(progress.rstrip("/").encode()).hexdigest()
+        claimed_by = table.layout().properties.get(_PROGRESS_PROPERTY)
+        if claimed_by is None:
+            if self.is_plain_append and not table.read().isEmpty():
+                raise MartwrightError(f"{table} has rows, which an appending stream would hide")
+            table.set_properties({_PROGRESS_PROPERTY: digest})
+        elif claimed_by != digest:
+            raise MartwrightError(f"{table} belongs to the stream of another progress folder")
+
 
 def append_to(stream: DataFrame, target: Relation) -> TableStream:
     """Add every row exactly once.
@@ -83,14 +99,18 @@ def append_to(stream: DataFrame, target: Relation) -> TableStream:
 def load_into(stream: DataFrame, target: Relation, settings: Incremental) -> TableStream:
     """Treat each batch as one run of an incremental model.
 
-    The model needs a strict high-water mark, behind which the rows of a replayed batch then lie.
+    A batch is noted as done just after its write. For a stop in between, the model needs a strict
+    high-water mark, behind which the replayed rows then lie.
     """
     if settings.high_water is None or settings.lookback is not None:
         raise ValueError("A streamed model needs a high_water column and no lookback")
     _prepare(target, Layout.of(stream, settings.partition_by))
 
-    def load(batch: DataFrame, _: int) -> None:
-        settings.load(target.in_session(batch.sparkSession), batch)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        table = target.in_session(batch.sparkSession)
+        if not table.layout().has_run(batch_id):
+            settings.load(table, batch)
+            table.set_properties(table.layout().after_run(batch_id).properties)
 
     return TableStream(stream.writeStream.foreachBatch(load), [target])
 

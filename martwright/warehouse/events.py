@@ -36,6 +36,14 @@ def with_load_time(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, load_time().alias("loaded_at"))
 
 
+def for_later_load(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Offer untimed events only to an empty table.
+
+    One that holds nothing else has no mark, and would take them again in every run.
+    """
+    return with_load_time(events if stored.isEmpty() else events.where(F.isnotnull("event_time")))
+
+
 def partial_summaries(events: DataFrame) -> DataFrame:
     """Write each event as a summary of itself, so that one shuffle adds it to a stored summary."""
     return events.select(

@@ -57,8 +57,7 @@ CORE_MODELS = (
         events.with_load_time,
         reads=["raw_events"],
         materialized=events.MERGE_NEWER_EVENTS,
-        # A table of nothing but untimed rows has no mark, and would take them again in every run.
-        incremental_query=lambda raw, _: events.with_load_time(raw.dropna(subset="event_time")),
+        incremental_query=events.for_later_load,
         docs=Docs("Events, kept current by merging those newer than the newest", _COLUMN_DOCS),
         checks=events.KEY_CHECKS,
     ),

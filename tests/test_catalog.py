@@ -123,6 +123,12 @@ def test_a_table_that_a_rewrite_would_change_in_kind_is_rejected(spark, table):
         table.layout()
 
 
+def test_a_masked_property_is_not_mistaken_for_its_value(spark, table):
+    replace_table(table, spark.range(1))
+    table.set_properties({"wiki_url": "somewhere", "team": "growth"})
+    assert table.layout().properties == {"team": "growth"}
+
+
 def test_a_name_that_looks_like_sql_is_only_a_name(spark, schema):
     assert not Schema(spark, "test' OR '1'='1").exists()
     assert schema.relation("x`; DROP SCHEMA work; --").kind() is None

@@ -183,6 +183,12 @@ def test_the_mark_is_exact_for_any_type_and_skips_ties_and_nulls(frame, data_typ
     assert HighWaterMark.of(rows.where("n = 2"), "t").rows_past(rows).count() == 4
 
 
+def test_rows_are_compared_with_the_mark_as_they_would_be_stored(frame, table):
+    replace_table(table, frame([(date(2024, 1, 1),)], "t date"))
+    batch = frame([(datetime(2024, 1, 2, 10),)], "t timestamp_ntz")
+    assert [Incremental(high_water="t").load(table, batch).inserted for _ in range(2)] == [1, 0]
+
+
 def test_the_mark_follows_the_rows_and_not_the_note_of_the_last_load(frame, stored):
     settings = Incremental("k", high_water="t")
     settings.load(stored, frame([(8, 5)], COLUMNS))

@@ -13,6 +13,7 @@ from martwright import (
     AcceptedValues,
     Docs,
     Incremental,
+    Layout,
     Model,
     NotNull,
     Project,
@@ -84,11 +85,17 @@ def test_a_rerun_completes_a_build_that_stopped(schema, data_dir):
     assert sizes == {"counts": 3, "loaded": 4, "staged": 4}
 
 
-def test_a_rerun_does_not_double_events_that_have_no_time(deliveries, schema, tmp_path):
+def test_a_rerun_neither_doubles_nor_loses_untimed_events(deliveries, schema, tmp_path):
     deliveries({"event_id": 1}, {"event_id": 1}, {}).write.parquet(RAW_EVENTS.path(str(tmp_path)))
-    for _ in range(2):
-        EVENT_WAREHOUSE.run(schema, str(tmp_path), ["events_incremental"])
-    assert schema.relation("events_incremental").read().count() == 3
+    table = schema.relation("events_incremental")
+
+    def rows_after_a_run() -> int:
+        EVENT_WAREHOUSE.run(schema, str(tmp_path), [table.name])
+        return table.read().count()
+
+    assert rows_after_a_run() == rows_after_a_run() == 3
+    table.truncate()
+    assert rows_after_a_run() == 3
 
 
 def test_a_model_reads_itself_only_on_incremental_runs(spark, schema):
@@ -175,3 +182,12 @@ def test_only_a_candidate_that_passes_is_published(spark, table):
     assert (table.read().count(), names_in(table.schema)) == (1, [table.name])
     assert publish_checked(table, spark.range(3), [Unique("id")]).passed
     assert (table.read().count(), names_in(table.schema)) == (3, [table.name])
+
+
+def test_a_publication_keeps_a_layout_and_finds_parents_beside_it(frame, table):
+    rows = frame([(1, 1)], "id int, part int")
+    replace_table(table.schema.relation("parents"), rows)
+    replace_table(table, rows, Docs("Things").applied_to(Layout.of(rows, "part")))
+    layout = table.layout()
+    assert publish_checked(table, rows, [Relationship("id", "parents", "id")], layout).passed
+    assert table.layout() == layout

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright import Incremental
+from martwright.errors import MartwrightError
 from martwright.operators.latest import latest_per_key
 from martwright.plans.summaries import fold_into
+from martwright.plans.tables import replace_table
 from martwright.streaming import sinks
 from martwright.streaming.files import arriving_files
 from martwright.warehouse import events
@@ -85,6 +87,20 @@ def test_append(run_stream, everything, table):
     assert bag(table) == bag(everything)
 
 
+def test_a_stream_neither_hides_stored_rows_nor_changes_its_progress(spark, files, table, tmp_path):
+    landing, progress, other = (str(tmp_path / name) for name in ("landing", "progress", "other"))
+    files[0].write.parquet(landing)
+    replace_table(table, files[1])
+    stream = sinks.append_to(arriving_files(spark, landing, RAW_EVENTS.schema), table)
+    with pytest.raises(MartwrightError, match="would hide"):
+        stream.catch_up(progress)
+    table.truncate()
+    stream.catch_up(progress)
+    with pytest.raises(MartwrightError, match="belongs to the stream"):
+        stream.catch_up(other)
+    assert bag(table) == bag(files[0])
+
+
 def test_upsert(run_stream, everything, table):
     quarantine, order = table.sibling("_quarantine"), events.DELIVERY_ORDER
     batches = run_stream(lambda s: sinks.upsert_latest(s, table, quarantine, ["event_id"], order))
@@ -132,6 +148,12 @@ def test_a_streamed_model_equals_the_same_runs_in_batch(run_stream, files, table
     assert bag(table) == bag(twin)
 
 
+def test_a_replay_adds_nothing_even_to_a_table_without_a_mark(run_stream, everything, table):
+    settings = Incremental(high_water="event_time")
+    run_stream(lambda stream: sinks.load_into(stream.where("event_time IS NULL"), table, settings))
+    assert bag(table) == bag(everything.where("event_time IS NULL"))
+
+
 def test_a_model_that_would_load_a_replayed_batch_twice_is_rejected(files, table):
     with pytest.raises(ValueError, match="high_water"):
         sinks.load_into(files[0], table, Incremental("event_id"))

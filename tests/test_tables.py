@@ -121,6 +121,18 @@ def test_appends_pair_columns_by_name_and_enforce_the_declaration(frame, table):
     assert bag(table) == bag([("12", 7)])
 
 
+def test_nested_fields_pair_by_name_too(spark, table):
+    def places(point: str):
+        return spark.sql(f"SELECT map('home', array(named_struct({point}), NULL)) AS places")
+
+    replace_table(table, places("'lat', 1, 'lon', 2"))
+    append_rows(table, places("'LON', '2', 'height', 3, 'lat', 1"))
+    with pytest.raises(MissingColumnsError, match="lon"):
+        append_rows(table, places("'lat', 1, 'lng', 2"))
+    stored = table.read().select(F.to_json("places"))
+    assert bag(stored) == bag([('{"home":[{"lat":1,"lon":2},null]}',)] * 2)
+
+
 def test_a_staged_batch_is_evaluated_once_and_dropped(spark, table):
     with staged(table, spark.range(5).withColumn("at", F.current_timestamp())) as (batch, totals):
         assert totals == {"rows": 5}
@@ -171,16 +183,17 @@ def test_only_touched_partitions_are_rewritten_and_emptied_ones_go(spark, daily)
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(tables, "overwrite_partitions"), (Relation, "drop_partition")]
+    ("owner", "step"), [(tables, "_overwrite"), (Relation, "drop_partition")]
 )
-def test_an_interrupted_partition_rewrite_is_completed(daily, monkeypatch, owner, step):
+def test_an_interrupted_partition_rewrite_is_completed(frame, daily, monkeypatch, owner, step):
     def interrupt(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(owner, step, interrupt)
         move_two_rows_to_the_second_day(daily, run=4)
+    append_rows(daily, frame([(99, DAYS[1])], "n int, day date"))
     recover(daily)
-    assert bag(daily) == MOVED
+    assert bag(daily) == MOVED + bag([(99, DAYS[1])])
     assert daily.layout().has_run(4) and not daily.layout().has_run(5)
     assert names_in(daily.schema) == [daily.name]

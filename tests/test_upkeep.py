@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martwright import Snapshot, WriteReport
 from martwright.plans.summaries import fold_into
@@ -102,6 +103,13 @@ def test_snapshots_of_a_record_that_vanishes_and_returns(frame, table, updated_a
     assert versions == bag([(plan, day(start), day(end)) for plan, start, end in expected])
 
 
+def test_an_extract_that_contradicts_itself_leaves_the_history_alone(frame, table):
+    rows = [(1, "a", date(2024, 1, 1)), (1, "a", date(2024, 1, 2)), (1, None, date(2024, 1, 2))]
+    with pytest.raises(PySparkException, match="conflicting rows for key 1"):
+        Snapshot(["id"], ["plan"], "day").load(table, frame(rows, "id int, plan string, day date"))
+    assert bag(table) == bag([(1, "a", date(2024, 1, 1), None)])
+
+
 def test_a_view_cannot_keep_a_history(frame, table):
     replace_view(table, "SELECT 1 AS id")
     with pytest.raises(ValueError, match="view"):
