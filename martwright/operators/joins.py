@@ -21,9 +21,10 @@ from martwright.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.martwright.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# The size of a lookup that is not worth measuring. It is never broadcast on our say-so.
+# The size of a lookup that is not worth measuring. It never gets a broadcast hint.
 UNBOUNDED = math.inf
 
+_TINY_BYTES = 16 * 1024
 _SLOT_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 200
@@ -48,10 +49,14 @@ def measure(rows: DataFrame) -> int:
 
 
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
-    """Tell whether so many bytes may go to every executor. Never, if broadcasts are turned off."""
+    """Tell whether so many bytes may go to every executor.
+
+    A session that has turned automatic broadcasts off gets only tiny ones.
+    """
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = min(limit, _TINY_BYTES)
+    return size <= limit
 
 
 def has_key(keys: Sequence[str]) -> Column:

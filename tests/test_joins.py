@@ -48,6 +48,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, frame, skewed):
             assert ("_salt" in plan_of(KeyedRows(skewed, ["k"]).join(lookup))) == is_salted
 
 
+@pytest.mark.parametrize(("lookup_rows", "is_salted"), [(50, False), (5000, True)])
+def test_with_broadcasts_off_only_a_tiny_lookup_is_sent(spark, skewed, lookup_rows, is_salted):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = KeyedRows(skewed, ["k"]).join(spark.range(lookup_rows).toDF("k"))
+        assert ("_salt" in plan_of(joined)) == is_salted
+
+
 def test_joins_that_would_repeat_salted_lookup_rows_are_rejected(skewed):
     with pytest.raises(ValueError, match="full"):
         KeyedRows(skewed, ["k"]).join(skewed, "full")

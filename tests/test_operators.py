@@ -1,9 +1,10 @@
-"""Ordering, sampling, heavy keys and lineage against brute force."""
+"""Ordering, sampling, heavy keys, comparisons and lineage against brute force."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.operators.batches import batches_in_order
 from martwright.operators.lineage import ModelGraph
 from martwright.operators.ordering import with_row_numbers
+from martwright.operators.previews import changed_columns
 from martwright.operators.reconcile import reconcile
 from martwright.operators.sampling import sample_by_key
 from martwright.operators.sketches import heavy_keys
@@ -54,6 +56,16 @@ def test_reconciling_counts_copies_and_lets_null_equal_null(frame):
     assert bag(counts) == bag([(1, 2, 2, 1), (None, 0, 1, 0), (2, 0, 0, 1)])
 
 
+def test_sets_of_values_are_compared_exactly_also_between_equal_extremes(either_join, frame):
+    sets = [c for size in range(1, 6) for c in combinations([None, "a", "b", "c", "d"], size)]
+    pairs = list(enumerate(product(sets, repeat=2)))
+    stored = frame([(k, v, 0) for k, (old, _) in pairs for v in old * 2], "k int, v string, w int")
+    batch = frame([(k, v, 0) for k, (_, new) in pairs for v in new], "k int, v string, w int")
+    changes = changed_columns(stored, batch, ["k"], "w", {"v_changed": "v", "w_changed": "w"})
+    expected = [(k, old != new, False) for k, (old, new) in pairs]
+    assert bag(changes.select("k", "v_changed", "w_changed")) == bag(expected)
+
+
 def test_rows_that_belong_to_no_batch_are_rejected(frame):
     with pytest.raises(ValueError, match="no batch"):
         list(batches_in_order(frame([(1,), (None,)], "batch_no int"), "batch_no"))
