@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import checkpoint, report_frame
+from martwright.session import checkpoint
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
@@ -25,14 +26,10 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str = "row_
     )
     # One row per task, however many rows there are.
     extents = ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts, next_place = [], 1
+    shifts, next_place = [0] * (max(extents, default=[0])[0] + 1), 1
     for number, first_id, row_count in sorted(extents):
-        shifts.append((number, next_place - first_id))
+        shifts[number] = next_place - first_id
         next_place += row_count
 
-    shift_by_range = report_frame(rows.sparkSession, shifts, "_range int, _shift bigint")
-    return (
-        ranged.join(F.broadcast(shift_by_range), "_range")
-        .select((F.col("_id") + F.col("_shift")).alias(name), "*")
-        .drop("_range", "_id", "_shift")
-    )
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
+    return ranged.select((F.col("_id") + shift).alias(name), "*").drop("_range", "_id")
