@@ -33,6 +33,8 @@ _STEM_MARK = "*"
 _ANY_WORD = ""
 # A term is considered from this share of the toxic counts, so at most a million of each kind are.
 _LEAST_SHARE = 1e-6
+# Weaker terms mostly reflect the languages and topics that the toxic examples happen to have.
+_LEAST_LOG_ODDS = 2.0
 # The logistic curve from surprise to probability before any example is seen: slope and intercept.
 _PRIOR_CURVE = np.array([1.0, -4.0])
 _MOST_FITTED_SURPRISE = 20.0
@@ -96,7 +98,7 @@ def train_toxicity_model(
     *,
     most_examples: int = 50_000,
     prior_count: float = 1.0,
-    least_evidence: float = 8.0,
+    least_evidence: float = 6.0,
     significance: float = 0.05,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -219,19 +221,24 @@ def _learn_lexicon(
     letters = pc.list_element(pc.split_pattern(terms, _STEM_MARK), 0)
     kinds = [pc.equal(terms, letters), *[pc.equal(terms, _stems(letters, n)) for n in _STEM_LENGTHS]]
 
+    def log_odds(by_label: np.ndarray) -> np.ndarray:
+        rates = by_label / shares + prior_count
+        return np.log(rates[:, 1] / rates[:, 0])
+
     is_telling = np.zeros(len(terms), bool)
     for level, kind in enumerate(kinds):
         expected = np.maximum(left_over.sum(axis=1, keepdims=True), 1) * shares
         evidence = (left_over * np.log(np.maximum(left_over, 1) / expected)).sum(axis=1)
-        chosen = np.array(kind) & (evidence >= least_evidence) & (left_over[:, 1] > expected[:, 1])
+        is_strong = (evidence >= least_evidence) & (log_odds(left_over) >= _LEAST_LOG_ODDS)
+        chosen = np.array(kind) & is_strong
         is_telling |= chosen
         for length in _STEM_LENGTHS[level:]:
             parents = pc.index_in(_stems(letters.filter(chosen), length), terms).to_numpy()
             np.subtract.at(left_over, parents, left_over[chosen])
 
     telling = left_over[is_telling]
-    rates = np.vstack([telling, counts[0] - telling.sum(axis=0)]) / shares + prior_count
-    return Lexicon(terms.filter(is_telling), np.log(rates[:, 1] / rates[:, 0]))
+    with_rest = np.vstack([telling, counts[0] - telling.sum(axis=0)])
+    return Lexicon(terms.filter(is_telling), log_odds(with_rest))
 
 
 def _out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> list[dict]:

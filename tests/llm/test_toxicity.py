@@ -87,6 +87,17 @@ def test_every_passage_of_a_very_long_text_is_located(frame, model):
     assert row.score >= 0.7
 
 
+def test_a_dialect_that_toxic_examples_favour_is_not_itself_toxic(frame):
+    def text(n: int) -> str:
+        dialect = [f"dial{word}" for word in random.Random(n).choices(VOCABULARY, k=60)]
+        return " ".join([text_of(n, n % 6 == 0), *(dialect if n % 6 < 2 else [])])
+
+    docs = frame([(n, text(n)) for n in range(300)], DOCS)
+    model = train_toxicity_model(docs, frame([(n, int(n % 6 == 0)) for n in range(200)], LABELS))
+    for row in score_toxicity(docs.where("doc_id >= 200"), model).collect():
+        assert (row.score >= 0.7) == (row.doc_id % 6 == 0)
+
+
 def test_odd_rows(frame, model):
     insult = " ".join(INSULTS)
     rows = [(1, None), (2, ""), (3, "?!"), (None, insult), (4, insult), (4, insult)]
