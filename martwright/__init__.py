@@ -1,10 +1,11 @@
 """Build and maintain analytics tables on Apache Spark."""
 
 from martwright.catalog.docs import Docs
+from martwright.catalog.partitioning import bucket_of, date_of
 from martwright.catalog.relations import Layout, Relation, Schema
 from martwright.operators.checks import AcceptedValues, NotNull, Relationship, Unique
 from martwright.plans.incremental import Incremental
-from martwright.plans.model import Model
+from martwright.plans.model import Defaults, Model
 from martwright.plans.project import Project
 from martwright.plans.snapshots import Snapshot
 from martwright.plans.tables import WriteReport
@@ -12,6 +13,7 @@ from martwright.sources.declared import Source
 
 __all__ = [
     "AcceptedValues",
+    "Defaults",
     "Docs",
     "Incremental",
     "Layout",
@@ -25,4 +27,6 @@ __all__ = [
     "Source",
     "Unique",
     "WriteReport",
+    "bucket_of",
+    "date_of",
 ]

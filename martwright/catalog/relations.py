@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructField, StructType
 
+from martwright.catalog import commits
+from martwright.catalog.partitioning import Derived, Partitioning
 from martwright.errors import ReadOnlyRelationError, RelationExistsError
 from martwright.functions.names import quote_name, quote_text
+from martwright.operators.columns import align
 from martwright.session import session_settings
 
 TABLE = "table"
@@ -27,6 +31,7 @@ VIEW = "view"
 _SIZED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _LAST_RUN = "martwright.last_run"
 _MASKED = "*********(redacted)"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -34,25 +39,64 @@ class Layout:
     """Everything about a table except its rows.
 
     The partition column must be a date or a whole number. Other values do not survive as folder
-    names: empty text comes back as null, and an instant shifts with the session's time zone.
+    names: empty text comes back as null, and an instant shifts with the session's time zone. A
+    :class:`Derived` partition column is not among the ``columns``.
     """
 
     columns: StructType
-    partition_by: str | None = None
+    partition_by: Partitioning = None
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        allowed = [f.name for f in self.columns if isinstance(f.dataType, (DateType, IntegralType))]
-        if self.partition_by and self.partition_by.lower() not in map(str.lower, allowed):
-            raise ValueError(f"Cannot partition by {self.partition_by}: not a date or whole number")
+        name, types = self.partition_name, {f.name.lower(): f.dataType for f in self.stored_columns}
+        if name and not isinstance(types.get(name.lower()), (DateType, IntegralType)):
+            raise ValueError(f"Cannot partition by {name}: not a date or whole number")
 
     @classmethod
-    def of(cls, rows: DataFrame, partition_by: str | None = None) -> Layout:
+    def of(cls, rows: DataFrame, partition_by: Partitioning = None) -> Layout:
         """Lay out a table for these rows, leaving behind comments inherited from their source."""
+        if isinstance(partition_by, Derived):
+            rows = rows.drop(partition_by.name)
         fields = [StructField(column.name, column.dataType) for column in rows.schema]
         return cls(StructType(fields), partition_by)
 
+    @property
+    def derived(self) -> Derived | None:
+        """The partition column, if the table computes it."""
+        return self.partition_by if isinstance(self.partition_by, Derived) else None
+
+    @property
+    def partition_name(self) -> str | None:
+        """The name of the partition column, if there is one."""
+        return self.derived.name if self.derived else self.partition_by
+
+    @property
+    def partition_text(self) -> Column:
+        """A row's partition as text, in which any date passes through Python unchanged."""
+        return F.col(quote_name(self.partition_name)).cast("string")
+
+    @property
+    def stored_columns(self) -> StructType:
+        """All columns in the catalog's order, which puts the partition column last."""
+        fields = [*self.columns, self.derived.field] if self.derived else self.columns.fields
+        last = (self.partition_name or "").lower()
+        return StructType(sorted(fields, key=lambda column: column.name.lower() == last))
+
+    def stored_form(self, rows: DataFrame) -> DataFrame:
+        """Give rows the stored columns, paired by name, computing a derived one."""
+        if self.derived:
+            return align(rows, self.columns).withColumn(self.derived.name, F.expr(self.derived.sql))
+        return align(rows, self.stored_columns)
+
+    def in_partitions(self, values: Sequence[str | None]) -> Column:
+        """Tell whether a row lies in one of these partitions, in a form that prunes the others."""
+        name = quote_name(self.partition_name)
+        kind = self.stored_columns[-1].dataType.simpleString()
+        listed = [f"CAST({quote_text(value)} AS {kind})" for value in values if value is not None]
+        tests = [f"{name} IN ({', '.join(listed)})"] if listed else ["false"]
+        return F.expr(" OR ".join([*tests, f"{name} IS NULL"] if None in values else tests))
+
     def after_run(self, run: int) -> Layout:
         """Note a run's number in a property, which takes effect together with that run's rows."""
         return replace(self, properties={**self.properties, _LAST_RUN: str(run)})
@@ -83,9 +127,13 @@ class Schema:
         """The folder of an existing schema's data."""
         return unquote(self.spark.catalog.getDatabase(str(self)).locationUri)
 
+    def beside(self, suffix: str) -> Schema:
+        """Name a companion schema in the same catalog and folder."""
+        return replace(self, name=self.name + suffix)
+
     def for_sources(self) -> Schema:
         """Name the schema beside this one in which its models' sources are registered."""
-        return replace(self, name=f"{self.name}_sources")
+        return self.beside("_sources")
 
     def relation(self, name: str) -> Relation:
         """Name a table or view in this schema, whether or not it exists."""
@@ -157,9 +205,11 @@ class Relation:
         if self.schema.read_only or self.is_external():
             raise ReadOnlyRelationError(f"{self} is read-only")
 
-    def read(self) -> DataFrame:
+    def read(self, *, with_derived: bool = False) -> DataFrame:
         """Read the current rows. Read again after a write: the files may have been replaced."""
-        return self.spark.table(str(self))
+        rows = self.spark.table(str(self))
+        derived = None if with_derived else Derived.of(rows.schema[-1])
+        return rows.drop(derived.name) if derived else rows
 
     def refresh(self) -> None:
         """Forget the cached columns and files of this name; other sessions may have changed it."""
@@ -167,10 +217,7 @@ class Relation:
             self.spark.catalog.refreshTable(str(self))
 
     def layout(self) -> Layout:
-        """Read columns, partitioning, comments and properties from the catalog.
-
-        Properties that Spark masks as secrets cannot be read, and are left out.
-        """
+        """Read columns, partitioning, comments and properties from the catalog."""
         details = self._details()
         partition_columns = details.get("partition_columns") or [None]
         is_plain = details.get("provider", "").lower() == "parquet" and "num_buckets" not in details
@@ -178,13 +225,19 @@ class Relation:
             raise ValueError(
                 f"{self} must be an unbucketed Parquet table with at most one partition column"
             )
+        fields = [_as_declared(column) for column in self.read(with_derived=True).schema]
+        derived = Derived.of(fields[-1]) if partition_columns[0] else None
         return Layout(
-            self.columns(),
-            partition_columns[0],
+            StructType(fields[:-1] if derived else fields),
+            derived or partition_columns[0],
             details.get("comment") or None,
-            {k: v for k, v in details.get("table_properties", {}).items() if v != _MASKED},
+            _readable_properties(details),
         )
 
+    def properties(self) -> dict[str, str]:
+        """Read the properties, except those that Spark masks as secrets."""
+        return _readable_properties(self._details())
+
     def columns(self) -> StructType:
         """Return the columns as declared, with text lengths and comments."""
         return StructType([_as_declared(column) for column in self.read().schema])
@@ -197,15 +250,15 @@ class Relation:
         """Create an empty Parquet table. An overwrite replaces only the partitions it writes."""
         self.require_writable()
         clauses = [
-            f"CREATE TABLE {self} ({', '.join(map(_column_definition, layout.columns))})",
+            f"CREATE TABLE {self} ({', '.join(map(_column_definition, layout.stored_columns))})",
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
         ]
         if layout.partition_by:
-            clauses.append(f"PARTITIONED BY ({quote_name(layout.partition_by)})")
+            clauses.append(f"PARTITIONED BY ({quote_name(layout.partition_name)})")
         if layout.properties:
             clauses.append(_properties_clause(layout.properties))
         self._declare(" ".join(clauses) + _comment_clause(layout.comment))
-        self.refresh()
+        self.spark.catalog.refreshTable(str(self))
 
     def define_view(
         self,
@@ -234,50 +287,78 @@ class Relation:
             self.require_writable()
             self.spark.sql(f"ALTER TABLE {self} SET {_properties_clause(properties)}")
 
-    def drop_partition(self, name: str, value: str | None) -> None:
-        """Drop the partition in which a column has this value, given as text, if there is one."""
-        self.require_writable()
-        partition = f"{quote_name(name)} = {quote_text(value)}"
-        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({partition})")
+    def unset_properties(self, names: Iterable[str]) -> None:
+        """Remove table properties, where they are set."""
+        if listed := ", ".join(map(quote_text, names)):
+            self.require_writable()
+            self.spark.sql(f"ALTER TABLE {self} UNSET TBLPROPERTIES IF EXISTS ({listed})")
+
+    def partitions(self) -> list[str | None]:
+        """List a partitioned table's partitions as text, without reading any file."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self}").collect()
+        values = [unquote(entry[0].partition("=")[2]) for entry in listed]
+        return [None if value == _NULL_PARTITION else value for value in values]
+
+    def drop_partitions(self, name: str, values: Iterable[str | None]) -> None:
+        """Drop the partitions in which a column has these values, given as text, if any."""
+        if listed := [f"PARTITION ({quote_name(name)} = {quote_text(value)})" for value in values]:
+            self.require_writable()
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(listed)}")
 
     def drop(self, kind: str | None = None) -> None:
-        """Drop the relation if it exists. No kind means a table, and the wrong kind is an error."""
+        """Drop the relation if it exists. No kind means a table, and the wrong kind is an error.
+
+        What a stopped write left for undoing goes too, so that no old row can come back.
+        """
         if kind not in (None, TABLE, VIEW):
             raise ValueError(f"kind must be {TABLE!r} or {VIEW!r}, not {kind!r}")
-        if self.schema.read_only:
-            raise ReadOnlyRelationError(f"{self} is read-only")
-        self.spark.sql(f"DROP {kind or TABLE} IF EXISTS {self}")
+        self._drop(kind or TABLE)
+        for suffix in commits.UNDO_SUFFIXES:
+            self.sibling(suffix).discard()
+
+    def discard(self) -> None:
+        """Drop whatever has this very name."""
+        if kind := self.kind():
+            self._drop(kind)
 
     def truncate(self) -> None:
         """Remove all rows of a table and keep its columns. Earlier runs may then load again."""
-        self.require_writable()
+        commits.settle(self)
         self.spark.sql(f"TRUNCATE TABLE {self}")
-        self.spark.sql(f"ALTER TABLE {self} UNSET TBLPROPERTIES IF EXISTS ('{_LAST_RUN}')")
+        self.unset_properties([_LAST_RUN])
 
     def rename(self, to: Relation) -> None:
         """Give a table or view a name that is free, in this schema or another one."""
-        self.require_writable()
-        to.require_writable()
+        commits.settle(self)
+        commits.settle(to)
         if to.exists():
             raise RelationExistsError(f"Cannot rename {self}: {to} exists")
-        if str(to.schema).lower() != str(self.schema).lower():
+        if str(to.schema).lower() == str(self.schema).lower():
+            self.relabel(to, self.kind() or TABLE)
+        else:
             self._move(to)
-            return
+
+    def relabel(self, to: Relation, kind: str = TABLE) -> None:
+        """Rename within the schema as one step of a write, without settling anything first."""
         new_name = f"{quote_name(to.schema.name)}.{quote_name(to.name)}"
-        self.spark.sql(f"ALTER {self.kind() or TABLE} {self} RENAME TO {new_name}")
-        to.refresh()
-        to.repair_partitions()
+        self.spark.sql(f"ALTER {kind} {self} RENAME TO {new_name}")
+        if kind == TABLE:
+            self.spark.catalog.refreshTable(str(to))
+            # The in-memory catalog edits the partitions' paths as text, which goes wrong if the
+            # name of a parent folder has a space or starts like the table's.
+            if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+                to.repair_partitions()
 
     def repair_partitions(self) -> None:
-        """Find the partitions again after a rename in Spark's in-memory catalog.
-
-        That catalog edits their paths as text, which goes wrong if the name of a parent folder has
-        a space or starts like the table's.
-        """
-        is_in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if is_in_memory and self._details().get("partition_columns"):
+        """Make the catalog's list of partitions agree with the table's folders."""
+        if self._details().get("partition_columns"):
             self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
+    def _drop(self, kind: str) -> None:
+        if self.schema.read_only:
+            raise ReadOnlyRelationError(f"{self} is read-only")
+        self.spark.sql(f"DROP {kind} IF EXISTS {self}")
+
     def _move(self, to: Relation) -> None:
         """Copy, then drop the original, since the catalog cannot rename across schemas."""
         if self.kind() == VIEW:
@@ -288,12 +369,13 @@ class Relation:
             self.drop(VIEW)
             return
         copy = to.sibling(f"__move_{uuid.uuid4().hex[:8]}")
-        copy.create(self.layout())
+        layout = self.layout()
+        copy.create(layout)
         try:
-            self.read().write.insertInto(str(copy))
-            copy.rename(to)
+            commits.insert(copy, layout, self.read(), arranged=True)
+            copy.relabel(to)
         finally:
-            copy.drop()
+            copy.discard()
         self.drop()
 
     def _declare(self, statement: str) -> None:
@@ -315,6 +397,10 @@ def _as_declared(column: StructField) -> StructField:
     return StructField(column.name, data_type, metadata={"comment": comment} if comment else None)
 
 
+def _readable_properties(details: Mapping[str, Any]) -> dict[str, str]:
+    return {k: v for k, v in details.get("table_properties", {}).items() if v != _MASKED}
+
+
 def _column_definition(column: StructField) -> str:
     name_and_type = StructType([StructField(column.name, column.dataType)]).toDDL()
     return name_and_type + _comment_clause(column.metadata.get("comment"))

@@ -6,10 +6,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from martwright.catalog.relations import Schema
+from martwright.functions.names import quote_name
 from martwright.session import shared_folder
 
 _named_in_scope: ContextVar[list[Schema]] = ContextVar("scratch_schemas")
@@ -24,7 +26,10 @@ def scratch_schema(spark: SparkSession, label: str) -> Schema:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Drop the scratch schemas of a block when it ends. Use their results inside the block."""
+    """Drop the scratch schemas of a block when it ends, with the companions named after them.
+
+    Use their results inside the block.
+    """
     named: list[Schema] = []
     token = _named_in_scope.set(named)
     try:
@@ -32,5 +37,6 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _named_in_scope.reset(token)
         for schema in named:
-            schema.drop()
-            schema.for_sources().drop()
+            family = f"SHOW SCHEMAS IN {quote_name(schema.catalog)} LIKE '{schema.name}*'"
+            for (name,) in schema.spark.sql(family).collect():
+                replace(schema, name=name.strip("`")).drop()

@@ -13,7 +13,7 @@ from martwright.catalog.scratch import scratch_schema, scratch_scope
 from martwright.jobs.registry import all_jobs
 from martwright.plans.project import Project
 
-_STEPS = ("run", "test", "docs")
+_STEPS = ("run", "build", "test", "docs")
 _SHOWN_ROWS = 100
 
 
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("--schema", help="where to build (default: a new scratch schema)")
     project.add_argument("--select", nargs="+", metavar="MODEL", help="only these and their inputs")
     project.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables")
+    project.add_argument("--retry", action="store_true", help="build only what is unfinished")
     project.add_argument("--output", help="a new folder for the data dictionary")
     project.set_defaults(command=_run_project)
 
@@ -75,13 +76,20 @@ def _run_project(options: argparse.Namespace) -> int:
         )
         for name, report in reports.items():
             print(f"{schema.name}.{name}: {report}")
+    if "build" in options.steps:
+        choices = {"full_refresh": options.full_refresh, "retry": options.retry}
+        for outcome in project.build(schema, options.data_dir, options.select, **choices).collect():
+            detail = outcome.reason or f"{outcome.row_count} rows"
+            print(f"{outcome.status}: {outcome.model}, {detail}")
+            has_failed |= outcome.reason is not None
     if "test" in options.steps:
         for outcome in project.test(schema, options.data_dir, options.select).collect():
             check = f"{outcome.check_name}({outcome.model}.{outcome.column_name})"
             print(f"{outcome.status}: {check}, {outcome.failures} failures")
             has_failed |= outcome.status != "pass"
     if "docs" in options.steps:
-        _deliver(project.docs(schema).orderBy("table_name", "column_index"), options.output)
+        dictionary = project.docs(schema, options.select)
+        _deliver(dictionary.orderBy("table_name", "column_index"), options.output)
     return int(has_failed)
 
 

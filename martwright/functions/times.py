@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +19,6 @@ UNITS = (
     "day", "week", "month", "quarter", "year",
 )
 
-_MOST_RANGES = 16
-
 
 def moment(time: datetime) -> Column:
     """Write a wall-clock time as a ``timestamp_ntz`` literal."""
@@ -57,24 +54,9 @@ def week_start(time: Column | str) -> Column:
 
 
 def falls_on(time: Column | str, dates: Iterable[date]) -> Column:
-    """Tell whether a time is on one of the dates, in a form that lets a scan skip other files.
-
-    Scans understand ranges of the time itself. The dates are covered by a few such ranges, which
-    are split at the widest gaps.
-    """
-    time, dates = as_column(time), sorted(set(dates))
-    if not dates:
-        return F.lit(False)
-    gaps = [pair for pair in pairwise(dates) if (pair[1] - pair[0]).days > 1]
-    widest = sorted(gaps, key=lambda pair: pair[0] - pair[1])[: _MOST_RANGES - 1]
-    ends = sorted([dates[0], dates[-1], *(day for pair in widest for day in pair)])
-    in_range = F.lit(False)
-    for first, last in zip(ends[::2], ends[1::2]):
-        in_range |= time.between(
-            moment(datetime.combine(first, datetime.min.time())),
-            moment(datetime.combine(last, datetime.max.time())),
-        )
-    return in_range & time.cast("date").isin([F.lit(str(day)).cast("date") for day in dates])
+    """Tell whether a time or date is on one of the dates. Only a date lets a scan skip files."""
+    days = [F.lit(str(day)).cast("date") for day in sorted(set(dates))]
+    return as_column(time).cast("date").isin(days) if days else F.lit(False)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

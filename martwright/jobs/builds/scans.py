@@ -33,7 +33,11 @@ def ref_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load what is newer than the table's last load, by a SQL model that reads its own table."""
+    """Load what is newer than the table's last load, by a SQL model that reads its own table.
+
+    An empty table gets a mark before all time, so the filter stays a comparison that reaches the
+    scan.
+    """
     table = copy_of_stored_events(spark, data_dir)
     model = Model(
         table.name,
@@ -42,7 +46,9 @@ def target_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         materialized=Incremental("event_id", DELETE_INSERT),
         incremental_query="""
             SELECT * FROM {event_batches}
-            WHERE coalesce("loaded_at" > (SELECT max("loaded_at") FROM {this}), true)
+            WHERE "loaded_at" > (
+                SELECT coalesce(max("loaded_at"), TIMESTAMP_NTZ '-9999-01-01') FROM {this}
+            )
         """,
         settings=DOUBLE_QUOTED_NAMES,
     )

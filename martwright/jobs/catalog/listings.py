@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.catalog import listings
-from martwright.plans.tables import BATCH_SUFFIX
+from martwright.catalog.commits import BATCH_SUFFIX
 from martwright.warehouse.sources import INFO_COLUMNS, INFO_SCHEMATA, INFO_TABLES
 
 

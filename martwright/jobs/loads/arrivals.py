@@ -6,14 +6,15 @@ import logging
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.catalog.relations import Relation
+from martwright.catalog.relations import Layout, Relation
 from martwright.catalog.scratch import scratch_schema
 from martwright.errors import AmbiguousMergeError
+from martwright.functions.times import week_start
 from martwright.jobs.support import (
     LOAD_TIMES,
     START_OF_APRIL,
@@ -22,11 +23,14 @@ from martwright.jobs.support import (
     new_relation,
     visible_by_run,
 )
+from martwright.operators.batches import batches_in_order
 from martwright.operators.reconcile import reconcile
+from martwright.plans.compaction import compact, partition_files
 from martwright.plans.incremental import APPEND, DELETE_INSERT
-from martwright.plans.tables import replace_view
+from martwright.plans.tables import append_rows, replace_view
 from martwright.session import checkpoint
 from martwright.warehouse.events import (
+    BY_EVENT_DATE,
     DELIVERY_ORDER,
     MERGE_NEWER_EVENTS,
     store_deduplicated,
@@ -37,9 +41,6 @@ from martwright.warehouse.sources import EVENT_COLUMNS, RAW_EVENTS, STORED_EVENT
 
 logger = logging.getLogger(__name__)
 
-# Each run writes a partition of its own. Only earlier runs whose events come again are rewritten.
-_MERGE_BY_RUN = replace(MERGE_NEWER_EVENTS, partition_by="load_run")
-
 
 class _Stopped(KeyboardInterrupt):
     """Interrupts a load the way an operator would, so that it gets no chance to clean up."""
@@ -54,7 +55,7 @@ def events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_relation(spark, "events")
     for run, visible in visible_by_run(RAW_EVENTS.read(spark, data_dir), LOAD_TIMES):
         try:
-            _MERGE_BY_RUN.load(table, _with_run(with_load_time(visible), run))
+            MERGE_NEWER_EVENTS.load(table, with_load_time(visible, F.lit(run).alias("load_run")))
         except AmbiguousMergeError as refusal:
             logger.warning("Run %s is refused. %s", run, refusal)
     return table.read().select(*EVENT_COLUMNS, "load_run")
@@ -73,7 +74,7 @@ def events_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Of an event's deliveries within reach of a run, the latest replaces the stored row.
     """
     table = new_relation(spark, "events")
-    settings = replace(_MERGE_BY_RUN, lookback=timedelta(hours=72), latest_by=DELIVERY_ORDER)
+    settings = replace(MERGE_NEWER_EVENTS, lookback=timedelta(hours=72), latest_by=DELIVERY_ORDER)
     identified = RAW_EVENTS.read(spark, data_dir).where(F.isnotnull("event_id")).drop("platform")
     for run, visible in visible_by_run(identified, LOAD_TIMES):
         settings.load(table, _with_run(visible, run))
@@ -136,6 +137,34 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the small files that weekly loads leave in a table partitioned by event date.
+
+    Late events add a file to many past days in every load. Each date is described as it is read
+    back, with its number of files before and after.
+    """
+    table, events = new_relation(spark, "events"), RAW_EVENTS.read(spark, data_dir)
+    table.create(Layout.of(events, BY_EVENT_DATE))
+    for _, load in batches_in_order(events.withColumn("week", week_start("arrived_at")), "week"):
+        append_rows(table, load)
+    before = checkpoint(partition_files(table).select("event_date", F.col("files").alias("before")))
+    compact(table)
+
+    by_date = table.read(with_derived=True).groupBy("event_date")
+    ids = by_date.agg(F.count_distinct("event_id").alias("ids"))
+    figures = [partition_files(table), ids, before]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+        .groupBy("event_date")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("ids").alias("distinct_ids"),
+            F.sum("before").alias("files_before"),
+            F.sum("files").alias("files_after"),
+        )
+    )
+
+
 def _with_run(rows: DataFrame, run: int) -> DataFrame:
     return rows.withColumn("load_run", F.lit(run))
 

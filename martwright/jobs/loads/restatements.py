@@ -1,4 +1,9 @@
-"""Applying pending batches of restated events to the stored event table, by every strategy."""
+"""Applying pending batches of restated events to the stored event table, by every strategy.
+
+The batches of ``event_batches`` reach nearly every stored day. Partitions would spare nothing then,
+so their tables have none and are written once per batch. ``partitioned_merge`` is for narrow
+batches.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +21,13 @@ from martwright.operators.batches import batches_in_order
 from martwright.plans.incremental import APPEND, DELETE_INSERT, MERGE, Incremental
 from martwright.plans.tables import append_rows, replace_table, staged
 from martwright.session import checkpoint, report_frame
-from martwright.warehouse.events import MERGE_NEWER_EVENTS, QUARANTINE_SUFFIX, TIE_BREAKERS
-from martwright.warehouse.sources import EVENT_BATCHES, STORED_EVENTS
+from martwright.warehouse.events import (
+    BY_EVENT_DATE,
+    MERGE_NEWER_EVENTS,
+    QUARANTINE_SUFFIX,
+    TIE_BREAKERS,
+)
+from martwright.warehouse.sources import EVENT_BATCHES, EVENT_CORRECTIONS, STORED_EVENTS
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +43,18 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_each_batch(spark, data_dir, Incremental("event_id", MERGE))
 
 
+def partitioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge corrections of a few days into a table partitioned by date, sparing all other days.
+
+    Ids match on whatever date they are stored, so an event whose time is corrected moves.
+    """
+    table = new_relation(spark, "events")
+    settings = Incremental("event_id", partition_by=BY_EVENT_DATE)
+    settings.load(table, STORED_EVENTS.read(spark, data_dir))
+    _load_batches(table, EVENT_CORRECTIONS.read(spark, data_dir), settings)
+    return table.read(with_derived=True)
+
+
 def incremental_merge_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each batch on user and event id together.
 
@@ -168,12 +190,16 @@ def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_each_batch(spark: SparkSession, data_dir: str, settings: Incremental) -> DataFrame:
     table = copy_of_stored_events(spark, data_dir)
-    for batch_no, batch in batches_in_order(EVENT_BATCHES.read(spark, data_dir), "batch_no"):
+    _load_batches(table, EVENT_BATCHES.read(spark, data_dir), settings)
+    return table.read()
+
+
+def _load_batches(table: Relation, backlog: DataFrame, settings: Incremental) -> None:
+    for batch_no, batch in batches_in_order(backlog, "batch_no"):
         try:
             settings.load(table, batch)
         except AmbiguousMergeError as refusal:
             logger.warning("Batch %s is refused. %s", batch_no, refusal)
-    return table.read()
 
 
 def _load_at_once(spark: SparkSession, data_dir: str, settings: Incremental) -> DataFrame:

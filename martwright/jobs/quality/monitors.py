@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators.sketches import heavy_keys
 from martwright.warehouse import monitoring
-from martwright.warehouse.sources import RAW_EVENTS
+from martwright.warehouse.sources import RAW_EVENTS, UPLOAD_LOG
 
 _END_OF_APRIL = datetime(2024, 5, 1)
 
@@ -44,3 +45,14 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each platform's usual hourly arrivals, and flag hours with far fewer or more rows."""
     return monitoring.volume_anomalies(RAW_EVENTS.read(spark, data_dir))
+
+
+def upload_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the outages, dips and floods in the collector's log, before any event is loaded.
+
+    An upload that was received twice counts once, in the hour of its first receipt.
+    """
+    receipt = F.struct("arrived_at", "platform", "event_rows")
+    by_upload = UPLOAD_LOG.read(spark, data_dir).groupBy("upload_id")
+    uploads = by_upload.agg(F.min(receipt).alias("first")).select("first.*")
+    return monitoring.volume_anomalies(uploads, rows_column="event_rows")

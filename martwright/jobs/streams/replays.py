@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.catalog.relations import Relation
 from martwright.jobs.support import MID_APRIL, arrivals_by_run, new_relation
@@ -19,9 +18,6 @@ from martwright.streaming.files import arriving_files
 from martwright.warehouse import events
 from martwright.warehouse.sources import EVENT_COLUMNS, RAW_EVENTS
 
-# Tables of events are partitioned by this column, so that a batch rewrites only recent months.
-_MONTH = "arrival_month"
-
 
 def stream_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery in a table exactly once, across a stop and restart."""
@@ -34,26 +30,25 @@ def stream_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
         quarantine = table.sibling(events.QUARANTINE_SUFFIX)
         return sinks.upsert_latest(
-            _with_month(stream), table, quarantine, ["event_id"], events.DELIVERY_ORDER, _MONTH
+            stream, table, quarantine, ["event_id"], events.DELIVERY_ORDER, events.BY_EVENT_DATE
         )
 
-    return _replay(spark, data_dir, EVENT_COLUMNS, connect).drop(_MONTH)
+    return _replay(spark, data_dir, EVENT_COLUMNS, connect)
 
 
 def stream_high_water_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge from each batch only the events newer than the table's newest.
 
-    A stream cannot come back to a refused batch, so where a batch repeats an id, the latest
-    delivery is taken.
+    This is the warehouse's event model. A stream cannot come back to a refused batch, so where a
+    batch has several rows for a stored id, the latest delivery is taken. For that the table also
+    keeps the arrival time. It is returned without its load times.
     """
-    settings = replace(
-        events.MERGE_NEWER_EVENTS, latest_by=events.DELIVERY_ORDER, partition_by=_MONTH
-    )
+    settings = replace(events.MERGE_NEWER_EVENTS, resolve_by=events.DELIVERY_ORDER)
 
     def connect(stream: DataFrame, table: Relation) -> sinks.TableStream:
-        return sinks.load_into(_with_month(stream), table, settings)
+        return sinks.load_into(events.with_load_time(stream, "arrived_at"), table, settings)
 
-    return _replay(spark, data_dir, EVENT_COLUMNS, connect).drop(_MONTH)
+    return _replay(spark, data_dir, EVENT_COLUMNS, connect).drop("loaded_at")
 
 
 def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +82,6 @@ def stream_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, ["event_id"], connect)
 
 
-def _with_month(stream: DataFrame) -> DataFrame:
-    return stream.withColumn(_MONTH, F.trunc(F.to_date("arrived_at"), "month"))
-
-
 def _replay(
     spark: SparkSession,
     data_dir: str,

@@ -28,8 +28,9 @@ class HighWaterMark:
     def of(cls, stored: DataFrame, name: str, earlier: str | None = None) -> HighWaterMark:
         """Find the mark of the stored rows.
 
-        The text of an ``earlier`` mark lets the scan skip every file that is older. It is only a
-        shortcut: if no row reaches it any more, all rows are read.
+        The text of an ``earlier`` mark lets the scan skip older files. It is only a shortcut: if no
+        row reaches it any more, all rows are read. Spark's Parquet reader skips by numbers, dates
+        and instants, but not by times without a zone, which need date partitions instead.
         """
         data_type = stored.select(column(name)).schema[0].dataType
         recent = stored
@@ -40,20 +41,27 @@ class HighWaterMark:
             return cls.of(stored, name)
         return cls(name, data_type, text)
 
-    def rows_past(self, rows: DataFrame, lookback: timedelta | None = None) -> DataFrame:
-        """Keep the rows that are strictly past the mark, by a filter that reaches their scan.
+    def rows_past(
+        self, rows: DataFrame, lookback: timedelta | None = None, date_column: str | None = None
+    ) -> DataFrame:
+        """Keep the rows that are strictly past the mark.
 
         Late rows, ties and nulls are skipped. With a ``lookback``, rows from that long before the
         mark onwards are kept instead. Without a mark every row is kept, so that an emptied table
-        fills again.
+        fills again. If the rows have a ``date_column`` with the date of the marked column, it is
+        filtered too, which is what lets their scan skip the older partitions and files.
         """
         if self.text is None:
             return rows
-        mark = _from_text(self.text, self.data_type)
+        start = _from_text(self.text, self.data_type)
+        if lookback is not None:
+            start -= duration(lookback)
+        if date_column in rows.columns:
+            # The rows may date an instant by any time zone.
+            slack = 2 if isinstance(self.data_type, TimestampType) else 0
+            rows = rows.where(column(date_column) >= F.date_sub(start.cast("date"), slack))
         as_stored = column(self.name).cast(self.data_type)
-        if lookback is None:
-            return rows.where(as_stored > mark)
-        return rows.where(as_stored >= mark - duration(lookback))
+        return rows.where(as_stored > start if lookback is None else as_stored >= start)
 
 
 def _to_text(value: Column, data_type: DataType) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import columns
 from martwright.operators.columns import comparable, is_orderable, require_columns
+from martwright.operators.joins import KeyedRows, fits_broadcast, total_bytes
+from martwright.session import checkpoint_with_totals
 
 
 def latest_per_key(
@@ -36,3 +38,25 @@ def latest_per_key(
     )
     names = [*rows.columns, *counts]
     return winners.select("*", "_winner.*").select(*columns(names)).toDF(*names)
+
+
+def without_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """Do what :func:`latest_per_key` does, for stored rows whose non-null keys seldom repeat.
+
+    The repeated keys are found from the key columns alone. Only their rows are ranked, and the
+    others are neither sorted nor shuffled. If they are too many to broadcast, telling the two kinds
+    apart would itself shuffle all rows, so all are ranked in that one shuffle instead.
+    """
+    repeated = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated, totals = checkpoint_with_totals(repeated, size=total_bytes(repeated.schema))
+    if not fits_broadcast(rows.sparkSession, totals["size"]):
+        return latest_per_key(rows, keys, order, count_as)
+    single, rivals = (
+        KeyedRows(rows, keys).join(repeated, how, size=totals["size"])
+        for how in ("left_anti", "left_semi")
+    )
+    if count_as:
+        single = single.withColumn(count_as, F.lit(1).cast("bigint"))
+    return single.unionByName(latest_per_key(rivals, keys, order, count_as))

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+from martwright.catalog.partitioning import Partitioning
 from martwright.functions.names import column, columns
 
 
@@ -16,10 +17,12 @@ class Rollup:
     """How partial summaries combine: the grouping columns, and an aggregate per measure.
 
     Counts combine by ``sum``, extremes by ``min`` or ``max``, and sketches by their union.
+    ``partition_by`` divides a stored summary, and must follow from the keys.
     """
 
     keys: tuple[str, ...]
     measures: Mapping[str, Callable[[Column], Column]]
+    partition_by: Partitioning = None
 
     def total(self, *partials: DataFrame) -> DataFrame:
         """Give one row per group of the partial summaries. Null keys form groups like any other."""

@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martwright.functions.names import columns
 from martwright.session import shuffle_partitions
 
-_SKETCHES_PER_CORE = 2
+_SKETCH_ROWS = 3
+# Counters per possible heavy key. One light key in 8 ** 3 passes all rows, at worst.
+_COUNTERS_PER_KEY = 8
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read rows in a few long tasks per core, without a shuffle.
+def in_sketch_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for the first of two levels of sketches. The second groups by the keys alone.
 
-    The tasks' sketches of a group are merged in one place, so their number must follow the size of
-    the cluster and not that of the data.
+    The scan keeps all its tasks. A key's sketches from them are merged in as many places as a
+    shuffle has tasks, so no single task has to merge one from each.
     """
-    spark = rows.sparkSession
-    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return rows.coalesce(_SKETCHES_PER_CORE * cores)
+    place = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_place", place).groupBy(*columns(keys), "_place")
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """List the keys that hold more than ``share`` of all rows, with their ``row_count``.
 
-    A Misra-Gries summary of about ``1 / share`` counters per task names candidates and misses no
-    heavy key. A second scan counts only those. Nothing that grows with the number of distinct keys
-    is shuffled. Null is a value like any other.
+    A count-min sketch names the candidates and misses no heavy key. Each task shuffles at most its
+    counters, and all tasks share in adding them up. A second scan counts only the candidates. Null
+    is a value like any other.
     """
-    # A null adds nothing to a hash, so different keys may share one. That only adds candidates.
-    hashed = rows.select(*columns(keys), F.xxhash64(*columns(keys)).alias("_hash"))
-    summary = for_sketching(hashed).freqItems(["_hash"], share)
-    candidates = summary.select(F.explode("_hash_freqItems").alias("_hash"))
-    total = rows.agg(F.count("*")).scalar()
-    return (
-        hashed.join(F.broadcast(candidates), "_hash", "left_semi")
-        .groupBy(*columns(keys))
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") > total * share)
-    )
+    if not 0 < share < 1:
+        raise ValueError(f"share must be between 0 and 1, not {share}")
+    width, least = math.ceil(_COUNTERS_PER_KEY / share), rows.count() * share
+    counters = [
+        F.pmod(F.xxhash64(F.lit(row), *columns(keys)), F.lit(width)) + row * width
+        for row in range(_SKETCH_ROWS)
+    ]
+    sketch = rows.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").count()
+    # Fewer than 1 / share counters of each row can be so high.
+    high = ", ".join(str(row.counter) for row in sketch.where(F.col("count") > least).collect())
+    candidates = rows.select(*columns(keys))
+    for counter in counters:
+        candidates = candidates.withColumn("_counter", counter).where(f"_counter IN ({high or -1})")
+    counts = candidates.groupBy(*columns(keys)).agg(F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") > least)

@@ -44,6 +44,7 @@ class SharedKeys:
         in_range: A cheap filter that all rows with these keys pass.
         counts: One row per key, with its numbers of stored and batch rows. ``size`` is its bytes.
         stored_rows: The stored rows of all these keys. ``most_copies`` are those of the commonest.
+        batch_rows: The batch rows of all these keys.
         ambiguous_keys: How many of the keys have several batch rows.
     """
 
@@ -54,6 +55,7 @@ class SharedKeys:
     key_count: int
     stored_rows: int
     most_copies: int
+    batch_rows: int
     ambiguous_keys: int
 
     def rows_matched(self, stored: DataFrame) -> DataFrame:
@@ -127,6 +129,7 @@ def shared_keys(
         key_count=F.count("*"),
         stored_rows=F.coalesce(F.sum(_STORED_ROWS), F.lit(0)),
         most_copies=F.coalesce(F.max(_STORED_ROWS), F.lit(0)),
+        batch_rows=F.coalesce(F.sum(_BATCH_ROWS), F.lit(0)),
         ambiguous_keys=F.count(F.when(F.col(_BATCH_ROWS) > 1, 1)),
     )
     return SharedKeys(tuple(keys), in_range, counts, **totals)

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martwright.catalog import commits
+from martwright.catalog.commits import Audit
 from martwright.catalog.docs import Docs
+from martwright.catalog.partitioning import Partitioning, date_of
 from martwright.catalog.relations import TABLE, Layout, Relation
+from martwright.functions.names import column
 from martwright.operators import strategies
 from martwright.operators.columns import align, new_columns, require_columns
 from martwright.operators.high_water import HighWaterMark
 from martwright.operators.joins import has_key
 from martwright.operators.latest import latest_per_key
-from martwright.plans.tables import (
-    Audit,
-    WriteReport,
-    append_rows,
-    recover,
-    replace_table,
-    rewrite_rows,
-    staged,
-)
+from martwright.operators.strategies import SharedKeys
+from martwright.plans.tables import WriteReport, staged
 
 MERGE = "merge"
 DELETE_INSERT = "delete+insert"
@@ -44,8 +42,12 @@ class Incremental:
         lookback: Loads rows from this long before the high-water mark as well.
         latest_by: Columns that rank a batch's rows. Only each key's greatest row is loaded, so no
             merge is refused.
-        partition_by: A date or whole-number column. A batch that touches only a few partitions
-            leaves the others alone.
+        resolve_by: Like ``latest_by``, but only for the stored keys that would have a merge
+            refused. Repeats of new keys are all inserted. The table must have these columns.
+        partition_by: A date or whole-number column, or a derived one. A batch leaves the partitions
+            that it does not touch alone. With ``date_of`` the high-water column, the mark is read
+            from the newest partition. If the offered rows bring that date along under the same
+            name, as from a source partitioned by it, their older days are not read either.
         add_new_columns: Whether columns that only the batch has are added to the table, or ignored.
     """
 
@@ -54,16 +56,17 @@ class Incremental:
     high_water: str | None = None
     lookback: timedelta | None = None
     latest_by: Sequence[str] = ()
-    partition_by: str | None = None
+    partition_by: Partitioning = None
     add_new_columns: bool = False
+    resolve_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.strategy not in STRATEGIES:
             raise ValueError(f"strategy must be one of {STRATEGIES}, not {self.strategy!r}")
         if self.unique_key is not None and not self.unique_key:
             raise ValueError("unique_key must name at least one column, or be None")
-        if self.latest_by and not self.keys:
-            raise ValueError("latest_by needs a unique_key")
+        if (self.latest_by or self.resolve_by) and not self.keys:
+            raise ValueError("latest_by and resolve_by need a unique_key")
         if self.lookback is not None and self.high_water is None:
             raise ValueError("lookback needs a high_water column")
 
@@ -87,32 +90,37 @@ class Incremental:
 
         The table is built from all rows, and described by ``docs``, if it is absent, if a view has
         its name, or on a ``full_refresh``. ``audit`` sees the written batch before it takes
-        effect. A load that fails or is refused leaves the stored rows as they were.
+        effect. A load that fails or is refused leaves the table as it was, and one that was killed
+        is undone by the next.
         """
-        named = [*self.keys, *self.latest_by, self.high_water, self.partition_by]
-        require_columns(rows, filter(None, named))
-        recover(target)
+        require_columns(rows, filter(None, [*self.keys, *self.latest_by, self.high_water]))
+        commits.recover(target)
         if full_refresh or target.kind() != TABLE:
             layout = docs.applied_to(Layout.of(rows, self.partition_by))
-            return WriteReport("create", replace_table(target, self._winners(rows), layout, audit))
+            return WriteReport("create", commits.swap(target, layout, self._winners(rows), audit))
+
+        layout = target.layout()
         if not self.high_water:
-            return self._apply(target, rows, audit)
+            return self._apply(target, layout, rows, audit)
+        if layout.derived and layout.derived == date_of(self.high_water, layout.derived.name):
+            day = layout.derived.name
+            batch = self._newest(target, day).rows_past(rows, self.lookback, date_column=day)
+            return self._apply(target, layout, batch, audit)
 
         note = f"martwright.high_water.{self.high_water}"
-        earlier = target.layout().properties.get(note)
+        earlier = layout.properties.get(note)
         mark = HighWaterMark.of(target.read(), self.high_water, earlier)
-        report = self._apply(target, mark.rows_past(rows, self.lookback), audit)
+        report = self._apply(target, layout, mark.rows_past(rows, self.lookback), audit)
         if mark.text not in (None, earlier):
             target.set_properties({note: mark.text})
         return report
 
-    def _apply(self, target: Relation, rows: DataFrame, audit: Audit | None) -> WriteReport:
-        stored = target.read()
-        added = new_columns(rows, stored.schema) if self.add_new_columns else []
-        batch = align(self._winners(rows), StructType([*stored.schema, *added]))
-        if self.keys and self.strategy != APPEND and not stored.isEmpty():
-            return self._replace_by_key(target, batch, added, audit)
-        return _append(target, batch, added, audit)
+    def _newest(self, target: Relation, day: str) -> HighWaterMark:
+        """Take the mark from the newest partition, or from all rows if that one is empty."""
+        newest = F.lit(max(filter(None, target.partitions()), default=None)).cast("date")
+        stored = target.read(with_derived=True)
+        mark = HighWaterMark.of(stored.where(column(day) >= newest), self.high_water)
+        return mark if mark.text else HighWaterMark.of(stored, self.high_water)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if not self.latest_by:
@@ -121,43 +129,52 @@ class Incremental:
         winners = latest_per_key(rows.where(keyed), self.keys, self.latest_by)
         return winners.unionByName(rows.where(~keyed))
 
-    def _replace_by_key(
-        self, target: Relation, rows: DataFrame, added: list[StructField], audit: Audit | None
+    def _apply(
+        self, target: Relation, layout: Layout, rows: DataFrame, audit: Audit | None
     ) -> WriteReport:
-        with staged(target, rows, strategies.key_summary(rows, self.keys)) as (batch, summary):
+        added = new_columns(rows, layout.stored_columns) if self.add_new_columns else []
+        layout = replace(layout, columns=StructType([*layout.columns, *added]))
+        rows = align(self._winners(rows), layout.columns)
+        operation = self.strategy if self.keys else APPEND
+        if operation == APPEND and not audit and not added:
+            # The batch is read only once, so it need not be staged.
+            return WriteReport(APPEND, commits.append(target, layout, rows))
+
+        wanted = {} if operation == APPEND else strategies.key_summary(rows, self.keys)
+        with staged(target, rows, wanted) as (batch, summary):
             if audit:
                 audit(batch)
-            if not summary["rows"]:
-                target.add_columns(added)
-                return WriteReport(self.strategy)
-            shared = strategies.shared_keys(target.read(), batch, self.keys, summary)
-            if self.strategy == MERGE:
-                shared.require_unambiguous()
-            target.add_columns(added)
-
-            apply = strategies.merge if self.strategy == MERGE else strategies.delete_insert
-            if shared.key_count:
-                rewrite_rows(
-                    target,
-                    revise=lambda stored: apply(stored, batch, shared),
-                    affected=lambda stored: shared.rows_matched(stored).unionByName(batch),
-                )
-            else:
-                append_rows(target, batch)
-
-        if self.strategy == MERGE:
-            inserted = summary["rows"] - shared.key_count
-            return WriteReport(MERGE, inserted, updated=shared.stored_rows)
-        return WriteReport(DELETE_INSERT, summary["rows"], deleted=shared.stored_rows)
-
-
-def _append(
-    target: Relation, rows: DataFrame, added: list[StructField], audit: Audit | None
-) -> WriteReport:
-    """An append reads its batch only once, so it is staged only for the sake of an audit."""
-    if audit:
-        with staged(target, rows) as (batch, _):
-            audit(batch)
-            return _append(target, batch, added, audit=None)
-    target.add_columns(added)
-    return WriteReport(APPEND, append_rows(target, rows))
+            shared = None
+            if operation != APPEND and summary["rows"]:
+                shared = strategies.shared_keys(target.read(), batch, self.keys, summary)
+            if shared and operation == MERGE:
+                batch, shared = self._resolved(batch, shared)
+
+            apply = strategies.merge if operation == MERGE else strategies.delete_insert
+            with commits.widened(target, added):
+                if shared and shared.key_count:
+                    commits.rewrite(
+                        target,
+                        layout,
+                        revise=lambda stored: apply(stored, batch, shared),
+                        affected=lambda stored: shared.rows_matched(stored).unionByName(batch),
+                    )
+                elif summary["rows"]:
+                    commits.append(target, layout, batch)
+        return _report(operation, summary["rows"], shared)
+
+    def _resolved(self, batch: DataFrame, shared: SharedKeys) -> tuple[DataFrame, SharedKeys]:
+        """Leave one batch row for each stored key, or refuse the batch."""
+        if not (shared.ambiguous_keys and self.resolve_by):
+            shared.require_unambiguous()
+            return batch, shared
+        winners = latest_per_key(shared.rows_matched(batch), self.keys, self.resolve_by)
+        return shared.rows_unmatched(batch).unionByName(winners), replace(shared, ambiguous_keys=0)
+
+
+def _report(operation: str, batch_rows: int, shared: SharedKeys | None) -> WriteReport:
+    if shared is None:
+        return WriteReport(operation, batch_rows)
+    if operation == MERGE:
+        return WriteReport(MERGE, batch_rows - shared.batch_rows, updated=shared.stored_rows)
+    return WriteReport(DELETE_INSERT, batch_rows, deleted=shared.stored_rows)

@@ -5,28 +5,24 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from martwright.catalog.commits import RESERVED_SUFFIXES, recover, swap
 from martwright.catalog.docs import Docs, store_docs
 from martwright.catalog.relations import TABLE, VIEW, Layout, Relation, Schema
 from martwright.operators.checks import Check
 from martwright.plans.incremental import Incremental
 from martwright.plans.snapshots import Snapshot
-from martwright.plans.tables import (
-    RESERVED_SUFFIXES,
-    WriteReport,
-    recover,
-    replace_table,
-    replace_view,
-)
+from martwright.plans.tables import WriteReport, replace_view
 from martwright.session import session_settings
 from martwright.sources.statements import run_for_effect
 
 logger = logging.getLogger(__name__)
 
 Query = str | Callable[..., DataFrame]
+Materialization = str | Incremental | Snapshot
 
 
 @dataclass(frozen=True)
@@ -40,7 +36,8 @@ class Model:
         query: SQL text, or a function that takes one DataFrame per entry of ``reads``.
         reads: The names of the sources and models that the query needs.
         materialized: ``"table"``, ``"view"`` (for SQL text only), an :class:`Incremental` or a
-            :class:`Snapshot`. A full refresh spares a snapshot, whose past cannot be rebuilt.
+            :class:`Snapshot`. A full refresh spares a snapshot, whose past cannot be rebuilt. If
+            no default says otherwise, a model is a table.
         incremental_query: Takes the place of ``query`` once the incremental table exists, so it
             may read that table. A function receives it as a last argument.
         pre_hooks: SQL statements that run first, in order. One that fails stops the build.
@@ -49,12 +46,16 @@ class Model:
         docs: Descriptions to store in the catalog with each build.
         checks: What :meth:`Project.test` verifies on the built relation.
         settings: Spark settings that hold for the length of the build.
+        alias: The name in the catalog, if not ``name``. Other models read it by ``name`` even so.
+        schema: The schema to build in, if not the run's, whose name ``{schema}`` stands for here.
+        catalog: The catalog, or database, to build in, if not the run's.
+        group: The project's group whose defaults apply.
     """
 
     name: str
     query: Query
     reads: Sequence[str] = ()
-    materialized: str | Incremental | Snapshot = TABLE
+    materialized: Materialization | None = None
     incremental_query: Query | None = None
     pre_hooks: Sequence[str] = ()
     header: str | None = None
@@ -62,31 +63,44 @@ class Model:
     docs: Docs = Docs()
     checks: Sequence[Check] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
+    alias: str | None = None
+    schema: str | None = None
+    catalog: str | None = None
+    group: str | None = None
 
     def __post_init__(self) -> None:
-        if self.name.lower().endswith(RESERVED_SUFFIXES):
+        if (self.alias or self.name).lower().endswith(RESERVED_SUFFIXES):
             raise ValueError(f"{self.name} ends like the helper tables of a build")
         is_loaded = isinstance(self.materialized, (Incremental, Snapshot))
-        if not is_loaded and self.materialized not in (TABLE, VIEW):
+        if not is_loaded and self.materialized not in (None, TABLE, VIEW):
             raise ValueError(f"{self.name} cannot be materialized as {self.materialized!r}")
         if self.materialized == VIEW and not isinstance(self.query, str):
             raise ValueError(f"{self.name} is a view, so its query must be SQL text")
-        if self.incremental_query and not isinstance(self.materialized, Incremental):
+        if self.incremental_query and not isinstance(self.materialized, Incremental | None):
             raise ValueError(f"{self.name} has an incremental query but is not incremental")
         if any(isinstance(items, str) for items in (self.reads, self.pre_hooks, self.post_hooks)):
             raise ValueError(f"{self.name} must give reads and hooks as lists")
 
+    def relation(self, schema: Schema) -> Relation:
+        """Tell where the model is kept in a run for a schema."""
+        name = (self.schema or "{schema}").replace("{schema}", schema.name)
+        home = replace(schema, name=name, catalog=self.catalog or schema.catalog)
+        return home.relation(self.alias or self.name)
+
     def build(
         self,
         schema: Schema,
-        sources: Mapping[str, Relation] | None = None,
+        relations: Mapping[str, Relation] | None = None,
         *,
         full_refresh: bool = False,
     ) -> WriteReport:
-        """Build the model in a schema. What it reads is among ``sources`` or in that schema."""
-        target = schema.relation(self.name)
-        inputs = {name: (sources or {}).get(name, schema.relation(name)) for name in self.reads}
-        names = {**inputs, "this": target, "schema": schema}
+        """Build the model in a run for a schema. Its inputs are in ``relations`` or that schema."""
+        if self.materialized is None:
+            table = replace(self, materialized=TABLE)
+            return table.build(schema, relations, full_refresh=full_refresh)
+        target = self.relation(schema)
+        inputs = {name: (relations or {}).get(name, schema.relation(name)) for name in self.reads}
+        names = {**inputs, "this": target, "schema": target.schema.create()}
         recover(target)
         with session_settings(schema.spark, self.settings):
             for statement in filter(None, [*self.pre_hooks, self.header]):
@@ -105,7 +119,7 @@ class Model:
         rows = self._rows(target, names, full_refresh)
         if self.materialized == TABLE:
             layout = self.docs.applied_to(Layout.of(rows))
-            return WriteReport("create", replace_table(target, rows, layout))
+            return WriteReport("create", swap(target, layout, rows))
 
         if isinstance(self.materialized, Incremental):
             report = self.materialized.load(target, rows, full_refresh=full_refresh, docs=self.docs)
@@ -123,5 +137,21 @@ class Model:
         return query(*[names[name].read() for name in reads])
 
 
+@dataclass(frozen=True)
+class Defaults:
+    """Settings for the models of a group or a project. :class:`Model` tells what they mean."""
+
+    materialized: Materialization | None = None
+    schema: str | None = None
+    catalog: str | None = None
+    pre_hooks: Sequence[str] = ()
+    post_hooks: Sequence[str] = ()
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def fill(self, model: Model) -> Model:
+        """Give a model each of these settings that it has left empty."""
+        return replace(model, **{k: v for k, v in vars(self).items() if not getattr(model, k)})
+
+
 def _with_full_names(text: str, names: Mapping[str, Relation | Schema]) -> str:
     return re.sub(r"\{(\w+)\}", lambda found: str(names.get(found[1], found[0])), text)

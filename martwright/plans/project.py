@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from graphlib import TopologicalSorter
 
@@ -11,28 +12,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.catalog import information_schema
+from martwright.catalog.commits import RESERVED_SUFFIXES
 from martwright.catalog.listings import dictionary
-from martwright.catalog.relations import Schema
+from martwright.catalog.relations import Relation, Schema
 from martwright.operators.checks import OUTCOME_COLUMNS, run_checks
-from martwright.plans.model import Model
+from martwright.plans.model import Defaults, Model
+from martwright.plans.outcomes import BUILT, FAILED, KEPT, SKIPPED, Attempt, Outcome
 from martwright.plans.tables import WriteReport
 from martwright.session import report_frame
 from martwright.sources.declared import Source
 
+logger = logging.getLogger(__name__)
+
 
 class Project:
-    """Models and the sources they read. Unknown names and circles are rejected at once."""
+    """Models and the sources they read. Unknown names and circles are rejected at once.
+
+    A setting that a model leaves open comes from its entry in ``groups``, else from ``defaults``.
+    """
 
-    def __init__(self, sources: Sequence[Source], models: Sequence[Model]) -> None:
-        names = Counter(member.name.lower() for member in [*sources, *models])
-        if repeated := [name for name, uses in names.items() if uses > 1]:
-            raise ValueError(f"Declared more than once: {', '.join(repeated)}")
+    def __init__(
+        self,
+        sources: Sequence[Source],
+        models: Sequence[Model],
+        defaults: Defaults = Defaults(),
+        groups: Mapping[str, Defaults] | None = None,
+    ) -> None:
+        _require_distinct([member.name for member in [*sources, *models]], "Declared")
+        groups = {None: Defaults(), **(groups or {})}
+        if unknown := sorted({model.group for model in models} - groups.keys()):
+            raise ValueError(f"No such group: {', '.join(unknown)}")
         self.sources = {source.name: source for source in sources}
-        self.models = {model.name: model for model in models}
+        self.models = {m.name: defaults.fill(groups[m.group].fill(m)) for m in models}
         self._order = list(TopologicalSorter({m.name: m.reads for m in models}).static_order())
         if unknown := [n for n in self._order if n not in self.sources and n not in self.models]:
             raise ValueError(f"Read but not declared: {', '.join(unknown)}")
 
+    def relations(self, schema: Schema) -> dict[str, Relation]:
+        """Tell where each model is kept when the project is built for a schema."""
+        relations = {name: model.relation(schema) for name, model in self.models.items()}
+        _require_distinct(map(str, relations.values()), "Built")
+        return relations
+
     def run(
         self,
         schema: Schema,
@@ -44,15 +65,14 @@ class Project:
     ) -> dict[str, WriteReport]:
         """Build all models or the selected ones, each after those it reads. Safe to repeat.
 
-        The schema is created if absent. The source files in ``data_dir`` are registered in a
-        read-only schema beside it. ``upstream=False`` trusts the models that the selection reads.
+        Absent schemas are created. The sources are registered in a read-only schema beside the
+        given one. ``upstream=False`` trusts the models that the selection reads.
         """
-        models = self._selected(select, upstream)
-        schema.create()
-        source_schema = schema.for_sources()
-        needed = self.sources.keys() & {name for model in models for name in model.reads}
-        sources = {name: self.sources[name].register(source_schema, data_dir) for name in needed}
-        return {m.name: m.build(schema, sources, full_refresh=full_refresh) for m in models}
+        known = self.relations(schema)
+        return {
+            model.name: self._build(model, schema, data_dir, known, full_refresh)
+            for model in self._selected(select, upstream)
+        }
 
     def test(self, schema: Schema, data_dir: str, select: Iterable[str] | None = None) -> DataFrame:
         """Run the declared checks on the built models, and report one row per check."""
@@ -60,7 +80,7 @@ class Project:
         def read(name: str) -> DataFrame:
             if name in self.sources:
                 return self.sources[name].read(schema.spark, data_dir)
-            return schema.relation(name).read()
+            return self.models[name].relation(schema).read()
 
         reports = [
             run_checks(read(m.name), m.checks, read).select(F.lit(m.name).alias("model"), "*")
@@ -71,12 +91,68 @@ class Project:
             return report_frame(schema.spark, [], f"model string, {OUTCOME_COLUMNS}")
         return reduce(DataFrame.unionByName, reports)
 
-    @staticmethod
-    def docs(schema: Schema) -> DataFrame:
-        """Produce the data dictionary of what the catalog holds in a schema."""
-        tables = information_schema.tables(schema.spark, [schema])
-        columns = information_schema.columns(schema.spark, [schema])
-        return dictionary(tables, columns, [schema.name])
+    def build(
+        self,
+        schema: Schema,
+        data_dir: str,
+        select: Iterable[str] | None = None,
+        *,
+        full_refresh: bool = False,
+        retry: bool = False,
+    ) -> DataFrame:
+        """Build and check each model before any other reads it, and report one row per model.
+
+        A model whose build raises or whose check fails is ``failed``; what it wrote stays. Only the
+        models that depend on it are ``skipped``. With ``retry``, the models that the previous
+        attempt finished are ``kept`` untouched. Outcomes are stored, so any session can retry.
+        """
+        models, known = self._selected(select, upstream=True), self.relations(schema)
+        attempt = Attempt(schema)
+        kept = attempt.finished_before() & self.models.keys() if retry else set()
+        attempt.record([Outcome(name, KEPT, _row_count(known[name])) for name in sorted(kept)])
+        broken: set[str] = set()
+        for model in (model for model in models if model.name not in kept):
+            if parents := sorted(broken.intersection(model.reads)):
+                status, reason = SKIPPED, f"Needs {', '.join(parents)}"
+            else:
+                reason = self._failure(model, schema, data_dir, known, full_refresh)
+                status = FAILED if reason else BUILT
+            if status != BUILT:
+                broken.add(model.name)
+            attempt.record([Outcome(model.name, status, _row_count(known[model.name]), reason)])
+        return attempt.outcomes()
+
+    def docs(self, schema: Schema, select: Iterable[str] | None = None) -> DataFrame:
+        """Produce the data dictionary of the schemas that hold all models, or the selected ones.
+
+        It is read from the catalog, and leaves out the helper tables of unfinished writes.
+        """
+        homes = {model.relation(schema).schema for model in self._selected(select, upstream=True)}
+        schemas = list(homes or [schema])
+        is_helper = F.lower("table_name").rlike(f"({'|'.join(RESERVED_SUFFIXES)})$")
+        tables = information_schema.tables(schema.spark, schemas).where(~is_helper)
+        columns = information_schema.columns(schema.spark, schemas)
+        return dictionary(tables, columns, [home.name for home in schemas])
+
+    def _build(
+        self, model: Model, schema: Schema, data_dir: str, known: dict, full_refresh: bool
+    ) -> WriteReport:
+        """Build a model, after adding the sources it reads to the ``known`` relations."""
+        for name in set(model.reads) - known.keys():
+            known[name] = self.sources[name].register(schema.for_sources(), data_dir)
+        return model.build(schema, known, full_refresh=full_refresh)
+
+    def _failure(
+        self, model: Model, schema: Schema, data_dir: str, known: dict, full_refresh: bool
+    ) -> str | None:
+        """Build and check a model, and tell what went wrong, if anything did."""
+        try:
+            self._build(model, schema, data_dir, known, full_refresh)
+            failed = self.test(schema, data_dir, [model.name]).where("failures > 0").collect()
+        except Exception as error:
+            logger.exception("Building %s failed", model.name)
+            return f"{type(error).__name__}: {error}".partition("\n")[0]
+        return ", ".join(f"{check.check_name}({check.column_name})" for check in failed) or None
 
     def _selected(self, select: Iterable[str] | None, upstream: bool) -> list[Model]:
         chosen = set(self.models if select is None else select)
@@ -88,3 +164,17 @@ class Project:
                 if model.name in chosen:
                     chosen.update(model.reads)
         return [model for model in ordered if model.name in chosen]
+
+
+def _require_distinct(names: Iterable[str], verb: str) -> None:
+    if repeated := [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]:
+        raise ValueError(f"{verb} more than once: {', '.join(repeated)}")
+
+
+def _row_count(relation: Relation) -> int | None:
+    """Count a relation's rows. A view over a broken model must not stop the other builds."""
+    try:
+        return relation.read().count() if relation.exists() else None
+    except Exception:
+        logger.exception("Cannot count the rows of %s", relation)
+        return None

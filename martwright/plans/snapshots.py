@@ -8,18 +8,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from martwright.catalog import commits
+from martwright.catalog.partitioning import Derived, date_of
 from martwright.catalog.relations import VIEW, Layout, Relation
 from martwright.functions.names import column
 from martwright.operators.batches import batches_in_order
 from martwright.operators.history import advance_by_columns, advance_by_timestamp, open_versions
-from martwright.plans.tables import WriteReport, recover, replace_table
+from martwright.plans.tables import WriteReport, staged
+
+_ENDED = "ended_on"
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """A history of the ``tracked`` columns per key, with ``valid_from`` and ``valid_to``.
 
+    The table is partitioned by the day on which versions ended. An extract rewrites the open ones
+    and the days on which it closes some, and leaves the rest of the past in its files.
+
     Attributes:
         taken_on: The date column that tells to which extract a row belongs.
         updated_at: If given, a version opens whenever this column advances, and starts at its
@@ -43,20 +51,35 @@ class Snapshot:
         """
         if extracts.select(column(self.taken_on)).dtypes[0][1] != "date":
             raise ValueError(f"{self.taken_on} must be a date column")
-        recover(target)
+        commits.recover(target)
         if target.kind() == VIEW:
             raise ValueError(f"{target} is a view, which cannot keep a history")
         if not target.exists():
-            target.create(Layout.of(self._offered(extracts)))
+            versions = self._offered(extracts)
+            target.create(Layout.of(versions, _by_end(versions)))
 
-        versions_before, closed_before = _version_counts(target)
+        opened = closed = 0
         for day, extract in batches_in_order(extracts, self.taken_on):
-            layout, run = target.layout(), day.toordinal()
-            if not layout.has_run(run):
-                history = self._advance(target.read(), extract, day)
-                replace_table(target, history, layout.after_run(run))
-        versions, closed = _version_counts(target)
-        return WriteReport("snapshot", versions - versions_before, closed - closed_before)
+            layout = target.layout()
+            if not layout.has_run(day.toordinal()):
+                report = self._apply(target, layout.after_run(day.toordinal()), extract, day)
+                opened, closed = opened + report.inserted, closed + report.updated
+        return WriteReport("snapshot", opened, closed)
+
+    def _apply(
+        self, target: Relation, layout: Layout, extract: DataFrame, day: date
+    ) -> WriteReport:
+        is_open = F.isnull(_ENDED if layout.partition_name == _ENDED else "valid_to")
+        current = target.read(with_derived=True).where(is_open).drop(_ENDED)
+        open_before, closing = current.count(), {"closed": F.count("valid_to")}
+        with staged(target, self._advance(current, extract, day), closing) as (versions, totals):
+            commits.rewrite(
+                target,
+                layout,
+                revise=lambda stored: stored.where(F.isnotnull("valid_to")).unionByName(versions),
+                affected=lambda _: current.unionByName(versions),
+            )
+        return WriteReport("snapshot", totals["rows"] - open_before, totals["closed"])
 
     def _advance(self, history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
         offered = self._offered(extract)
@@ -69,5 +92,8 @@ class Snapshot:
         return open_versions(extract, self.keys, self.tracked, valid_from)
 
 
-def _version_counts(history: Relation) -> tuple[int, int]:
-    return tuple(history.read().agg(F.count("*"), F.count("valid_to")).first())
+def _by_end(versions: DataFrame) -> Derived:
+    """Put open versions in the null partition. Closed ones that count no time share another."""
+    if dict(versions.dtypes)["valid_to"].startswith(("date", "timestamp")):
+        return date_of("valid_to", _ENDED)
+    return Derived(_ENDED, "if(valid_to IS NULL, NULL, 0)", IntegerType())

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.catalog import commits
 from martwright.catalog.relations import Layout, Relation
+from martwright.functions.names import columns
+from martwright.operators.joins import KeyedRows, total_bytes
 from martwright.operators.rollup import Rollup
-from martwright.plans.tables import recover, replace_table
+from martwright.plans.tables import staged
 
 
 def fold_into(target: Relation, partials: DataFrame, rollup: Rollup, run: int) -> None:
@@ -15,9 +21,40 @@ def fold_into(target: Relation, partials: DataFrame, rollup: Rollup, run: int) -
     Run numbers must rise. The table remembers the last one, so a run that is repeated after a stop
     counts nothing twice.
     """
-    recover(target)
+    commits.recover(target)
+    totals = rollup.total(partials)
     if not target.exists():
-        first = rollup.total(partials)
-        replace_table(target, first, Layout.of(first).after_run(run))
+        commits.swap(target, Layout.of(totals, rollup.partition_by).after_run(run), totals)
     elif not (layout := target.layout()).has_run(run):
-        replace_table(target, rollup.total(target.read(), partials), layout.after_run(run))
+        upsert_groups(target, layout.after_run(run), totals, rollup.keys, rollup.total)
+
+
+def upsert_groups(
+    target: Relation,
+    layout: Layout,
+    groups: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Replace a settled table's rows for these groups by ``combine(stored rows, groups)``.
+
+    Both have one row per key, null being a key like any other, and the key decides the partition.
+    Partitions without such a group keep their files, and other groups are not aggregated again.
+    """
+    if not target.read().inputFiles():
+        commits.swap(target, layout, groups)
+        return
+    group = F.struct(*columns(keys))
+    size = total_bytes(groups.select(*columns(keys)).schema)
+    with staged(target, layout.stored_form(groups), {"size": size}) as (batch, totals):
+        batch = batch.select(*columns(layout.columns.names))
+
+        def revise(stored: DataFrame) -> DataFrame:
+            keyed = KeyedRows(stored.withColumn("_group", group), ["_group"])
+            spared, touched = (
+                keyed.join(batch.select(group.alias("_group")), how, size=totals["size"])
+                for how in ("left_anti", "left_semi")
+            )
+            return spared.drop("_group").unionByName(combine(touched.drop("_group"), batch))
+
+        commits.rewrite(target, layout, revise, affected=lambda _: batch)

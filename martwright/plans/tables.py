@@ -1,37 +1,18 @@
-"""Writes that leave the old table readable when they fail.
-
-Parquet tables have no transactions, so new contents are written beside the table and renamed into
-place. The helper tables have fixed names, which lets the next run find what a stopped run left
-behind. One writer per table is assumed.
-"""
+"""Writes that leave the old rows when they fail. :mod:`martwright.catalog.commits` tells how."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from martwright.catalog import commits
+from martwright.catalog.commits import Audit, Revision
 from martwright.catalog.docs import Docs
 from martwright.catalog.relations import TABLE, Layout, Relation
-from martwright.functions.names import column
-from martwright.operators.columns import align
-from martwright.session import observe, report_frame, session_settings
-
-BATCH_SUFFIX = "__tmp"
-_NEW_SUFFIX = "__swap_new"
-_OLD_SUFFIX = "__swap_old"
-_PATCH_SUFFIX = "__swap_patch"
-RESERVED_SUFFIXES = (BATCH_SUFFIX, _NEW_SUFFIX, _OLD_SUFFIX, _PATCH_SUFFIX)
-
-_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-
-# Looks at written rows before they take effect, and raises to keep them from doing so.
-Audit = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -55,13 +36,8 @@ def replace_table(
 
     The rows may read the table itself, and the name may belong to a view so far.
     """
-    with _candidate(target) as candidate:
-        candidate.create(layout or Layout.of(rows))
-        written = _insert(candidate, rows)["rows"]
-        if audit:
-            audit(candidate.read())
-        _swap(candidate, target)
-    return written
+    commits.settle(target)
+    return commits.swap(target, layout or Layout.of(rows), rows, audit)
 
 
 def replace_view(target: Relation, query: str, docs: Docs = Docs()) -> None:
@@ -70,51 +46,39 @@ def replace_view(target: Relation, query: str, docs: Docs = Docs()) -> None:
     if target.kind() != TABLE:
         target.define_view(query, docs.description, comments)
         return
-    _finish_swap(target)
-    try:
-        target.rename(target.sibling(_OLD_SUFFIX))
+    commits.settle(target)
+    with commits.set_aside(target):
         target.define_view(query, docs.description, comments)
-    finally:
-        _finish_swap(target)
 
 
 def append_rows(target: Relation, rows: DataFrame) -> int:
     """Add rows to a table, paired with its columns by name, and return their number."""
-    target.require_writable()
-    _apply_patch(target)
-    return _insert(target, rows)["rows"]
+    commits.settle(target)
+    return commits.append(target, target.layout(), rows)
 
 
 def overwrite_partitions(target: Relation, rows: DataFrame) -> None:
     """Replace the partitions that the rows fall into, and keep the others. Safe to repeat."""
-    target.require_writable()
-    if not target.layout().partition_by:
+    commits.settle(target)
+    layout = target.layout()
+    if not layout.partition_by:
         raise ValueError(f"{target} has no partitions, so all its rows would be overwritten")
-    _apply_patch(target)
-    _overwrite(target, rows)
+    with staged(target, rows) as (batch, totals):
+        if totals["rows"]:
+            commits.rewrite(target, layout, revise=lambda _: batch, affected=lambda _: batch)
 
 
 def rewrite_rows(
-    target: Relation,
-    revise: Callable[[DataFrame], DataFrame],
-    affected: Callable[[DataFrame], DataFrame],
-    run: int | None = None,
+    target: Relation, revise: Revision, affected: Revision, run: int | None = None
 ) -> None:
     """Replace a table's rows by ``revise(rows)``, sparing the partitions that do not change.
 
     ``affected(rows)`` gives all rows that go or come, and is asked only of a partitioned table.
-    Replacing single partitions writes them twice, so it pays only while they hold less than half
-    of the table. A ``run`` number is stored together with the new rows.
+    A ``run`` number takes effect together with the new rows.
     """
-    layout, stored = target.layout(), target.read()
-    if run is not None:
-        layout = layout.after_run(run)
-    if layout.partition_by:
-        touched, share = _touched_partitions(stored, affected(stored), layout.partition_by)
-        if share < 0.5:
-            _replace_partitions(target, layout, touched, revise)
-            return
-    replace_table(target, revise(stored), layout)
+    commits.settle(target)
+    layout = target.layout()
+    commits.rewrite(target, layout if run is None else layout.after_run(run), revise, affected)
 
 
 @contextmanager
@@ -123,158 +87,16 @@ def staged(
 ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
     """Evaluate a batch once, into a table beside its target that lasts as long as the block.
 
-    Yields the written rows, and their number as ``rows`` among the ``totals`` asked for.
+    Yields the written rows, and their number as ``rows`` among the ``totals`` asked for. On an
+    interrupt tasks may still be writing to that table, so it is left for the next run to drop.
     """
-    stage = target.sibling(BATCH_SUFFIX)
-    _discard(stage)
-    with _discarding(stage):
-        stage.create(Layout.of(rows))
-        figures = _insert(stage, rows, totals)
-        yield stage.read(), figures
-
-
-def recover(target: Relation) -> None:
-    """Undo or complete the write of a run that was stopped, and drop its helper tables."""
-    target.require_writable()
-    target.refresh()
-    _finish_swap(target)
-    _discard(target.sibling(BATCH_SUFFIX))
-
-
-def _insert(
-    table: Relation, rows: DataFrame, totals: Mapping[str, Column] | None = None
-) -> dict[str, Any]:
-    aligned = align(rows, table.read().schema)
-    observed, observation = observe(aligned, {"rows": F.count("*"), **(totals or {})})
-    observed.write.insertInto(str(table))
-    return observation.get
-
-
-def _overwrite(table: Relation, rows: DataFrame) -> None:
-    with session_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
-        align(rows, table.read().schema).write.insertInto(str(table), overwrite=True)
-
-
-def _discard(helper: Relation) -> None:
-    if kind := helper.kind():
-        helper.drop(kind)
-
-
-@contextmanager
-def _discarding(helper: Relation) -> Iterator[None]:
-    """Drop a helper table after the block, unless the process is being interrupted.
-
-    Tasks may still be writing to it then, so it is left for :func:`recover`.
-    """
-    try:
-        yield
-    except Exception:
-        _discard(helper)
-        raise
-    _discard(helper)
-
-
-@contextmanager
-def _candidate(target: Relation) -> Iterator[Relation]:
-    """Lend out the free name under which a table's next contents are written."""
-    target.require_writable()
-    _finish_swap(target)
-    candidate = target.sibling(_NEW_SUFFIX)
-    with _discarding(candidate):
-        yield candidate
-
-
-def _swap(candidate: Relation, target: Relation) -> None:
-    if not target.exists():
-        candidate.rename(target)
-        return
+    stage, layout = target.sibling(commits.BATCH_SUFFIX), Layout.of(rows)
+    stage.discard()
     try:
-        target.rename(target.sibling(_OLD_SUFFIX))
-        candidate.rename(target)
+        stage.create(layout)
+        figures = commits.insert(stage, layout, rows, totals)
+        yield stage.read(), figures
     except Exception:
-        _finish_swap(target)
+        stage.discard()
         raise
-    _discard(target.sibling(_OLD_SUFFIX))
-
-
-def _finish_swap(target: Relation) -> None:
-    """Leave the target whole and alone, from whichever point a replacement has reached."""
-    old = target.sibling(_OLD_SUFFIX)
-    if old.exists():
-        if target.exists():
-            target.repair_partitions()
-            _discard(old)
-        else:
-            old.rename(target)
-    _apply_patch(target)
-    _discard(target.sibling(_NEW_SUFFIX))
-
-
-def _touched_partitions(
-    stored: DataFrame, affected: DataFrame, partition_by: str
-) -> tuple[list[str | None], float]:
-    """List the affected partitions as text, and give their share of the stored rows.
-
-    One row per partition is collected, which is no more than the catalog lists.
-    """
-
-    def marked(rows: DataFrame, is_affected: bool) -> DataFrame:
-        return rows.select(column(partition_by).alias("value"), F.lit(is_affected).alias("hit"))
-
-    partitions = (
-        marked(stored, False)
-        .unionByName(marked(affected, True))
-        .groupBy("value")
-        .agg(F.max("hit").alias("hit"), F.count_if(~F.col("hit")).alias("rows"))
-        .withColumn("value", F.col("value").cast("string"))
-        .collect()
-    )
-    touched = [partition for partition in partitions if partition.hit]
-    stored_rows = sum(partition.rows for partition in partitions)
-    share = sum(partition.rows for partition in touched) / stored_rows if stored_rows else 1.0
-    return [partition.value for partition in touched], share
-
-
-def _replace_partitions(
-    target: Relation,
-    layout: Layout,
-    touched: list[str | None],
-    revise: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Write the touched partitions' new rows to a patch table, then copy them into the target.
-
-    The patch gets its name only when it is complete, so a copy that was cut short can be redone.
-    It also holds a marker row per partition, which tells of the partitions that end up empty.
-    """
-    name = layout.partition_by
-    data_type = layout.columns[name].dataType
-    is_touched = column(name).isin([F.lit(value).cast(data_type) for value in touched])
-    if None in touched:
-        is_touched |= column(name).isNull()
-    rows = align(revise(target.read().where(is_touched)), layout.columns)
-    markers = report_frame(target.spark, [(value,) for value in touched], "value string").select(
-        F.col("value").cast(data_type).alias(name), F.lit(True).alias("_is_marker")
-    )
-    patch_columns = StructType([*layout.columns, markers.schema["_is_marker"]])
-    with _candidate(target) as candidate:
-        candidate.create(Layout(patch_columns, properties=layout.properties))
-        _insert(candidate, rows.unionByName(markers.coalesce(1), allowMissingColumns=True))
-        candidate.rename(target.sibling(_PATCH_SUFFIX))
-    _apply_patch(target)
-
-
-def _apply_patch(target: Relation) -> None:
-    """Apply the table's patch, if it has one. That must come before any other write to it."""
-    patch = target.sibling(_PATCH_SUFFIX)
-    if not patch.exists():
-        return
-    if target.exists():
-        patch.refresh()
-        layout, is_row = target.layout(), F.isnull("_is_marker")
-        _overwrite(target, patch.read().where(is_row))
-
-        sizes = patch.read().groupBy(column(layout.partition_by).cast("string").alias("value"))
-        for emptied in sizes.agg(F.count_if(is_row).alias("rows")).where("rows = 0").collect():
-            target.drop_partition(layout.partition_by, emptied.value)
-        target.set_properties(patch.layout().properties)
-    patch.drop()
+    stage.discard()

@@ -12,20 +12,22 @@ from pyspark.sql.types import StructType
 
 from martwright.catalog.relations import TABLE, Relation, Schema
 from martwright.errors import RelationExistsError
-from martwright.functions.names import quote_name
+from martwright.functions.names import quote_name, quote_text
 from martwright.operators.columns import align, require_columns
 
 
 @dataclass(frozen=True)
 class Source:
-    """A file or folder of files, and the columns that models may rely on.
+    """Files or an existing catalog table, and the columns that models may rely on.
 
     Attributes:
         columns: Column names with their Spark SQL types.
         column_docs: What the columns mean. It is stored in the catalog with the ``description``.
-        location: The path below the data folder, if it is not ``<name>.<format>``.
+        location: A full path or URI, or a path below the data folder other than
+            ``<name>.<format>``.
         format: Any file format that Spark reads, such as ``parquet``, ``orc`` or ``csv``.
         options: Options of that format, such as ``{"header": "true"}``.
+        table: The name of a table or view to read instead of files, as SQL writes it.
     """
 
     name: str
@@ -35,6 +37,11 @@ class Source:
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    table: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.table and (self.location or self.options):
+            raise ValueError(f"{self.name} is a table, so it takes no location or options")
 
     @property
     def schema(self) -> StructType:
@@ -44,6 +51,8 @@ class Source:
 
     def path(self, data_dir: str) -> str:
         """Give the files' full path. The catalog would seek a relative one in its own folder."""
+        if self.location and (urlparse(self.location).scheme or os.path.isabs(self.location)):
+            return self.location
         folder = os.fspath(data_dir)
         if not urlparse(folder).scheme:
             folder = os.path.abspath(folder)
@@ -51,30 +60,34 @@ class Source:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the declared columns. Files that lack one are rejected, not filled with nulls."""
-        return align(self._files(spark, data_dir), self.schema)
+        return align(self._rows(spark, data_dir), self.schema)
 
     def register(self, schema: Schema, data_dir: str) -> Relation:
-        """Enter the files in the catalog, so that views can read them, and return them read-only.
+        """Enter the source in the catalog, so that views can read it, and return it read-only.
 
-        An external table points at the files: nothing is copied, and dropping it leaves them
-        alone. A view of the source's name gives that table's declared columns their types.
+        A view of the source's name gives the declared columns their types. Below it, an external
+        table points at any files: nothing is copied, and dropping it leaves them alone.
         """
-        files = self._files(schema.spark, data_dir)
-        require_columns(files, self.columns)
+        spark, rows = schema.spark, self._rows(schema.spark, data_dir)
+        require_columns(rows, self.columns)
         view = replace(schema, read_only=False).create().relation(self.name)
-        table = view.sibling("_files")
-        if view.kind() == TABLE or (table.exists() and not table.is_external()):
+        files = view.sibling("_files")
+        if view.kind() == TABLE or (files.exists() and not files.is_external()):
             raise RelationExistsError(f"Cannot register a source as {view}: the name is taken")
 
-        table.drop()
-        schema.spark.catalog.createTable(
-            str(table), self.path(data_dir), self.format, files.schema, **self.options
-        )
+        files.discard()
+        if not self.table:
+            # Spark finds partition folders only where it also infers the columns.
+            spark.catalog.createTable(str(files), self.path(data_dir), self.format, **self.options)
+            files.repair_partitions()
+        origin = f"IDENTIFIER({quote_text(self.table)})" if self.table else files
         names = map(quote_name, self.columns)
         typed = [f"CAST({n} AS {t}) AS {n}" for n, t in zip(names, self.columns.values())]
         comments = {name: self.column_docs.get(name) for name in self.columns}
-        view.define_view(f"SELECT {', '.join(typed)} FROM {table}", self.description, comments)
+        view.define_view(f"SELECT {', '.join(typed)} FROM {origin}", self.description, comments)
         return replace(schema, read_only=True).relation(self.name)
 
-    def _files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def _rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if self.table:
+            return spark.table(self.table)
         return spark.read.load(self.path(data_dir), self.format, **self.options)

@@ -14,21 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martwright.catalog.commits import APPEND_STREAM, recover
+from martwright.catalog.partitioning import Partitioning, bucket_of
 from martwright.catalog.relations import Layout, Relation
 from martwright.errors import MartwrightError
 from martwright.operators.joins import has_key
-from martwright.operators.latest import latest_per_key
+from martwright.operators.latest import latest_per_key, without_repeats
 from martwright.operators.rollup import Rollup
 from martwright.operators.strategies import shared_keys
 from martwright.plans.incremental import Incremental
-from martwright.plans.summaries import fold_into
-from martwright.plans.tables import (
-    append_rows,
-    overwrite_partitions,
-    recover,
-    replace_table,
-    rewrite_rows,
-)
+from martwright.plans.summaries import fold_into, upsert_groups
+from martwright.plans.tables import append_rows, overwrite_partitions, rewrite_rows
 from martwright.session import session_settings
 
 _PROGRESS_PROPERTY = "martwright.stream_progress"
@@ -77,11 +73,12 @@ class TableStream:
     def _claim(self, table: Relation, progress: str) -> None:
         # A digest is stored, since the catalog masks values that look like addresses or secrets.
         digest = hashlib.sha256(progress.rstrip("/").encode()).hexdigest()
-        claimed_by = table.layout().properties.get(_PROGRESS_PROPERTY)
+        claimed_by = table.properties().get(_PROGRESS_PROPERTY)
         if claimed_by is None:
             if self.is_plain_append and not table.read().isEmpty():
                 raise MartwrightError(f"{table} has rows, which an appending stream would hide")
-            table.set_properties({_PROGRESS_PROPERTY: digest})
+            exclusive = {APPEND_STREAM: "true"} if self.is_plain_append else {}
+            table.set_properties({_PROGRESS_PROPERTY: digest, **exclusive})
         elif claimed_by != digest:
             raise MartwrightError(f"{table} belongs to the stream of another progress folder")
 
@@ -89,10 +86,11 @@ class TableStream:
 def append_to(stream: DataFrame, target: Relation) -> TableStream:
     """Add every row exactly once.
 
-    Spark's file sink logs each batch's files and readers see only those, so the table must have
-    no other writer.
+    Spark's file sink logs each batch's files and readers see only those, so from the stream's first
+    start the table refuses all other writes.
     """
-    _prepare(target, Layout.of(stream))
+    if not (target.exists() and APPEND_STREAM in target.properties()):
+        _prepare(target, Layout.of(stream))
     return TableStream(stream.writeStream.format("parquet"), [target], is_plain_append=True)
 
 
@@ -121,7 +119,7 @@ def upsert_latest(
     quarantine: Relation,
     keys: Sequence[str],
     order: Sequence[str],
-    partition_by: str | None = None,
+    partition_by: Partitioning = None,
 ) -> TableStream:
     """Keep each key's greatest row by ``order``, in whichever batch it comes.
 
@@ -142,7 +140,7 @@ def upsert_latest(
 
 def summarize_into(partials: DataFrame, target: Relation, rollup: Rollup) -> TableStream:
     """Fold a stream of partial summaries into a stored summary. The table is the only state."""
-    _prepare(target, Layout.of(rollup.total(partials)))
+    _prepare(target, Layout.of(rollup.total(partials), rollup.partition_by))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         table = target.in_session(batch.sparkSession)
@@ -155,14 +153,11 @@ def summarize_into(partials: DataFrame, target: Relation, rollup: Rollup) -> Tab
 
 def upsert_totals(totals: DataFrame, target: Relation, keys: Sequence[str]) -> TableStream:
     """Store the groups of a streaming aggregation as they change. Null keys form groups too."""
-    _prepare(target, Layout.of(totals))
+    _prepare(target, Layout.of(totals, bucket_of(keys)))
 
     def upsert(changed: DataFrame, _: int) -> None:
         table = target.in_session(changed.sparkSession)
-        both = table.read().withColumn("_is_new", F.lit(False)).unionByName(
-            changed.withColumn("_is_new", F.lit(True))
-        )
-        replace_table(table, latest_per_key(both, keys, ["_is_new"]), table.layout())
+        upsert_groups(table, table.layout(), changed, keys, combine=lambda _, new: new)
 
     return TableStream(totals.writeStream.outputMode("update").foreachBatch(upsert), [target])
 
@@ -181,16 +176,14 @@ def _keep_greatest(
     table: Relation, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
     """Let the rows compete with the stored rows of their keys; the others are not shuffled."""
-    shared = None if table.read().isEmpty() else shared_keys(table.read(), rows, keys)
+    shared = shared_keys(table.read(), rows, keys) if table.read().inputFiles() else None
     if shared is None or not shared.key_count:
-        append_rows(table, latest_per_key(rows, keys, order))
+        append_rows(table, without_repeats(rows, keys, order))
         return
-
-    def rivals(stored: DataFrame) -> DataFrame:
-        return shared.rows_matched(stored).unionByName(rows)
+    new = without_repeats(shared.rows_unmatched(rows), keys, order)
 
     def revise(stored: DataFrame) -> DataFrame:
-        winners = latest_per_key(rivals(stored), keys, order)
-        return shared.rows_unmatched(stored).unionByName(winners)
+        winners = latest_per_key(shared.rows_matched(stored.unionByName(rows)), keys, order)
+        return shared.rows_unmatched(stored).unionByName(new).unionByName(winners)
 
-    rewrite_rows(table, revise, affected=rivals)
+    rewrite_rows(table, revise, lambda stored: shared.rows_matched(stored).unionByName(rows))

@@ -12,16 +12,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog.partitioning import date_of
 from martwright.catalog.relations import Layout, Relation
 from martwright.functions.times import falls_on, week_start
 from martwright.operators.rollup import Rollup
-from martwright.operators.sketches import for_sketching
+from martwright.operators.sketches import in_sketch_groups
 from martwright.plans.tables import overwrite_partitions, replace_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_PRECISION = 14
 
-WEEKLY_USERS = Rollup(("week_start", "platform"), {"events": F.sum, "sketch": F.hll_union_agg})
+WEEKLY_USERS = Rollup(
+    ("week_start", "platform"),
+    {"events": F.sum, "sketch": F.hll_union_agg},
+    partition_by=date_of("week_start", "week"),
+)
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -36,18 +41,23 @@ def daily_counts(events: DataFrame) -> DataFrame:
 def build_daily_counts(target: Relation, events: DataFrame, run: int) -> None:
     """Build the daily table from all events, with a partition for each date."""
     counts = daily_counts(events).withColumn("built_in_run", F.lit(run))
-    replace_table(target, counts.repartition("event_date"), Layout.of(counts, "event_date"))
+    replace_table(target, counts, Layout.of(counts, "event_date"))
 
 
 def refresh_daily_counts(
     target: Relation, events: DataFrame, arrivals: DataFrame, run: int
 ) -> None:
-    """Replace the dates on which new ``arrivals`` happened, counting all their ``events`` again."""
+    """Replace the dates on which new ``arrivals`` happened, counting all their ``events`` again.
+
+    If the events have an ``event_date`` column, as a table partitioned by it has, no other date is
+    read. Otherwise all are scanned, since Spark skips no files by a time without a zone.
+    """
     # At most one value per calendar day is collected.
     dates = arrivals.select(F.to_date("event_time").alias("day")).dropna().distinct()
-    touched = events.where(falls_on("event_time", [row.day for row in dates.collect()]))
+    dated_by = "event_date" if "event_date" in events.columns else "event_time"
+    touched = events.where(falls_on(dated_by, [row.day for row in dates.collect()]))
     counts = daily_counts(touched).withColumn("built_in_run", F.lit(run))
-    overwrite_partitions(target, counts.repartition("event_date"))
+    overwrite_partitions(target, counts)
 
 
 def rolling_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -99,14 +109,10 @@ def retention(*event_tables: DataFrame) -> DataFrame:
 
 
 def weekly_user_sketches(events: DataFrame) -> DataFrame:
-    """Count each week's and platform's rows, and sketch its users in a way later loads extend."""
-    return (
-        for_sketching(_timed(events))
-        .groupBy(week_start("event_time").alias("week_start"), "platform")
-        .agg(
-            F.count("*").alias("events"),
-            F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch"),
-        )
+    """Count rows and sketch users by week and platform, as partials for ``WEEKLY_USERS``."""
+    weekly = _timed(events).withColumn("week_start", week_start("event_time"))
+    return in_sketch_groups(weekly, WEEKLY_USERS.keys).agg(
+        F.count("*").alias("events"), F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch")
     )
 
 

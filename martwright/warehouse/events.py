@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.catalog.partitioning import bucket_of, date_of
 from martwright.catalog.relations import Relation
 from martwright.functions.times import hour_start, load_time, shift_time
 from martwright.operators.checks import NotNull, Unique
-from martwright.operators.latest import latest_per_key
+from martwright.operators.latest import without_repeats
 from martwright.operators.rollup import Rollup
 from martwright.plans.incremental import Incremental
 from martwright.plans.publish import publish_checked
@@ -22,18 +23,30 @@ KEY_CHECKS = (Unique("event_id"), NotNull("event_id"))
 TIE_BREAKERS = ("event_time", "user_id", "event_type", "event_properties")
 DELIVERY_ORDER = ("arrived_at", *TIE_BREAKERS)
 
-MERGE_NEWER_EVENTS = Incremental("event_id", high_water="event_time")
+BY_EVENT_DATE = date_of("event_time", "event_date")
+# With the rows of ``with_load_time``, this is the event model, for projects, jobs and streams
+# alike.
+MERGE_NEWER_EVENTS = Incremental("event_id", high_water="event_time", partition_by=BY_EVENT_DATE)
 
 SUMMARY = Rollup(
     ("user_id", "event_type"),
     {"event_count": F.sum, "first_event_time": F.min, "last_event_time": F.max},
+    partition_by=bucket_of(["user_id"]),
 )
-HOURLY_COUNTS = Rollup(("hour_start", "platform"), {"events": F.sum, "late_events": F.sum})
+HOURLY_COUNTS = Rollup(
+    ("hour_start", "platform"),
+    {"events": F.sum, "late_events": F.sum},
+    partition_by=date_of("hour_start", "event_date"),
+)
+
 
+def with_load_time(events: DataFrame, *extra: Column | str) -> DataFrame:
+    """Keep the event columns and any ``extra`` ones, and note when they were loaded.
 
-def with_load_time(events: DataFrame) -> DataFrame:
-    """Keep the event columns and note when they were loaded."""
-    return events.select(*EVENT_COLUMNS, load_time().alias("loaded_at"))
+    A source's own ``event_date`` is passed on, so that the load can skip the source's older days.
+    """
+    dated = [name for name in events.columns if name == BY_EVENT_DATE.name]
+    return events.select(*EVENT_COLUMNS, load_time().alias("loaded_at"), *extra, *dated)
 
 
 def for_later_load(events: DataFrame, stored: DataFrame) -> DataFrame:
@@ -90,5 +103,5 @@ def store_deduplicated(target: Relation, events: DataFrame) -> None:
     """
     replace_table(target.sibling(QUARANTINE_SUFFIX), events.where(F.isnull("event_id")))
     identified = events.where(F.isnotnull("event_id")).select(*EVENT_COLUMNS, "arrived_at")
-    winners = latest_per_key(identified, ["event_id"], DELIVERY_ORDER, count_as="deliveries")
+    winners = without_repeats(identified, ["event_id"], DELIVERY_ORDER, count_as="deliveries")
     publish_checked(target, winners, KEY_CHECKS).require_passed()

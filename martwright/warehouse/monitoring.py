@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import duration, hour_start, moment, seconds_between, shift_time
 from martwright.operators.checks import value_counts
-from martwright.operators.sketches import for_sketching
+from martwright.operators.sketches import in_sketch_groups
 from martwright.session import checkpoint
 
-# Quantiles are off by at most one rank in this many rows.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size keeps about 200 KB, and is off by about one rank in 3,000 rows at worst.
+_SKETCH_SIZE = 8192
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
@@ -87,66 +87,84 @@ def skipped_by_daily_load(events: DataFrame) -> DataFrame:
 def arrival_delays(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate per platform the percentiles of the seconds from an event to its arrival."""
     delay = seconds_between("event_time", "arrived_at")
-    quantiles = F.percentile_approx(delay, [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
-        for_sketching(events.where(F.isnotnull("event_time")))
+    timed = events.where(F.isnotnull("event_time"))
+    sketch = F.kll_sketch_agg_double(delay, _SKETCH_SIZE).alias("kll")
+    merged = F.kll_merge_agg_double("kll", _SKETCH_SIZE).alias("kll")
+    sketches = (
+        in_sketch_groups(timed, ["platform"])
+        .agg(F.count("*").alias("events"), sketch)
         .groupBy("platform")
-        .agg(
-            F.count("*").alias("events"),
-            *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
-        )
+        .agg(F.sum("events").alias("events"), merged)
     )
+    quantiles = {f"p{p}": F.kll_sketch_get_quantile_double("kll", F.lit(p / 100)) for p in percents}
+    return sketches.withColumns(quantiles).drop("kll")
 
 
 def volume_anomalies(
-    events: DataFrame, threshold: float = 4.0, retired_after: timedelta = timedelta(days=7)
+    events: DataFrame,
+    threshold: float = 4.0,
+    retired_after: timedelta = timedelta(days=7),
+    rows_column: str | None = None,
 ) -> DataFrame:
-    """Grade each platform's hourly arrivals as ``low``, ``high`` or ``normal``.
+    """Grade every hour from each platform's first arrival to the source's last.
 
     An hour is compared with the same hour of the platform's other working or weekend days. Their
     median and median deviation are not moved by the outliers being sought. Counts are compared by
     their square roots, on which chance alone has the same spread at any volume. ``score`` is the
-    distance from the usual in such spreads, and beyond ``threshold`` an hour is flagged.
+    distance from the usual in such spreads. Beyond ``threshold`` an hour is ``low`` or ``high``,
+    else ``normal``. A platform that never sends again is ``retired`` once ``retired_after`` has
+    passed, and that last silence does not count towards its usual volume.
+
+    ``rows_column`` tells how many event rows each arrival stands for, as in a log of uploads.
     """
-    hours = _hourly_arrivals(events, retired_after)
+    hours = _hourly_arrivals(events, F.zeroifnull(rows_column) if rows_column else F.lit(1))
     peers = Window.partitionBy("platform", "hour_of_day", "is_weekend")
+    retires_at = F.col("last_active") + duration(retired_after)
+    is_gone = (F.col("hour_start") > F.col("last_active")) & (retires_at < F.col("last_hour"))
+
+    def usual(value: Column) -> Column:
+        return F.zeroifnull(F.median(F.when(~is_gone, value)).over(peers))
 
     def root(count: Column) -> Column:
-        """Anscombe's transform, under which a Poisson count has a deviation of 1."""
-        return 2 * F.sqrt(count + 3 / 8)
+        """Anscombe's transform, under which a Poisson count of arrivals has a deviation of 1."""
+        return 2 * F.sqrt(count / F.col("rows_per_arrival") + 3 / 8)
 
-    spread = F.greatest(F.median(F.abs("excess")).over(peers) * _MAD_TO_DEVIATION, F.lit(1.0))
+    spread = F.greatest(usual(F.abs("excess")) * _MAD_TO_DEVIATION, F.lit(1.0))
     status = (
-        F.when(F.col("score") < -threshold, "low")
+        F.when(F.col("hour_start") > retires_at, "retired")
+        .when(F.col("score") < -threshold, "low")
         .when(F.col("score") > threshold, "high")
         .otherwise("normal")
     )
     return (
         hours.withColumn("hour_of_day", F.hour("hour_start"))
         .withColumn("is_weekend", F.weekday(F.to_date("hour_start")) >= 5)
-        .withColumn("expected_rows", F.median("arrived_rows").over(peers))
+        .withColumn("expected_rows", usual(F.col("arrived_rows")))
         .withColumn("excess", root(F.col("arrived_rows")) - root(F.col("expected_rows")))
         .withColumn("score", F.col("excess") / spread)
-        .select(*hours.columns, "expected_rows", "score", status.alias("status"))
+        .withColumn("status", status)
+        .select("platform", "hour_start", "arrived_rows", "expected_rows", "score", "status")
     )
 
 
-def _hourly_arrivals(events: DataFrame, retired_after: timedelta) -> DataFrame:
-    """Count arrivals per platform and hour, with zeros for the silent hours that follow.
-
-    Silence is followed up to the source's last hour, or until the platform counts as retired.
-    """
-    counts = checkpoint(events.groupBy("platform", hour_start("arrived_at").alias("hour")).count())
-    last_hour = counts.agg(F.max("hour")).scalar()
-    next_hour = F.lead("hour").over(Window.partitionBy("platform").orderBy("hour"))
-    until = F.least(shift_time(next_hour, -1), F.col("hour") + duration(retired_after), last_hour)
+def _hourly_arrivals(events: DataFrame, rows: Column) -> DataFrame:
+    """Add up arrived rows per platform and hour, with zeros for all silent hours that follow."""
+    counts = checkpoint(
+        events.groupBy("platform", hour_start("arrived_at").alias("hour")).agg(
+            F.sum(rows).alias("rows"), F.sum(rows.cast("double") * rows).alias("squares")
+        )
+    )
+    platform = Window.partitionBy("platform")
+    until = F.coalesce(shift_time(F.lead("hour").over(platform.orderBy("hour")), -1), "last_hour")
+    # The size of the arrival that the average row came in, which is what chance moves rows by.
+    lump = F.try_divide(F.sum("squares").over(platform), F.sum("rows").over(platform))
     silent_hours = (seconds_between("hour", "until") / 3600).cast("int")
     return (
-        counts.withColumn("until", until)
+        counts.withColumn("last_hour", counts.agg(F.max("hour")).scalar())
+        .withColumn("until", until)
+        .withColumn("last_active", F.max("hour").over(platform))
+        .withColumn("rows_per_arrival", F.greatest(lump, F.lit(1.0)))
         .withColumn("later", F.explode(F.sequence(F.lit(0), silent_hours)))
-        .select(
-            "platform",
-            F.timestamp_add("HOUR", "later", "hour").alias("hour_start"),
-            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("arrived_rows"),
-        )
+        .withColumn("hour_start", F.timestamp_add("HOUR", "later", "hour"))
+        .withColumn("arrived_rows", F.when(F.col("later") == 0, F.col("rows")).otherwise(0))
     )

@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog.commits import recover
 from martwright.catalog.relations import Layout, Relation
 from martwright.functions.times import duration, moment
 from martwright.operators.joins import KeyedRows, total_bytes
-from martwright.plans.tables import recover, replace_table, rewrite_rows, staged
+from martwright.plans.tables import replace_table, rewrite_rows, staged
 
 DEFAULT_GAP = timedelta(minutes=30)
 

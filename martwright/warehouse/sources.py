@@ -39,6 +39,21 @@ EVENT_BATCHES = Source(
     {**_EVENT, "loaded_at": "timestamp_ntz", "platform": "string", "batch_no": "int"},
     "Restated and missed events that wait to be applied to the stored ones, in numbered batches.",
 )
+EVENT_CORRECTIONS = Source(
+    "event_corrections",
+    {**_EVENT, "loaded_at": "timestamp_ntz", "batch_no": "int"},
+    "Restated and missed events in numbered batches, each confined to a few days.",
+)
+UPLOAD_LOG = Source(
+    "upload_log",
+    {
+        "upload_id": "bigint",
+        "platform": "string",
+        "arrived_at": "timestamp_ntz",
+        "event_rows": "int",
+    },
+    "The collector's log, one row per upload of events received. Uploads may be received twice.",
+)
 EXPORT_LINES = Source(
     "export_lines",
     {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"},

@@ -36,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,8 +70,8 @@ def eight_tasks(spark: SparkSession) -> Iterator[None]:
 def schema(spark: SparkSession, tmp_path: Path) -> Iterator[Schema]:
     created = Schema(spark, "work", str(tmp_path)).create()
     yield created
-    created.drop()
-    created.for_sources().drop()
+    for suffix in ("", "_sources", "_builds", "_marts"):
+        created.beside(suffix).drop()
 
 
 @pytest.fixture

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright import Relation, Schema
+from martwright.session import session_settings
 
 
 def bag(rows: DataFrame | Relation | Iterable[Sequence]) -> Counter:
@@ -36,6 +37,15 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Evaluate rows, and add up how many rows their scans delivered before any filter."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        evaluated = rows.select("*")
+        evaluated.collect()
+    scans = evaluated._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def names_in(schema: Schema) -> list[str]:
     return [relation.name for relation in schema.relations()]
 

@@ -95,6 +95,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "raw_events": _raw_events(pick),
         "stored_events": _stored_events(pick),
         "event_batches": _event_batches(pick),
+        "event_corrections": _event_corrections(random.Random(seed).choice),
+        "upload_log": _uploads(random.Random(seed).choice),
         "export_lines": [(n, "a.csv", n + 1, line) for n, line in enumerate(_LINES * 2)],
         "revenue_events": _payments(pick),
         "user_extracts": _user_extracts(pick),
@@ -165,6 +167,20 @@ def _event_batches(pick) -> list[tuple]:
     return [*rows, rows[-1]]
 
 
+def _event_corrections(pick) -> list[tuple]:
+    days = [datetime(2024, 2, 5), datetime(2024, 3, 10, 2, 30)]
+    return [
+        (*_event(pick, event_id, pick(days)), datetime(2024, 3, 2), batch_no)
+        for batch_no, ids in {1: [3, 100], 2: [*range(45), 100], 5: [4, 101]}.items()
+        for event_id in ids
+    ]
+
+
+def _uploads(pick) -> list[tuple]:
+    times = [pick(_MOMENTS) + pick(_OFFSETS) for _ in range(100)]
+    return [(pick(range(80)), pick(_PLATFORMS[:3]), time, pick([None, 0, 40])) for time in times]
+
+
 def _payments(pick) -> list[tuple]:
     def landed(texts: list[str]) -> str | None:
         return pick([pick(texts)] * 6 + [f" {pick(texts)}  ", None, "", " "])

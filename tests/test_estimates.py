@@ -167,6 +167,46 @@ def test_an_outage_and_a_flood_stand_out_from_the_daily_rhythm(frame):
     assert bag(flagged) == bag([(None, outage, "low"), ("web", flood, "high")])
 
 
+def test_every_hour_of_a_long_outage_and_of_a_retirement_is_graded(frame):
+    hours = [datetime(2024, 3, 4) + timedelta(hours=n) for n in range(42 * 24)]
+    sending = {"resumes": hours[:240] + hours[480:], "stops": hours[:336]}
+    uploads = [(platform, hour, 40) for platform, own in sending.items() for hour in own] * 20
+    log = frame(uploads, "platform string, arrived_at timestamp_ntz, n int")
+    graded = volume_anomalies(log, rows_column="n").groupBy("platform", "status", "arrived_rows")
+    assert bag(graded.count()) == bag(
+        [
+            ("resumes", "normal", 800, len(hours) - 240),
+            ("resumes", "low", 0, 240),
+            ("stops", "normal", 800, 336),
+            ("stops", "low", 0, 168),
+            ("stops", "retired", 0, len(hours) - 336 - 168),
+        ]
+    )
+
+
+def test_the_upload_monitor_counts_each_upload_once_and_flags_few_hours(spark, data_dir):
+    exact = connect(data_dir).sql("""
+        SELECT platform, date_trunc('hour', arrived_at), sum(event_rows) AS arrived FROM (
+            FROM upload_log QUALIFY 1 = row_number() OVER (
+                PARTITION BY upload_id
+                ORDER BY arrived_at, platform NULLS FIRST, event_rows NULLS FIRST
+            )
+        ) GROUP BY ALL HAVING arrived > 0
+    """)
+    graded = JOBS["upload_volume_anomalies"](spark, data_dir).collect()
+    assert bag(row[:3] for row in graded if row.arrived_rows) == bag(exact.fetchall())
+    assert np.mean([row.status in ("low", "high") for row in graded]) < 0.05
+
+
+def test_compaction_keeps_every_row_and_leaves_a_file_a_day(spark, data_dir):
+    exact = connect(data_dir).sql("""
+        SELECT event_time::DATE, count(*), count(DISTINCT event_id),
+               count(DISTINCT date_trunc('week', arrived_at)), 1
+        FROM raw_events GROUP BY 1
+    """)
+    assert bag(JOBS["compact_table"](spark, data_dir)) == bag(exact.fetchall())
+
+
 def test_a_rebuild_leaves_only_the_new_descriptions(spark, data_root):
     assert bag(JOBS["persist_docs"](spark, str(data_root / "sf0.001"))) == bag(
         [

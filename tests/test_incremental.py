@@ -15,8 +15,8 @@ from martwright.errors import AmbiguousMergeError, MissingColumnsError
 from martwright.operators.high_water import HighWaterMark
 from martwright.plans.tables import append_rows, replace_table, replace_view
 from martwright.warehouse.events import MERGE_NEWER_EVENTS, with_load_time
-from martwright.warehouse.sources import RAW_EVENTS, STORED_EVENTS
-from tests.helpers import bag, failing, files_of, names_in, plan_of
+from martwright.warehouse.sources import STORED_EVENTS
+from tests.helpers import bag, failing, files_of, names_in
 
 COLUMNS = "k int, t int"
 STORED = [(1, 1), (1, 2), (2, 3), (None, 4)]
@@ -199,8 +199,7 @@ def test_the_mark_follows_the_rows_and_not_the_note_of_the_last_load(frame, stor
     assert bag(stored) == bag([(1, 1), (3, 2)])
 
 
-def test_the_mark_reaches_the_scan_of_the_source(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    mark = HighWaterMark.of(STORED_EVENTS.read(spark, data_dir), "event_time")
-    batch = mark.rows_past(RAW_EVENTS.read(spark, data_dir))
-    assert "GreaterThan(event_time,2024-" in plan_of(batch)
+def test_only_repeats_of_stored_keys_are_resolved(frame, stored):
+    batch = frame([(1, 8), (1, 9), (7, 1), (7, 2), (None, 5)], COLUMNS)
+    assert Incremental("k", resolve_by=["t"]).load(stored, batch) == WriteReport("merge", 3, 2)
+    assert bag(stored) == bag([(1, 9), (1, 9), (7, 1), (7, 2), (None, 5), *STORED[2:]])

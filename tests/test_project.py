@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright import (
     AcceptedValues,
+    Defaults,
     Docs,
     Incremental,
     Layout,
@@ -27,7 +28,7 @@ from martwright.plans.tables import replace_table
 from martwright.sources.statements import DOUBLE_QUOTED_NAMES
 from martwright.warehouse.project import EVENT_WAREHOUSE
 from martwright.warehouse.sources import RAW_EVENTS
-from tests.helpers import bag, failing, names_in
+from tests.helpers import bag, failing, files_of, names_in
 
 ORDERS = Source("orders", {"id": "int", "state": "string"})
 STAGED = Model("staged", "SELECT * FROM {orders}", ["orders"], materialized="view")
@@ -48,7 +49,8 @@ def data_dir(frame, tmp_path):
         {"materialized": "cube"},
         {"materialized": "view"},
         {"name": "counts__tmp"},
-        {"incremental_query": "SELECT 1"},
+        {"alias": "counts__tmp"},
+        {"incremental_query": "SELECT 1", "materialized": "table"},
         {"pre_hooks": "SELECT 1"},
     ],
 )
@@ -66,6 +68,58 @@ def test_projects_that_cannot_be_built_are_rejected(schema):
         Project([], [COUNTS, replace(STAGED, reads=["counts"])])
     with pytest.raises(ValueError, match="No such model: nope"):
         Project([ORDERS], [STAGED]).run(schema, "unused", ["nope"])
+    with pytest.raises(ValueError, match="No such group: nope"):
+        Project([ORDERS], [replace(STAGED, group="nope")])
+    with pytest.raises(ValueError, match="Built more than once"):
+        Project([ORDERS], [STAGED, replace(COUNTS, alias="Staged")]).run(schema, "unused")
+    with pytest.raises(ValueError, match="is not incremental"):
+        Project(
+            [], [Model("model", "SELECT 1", incremental_query="SELECT 2")]
+        ).run(schema, "unused")
+
+
+def test_settings_come_from_the_model_then_its_group_then_the_project(schema, data_dir):
+    models = [
+        replace(STAGED, materialized=None),
+        replace(COUNTS, group="marts", alias="fct_counts", checks=[Unique("state")]),
+        Model("total", "SELECT sum(count) AS n FROM {counts}", ["counts"], "view", group="marts"),
+    ]
+    marts = {"marts": Defaults("table", schema="{schema}_marts", catalog=schema.catalog)}
+    project = Project([ORDERS], models, Defaults("view"), marts)
+    for _ in range(2):
+        project.run(schema, data_dir)
+        kept = project.docs(schema).select("table_schema", "table_name", "table_type").distinct()
+        in_marts = [("work_marts", "fct_counts", "table"), ("work_marts", "total", "view")]
+        assert bag(kept) == bag([("work", "staged", "view"), *in_marts])
+    assert bag(project.relations(schema)["total"]) == bag([(4,)])
+    assert project.test(schema, data_dir).first().status == "pass"
+
+
+def test_sources_may_be_catalog_tables_or_lie_outside_the_data_folder(spark, table, data_dir):
+    replace_table(table, spark.range(3))
+    sources = [
+        Source("ids", {"id": "int"}, table=f"{table.schema.name}.{table.name}"),
+        replace(ORDERS, location=f"file://{ORDERS.path(data_dir)}"),
+    ]
+    model = Model("known", "SELECT id FROM {orders} JOIN {ids} USING (id)", ["orders", "ids"])
+    Project(sources, [model]).run(table.schema, "unused")
+    assert bag(table.schema.relation("known")) == bag([(1,), (1,), (2,)])
+    assert replace(ORDERS, location="hdfs://host/x").path("/data") == "hdfs://host/x"
+
+
+@pytest.mark.parametrize("fault", [{"checks": [Unique("id")]}, {"query": "SELECT nothing"}])
+def test_a_failure_holds_back_only_its_dependants_until_a_retry(spark, schema, data_dir, fault):
+    def statuses(staged: Model, home, retry: bool) -> dict:
+        outcomes = Project([ORDERS], [staged, COUNTS, LOADED]).build(home, data_dir, retry=retry)
+        return dict(outcomes.select("model", "status").collect())
+
+    first = statuses(replace(STAGED, **fault), schema, retry=False)
+    assert first == {"staged": "failed", "counts": "skipped", "loaded": "built"}
+    assert not schema.relation("counts").exists()
+    files = files_of(schema.relation("loaded"))
+    second = statuses(STAGED, replace(schema, spark=spark.newSession()), retry=True)
+    assert second == {"staged": "built", "counts": "built", "loaded": "kept"}
+    assert files_of(schema.relation("loaded")) == files
 
 
 def test_a_selected_model_is_built_after_what_it_reads(schema, data_dir):

@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright import Incremental
-from martwright.errors import MartwrightError
+from martwright.errors import MartwrightError, ReadOnlyRelationError
 from martwright.operators.latest import latest_per_key
 from martwright.plans.summaries import fold_into
-from martwright.plans.tables import replace_table
+from martwright.plans.tables import append_rows, replace_table
 from martwright.streaming import sinks
 from martwright.streaming.files import arriving_files
 from martwright.warehouse import events
@@ -87,6 +87,15 @@ def test_append(run_stream, everything, table):
     assert bag(table) == bag(everything)
 
 
+def test_the_table_of_an_appending_stream_refuses_other_writes(run_stream, everything, table):
+    run_stream(lambda stream: sinks.append_to(stream, table))
+    writes = [append_rows, replace_table, Incremental("event_id").load, lambda t, _: t.truncate()]
+    for write in writes:
+        with pytest.raises(ReadOnlyRelationError, match="appending stream"):
+            write(table, everything)
+    assert bag(table) == bag(everything)
+
+
 def test_a_stream_neither_hides_stored_rows_nor_changes_its_progress(spark, files, table, tmp_path):
     landing, progress, other = (str(tmp_path / name) for name in ("landing", "progress", "other"))
     files[0].write.parquet(landing)

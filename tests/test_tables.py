@@ -9,13 +9,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from martwright import Layout, Relation, Schema
+from martwright.catalog.commits import recover
 from martwright.errors import MissingColumnsError
 from martwright.functions.types import declared_schema
-from martwright.plans import tables
 from martwright.plans.tables import (
     append_rows,
     overwrite_partitions,
-    recover,
     replace_table,
     replace_view,
     rewrite_rows,
@@ -64,14 +63,14 @@ def test_tables_and_views_take_each_others_place(spark, table):
 
 def test_a_failed_rename_puts_the_old_table_back(spark, table, monkeypatch):
     replace_table(table, spark.range(2))
-    rename = Relation.rename
+    relabel = Relation.relabel
 
-    def refuse_the_new_table(self, to):
+    def refuse_the_new_table(self, *arguments):
         if self.name.endswith("_new"):
             raise OSError("storage is away")
-        rename(self, to)
+        relabel(self, *arguments)
 
-    monkeypatch.setattr(Relation, "rename", refuse_the_new_table)
+    monkeypatch.setattr(Relation, "relabel", refuse_the_new_table)
     with pytest.raises(OSError):
         replace_table(table, spark.range(5))
     assert (table.read().count(), names_in(table.schema)) == (2, [table.name])
@@ -182,18 +181,17 @@ def test_only_touched_partitions_are_rewritten_and_emptied_ones_go(spark, daily)
     assert names_in(daily.schema) == [daily.name]
 
 
-@pytest.mark.parametrize(
-    ("owner", "step"), [(tables, "_overwrite"), (Relation, "drop_partition")]
-)
-def test_an_interrupted_partition_rewrite_is_completed(frame, daily, monkeypatch, owner, step):
+def test_an_interrupted_partition_rewrite_is_undone_before_the_next_write(
+    frame, daily, monkeypatch
+):
     def interrupt(*_):
         raise KeyboardInterrupt
 
+    before = bag(daily)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(owner, step, interrupt)
+        patch.setattr(Relation, "drop_partitions", interrupt)
         move_two_rows_to_the_second_day(daily, run=4)
     append_rows(daily, frame([(99, DAYS[1])], "n int, day date"))
-    recover(daily)
-    assert bag(daily) == MOVED + bag([(99, DAYS[1])])
-    assert daily.layout().has_run(4) and not daily.layout().has_run(5)
+    assert bag(daily) == before + bag([(99, DAYS[1])])
+    assert not daily.layout().has_run(4)
     assert names_in(daily.schema) == [daily.name]
