@@ -6,16 +6,18 @@ operators in :mod:`martwright.catalog.listings` work on a live catalog as on an
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.catalog.relations import VIEW, Relation, Schema
+from martwright.catalog.relations import Schema
+from martwright.functions.names import quote_name
 from martwright.session import report_frame
 
 _NAME_COLUMNS = "table_catalog string, table_schema string, table_name string"
+_TABLE_TYPES = {"VIEW": "VIEW", "EXTERNAL": "EXTERNAL TABLE"}
 
 # Spark's type names that a warehouse spells differently.
 _WAREHOUSE_SPELLINGS = {
@@ -28,25 +30,46 @@ _WAREHOUSE_SPELLINGS = {
 }
 
 
-def schemata(spark: SparkSession) -> DataFrame:
-    """List the schemas of the current catalog."""
-    listed = spark.sql("SHOW SCHEMAS").toDF("schema_name")
-    return listed.select(F.current_catalog().alias("catalog_name"), "schema_name")
+def schemata(spark: SparkSession, catalog: str | None = None) -> DataFrame:
+    """List the schemas of a catalog, or database, by default the current one."""
+    catalog = catalog or spark.catalog.currentCatalog()
+    listed = spark.sql(f"SHOW SCHEMAS IN {quote_name(catalog)}").toDF("shown")
+    # Spark shows a name in SQL quotes if it needs them.
+    inner = F.regexp_replace("shown", r"(?s)\A`(.*)`\z", "$1")
+    unquoted = F.replace(inner, F.lit("``"), F.lit("`"))
+    return listed.select(F.lit(catalog).alias("catalog_name"), unquoted.alias("schema_name"))
 
 
-def tables(spark: SparkSession, schemas: Sequence[Schema] | None = None) -> DataFrame:
-    """List the tables and views of some schemas, or of all. ``table_id`` hashes the full name."""
-    lines = [(*_full_name(r), _table_type(r)) for r in _relations(spark, schemas)]
+def tables(
+    spark: SparkSession, schemas: Sequence[Schema] | None = None, catalog: str | None = None
+) -> DataFrame:
+    """List the tables and views of some schemas, or of all in a catalog, by one statement each.
+
+    ``table_id`` hashes the full name.
+    """
+    kind = F.regexp_extract("information", r"(?m)^Type: (\w+)", 1)
+    lines = [
+        (schema.catalog, schema.name, name, _TABLE_TYPES.get(table_type, "BASE TABLE"))
+        for schema in _chosen(spark, schemas, catalog)
+        for name, table_type in spark.sql(f"SHOW TABLE EXTENDED IN {schema} LIKE '*'")
+        .where("NOT isTemporary")
+        .select("tableName", kind)
+        .collect()
+    ]
     listed = report_frame(spark, lines, f"{_NAME_COLUMNS}, table_type string")
     table_id = F.xxhash64("table_catalog", "table_schema", "table_name")
     return listed.select(table_id.alias("table_id"), "*")
 
 
-def columns(spark: SparkSession, schemas: Sequence[Schema] | None = None) -> DataFrame:
-    """List the columns of every table and view in some schemas, or in all."""
+def columns(
+    spark: SparkSession, schemas: Sequence[Schema] | None = None, catalog: str | None = None
+) -> DataFrame:
+    """List the columns of every table and view in some schemas, or in all of a catalog."""
     lines = [
-        (*_full_name(relation), column.name, position, *_type_and_sizes(column.dataType))
-        for relation in _relations(spark, schemas)
+        (schema.catalog, schema.name, relation.name, column.name, position)
+        + _type_and_sizes(column.dataType)
+        for schema in _chosen(spark, schemas, catalog)
+        for relation in schema.relations()
         for position, column in enumerate(relation.columns(), start=1)
     ]
     return report_frame(
@@ -57,22 +80,13 @@ def columns(spark: SparkSession, schemas: Sequence[Schema] | None = None) -> Dat
     )
 
 
-def _relations(spark: SparkSession, schemas: Sequence[Schema] | None) -> Iterator[Relation]:
-    if schemas is None:
-        listed = schemata(spark).collect()
-        schemas = [Schema(spark, name, catalog=catalog) for catalog, name in listed]
-    for schema in schemas:
-        yield from schema.relations()
-
-
-def _full_name(relation: Relation) -> tuple[str, str, str]:
-    return relation.schema.catalog, relation.schema.name, relation.name
-
-
-def _table_type(relation: Relation) -> str:
-    if relation.kind() == VIEW:
-        return "VIEW"
-    return "EXTERNAL TABLE" if relation.is_external() else "BASE TABLE"
+def _chosen(
+    spark: SparkSession, schemas: Sequence[Schema] | None, catalog: str | None
+) -> Sequence[Schema]:
+    if schemas is not None:
+        return schemas
+    listed = schemata(spark, catalog).collect()
+    return [Schema(spark, name, catalog=owner) for owner, name in listed]
 
 
 def _type_and_sizes(data_type: T.DataType) -> tuple[str, int | None, int | None, int | None]:

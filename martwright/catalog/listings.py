@@ -22,12 +22,12 @@ _SIZES = ("character_maximum_length", "numeric_precision", "numeric_scale")
 
 
 def schema_sizes(schemata: DataFrame, tables: DataFrame) -> DataFrame:
-    """List every schema with the number of relations it holds."""
+    """List every schema once, with the number of relations it holds."""
     counts = tables.groupBy(
         F.col("table_catalog").alias("catalog_name"), F.col("table_schema").alias("schema_name")
     ).agg(F.count("*").alias("relations"))
     names = ["catalog_name", "schema_name"]
-    return schemata.select(*names).join(counts, names, "left").fillna(0, ["relations"])
+    return schemata.select(*names).distinct().join(counts, names, "left").fillna(0, ["relations"])
 
 
 def schema_presence(schemata: DataFrame, wanted: Sequence[str]) -> DataFrame:

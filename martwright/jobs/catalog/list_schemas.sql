@@ -2,4 +2,4 @@ SELECT catalog_name, schema_name, (
            SELECT count(*) FROM info_tables
            WHERE table_catalog = catalog_name AND table_schema = schema_name
        ) AS relations
-FROM info_schemata
+FROM (SELECT DISTINCT catalog_name, schema_name FROM info_schemata)

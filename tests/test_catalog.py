@@ -197,3 +197,25 @@ class TestListingsOfTheLiveCatalog:
         assert bag(declared) == bag([*of_table, (1, "TIMESTAMP_LTZ")])
         age = listings.column_classes(columns).where("column_name = 'age'").first()
         assert tuple(age[4:]) == (False, True, True, False, True)
+
+    def test_a_schema_whose_name_needs_quotes_in_a_named_catalog(self, spark, schema):
+        quoted, catalog = replace(schema, name="2024_raw").create(), schema.catalog
+        try:
+            replace_table(quoted.relation("events"), spark.range(1))
+            schemata = information_schema.schemata(spark, catalog)
+            tables = information_schema.tables(spark, catalog=catalog)
+            columns = listings.column_declarations(
+                information_schema.columns(spark, catalog=catalog)
+            )
+            search = listings.name_matches(schema="2024_RAW")
+            assert (catalog, "2024_raw", 1) in bag(listings.schema_sizes(schemata, tables))
+            assert listings.schema_presence(schemata, ["2024_raw"]).first().is_present
+            assert listings.relations_in(tables, "2024_raw").first()[2:] == ("events", "table")
+            assert listings.search_relations(tables, [search]).first().table_name == "events"
+            assert columns.where("table_schema = '2024_raw'").first().column_name == "id"
+        finally:
+            quoted.drop()
+
+    def test_an_unknown_catalog_is_an_error(self, spark):
+        with pytest.raises(AnalysisException):
+            information_schema.schemata(spark, "nowhere")
