@@ -3,6 +3,9 @@
 ``try_parse_json`` stops after the first value, so it accepts ``{} rest``. Here a text is parsed as
 the first item of an array whose second item is a seal, made from the text's own hash. The parser
 reaches the seal only if nothing else follows the value.
+
+Spark's parser has limits, beyond which valid JSON reads as invalid: 1,000 levels of nesting, of
+which the seal takes one, and numbers of 1,000 digits.
 """
 
 from __future__ import annotations

@@ -138,3 +138,9 @@ def test_json_is_as_strict_as_the_standard_parser(frame):
         "t", strict_json(F.col("t")).isNotNull(), json_members(F.col("t")).isNotNull()
     )
     assert {text: (a, b) for text, a, b in rows.collect()} == {text: kind(text) for text in texts}
+
+
+def test_json_beyond_the_limits_of_sparks_parser_reads_as_invalid(frame):
+    texts = ["[" * 999 + "]" * 999, "[" * 1_000 + "]" * 1_000, "9" * 1_000, "9" * 1_001]
+    rows = frame([(text,) for text in texts], "t string")
+    assert values(rows, strict_json(F.col("t")).isNotNull()) == [True, False, True, False]
