@@ -1,4 +1,7 @@
-"""Every job equals its SQL: on the sample tables, on odd rows and on no rows at all."""
+"""Every job equals its SQL: on the sample tables, on odd rows and on no rows at all.
+
+No plan that a job returns, writes or checkpoints may hold a slow operator.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from martwright.catalog.scratch import scratch_scope
 from martwright.jobs.registry import all_jobs, expected_sql
@@ -19,11 +22,32 @@ JOBS = all_jobs()
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_plans(spark) -> Iterator[None]:
+    """Check the plan of everything that is written or checkpointed, before it runs."""
+
+    def checking(method, rows_of):
+        def call(owner, *arguments):
+            _require_fast(rows_of(owner)._jdf.queryExecution().executedPlan().toString())
+            return method(owner, *arguments)
+
+        return call
+
+    frames, writers = type(spark.range(0)), DataFrameWriter
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            writers, "insertInto", checking(writers.insertInto, lambda writer: writer._df)
+        )
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        yield
+
+
 @pytest.fixture(scope="module")
 def runs(spark, data_root, tmp_path_factory, request) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected cases a few at a time, since a job on small tables mostly waits."""
     folders = {
         "sample": data_root / "sf0.01",
+        "dirty sample": data_root / "odd",
         "odd": tmp_path_factory.mktemp("odd"),
         "empty": tmp_path_factory.mktemp("empty"),
     }
@@ -40,13 +64,16 @@ def runs(spark, data_root, tmp_path_factory, request) -> Iterator[dict[tuple[str
             _check, spark.newSession(), name, folders[tables], force_salting=tables == "odd"
         )
         for tables, name in cases
+        if tables != "dirty sample" or folders[tables].is_dir()
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "dirty sample", "odd", "empty"])
 def test_job_equals_its_sql(runs, tables, name):
+    if (tables, name) not in runs:
+        pytest.skip("The test data has no folder named odd")
     runs[tables, name].result()
 
 
@@ -55,9 +82,12 @@ def _check(spark: SparkSession, name: str, folder: Path, force_salting: bool) ->
         spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     with scratch_scope():
         result = JOBS[name](spark, str(folder))
-        plan = plan_of(result)
-        assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+        _require_fast(plan_of(result))
         if sql := expected_sql(JOBS[name]):
             assert_equals_sql(result, sql, folder)
         else:
             result.collect()
+
+
+def _require_fast(plan: str) -> None:
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
