@@ -169,7 +169,8 @@ def format_conversations(
     )
     ordinary = look_up(rows, ["key"], huge, "left_anti") if totals["count"] else rows
     parts = ordinary.groupBy("key").agg(
-        F.lit(None).cast("bigint").alias("part"), F.sort_array(F.collect_list("turn")).alias("turns")
+        F.lit(None).cast("bigint").alias("part"),
+        F.sort_array(F.collect_list("turn")).alias("turns"),
     )
     if totals["count"]:
         in_order = [F.col("key"), F.col("turn")]
@@ -184,7 +185,7 @@ def format_conversations(
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add the ``turns`` parsed from formatted text, and the unescaped ``loss_text`` of its spans."""
+    """Add the ``turns`` parsed from formatted text, and its spans' unescaped ``loss_text``."""
 
     def recover(row: dict) -> dict:
         masked = [row["text"][span["start"] : span["end"]] for span in row["loss_spans"]]

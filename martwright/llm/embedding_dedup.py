@@ -41,19 +41,19 @@ def dedup_embeddings(
 ) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``, and keep one of each linked group.
 
-    Centroids are fitted on at most ``sample_rows`` vectors, which are collected. Their number is the
-    square root of the number of distinct vectors, up to ``most_cells``. Every vector then joins its
-    ``visits`` nearest cells and is compared, in double precision, with all that share one. A cell of
-    any size is compared in full, in blocks of about ``block_rows``. Exact copies are compared once.
-    With ``label_column``, only vectors of equal, non-null labels are compared.
+    Centroids are fitted on at most ``sample_rows`` vectors, which are collected. Their number is
+    the square root of the number of distinct vectors, up to ``most_cells``. Every vector then joins
+    its ``visits`` nearest cells and is compared, in double precision, with all that share one. A
+    cell of any size is compared in full, in blocks of about ``block_rows``. Exact copies are
+    compared once. With ``label_column``, only vectors of equal, non-null labels are compared.
 
     Returns:
         For every row its id, ``n_links`` (the other rows linked to it directly), ``component_id``
-        (the smallest id that links lead to) and ``kept`` (whether that is its own). No link is below
-        the threshold; one is missed only if its ends share no cell. A vector that is null, empty,
-        zero or not finite links with nothing, and a shorter one counts as filled with zeros. Rows
-        are told apart by content: repeated rows link with each other and get the same result, and
-        a null id is kept only in a group without any id. An empty table stays empty.
+        (the smallest id that links lead to) and ``kept`` (whether that is its own). No link is
+        below the threshold; one is missed only if its ends share no cell. A vector that is null,
+        empty, zero or not finite links with nothing, and a shorter one counts as filled with zeros.
+        Rows are told apart by content: repeated rows link with each other and get the same result,
+        and a null id is kept only in a group without any id. An empty table stays empty.
     """
     if not 0 < threshold <= 1 or min(visits, most_cells, sample_rows) < 1:
         raise ValueError("Need 0 < threshold <= 1, and at least one visit, cell and sample row")

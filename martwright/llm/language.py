@@ -56,7 +56,8 @@ class LanguageModel:
         data, offsets = bytes_of(texts)
         overlap = max(len(weights) for weights in self.filters) - 1
         stride, lengths = _WINDOW - overlap, np.diff(offsets)
-        owners, places = run_places(np.maximum(np.ceil((lengths - overlap) / stride), 1).astype(int))
+        windows = np.maximum(np.ceil((lengths - overlap) / stride), 1).astype(int)
+        owners, places = run_places(windows)
         starts = offsets[owners] + places * stride
         sizes = np.minimum(offsets[owners + 1] - starts, _WINDOW)
 
@@ -127,9 +128,9 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Learn languages from the rows that have a label and a letter, or give None if none has.
 
-    At most ``most_windows`` windows of 64 bytes are collected, about equally many for each language,
-    from anywhere in their texts. Hashes of the texts choose them, so copies count once and the
-    model does not depend on how the rows are partitioned.
+    At most ``most_windows`` windows of 64 bytes are collected, about equally many for each
+    language, from anywhere in their texts. Hashes of the texts choose them, so copies count once
+    and the model does not depend on how the rows are partitioned.
     """
     if not widths or not all(1 <= width < _WINDOW for width in widths):
         raise ValueError(f"Filter widths must lie between 1 and {_WINDOW - 1}")
@@ -203,7 +204,7 @@ def _sample_windows(rows: DataFrame, most: int, seed: int) -> pa.Table:
 def _fit(
     model: LanguageModel, windows: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> None:
-    """Train by Adam with a falling rate. Half of the windows are cut short, to learn short texts."""
+    """Train by Adam with a falling rate. Half the windows are cut, to learn short texts too."""
     data, offsets = bytes_of(windows)
     data, lengths = _padded(data), np.diff(offsets)
     means = [np.zeros_like(values) for values in model.parameters]

@@ -25,7 +25,7 @@ _CROWD = 32
 
 
 class _Probe(NamedTuple):
-    """Where a line looks for one segment of the lines that are ``shorter_by`` so many characters."""
+    """Where a line looks for one segment of lines that are ``shorter_by`` so many characters."""
 
     shorter_by: int
     segment: int
@@ -198,8 +198,8 @@ def _similar_to_earlier(candidates: DataFrame, edits: int) -> DataFrame:
 def _alphabet_parts(line: Column, edits: int) -> Column:
     """Hash what remains of a line in each of ``2 * edits + 1`` parts of the alphabet.
 
-    An edit touches at most two parts, so similar lines agree in one. Unlike segments, the parts tell
-    apart lines that differ in a single field, wherever it stands.
+    An edit touches at most two parts, so similar lines agree in one. Unlike segments, the parts
+    tell apart lines that differ in a single field, wherever it stands.
     """
     count = 2 * edits + 1
 

@@ -1,11 +1,12 @@
 """Near-duplicate documents, by weighted MinHash over TF-IDF word shingles.
 
-Signatures come from Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010).
-Texts that agree in a band of theirs are candidates, and are linked only if their weighted Jaccard
-similarity, computed in full, reaches the threshold.
+Signatures come from Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching"
+(2010). Texts that agree in a band of theirs are candidates, and are linked only if their weighted
+Jaccard similarity, computed in full, reaches the threshold.
 
 A text's weight is either *shared*, in shingles that some other text has too, or *private*. Private
-weight only enlarges a union, which gives upper bounds that discard candidates without losing a link.
+weight only enlarges a union, which gives upper bounds that discard candidates without losing a
+link.
 """
 
 from __future__ import annotations
@@ -81,10 +82,10 @@ def duplicate_classes(
 
     Returns:
         For every row its id, ``class_id`` (the class's smallest id), ``class_size`` in rows, and
-        ``kept``, which is true for exactly one row of each class, even among repeated rows. Null ids
-        come last, and a hash of the text orders rows of one id. Texts of any length count whole. One
-        shorter than a shingle is a single shingle. One without words matches only its exact copies,
-        and null counts as empty. An empty table stays empty.
+        ``kept``, which is true for exactly one row of each class, even among repeated rows. Null
+        ids come last, and a hash of the text orders rows of one id. Texts of any length count
+        whole. One shorter than a shingle is a single shingle. One without words matches only its
+        exact copies, and null counts as empty. An empty table stays empty.
     """
     members = _members(docs, minhash, id_column, text_column)
     # Two steps, so that a row repeated billions of times needs no array of that length.
@@ -163,9 +164,8 @@ def _members(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str
     keyed = docs.select(
         document_key(column(id_column), _fingerprint(text)).alias("doc"), text.alias("text")
     )
-    counted = checkpoint(
-        keyed.groupBy("doc", F.octet_length("text").alias("bytes")).agg(F.count("*").alias("copies"))
-    )
+    by_doc = keyed.groupBy("doc", F.octet_length("text").alias("bytes"))
+    counted = checkpoint(by_doc.agg(F.count("*").alias("copies")))
     class_facts = F.min("keeper").alias("keeper"), F.sum("class_size").alias("class_size")
     texts, totals = checkpoint_with_totals(
         counted.withColumns({"keeper": F.col("doc"), "class_size": F.col("copies")})
@@ -311,7 +311,7 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _verify_tile(tile: pa.Table, cutoff: float) -> pa.Table:
-    """Compare a tile's probes with its other block. Only links that join components are returned."""
+    """Compare a tile's probes with its other block, and give the links that join components."""
     is_target = pc.equal(tile["block"], tile["high_block"]).to_numpy()
     is_probe = pc.and_(pc.equal(tile["block"], tile["low_block"]), tile["is_probe"]).to_numpy()
     labels = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
@@ -319,7 +319,8 @@ def _verify_tile(tile: pa.Table, cutoff: float) -> pa.Table:
     whole = shared + tile["private"].to_numpy()
     cuts = offsets_of(pc.list_value_length(tile["shingles"]).to_numpy())
     weights = pc.list_flatten(tile["weights"]).to_numpy()
-    distinct, shingles = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
+    hashes = pc.list_flatten(tile["shingles"]).to_numpy()
+    distinct, shingles = np.unique(hashes, return_inverse=True)
 
     links = []
     for probe in np.flatnonzero(is_probe):

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with block-at-a-time pruning.
 
-The method is that of Mallia et al., "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024),
-with a vector's dimensions as its terms. Weights may be negative, so blocks keep their minima too.
-It prunes best where weights are sparse or neighbouring ids are alike, and is exact either way.
+The method is that of Mallia et al., "Faster Learned Sparse Retrieval with Block-Max Pruning"
+(2024), with a vector's dimensions as its terms. Weights may be negative, so blocks keep their
+minima too. It prunes best where weights are sparse or neighbouring ids are alike, and is exact
+either way.
 """
 
 from __future__ import annotations
@@ -108,7 +109,9 @@ def top_k_search(
         .applyInArrow(search, "query_id bigint, match_id bigint, score bigint")
     )
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
-    ranked = hits.select("query_id", F.row_number().over(ranking).alias("rank"), "match_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(ranking).alias("rank"), "match_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 

@@ -64,7 +64,7 @@ def write_shards(placed: DataFrame, folder: str) -> None:
 
 
 def _preferences(shard: int, slots: int) -> Iterator[int]:
-    """Walk the slots from the shard's own start by its own stride. In a prime table none is missed."""
+    """Walk the slots from a shard's own start by its own stride. A prime number misses none."""
     digest = hashlib.sha256(f"shard {shard}".encode()).digest()
     start = int.from_bytes(digest[:16], "big") % slots
     stride = int.from_bytes(digest[16:], "big") % (slots - 1) + 1

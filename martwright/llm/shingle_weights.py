@@ -2,8 +2,8 @@
 
 A corpus has about as many distinct shingles as words, so their frequencies can be neither collected
 nor broadcast. Texts are hashed into chunks and shingles into buckets, both of bounded size. Each
-chunk sends each bucket one packet with its own counts, and gets the corpus's counts back in the same
-order. A shingle that a third of the texts share thus costs one entry per chunk.
+chunk sends each bucket one packet with its own counts, and gets the corpus's counts back in the
+same order. A shingle that a third of the texts share thus costs one entry per chunk.
 """
 
 from __future__ import annotations
@@ -110,7 +110,9 @@ def _skip_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _postings(chunk: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """List each shingle's hash, its text and how often it stands there, ordered by hash."""
-    parts = [shingle_hashes(part, width) for batch in chunk["text"].chunks for part in slices(batch)]
+    parts = [
+        shingle_hashes(part, width) for batch in chunk["text"].chunks for part in slices(batch)
+    ]
     hashes, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]

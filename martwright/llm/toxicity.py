@@ -59,7 +59,7 @@ class Lexicon:
     def scan(self, words: Words) -> Iterator[tuple[int, Segments]]:
         """Yield each text's number of words and its maximal-scoring segments."""
         stems = [_stems(words.vocabulary, length) for length in _STEM_LENGTHS]
-        places = pc.coalesce(*[pc.index_in(kind, self.terms) for kind in (words.vocabulary, *stems)])
+        places = pc.coalesce(*[pc.index_in(t, self.terms) for t in (words.vocabulary, *stems)])
         scores = self.log_odds[places.fill_null(len(self.terms)).to_numpy()][words.codes]
         for start, end in zip(words.offsets.tolist(), words.offsets[1:].tolist()):
             yield end - start, maximal_segments(scores[start:end])
@@ -138,7 +138,9 @@ def train_toxicity_model(
     return ToxicityModel(learn(overall), chance, curve, significance)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, and its significant ``passages``.
 
     A passage has a ``start`` and an ``end`` in code points, end excluded, its ``log_odds`` and its
@@ -219,7 +221,8 @@ def _learn_lexicon(
         return Lexicon(pa.array([], pa.string()), np.zeros(1))
     shares, left_over = counts[0] / counts[0].sum(), counts.astype(float)
     letters = pc.list_element(pc.split_pattern(terms, _STEM_MARK), 0)
-    kinds = [pc.equal(terms, letters), *[pc.equal(terms, _stems(letters, n)) for n in _STEM_LENGTHS]]
+    forms = [letters, *[_stems(letters, length) for length in _STEM_LENGTHS]]
+    kinds = [pc.equal(terms, form) for form in forms]
 
     def log_odds(by_label: np.ndarray) -> np.ndarray:
         rates = by_label / shares + prior_count

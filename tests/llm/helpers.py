@@ -42,7 +42,9 @@ def levenshtein(left: str, right: str) -> int:
     for down, character in enumerate(left, start=1):
         above, row = row, [down]
         for across, other in enumerate(right):
-            row.append(min(above[across] + (character != other), above[across + 1] + 1, row[-1] + 1))
+            row.append(
+                min(above[across] + (character != other), above[across + 1] + 1, row[-1] + 1)
+            )
     return row[-1]
 
 

@@ -48,7 +48,9 @@ def test_blocks_and_shared_cells_count_every_link_once(planted, either_join):
 
 def test_default_cells_find_nearly_all_links_and_no_false_one(planted):
     rows, linked = planted
-    found = dedup_embeddings(rows, label_column="label", sample_rows=300).orderBy("vec_id").collect()
+    found = dedup_embeddings(
+        rows, label_column="label", sample_rows=300
+    ).orderBy("vec_id").collect()
     links, truth = np.array([row.n_links for row in found]), linked.sum(axis=1)
     assert (links <= truth).all()
     assert links.sum() >= 0.99 * truth.sum()
@@ -60,7 +62,9 @@ def test_odd_rows(frame):
     rows = [(100 + n, vector, 0) for n, vector in enumerate(alone)]
     rows += [(120, [1.0], None), (121, [1.0], None), (122, [1.0], 1), (123, [1.0] * 20_000, 0)]
     group = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300], 0), (None, [1e-300, 0.0], 0)]
-    found = dedup_embeddings(with_clashing_columns(frame(rows + group, VECTORS)), label_column="label")
+    found = dedup_embeddings(
+        with_clashing_columns(frame(rows + group, VECTORS)), label_column="label"
+    )
     assert bag(found) == bag(
         [(n, 0, n, True) for n, _, _ in rows] + [(n, 3, 1, n == 1) for n, _, _ in group]
     )

@@ -41,7 +41,9 @@ def test_gradients_equal_finite_differences():
 
 
 def test_unseen_texts_get_their_language(frame, model):
-    rows = [(text_in(lang, seed, 3 + seed % 40), lang) for lang in SYLLABLES for seed in range(50, 90)]
+    rows = [
+        (text_in(lang, seed, 3 + seed % 40), lang) for lang in SYLLABLES for seed in range(50, 90)
+    ]
     assert model.languages == sorted(SYLLABLES)
     for row in identify_language(frame(rows, LABELLED), model).collect():
         assert row.lang_pred == row.lang and 0.5 < row.score <= 1
@@ -68,5 +70,7 @@ def test_odd_rows(frame, model):
 
 
 def test_without_examples_every_text_is_undetermined(frame):
-    found = identify_language(frame([(1, "words")], DOCS), train_language_model(frame([], LABELLED)))
+    found = identify_language(
+        frame([(1, "words")], DOCS), train_language_model(frame([], LABELLED))
+    )
     assert found.collect() == [(1, "words", "und", 0.0)]

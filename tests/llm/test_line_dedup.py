@@ -84,7 +84,9 @@ def test_very_long_lines_are_compared_whole(frame):
 
 
 def test_odd_rows(frame):
-    rows = [(None, "one\ntwo"), (1, None), (2, ""), (3, "one\n\none"), (3, "one\n\none"), (4, "one")]
+    rows = [
+        (None, "one\ntwo"), (1, None), (2, ""), (3, "one\n\none"), (3, "one\n\none"), (4, "one")
+    ]
     found = dedup_lines(with_clashing_columns(frame(rows, DOCS)))
     texts = ["two", None, "", "one\n", "one\n", ""]
     assert bag(found.select("doc_id", "text", "line", "doc")) == bag(

@@ -61,7 +61,8 @@ def test_odd_rows(frame):
 
 def test_empty_tables_and_a_lone_row_give_no_hits(frame):
     none, one = frame([], VECTORS), frame([(1, [2])], VECTORS)
-    assert [top_k_search(*sides, 3).count() for sides in [(none, one), (one, none), (one, one)]] == [0] * 3
+    for queries, documents in [(none, one), (one, none), (one, one)]:
+        assert top_k_search(queries, documents, 3).count() == 0
     assert bag(top_k_search(one, one, 3, skip_own=False)) == bag([(1, 1, 1, 4)])
 
 
