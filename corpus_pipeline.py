@@ -1,8 +1,8 @@
 """From raw documents to a clean, deduplicated, mixed and tokenized training corpus.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the last
-return the columns of ``documents``. Other columns are dropped, and an empty table stays empty. The
-operators state what becomes of nulls, ties and repeated rows; no stage cuts a text short.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the
+last return the columns of ``documents``. Other columns are dropped, and an empty table stays empty.
+The operators state what becomes of nulls, ties and repeated rows; no stage cuts a text short.
 """
 
 from __future__ import annotations
