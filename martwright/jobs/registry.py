@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,5 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(job: Job) -> str | None:
     """Read the SQL that states a job's result over the source tables, if there is any."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
