@@ -10,7 +10,7 @@ from martwright.llm.language import identify_language, train_language_model
 from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.minhash import duplicate_classes
 from martwright.llm.mixing import mix_sources
-from martwright.llm.pieces import decode_pieces, encode_pieces
+from martwright.llm.pieces import round_trip_pieces
 from martwright.llm.search import quantize, top_k_search
 from martwright.llm.sharding import assign_shards
 from martwright.llm.toxicity import score_toxicity, train_toxicity_model
@@ -18,10 +18,18 @@ from martwright.sources.declared import Source
 
 DOCUMENTS = Source(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Source("labels", {"doc_id": "bigint", "toxic": "int"})
-EMBEDDINGS = Source("embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "int"})
+EMBEDDINGS = Source(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "int"}
+)
 CONVERSATIONS = Source(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )
@@ -99,13 +107,13 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
-    """Add each text's ``ids``, their number, and checksums of them and of the text they decode to."""
+    """Add each text's ``ids``, their number, and checksums of them and of their decoded text."""
     digests = {
         "n_tokens": F.size("ids").cast("bigint"),
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_pieces(encode_pieces(docs)).withColumns(digests).drop("decoded")
+    return round_trip_pieces(docs).withColumns(digests).drop("decoded")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -1,8 +1,8 @@
 """Encoding text with a SentencePiece vocabulary of the merge (BPE) type, and decoding it again.
 
-Adjacent symbols wait in an agenda, and the pair whose piece scores best is merged first. No merge can
-span two characters that stand side by side in no piece, so a text is cut there into runs, mostly
-words. A task merges each distinct run once, checks it against the sentencepiece library, and
+Adjacent symbols wait in an agenda, and the pair whose piece scores best is merged first. No merge
+can span two characters that stand side by side in no piece, so a text is cut there into runs,
+mostly words. A task merges each distinct run once, checks it against the sentencepiece library, and
 assembles whole batches from the results with Arrow.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.names import column
 from martwright.llm.batches import batch_function, cut_bytes, offsets_of
-from martwright.llm.frames import text_of
+from martwright.llm.frames import text_of, with_fields
 from martwright.llm.words import starts_character
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -60,7 +60,8 @@ class PieceCodec:
     def merge(self, run: str) -> list[int]:
         """Encode normalised text. Among pairs of equal score the leftmost is merged first."""
         costs, length = self._costs, len(run)
-        # A symbol is known by its start. It ends where the next starts, or at 0 once it is absorbed.
+        # A symbol is known by its start. It ends where the next starts, or at 0 once it is
+        # absorbed.
         ends, previous = list(range(1, length + 2)), list(range(-1, length))
         agenda = [
             (cost, start, start + 1, start + 2)
@@ -100,6 +101,11 @@ class PieceCodec:
         texts = [self._library.decode(row) if len(row) else "" for row in lists]
         return pa.array(texts, pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Give the ``ids`` of each non-null text, and the text ``decoded`` from them."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """Cut texts wherever no piece can span. Also give each text's first run, then the end."""
         joined, text_starts = "".join(texts), offsets_of([len(text) for text in texts])
@@ -142,11 +148,11 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, each whole text's pieces as the library gives them, without begin or end ids.
 
-    ``model_path`` defaults to ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names. The model
-    is sent with the job, so executors need not see the file. Nothing is shuffled.
+    ``model_path`` defaults to ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names. The
+    model is sent with the job, so executors need not see the file. Nothing is shuffled.
 
-    Every row is encoded on its own, however long or often repeated. A null or empty text has no ids,
-    and an empty table stays empty.
+    Every row is encoded on its own, however long or often repeated. A null or empty text has no
+    ids, and an empty table stays empty.
     """
     model = _read_model(model_path)
     encode = batch_function(lambda: PieceCodec(model).encode, "array<int>")
@@ -162,6 +168,15 @@ def decode_pieces(
     return rows.withColumn("decoded", decode(column(ids_column).cast("array<int>")))
 
 
+def round_trip_pieces(
+    docs: DataFrame, model_path: str | None = None, *, text_column: str = "text"
+) -> DataFrame:
+    """Add both ``ids`` and ``decoded``, in one Python worker per task instead of two."""
+    model = _read_model(model_path)
+    both = batch_function(lambda: PieceCodec(model).round_trip, "ids array<int>, decoded string")
+    return with_fields(docs, both(text_of(text_column)))
+
+
 def _read_model(path: str | None) -> bytes:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Name a model file, or set TOKENIZER_DIR to the folder of the default one")

@@ -18,10 +18,13 @@ from martwright.llm.pieces import (
     PieceMismatchError,
     decode_pieces,
     encode_pieces,
+    round_trip_pieces,
 )
 from tests.llm.helpers import DOCS, prose, with_clashing_columns
 
-_TRICKY = st.lists(st.sampled_from(["<s>", "<unk>", "<0x41>", "the", *" ▁\n\t.=-aé😀\x00"])).map("".join)
+_TRICKY = st.lists(
+    st.sampled_from(["<s>", "<unk>", "<0x41>", "the", *" ▁\n\t.=-aé😀\x00"])
+).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +59,9 @@ def test_a_full_memory_is_emptied_without_changing_the_ids(model, library, monke
     monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 100)
     codec = PieceCodec(model)
     for seed in (1, 2, 1):
-        assert codec.encode(pa.array([prose(50, seed)]))[0].as_py() == library.encode(prose(50, seed))
+        assert codec.encode(
+            pa.array([prose(50, seed)])
+        )[0].as_py() == library.encode(prose(50, seed))
 
 
 def test_a_disagreement_with_the_library_is_an_error(model, monkeypatch):
@@ -66,13 +71,16 @@ def test_a_disagreement_with_the_library_is_an_error(model, monkeypatch):
         codec.encode(pa.array(["some words"]))
 
 
-def test_odd_rows(frame, library):
+@pytest.mark.parametrize(
+    "both", [round_trip_pieces, lambda rows: decode_pieces(encode_pieces(rows))]
+)
+def test_odd_rows(frame, library, both):
     rows = [(1, None), (2, ""), (None, " a  b "), (3, "x"), (3, "x"), (4, prose(2_000, 1) * 200)]
-    coded = decode_pieces(encode_pieces(with_clashing_columns(frame(rows, DOCS)))).collect()
+    coded = both(with_clashing_columns(frame(rows, DOCS))).collect()
     assert [(row.doc_id, row.ids, row.decoded) for row in coded] == [
         (doc_id, library.encode(text or ""), text or "") for doc_id, text in rows
     ]
-    assert decode_pieces(encode_pieces(frame([], DOCS))).collect() == []
+    assert both(frame([], DOCS)).collect() == []
 
 
 def test_null_and_control_ids_decode_to_nothing(frame, library):
