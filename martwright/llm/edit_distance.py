@@ -36,10 +36,16 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
         return F.array(*[F.when(p == "", F.array()).otherwise(F.split(p, "")) for p in parts])
 
     gap = F.abs(F.length(left) - F.length(right))
-    start = _shared_run(left, right, shortest, lambda run, _: run + 1)
+    start = shared_start(left, right)
     return F.when(gap <= limit, let(start, after_start)).when(gap > limit, limit + 1)
 
 
+def shared_start(left: Column, right: Column) -> Column:
+    """Count the code points with which two texts both begin."""
+    shortest = F.least(F.length(left), F.length(right))
+    return _shared_run(left, right, shortest, lambda run, _: run + 1)
+
+
 def _shared_run(
     left: Column, right: Column, most: Column, position: Callable[[Column, Column], Column]
 ) -> Column:
@@ -50,8 +56,12 @@ def _shared_run(
         agrees = (step <= most - run) & (left.substr(start, step) == right.substr(start, step))
         return F.when(agrees, run + step).otherwise(run)
 
-    steps = F.lit([1 << power for power in range(30, -1, -1)])
-    return let(most, lambda most: F.aggregate(steps, F.lit(0), lambda r, s: extend(r, s, most)))
+    def bisect(most: Column) -> Column:
+        powers = F.sequence(F.length(F.bin(most)) - 1, F.lit(0))
+        steps = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+        return F.aggregate(steps, F.lit(0), lambda run, step: extend(run, step, most))
+
+    return let(most, bisect)
 
 
 def _banded(both: Column, limit: int) -> Column:

@@ -1,35 +1,22 @@
 """Removing lines that repeat, exactly or within a few edits, anywhere in a corpus.
 
-Similar lines are found by the partition join of Li et al., "Pass-Join" (2011). A line is cut into
-one segment more than the edits allowed, so a similar line must contain one of them untouched, near
-its old position. All steps are DataFrame functions. Only hashes are shuffled for the corpus as a
-whole; text is fetched just for the lines that meet another one in the index.
+Lines meet in a segment index and are verified by their edit distance, all in DataFrame functions.
+Only hashes are indexed for the corpus as a whole; text is fetched just for the lines that meet.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import column
 from martwright.llm.edit_distance import MOST_EDITS, edit_distance
 from martwright.llm.frames import document_key, let, look_up, pack, unpack
+from martwright.llm.segment_index import CROWD, probes, split_crowds
 from martwright.session import checkpoint
 
 # Together these 96 bits stand for a line's text.
 _LINE = ["line_hash", "line_check"]
-# An index entry with more segments than this, as from a template, is split before comparing.
-_CROWD = 32
-
-
-class _Probe(NamedTuple):
-    """Where a line looks for one segment of lines that are ``shorter_by`` so many characters."""
-
-    shorter_by: int
-    segment: int
-    shift: int
 
 
 def dedup_lines(
@@ -83,35 +70,10 @@ def has_content(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def _probes(edits: int) -> list[_Probe]:
-    """List the substrings that a line must look up, beginning with its own segments.
-
-    Some untouched segment i has at most i edits before it and the rest after it, which bounds its
-    shift from both sides.
-    """
-    probes = [
-        _Probe(gap, segment, shift)
-        for gap in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(gap - shift) <= edits - segment
-    ]
-    return sorted(probes, key=lambda probe: (probe.shorter_by, abs(probe.shift)))
-
-
 def _hashed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Give each non-blank line's ``place``, its hashes, and the index ``keys`` of its probes."""
     line, length = F.col("line"), F.col("length")
-
-    def key(probe: _Probe) -> Column:
-        indexed_length = length - probe.shorter_by
-        start, end = (
-            F.floor(indexed_length.cast("bigint") * cut / (edits + 1)).cast("int")
-            for cut in (probe.segment, probe.segment + 1)
-        )
-        piece = line.substr(start + probe.shift + 1, end - start)
-        return F.xxhash64(indexed_length, F.lit(probe.segment), piece)
-
+    keys = F.array(*[probe.key(line, length) for probe in probes(edits)])
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(has_content(line))
@@ -120,7 +82,7 @@ def _hashed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
             F.struct("doc", "line_no").alias("place"),
             F.xxhash64(line).alias("line_hash"),
             F.hash(line).alias("line_check"),
-            F.when(length >= min_length, F.array(*map(key, _probes(edits)))).alias("keys"),
+            F.when(length >= min_length, keys).alias("keys"),
         )
     )
 
@@ -142,24 +104,22 @@ def _candidates(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
     ``meetings`` lists the index entries where it does.
     """
-    entries = lines.select("place", *_LINE, F.posexplode("keys").alias("probe", "key")).withColumn(
-        "is_segment", F.col("probe") <= edits
-    )
+    entries = lines.select("place", *_LINE, F.posexplode("keys").alias("probe", "key"))
     shared = (
         entries.groupBy("key")
         .agg(
-            F.count_if("is_segment").alias("segments"),
+            F.count_if(F.col("probe") <= edits).alias("segments"),
             (F.min("line_check") != F.max("line_check")).alias("is_mixed"),
         )
         .where(F.col("is_mixed") & (F.col("segments") > 0))
-        .select("key", (F.col("segments") > _CROWD).alias("is_crowded"))
+        .select("key", (F.col("segments") > CROWD).alias("is_crowded"))
     )
     wanted = (
         look_up(entries, ["key"], shared, "inner")
         .groupBy(*_LINE)
         .agg(
             F.min("place").alias("place"),
-            F.collect_set(F.struct("key", "is_segment", "is_crowded")).alias("meetings"),
+            F.collect_set(F.struct("key", "probe", "is_crowded")).alias("meetings"),
         )
         .groupBy("place.doc")
         .agg(F.collect_list(F.struct("place", "meetings")).alias("wanted"))
@@ -178,16 +138,15 @@ def _similar_to_earlier(candidates: DataFrame, edits: int) -> DataFrame:
     A semi-join stops at a line's first match and emits no pairs. Every entry is held against the
     segments under its key, and a segment also against the mere probes, since either may be earlier.
     """
-    is_segment = F.col("is_segment")
-    parts = F.when(F.col("is_crowded"), _alphabet_parts(F.col("line"), edits))
-    entries = candidates.select("place", "line", F.inline("meetings")).withColumn(
-        "part", F.explode(parts.otherwise(F.lit([0])))
-    )
+    is_segment, is_crowded = F.col("is_segment"), F.col("is_crowded")
+    met = candidates.select("place", "line", F.inline("meetings"))
+    calm, crowded = (met.where(kind).drop("is_crowded") for kind in (~is_crowded, is_crowded))
+    entries = calm.unionByName(split_crowds(crowded, edits))
+    entries = entries.withColumn("is_segment", F.col("probe") <= edits)
     sought = F.when(is_segment, F.lit([True, False])).otherwise(F.lit([True]))
     own = entries.withColumn("seeks_segment", F.explode(sought)).alias("own")
     conditions = [
         F.col("own.key") == F.col("other.key"),
-        F.col("own.part") == F.col("other.part"),
         F.col("own.seeks_segment") == F.col("other.is_segment"),
         F.col("own.place") > F.col("other.place"),
         edit_distance(F.col("own.line"), F.col("other.line"), edits) <= edits,
@@ -195,23 +154,6 @@ def _similar_to_earlier(candidates: DataFrame, edits: int) -> DataFrame:
     return own.join(entries.alias("other").hint("merge"), conditions, "left_semi").select("place")
 
 
-def _alphabet_parts(line: Column, edits: int) -> Column:
-    """Hash what remains of a line in each of ``2 * edits + 1`` parts of the alphabet.
-
-    An edit touches at most two parts, so similar lines agree in one. Unlike segments, the parts
-    tell apart lines that differ in a single field, wherever it stands.
-    """
-    count = 2 * edits + 1
-
-    def hashed(codes: Column, part: Column) -> Column:
-        return F.xxhash64(part, F.filter(codes, lambda code: code % count == part))
-
-    return let(
-        F.transform(F.split(line, ""), lambda character: F.ascii(character)),
-        lambda codes: F.transform(F.lit(list(range(count))), lambda part: hashed(codes, part)),
-    )
-
-
 def _line_numbers(chosen: Column) -> Column:
     return F.sort_array(F.collect_set(F.when(chosen, F.col("place.line_no"))))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.edit_distance import edit_distance
 from martwright.llm.line_dedup import dedup_lines
+from martwright.llm.segment_index import CROWD, split_crowds
 from tests.helpers import bag
-from tests.llm.helpers import DOCS, levenshtein, prose, with_clashing_columns
+from tests.llm.helpers import DOCS, levenshtein, made_up_words, prose, with_clashing_columns
 
 ALPHABET = "abcé😀 "
 
@@ -75,6 +76,20 @@ def test_lines_from_one_template_lose_no_match(frame, either_join):
     assert sorted(dedup_lines(frame(rows, DOCS)).collect()) == expected
 
 
+def test_a_crowd_with_scattered_edits_loses_no_match(frame):
+    rng, start, end = random.Random(0), "The start that all of them share", prose(5, 1)
+    rows = as_documents([start + edited(end, rng.randint(1, 4), rng) for _ in range(160)], rng)
+    expected = list(against_every_earlier_line(rows, 2, 20))
+    assert sorted(dedup_lines(frame(rows, DOCS)).collect()) == expected
+
+
+def test_a_crowd_that_differs_in_one_short_field_is_split_into_small_keys(frame):
+    names = {name[:7] for name in made_up_words(5_000, seed=0) if len(name) >= 7}
+    crowd = [(n, f"This was posted by {name} a while ago", 0, 0) for n, name in enumerate(names)]
+    split = split_crowds(frame(crowd, "place int, line string, key bigint, probe int"), edits=2)
+    assert split.groupBy("key").count().agg(F.max("count")).first()[0] <= CROWD
+
+
 def test_very_long_lines_are_compared_whole(frame):
     line = prose(15_000, 1)
     rows = [(1, line), (2, f"X{line[1:-1]}X"), (3, f"{line[:500]}YY{line[502:-1]}Y")]
