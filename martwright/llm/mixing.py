@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import column
-from martwright.llm.frames import draw, pack, unpack
+from martwright.llm.frames import draw, look_up, pack, unpack
 from martwright.operators.joins import KeyedRows, total_bytes
 from martwright.operators.ordering import with_row_numbers
-from martwright.session import checkpoint_with_totals
+from martwright.session import checkpoint, checkpoint_with_totals
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -32,6 +32,7 @@ def mix_sources(
     share: float = 1.0,
     most_repeats: int = 3,
     seed: int = 0,
+    trials: int = 32,
     keep_unused: bool = False,
     size: Column | None = None,
     id_column: str = "doc_id",
@@ -48,6 +49,8 @@ def mix_sources(
     Args:
         weights: Either by source name, where an unlisted source weighs nothing, or a sequence that
             repeats over the sources in code point order, null last.
+        trials: How many seeds are tried for each source, to use the one that comes nearest its
+            target. With one, chance can leave a source of few documents far off.
         keep_unused: Also return each document that is left out, once, with a null ``copy_no``.
         size: A document's size, such as a column of token counts. By default its number of words.
 
@@ -58,16 +61,17 @@ def mix_sources(
         text alone. Texts of any length count whole. An empty table stays empty.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(values) < 0 or share < 0 or most_repeats < 1:
-        raise ValueError("Need weights, none of them or share negative, and most_repeats >= 1")
+    if not values or min(values) < 0 or share < 0 or min(most_repeats, trials) < 1:
+        raise ValueError("Need weights and a share of at least 0, and a repeat and a trial")
     text, source = column(text_column), column(source_column).cast("string")
     sized = pack(
         docs,
         source=F.coalesce(F.concat(F.lit(_NAMED), source), F.lit("")),
         size=word_count(text) if size is None else F.coalesce(size, F.lit(0)),
-        luck=draw(seed, column(id_column), text),
+        identity=F.xxhash64(column(id_column), text),
     )
-    sources = _weighted(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    sizes = checkpoint(sized.drop("row"))
+    sources = _weighted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     sources, totals = checkpoint_with_totals(
         sources, corpus=F.sum("source_size"), size=total_bytes(sources.schema)
     )
@@ -76,13 +80,22 @@ def mix_sources(
     target = F.least(F.col("weight") * level, ceiling)
     targets = sources.select("source", "source_size", target.alias("target"))
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate).cast("int") + (F.col("luck") < rate % 1).cast("int")
-    emit = F.explode_outer if keep_unused else F.explode
-    mixed = (
-        KeyedRows(sized, ["source"])
+    rate = F.zeroifnull(F.try_divide("target", "source_size"))
+    is_lucky = draw(seed, F.col("identity"), F.col("trial")) < rate % 1
+    copies = F.floor(rate).cast("int") + is_lucky.cast("int")
+    miss = F.abs(F.sum(F.col("size") * copies) - F.col("target")).alias("miss")
+    plans = (
+        KeyedRows(sizes, ["source"])
         .join(targets, size=totals["size"])
-        .withColumn("copy_no", emit(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+        .groupBy(*targets.columns, "trial")
+        .agg(miss)
+        .groupBy(*targets.columns)
+        .agg(F.min(F.struct("miss", "trial"))["trial"].alias("trial"))
+    )
+    emit = F.explode_outer if keep_unused else F.explode
+    mixed = look_up(sized, ["source"], plans, "inner").withColumn(
+        "copy_no", emit(F.when(copies > 0, F.sequence(F.lit(1), copies)))
     )
     return unpack(mixed, {n: F.col(n) for n in ("size", "source_size", "target", "copy_no")})
 
