@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,7 @@ def dedup_embeddings(
     )
     total = totals["vectors"]
     sample = bounded_sample(distinct, draw(0, F.col("high_hash")), sample_rows, total)
-    cells = min(math.ceil(math.sqrt(total)), most_cells)
-    centroids = spherical_kmeans(_unit_rows(sample.select("vector").toArrow()["vector"]), cells)
+    centroids = _fit_centroids(sample, min(math.ceil(math.sqrt(total)), most_cells))
 
     block_rows = block_rows or piece_size(rows.sparkSession, total * visits, *_BLOCK_ROWS)
     found = _compare_in_cells(distinct, centroids, visits, threshold, block_rows)
@@ -101,6 +101,13 @@ def spherical_kmeans(units: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
+def _fit_centroids(sample: DataFrame, cells: int) -> np.ndarray:
+    """Fit centroids of the usual length, so that one overlong vector cannot inflate them all."""
+    vectors = sample.select("vector").toArrow()["vector"]
+    usual = pc.quantile(pc.list_value_length(vectors), interpolation="higher")[0].as_py()
+    return spherical_kmeans(_unit_rows(vectors, usual), cells)
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     matrix = matrix_of(vectors, width).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme components finite.

@@ -10,8 +10,7 @@ import numpy as np
 
 # Segments from this score upward, in nats, make up the tail that is fitted.
 _TAIL_START = 4.0
-# Beyond this excess a segment only counts as "larger", so that a wrong label cannot flatten the
-# fit.
+# Beyond this excess a segment only counts as "larger", so a wrong label cannot flatten the fit.
 _TAIL_LENGTH = 8.0
 # Log-likelihood ratios decay at rate 1 in theory. That weighs as much as so many observed segments.
 _THEORY_WEIGHT = 20

@@ -127,7 +127,9 @@ def train_toxicity_model(
     terms, counts = _count_terms(examples)
     learn = partial(_learn_lexicon, terms, prior_count=prior_count, least_evidence=least_evidence)
     overall = counts.sum(axis=1)
-    trials = _out_of_fold(examples, [learn(overall - counts[:, fold]) for fold in range(_FOLDS)])
+    lexicons = [learn(overall - counts[:, fold]) for fold in range(_FOLDS)]
+    # The bound is applied again, since one labelled id may have any number of texts.
+    trials = _out_of_fold(examples, lexicons).limit(most_examples).toArrow().to_pylist()
 
     clean = [trial for trial in trials if not trial["toxic"]]
     chance = ExtremeValues.fit(
@@ -244,8 +246,8 @@ def _learn_lexicon(
     return Lexicon(terms.filter(is_telling), log_odds(with_rest))
 
 
-def _out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> list[dict]:
-    """Collect each example's label, length and segment scores under its fold's lexicon."""
+def _out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
+    """Give each example's label, length and segment scores under its fold's lexicon."""
     kind = pa.struct({"length": pa.int64(), "scores": pa.list_(pa.float64())})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,8 +259,7 @@ def _out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> list[dict]:
                 yield own.select(["family", "toxic"]).append_column("trial", pa.array(trials, kind))
 
     returns = "family bigint, toxic boolean, trial struct<length: bigint, scores: array<double>>"
-    trials = examples.mapInArrow(scan, returns).select("family", "toxic", "trial.*").toArrow()
-    return trials.sort_by([("family", "ascending"), ("toxic", "ascending")]).to_pylist()
+    return examples.mapInArrow(scan, returns).orderBy("family", "toxic").select("toxic", "trial.*")
 
 
 def _fit_curve(surprises: np.ndarray, labels: np.ndarray) -> np.ndarray:

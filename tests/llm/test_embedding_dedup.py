@@ -48,9 +48,7 @@ def test_blocks_and_shared_cells_count_every_link_once(planted, either_join):
 
 def test_default_cells_find_nearly_all_links_and_no_false_one(planted):
     rows, linked = planted
-    found = dedup_embeddings(
-        rows, label_column="label", sample_rows=300
-    ).orderBy("vec_id").collect()
+    found = sorted(dedup_embeddings(rows, label_column="label", sample_rows=300).collect())
     links, truth = np.array([row.n_links for row in found]), linked.sum(axis=1)
     assert (links <= truth).all()
     assert links.sum() >= 0.99 * truth.sum()

@@ -64,8 +64,8 @@ def test_odd_rows(frame, model):
     rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (None, "данету"), (4, "данету"), (4, "данету")]
     found = identify_language(with_clashing_columns(frame(rows, DOCS)), model).collect()
     assert [(row.doc_id, row.text, row.label) for row in found] == [(*r, "label") for r in rows]
-    verdicts = [(row.lang_pred, row.score) for row in found]
-    assert verdicts == [("und", 0.0)] * 3 + [("cy", pytest.approx(found[3].score))] * 3
+    answers = [(row.lang_pred, row.score) for row in found]
+    assert answers == [("und", 0.0)] * 3 + [("cy", pytest.approx(found[3].score))] * 3
     assert identify_language(frame([], DOCS), model).collect() == []
 
 

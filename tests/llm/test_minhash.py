@@ -58,9 +58,8 @@ def corpus() -> list[str]:
     rng = random.Random(0)
 
     def edited(words: list[str], edits: int) -> list[str]:
-        changed = dict(
-            zip(rng.sample(range(len(words)), edits), made_up_words(edits, rng.random()))
-        )
+        places = rng.sample(range(len(words)), edits)
+        changed = dict(zip(places, made_up_words(edits, rng.random())))
         return [changed.get(place, word) for place, word in enumerate(words)]
 
     texts = [made_up_words(60, seed) + made_up_words(40, -1) for seed in range(2, 30)]
@@ -87,9 +86,8 @@ def test_samples_agree_as_often_as_the_weights_overlap(spread):
     rng, hashes = np.random.default_rng(0), scramble(np.arange(600, dtype=np.uint64) + 10**6)
     left = rng.uniform(0.1, 5, 600)
     right = left * rng.lognormal(0, spread, 600)
-    agreed = weighted_samples(hashes, left, 4_000) == weighted_samples(
-        hashes[::-1], right[::-1], 4_000
-    )
+    in_reverse = weighted_samples(hashes[::-1], right[::-1], 4_000)
+    agreed = weighted_samples(hashes, left, 4_000) == in_reverse
     similarity = np.minimum(left, right).sum() / np.maximum(left, right).sum()
     assert agreed.mean() == pytest.approx(similarity, abs=0.025)
 
