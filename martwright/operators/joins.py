@@ -26,6 +26,7 @@ UNBOUNDED = math.inf
 
 _TINY_BYTES = 16 * 1024
 _SLOT_BYTES = 8
+_ESTIMATE_MARGIN = 16
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 200
 _SALT = "_salt"
@@ -43,8 +44,17 @@ def total_bytes(schema: T.StructType) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def measure(rows: DataFrame) -> int:
-    """Scan rows to learn how many bytes they take in memory."""
+def measure(rows: DataFrame) -> float:
+    """Scan rows to learn their bytes in memory, unless their files are far too large to broadcast.
+
+    Spark's estimate knows nothing of filters, so it is trusted only for plain columns of files.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    steps = {line.lstrip(" +-").partition(" ")[0] for line in plan.toString().splitlines()}
+    if steps <= {"Project", "Relation"}:
+        at_least = plan.stats().sizeInBytes() / _ESTIMATE_MARGIN
+        if not fits_broadcast(rows.sparkSession, at_least):
+            return UNBOUNDED
     return rows.agg(total_bytes(rows.schema)).first()[0]
 
 

@@ -58,3 +58,10 @@ def test_with_broadcasts_off_only_a_tiny_lookup_is_sent(spark, skewed, lookup_ro
 def test_joins_that_would_repeat_salted_lookup_rows_are_rejected(skewed):
     with pytest.raises(ValueError, match="full"):
         KeyedRows(skewed, ["k"]).join(skewed, "full")
+
+
+def test_files_far_too_large_to_broadcast_are_not_scanned_unless_filtered(spark, tmp_path):
+    spark.range(50_000).select(F.xxhash64("id").alias("k")).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert (measure(keys), measure(keys.where("k = 0"))) == (UNBOUNDED, 0)
