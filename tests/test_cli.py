@@ -31,3 +31,11 @@ def test_a_failing_check_sets_the_exit_status(schema, data, capsys):
     assert names_in(schema) == ["stg_event_summary", "stg_events", "user_totals"]
     assert main(["project", "run", "test", *options, "events_incremental"]) == 1
     assert "fail: unique(events_incremental.event_id)" in capsys.readouterr().out
+
+
+def test_a_checked_build_is_retried_for_its_failures_only(schema, data, capsys):
+    command = ["project", "build", *data, "--schema", schema.name]
+    selection = ["--select", "stg_events", "events_incremental"]
+    assert main([*command, *selection]) == main([*command, "--retry", *selection]) == 1
+    printed = capsys.readouterr().out
+    assert printed.count("failed: events_incremental") == 2 and "kept: stg_events" in printed
