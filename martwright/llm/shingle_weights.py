@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import bytes_of, cut_bytes, run_starts, slices
 from martwright.llm.frames import piece_size
 from martwright.llm.words import shingle_hashes
+from martwright.session import shuffle_partitions
 
 # The fewest and the most bytes of text in a chunk. There are as many buckets as chunks.
 _CHUNK_BYTES = (1 << 18, 1 << 23)
@@ -69,6 +70,7 @@ def map_weighted_shingles(
     """
     chunk_bytes = piece_size(texts.sparkSession, distinct_bytes, *_CHUNK_BYTES)
     pieces = max(math.ceil(distinct_bytes / chunk_bytes), 1)
+    tasks = min(pieces, shuffle_partitions(texts.sparkSession))
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _packets(chunk["chunk"][0], _postings(chunk, shingle_words)[0], pieces)
@@ -82,17 +84,20 @@ def map_weighted_shingles(
         return consume(WeightedShingles(nodes, owners, hashes, weights, frequency > 1))
 
     # Both uses of the chunks read the same shuffle, which is the only one that carries text.
+    # Pieces are dealt out by number, since a hash would give some tasks several times their share.
     chunks = (
         texts.mapInArrow(_skip_recent_copies, texts.schema)
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.lit(pieces)))
-        .repartition("chunk")
+        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.lit(pieces)).cast("int"))
+        .repartitionById(tasks, "chunk")
         .dropDuplicates(["chunk", "node"])
         .groupBy("chunk")
     )
     replies = (
-        chunks.applyInArrow(ask, "chunk bigint, bucket bigint, keys binary, counts binary")
+        chunks.applyInArrow(ask, "chunk int, bucket int, keys binary, counts binary")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_add_up, "chunk bigint, bucket bigint, counts binary")
+        .applyInArrow(_add_up, "chunk int, bucket int, counts binary")
+        .repartitionById(tasks, "chunk")
     )
     return chunks.cogroup(replies.groupBy("chunk")).applyInArrow(weigh, returns)
 
@@ -124,7 +129,7 @@ def _packets(chunk: pa.Scalar, hashes: np.ndarray, buckets: int) -> pa.Table:
     """Count a chunk's sorted hashes, and pack them by bucket."""
     firsts = np.flatnonzero(run_starts(hashes))
     distinct, counts = hashes[firsts], np.diff(firsts, append=len(hashes)).astype(_COUNT)
-    bucket = ((distinct >> 32) * buckets >> 32).astype(np.int64)
+    bucket = ((distinct >> 32) * buckets >> 32).astype(np.int32)
     cuts = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
     keys = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
     return pa.table(
