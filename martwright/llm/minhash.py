@@ -5,8 +5,7 @@ Signatures come from Ioffe, "Improved Consistent Sampling, Weighted Minhash and
 Jaccard similarity, computed in full, reaches the threshold.
 
 A text's weight is either *shared*, in shingles that some other text has too, or *private*. Private
-weight only enlarges a union, which gives upper bounds that discard candidates without losing a
-link.
+weight only enlarges a union, which gives bounds that discard candidates without losing a link.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ _SIGNED = (
     "shingles array<bigint>, weights array<double>, buckets array<bigint>"
 )
 # The fewest and the most shingles in a block of a bucket that is too large for one task.
-_BLOCK_SHINGLES = (10_000, 500_000)
+_BLOCK_SHINGLES = (2_500, 500_000)
+# A text counts as so many shingles more, which bounds the texts in a block however short they are.
+_TEXT_OVERHEAD = 100
 _SAMPLED_AT_ONCE = 256
 # Keeps the order of a floating-point sum from deciding a tie with the threshold.
 _TOLERANCE = 1e-9
@@ -258,7 +259,8 @@ def _followers(signed: DataFrame, cutoff: float) -> DataFrame:
     most 1 / (1 + both oddnesses), and at most shared / (private + the other's whole weight).
     """
     shared, private = F.col("shared"), F.col("private")
-    member = F.struct((private / shared).alias("oddness"), "node", F.size("shingles").alias("size"))
+    size = F.size("shingles") + _TEXT_OVERHEAD
+    member = F.struct((private / shared).alias("oddness"), "node", size.alias("size"))
     entries = signed.select(
         F.explode("buckets").alias("bucket"), member.alias("member"), shared, private
     )
