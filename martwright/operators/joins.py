@@ -1,7 +1,8 @@
 """Joins of a large table, in which one key may hold a third of the rows, to a keyed lookup.
 
 A lookup whose size is known to be small is broadcast, so the large table is not shuffled at all.
-Beyond that size both sides are shuffled, and the hot keys are salted across all tasks.
+Beyond that size both sides are shuffled, and the hot keys are salted across all tasks. While a
+filter of the lookup's keys can still be broadcast, rows without a partner skip that shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.names import column, columns
+from martwright.operators.key_filter import KeyFilter, hash_alike
 from martwright.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.martwright.broadcastBytes"
@@ -58,15 +60,20 @@ def measure(rows: DataFrame) -> float:
     return rows.agg(total_bytes(rows.schema)).first()[0]
 
 
-def fits_broadcast(spark: SparkSession, size: float) -> bool:
-    """Tell whether so many bytes may go to every executor.
+def broadcast_limit(spark: SparkSession) -> int:
+    """Give the most bytes that may go to every executor.
 
     A session that has turned automatic broadcasts off gets only tiny ones.
     """
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         limit = min(limit, _TINY_BYTES)
-    return size <= limit
+    return limit
+
+
+def fits_broadcast(spark: SparkSession, size: float) -> bool:
+    """Tell whether so many bytes may go to every executor."""
+    return size <= broadcast_limit(spark)
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -97,34 +104,43 @@ class KeyedRows:
         how: str = "inner",
         *,
         size: float | None = None,
+        key_count: int | None = None,
         where: Column | None = None,
     ) -> DataFrame:
         """Add the columns of a lookup that has the same key columns and few rows per key.
 
         ``size`` is an upper bound on the lookup's bytes; without it the lookup is measured.
+        ``key_count`` is one on its keys. With it, only the rows that pass a filter of those keys
+        are shuffled. A left or anti join then reads the rows twice, so they must not be random.
         ``where`` is a further condition that partners must meet.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined by {how!r}")
-        rows, keys = self.rows, self.keys
-        if fits_broadcast(rows.sparkSession, measure(lookup) if size is None else size):
-            lookup = F.broadcast(lookup)
-        else:
-            rows, lookup = self._salted(lookup)
-            keys += (_SALT,)
-
-        twins = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
-        conditions = [column(key) == F.col(twin) for key, twin in twins.items()]
-        if where is not None:
-            conditions.append(where)
-        joined = rows.join(lookup.withColumnsRenamed(twins), conditions, how)
-        return joined.drop(_SALT, *twins.values())
+        if fits_broadcast(self.rows.sparkSession, measure(lookup) if size is None else size):
+            return _join(self.rows, F.broadcast(lookup), self.keys, how, where)
+
+        hopeful, alone = (self.rows, None) if key_count is None else self.sift(lookup, key_count)
+        joined = _join(*self._salted(hopeful, lookup), (*self.keys, _SALT), how, where).drop(_SALT)
+        if alone is None or how in ("inner", "left_semi"):
+            return joined
+        added = joined.schema.fields[len(alone.columns) :]
+        return joined.union(alone.select("*", *[F.lit(None).cast(f.dataType) for f in added]))
+
+    def sift(self, other: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame | None]:
+        """Part the rows that may have one of at most so many keys in ``other`` from the rest.
+
+        Where no useful filter can be broadcast, all rows may, and there is no rest.
+        """
+        if not hash_alike(self.rows, other, self.keys):
+            return self.rows, None
+        sieve = KeyFilter.of(other, self.keys, key_count, broadcast_limit(other.sparkSession))
+        return sieve.split(self.rows) if sieve else (self.rows, None)
 
     def _filter_by_keys(self, other: DataFrame, how: str) -> DataFrame:
         wanted = other.select(*columns(self.keys))
         return self.join(wanted.where(has_key(self.keys)).distinct(), how, size=measure(wanted))
 
-    def _salted(self, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _salted(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Spread each hot key's rows over all salts, and copy its lookup rows to every salt.
 
         The salt is the number of the row's input partition. Unlike a hash of the row it separates
@@ -137,7 +153,7 @@ class KeyedRows:
         is_hot = key_hash.isin(self._hot_hashes)
         own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        return self.rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
+        return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
 
     @cached_property
     def _hot_hashes(self) -> list[int]:
@@ -151,3 +167,14 @@ class KeyedRows:
         heaviest = dict(counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
         fair_share = heaviest.pop(None, 0) / shuffle_partitions(self.rows.sparkSession)
         return [key_hash for key_hash, count in heaviest.items() if count > fair_share / 2]
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    """Join on equal keys, keeping the rows' columns in their order."""
+    twins = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
+    conditions = [column(key) == F.col(twin) for key, twin in twins.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(lookup.withColumnsRenamed(twins), conditions, how).drop(*twins.values())

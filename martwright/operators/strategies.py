@@ -14,6 +14,7 @@ a null in any part of the key   never matches         never matches
 
 Both start from the keys that the two sides share, which are found from the key columns alone.
 They are usually few even when the batch is large, and then the stored rows are never shuffled.
+With tens of millions of keys, a Bloom filter still keeps most other stored rows out of the shuffle.
 """
 
 from __future__ import annotations
@@ -61,11 +62,12 @@ class SharedKeys:
     def rows_matched(self, stored: DataFrame) -> DataFrame:
         """Keep the stored rows that the batch replaces."""
         candidates = KeyedRows(stored.where(self.in_range), self.keys)
-        return candidates.join(self.counts, "left_semi", size=self.size)
+        return candidates.join(self.counts, "left_semi", size=self.size, key_count=self.key_count)
 
     def rows_unmatched(self, stored: DataFrame) -> DataFrame:
         """Keep the stored rows that the batch leaves alone."""
-        return KeyedRows(stored, self.keys).join(self.counts, "left_anti", size=self.size)
+        keyed = KeyedRows(stored, self.keys)
+        return keyed.join(self.counts, "left_anti", size=self.size, key_count=self.key_count)
 
     def require_unambiguous(self) -> None:
         """Raise if a stored key has several batch rows, even identical ones."""
@@ -83,7 +85,7 @@ def key_summary(batch: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     A caller that writes the batch anyway can compute them on the way.
     """
     fields = batch.select(*columns(keys)).schema
-    summary = {"key_bytes": total_bytes(fields)}
+    summary = {"key_bytes": total_bytes(fields), "keyed_rows": F.count_if(has_key(keys))}
     for place, field in enumerate(fields):
         if isinstance(field.dataType, (T.IntegralType, T.DateType)):
             summary[f"least_{place}"] = F.min(column(field.name))
@@ -114,6 +116,8 @@ def shared_keys(
     batch_keys = batch.select(*columns(keys)).where(has_key(keys))
     if fits_broadcast(stored.sparkSession, summary["key_bytes"]):
         stored_keys = stored_keys.join(F.broadcast(batch_keys), list(keys), "left_semi")
+    else:
+        stored_keys, _ = KeyedRows(stored_keys, keys).sift(batch_keys, summary["keyed_rows"])
 
     is_stored = F.col("_is_stored")
     counts = (
