@@ -63,9 +63,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def look_up(rows: DataFrame, keys: Sequence[str], lookup: DataFrame, how: str) -> DataFrame:
-    """Evaluate a lookup once and join it: broadcast if it measures small, else hot keys salted."""
-    lookup, totals = checkpoint_with_totals(lookup, size=total_bytes(lookup.schema))
-    return KeyedRows(rows, keys).join(lookup, how, size=totals["size"])
+    """Evaluate a lookup once and join it: broadcast if it measures small, else hot keys salted.
+
+    In between, a broadcast filter of its keys keeps the rows without a partner out of the shuffle.
+    """
+    size = total_bytes(lookup.schema)
+    lookup, totals = checkpoint_with_totals(lookup, size=size, key_count=F.count("*"))
+    return KeyedRows(rows, keys).join(lookup, how, **totals)
 
 
 def bounded_sample(rows: DataFrame, luck: Column, most: int, total: int) -> DataFrame:

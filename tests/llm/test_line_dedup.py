@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from martwright.llm.edit_distance import edit_distance
 from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.segment_index import CROWD, split_crowds
-from tests.helpers import bag
+from martwright.operators.joins import BROADCAST_LIMIT_SETTING
+from martwright.session import session_settings
+from tests.helpers import bag, plan_of
 from tests.llm.helpers import DOCS, levenshtein, made_up_words, prose, with_clashing_columns
 
 ALPHABET = "abcé😀 "
@@ -76,6 +78,16 @@ def test_lines_from_one_template_lose_no_match(frame, either_join):
     assert sorted(dedup_lines(frame(rows, DOCS)).collect()) == expected
 
 
+def test_lookups_behind_a_key_filter_lose_no_match(spark, frame):
+    rng, lines = random.Random(0), [prose(6, seed) for seed in range(400)]
+    rows = as_documents(lines + [edited(line, rng.randint(0, 3), rng) for line in lines[:40]], rng)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "500"}):
+        found = dedup_lines(with_clashing_columns(frame(rows, DOCS)))
+    assert "_filter_block" in plan_of(found)
+    found = found.select("doc_id", "text", "repeated_lines", "similar_lines")
+    assert sorted(found.collect()) == list(against_every_earlier_line(rows, 2, 20))
+
+
 def test_a_crowd_with_scattered_edits_loses_no_match(frame):
     rng, start, end = random.Random(0), "The start that all of them share", prose(5, 1)
     rows = as_documents([start + edited(end, rng.randint(1, 4), rng) for _ in range(160)], rng)
