@@ -95,7 +95,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that have a cosine of 0.98, and mark the one to keep."""
-    return dedup_embeddings(EMBEDDINGS.read(spark, data_dir), label_column="label")
+    # Vectors are shuffled in their stored precision, and widened only where they are compared.
+    return dedup_embeddings(spark.read.parquet(EMBEDDINGS.path(data_dir)), label_column="label")
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -55,6 +55,18 @@ def test_default_cells_find_nearly_all_links_and_no_false_one(planted):
     assert links[truth == 1].mean() >= 0.97
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(frame):
+    """The two cosines lie on either side of the threshold, closer than a float can tell."""
+    low = np.float32(0.2)
+    high = np.nextafter(low, np.float32(1))
+    threshold = sum(1 / math.hypot(1, x) for x in (low, high)) / 2
+    rows = [(1, [1.0, 0.0]), (2, [1.0, float(low)]), (3, [1.0, -float(high)])]
+    vectors = frame(rows, "vec_id bigint, embedding array<float>")
+    assert bag(dedup_embeddings(vectors, threshold=threshold)) == bag(
+        [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    )
+
+
 def test_odd_rows(frame):
     alone = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 0) for n, vector in enumerate(alone)]
