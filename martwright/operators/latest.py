@@ -46,17 +46,22 @@ def without_repeats(
     """Do what :func:`latest_per_key` does, for stored rows whose non-null keys seldom repeat.
 
     The repeated keys are found from the key columns alone. Only their rows are ranked, and the
-    others are neither sorted nor shuffled. If they are too many to broadcast, telling the two kinds
-    apart would itself shuffle all rows, so all are ranked in that one shuffle instead.
+    others are neither sorted nor shuffled. If not even a filter of them can be broadcast, telling
+    the two kinds apart would itself shuffle all rows, so all are ranked in that one shuffle.
     """
     repeated = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    repeated, totals = checkpoint_with_totals(repeated, size=total_bytes(repeated.schema))
-    if not fits_broadcast(rows.sparkSession, totals["size"]):
-        return latest_per_key(rows, keys, order, count_as)
-    single, rivals = (
-        KeyedRows(rows, keys).join(repeated, how, size=totals["size"])
-        for how in ("left_anti", "left_semi")
+    repeated, totals = checkpoint_with_totals(
+        repeated, size=total_bytes(repeated.schema), count=F.count("*")
     )
+    keyed = KeyedRows(rows, keys)
+    if fits_broadcast(rows.sparkSession, totals["size"]):
+        rivals, single = (
+            keyed.join(repeated, how, size=totals["size"]) for how in ("left_semi", "left_anti")
+        )
+    else:
+        rivals, single = keyed.sift(repeated, totals["count"])
+    if single is None:
+        return latest_per_key(rows, keys, order, count_as)
     if count_as:
         single = single.withColumn(count_as, F.lit(1).cast("bigint"))
     return single.unionByName(latest_per_key(rivals, keys, order, count_as))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators import strategies
 from martwright.operators.joins import BROADCAST_LIMIT_SETTING, UNBOUNDED, KeyedRows, measure
 from martwright.operators.key_filter import KeyFilter
+from martwright.operators.latest import without_repeats
 from martwright.session import session_settings
 from tests.helpers import bag, plan_of
 
@@ -62,6 +63,13 @@ def test_equal_keys_in_different_forms_still_meet(spark, small_broadcasts, left,
     assert KeyedRows(rows, ["k"]).join(lookup, size=UNBOUNDED, key_count=1).count() == 1
 
 
+def test_repeats_too_many_to_broadcast_are_still_ranked_apart(spark, small_broadcasts):
+    rows = spark.range(5_500).select((F.col("id") % 5_000).alias("k"), "id")
+    winners = without_repeats(rows, ["k"], ["id"], count_as="copies")
+    assert "_filter_block" in plan_of(winners)
+    assert bag(winners) == bag((n % 5_000, n, 1 + n // 5_000) for n in range(500, 5_500))
+
+
 def test_a_merge_too_large_to_broadcast_is_filtered(spark, small_broadcasts):
     stored = spark.range(5_000).withColumn("v", F.lit("old"))
     batch = spark.range(4_700, 5_300).withColumn("v", F.lit("new"))
