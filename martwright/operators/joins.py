@@ -31,7 +31,7 @@ _SLOT_BYTES = 8
 _ESTIMATE_MARGIN = 16
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 200
-_SALT = "_salt"
+_SALT, _OTHER_SALT = "_salt", "_other_salt"
 
 
 def total_bytes(schema: T.StructType) -> Column:
@@ -126,6 +126,16 @@ class KeyedRows:
         added = joined.schema.fields[len(alone.columns) :]
         return joined.union(alone.select("*", *[F.lit(None).cast(f.dataType) for f in added]))
 
+    def paired_with(self, other: DataFrame) -> DataFrame:
+        """Inner-join stored rows of the same key columns, where either side may have hot keys.
+
+        Each side salts its own, so a key that is hot on both is cut into a grid.
+        """
+        rows, partners = self._salted(self.rows, other)
+        partners, rows = KeyedRows(other, self.keys)._salted(partners, rows, _OTHER_SALT)
+        salts = (_SALT, _OTHER_SALT)
+        return _join(rows, partners, (*self.keys, *salts), "inner", None).drop(*salts)
+
     def sift(self, other: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame | None]:
         """Part the rows that may have one of at most so many keys in ``other`` from the rest.
 
@@ -140,7 +150,9 @@ class KeyedRows:
         wanted = other.select(*columns(self.keys))
         return self.join(wanted.where(has_key(self.keys)).distinct(), how, size=measure(wanted))
 
-    def _salted(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _salted(
+        self, rows: DataFrame, lookup: DataFrame, salt: str = _SALT
+    ) -> tuple[DataFrame, DataFrame]:
         """Spread each hot key's rows over all salts, and copy its lookup rows to every salt.
 
         The salt is the number of the row's input partition. Unlike a hash of the row it separates
@@ -153,7 +165,7 @@ class KeyedRows:
         is_hot = key_hash.isin(self._hot_hashes)
         own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
+        return rows.withColumn(salt, own_salt), lookup.withColumn(salt, every_salt)
 
     @cached_property
     def _hot_hashes(self) -> list[int]:

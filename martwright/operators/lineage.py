@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import UNBOUNDED, KeyedRows, fits_broadcast, total_bytes
+from martwright.operators.joins import KeyedRows, fits_broadcast, total_bytes
 from martwright.session import checkpoint_with_totals
 
 # A checkpoint costs more than a step, so several steps are taken between two of them.
@@ -129,13 +129,9 @@ class _Steps:
         self._by_node = KeyedRows(self.pairs, ["node"])
 
     def extend(self, walks: DataFrame) -> DataFrame:
-        """Extend every walk by one step. In a large graph, much-read parents are salted."""
-        if self._is_small:
-            extended = walks.join(F.broadcast(self.pairs), "node")
-        else:
-            extended = self._by_node.join(walks, size=UNBOUNDED)
+        """Extend every walk by one step."""
         moved = {"node": F.col("reader"), "hops": F.col("hops") + self.hops}
-        return extended.withColumns(moved).drop("reader")
+        return self._with_readers(walks).withColumns(moved).drop("reader")
 
     def doubled(self, most_rows: int) -> _Steps:
         """Give steps of twice the length, so that a chain of n models takes about log n passes.
@@ -149,6 +145,15 @@ class _Steps:
         pairs = self.extend(walks).select("node", "origin").toDF("reader", "node")
         return _Steps(pairs, 2 * self.hops)
 
+    def _with_readers(self, walks: DataFrame) -> DataFrame:
+        """Broadcast whichever side is small. Else salt much-read and much-reached nodes alike."""
+        if self._is_small:
+            return walks.join(F.broadcast(self.pairs), "node")
+        walks, totals = checkpoint_with_totals(walks, size=total_bytes(walks.schema))
+        if fits_broadcast(walks.sparkSession, totals["size"]):
+            return self._by_node.join(walks, size=totals["size"])
+        return self._by_node.paired_with(walks)
+
     @cached_property
     def _double_steps(self) -> float:
         """Count the ways to take two steps: over all nodes, the steps in times the steps out."""

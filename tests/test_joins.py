@@ -40,6 +40,24 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, eight_tasks, skewed)
     assert max(plain) > 8_000 > max(salted)
 
 
+def test_keys_that_are_hot_on_either_side_or_on_both_are_spread(spark, eight_tasks):
+    def side(own_hot_key: int, name: str):
+        number = F.col("id")
+        key = F.when(number % 3 == 0, own_hot_key).when(number % 240 == 1, 7).otherwise(number)
+        return spark.range(24_000, numPartitions=8).select(key.alias("k"), number.alias(name))
+
+    left, right = side(2, "a"), side(4, "b")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        paired, plain = KeyedRows(left, ["k"]).paired_with(right), left.join(right, "k")
+        assert bag(paired) == bag(plain)
+        tasks = paired.where("k IN (2, 4)").groupBy("k", F.spark_partition_id()).count()
+        assert max(row["count"] for row in tasks.collect()) < 8_000 * 0.6
+
+        copies = spark.range(2_000, numPartitions=8).select((F.col("id") * 0).alias("k"))
+        grid = rows_per_task(KeyedRows(copies, ["k"]).paired_with(copies))
+        assert sum(grid) == 2_000**2 and max(grid) < sum(grid) / 3
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, frame, skewed):
     lookup = frame([(0, "x" * 1000)], "k bigint, v string")
     assert 1000 < measure(lookup) < 1100
