@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found within the cells of a spherical k-means clustering.
 
-The approach is that of Abbas et al., "SemDeDup" (2023). Each vector also visits the next nearest
-cells, so that pairs on a border are found as well.
+The approach is that of Abbas et al., "SemDeDup" (2023). Each vector also visits every cell whose
+border is near enough for a link to cross it, so the result is that of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import column
-from martwright.llm.batches import batch_function, matrix_of
+from martwright.llm.batches import batch_function, matrix_of, offsets_of
 from martwright.llm.frames import bounded_sample, draw, is_finite_vector, look_up, piece_size
 from martwright.llm.groups import TILE, connected_components, tiled
 from martwright.session import checkpoint, checkpoint_with_totals
@@ -26,6 +26,8 @@ _VECTOR = ["high_hash", "low_hash"]
 _BLOCK_ROWS = (128, 1_024)
 _ASSIGNED_AT_ONCE = 1_024
 _KMEANS_STEPS = 10
+# Covers the rounding of a distance that is taken from a cosine near 1.
+_SLACK = 1e-6
 
 
 def dedup_embeddings(
@@ -43,16 +45,18 @@ def dedup_embeddings(
     """Link vectors whose cosine reaches ``threshold``, and keep one of each linked group.
 
     Centroids are fitted on at most ``sample_rows`` vectors, which are collected. Their number is
-    the square root of the number of distinct vectors, up to ``most_cells``. Every vector then joins
-    its ``visits`` nearest cells and is compared, in double precision, with all that share one. A
-    cell of any size is compared in full, in blocks of about ``block_rows``. Exact copies are
-    compared once. With ``label_column``, only vectors of equal, non-null labels are compared.
+    the square root of the number of distinct vectors, up to ``most_cells``. A vector's home is its
+    nearest cell. It joins at least its ``visits`` nearest cells, and any other that a link could
+    need, and is compared in double precision with all that are at home there. A cell of any size is
+    compared in full, in blocks of about ``block_rows``. These four settings change only the cost.
+    Exact copies are compared once. With ``label_column``, only vectors of equal, non-null labels
+    are compared.
 
     Returns:
         For every row its id, ``n_links`` (the other rows linked to it directly), ``component_id``
         (the smallest id that links lead to) and ``kept`` (whether that is its own). No link is
-        below the threshold; one is missed only if its ends share no cell. A vector that is null,
-        empty, zero or not finite links with nothing, and a shorter one counts as filled with zeros.
+        below the threshold, and none is missed. A vector that is null, empty, zero or not finite
+        links with nothing, and a shorter one counts as filled with zeros.
         Rows are told apart by content: repeated rows link with each other and get the same result,
         and a null id is kept only in a group without any id. An empty table stays empty.
     """
@@ -78,8 +82,8 @@ def dedup_embeddings(
     total = totals["vectors"]
     sample = bounded_sample(distinct, draw(0, F.col("high_hash")), sample_rows, total)
     centroids = _fit_centroids(sample, min(math.ceil(math.sqrt(total)), most_cells))
+    centroids = _merge_centroids(centroids, threshold)
 
-    block_rows = block_rows or piece_size(rows.sparkSession, total * visits, *_BLOCK_ROWS)
     found = _compare_in_cells(distinct, centroids, visits, threshold, block_rows)
     component_id = F.coalesce("component_id", "id")
     return look_up(hashed.select("id", *_VECTOR), _VECTOR, _groups(distinct, found), "left").select(
@@ -95,7 +99,7 @@ def spherical_kmeans(units: np.ndarray, cells: int) -> np.ndarray:
     centroids = units[:cells].copy()
     for _ in range(_KMEANS_STEPS if len(units) else 0):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(units, centroids, 1)[:, 0], units)
+        np.add.at(sums, _nearest(units, centroids), units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return centroids
@@ -108,6 +112,15 @@ def _fit_centroids(sample: DataFrame, cells: int) -> np.ndarray:
     return spherical_kmeans(_unit_rows(vectors, usual), cells)
 
 
+def _merge_centroids(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Keep the first of centroids that are near copies, or a crowd would visit every one."""
+    kept = np.ones(len(centroids), bool)
+    for cell, centroid in enumerate(centroids):
+        if kept[cell]:
+            kept[cell + 1 :] &= centroids[cell + 1 :] @ centroid < threshold
+    return centroids[kept]
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     matrix = matrix_of(vectors, width).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme components finite.
@@ -116,33 +129,81 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
 
 
-def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """Give the numbers of each vector's ``count`` nearest centroids, in rising order."""
-    count = min(count, len(centroids))
-    nearest = np.empty((len(units), count), np.int32)
-    for start in range(0, len(units), _ASSIGNED_AT_ONCE):
-        part = slice(start, start + _ASSIGNED_AT_ONCE)
-        nearest[part] = np.argpartition(units[part] @ centroids.T, -count, axis=1)[:, -count:]
-    return np.sort(nearest, axis=1)
+def _nearest(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Give the number of each vector's nearest centroid."""
+    return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _parts(units)])
+
+
+def _parts(units: np.ndarray) -> list[np.ndarray]:
+    return np.split(units, range(_ASSIGNED_AT_ONCE, len(units), _ASSIGNED_AT_ONCE))
+
+
+def _projected(vectors: pa.Array, width: int) -> np.ndarray:
+    """Scale vectors to unit length before cutting them to ``width``, so that no distance grows."""
+    units = _unit_rows(vectors, width)
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths[lengths > width]):
+        units[lengths == length] = _unit_rows(vectors.filter(lengths == length))[:, :width]
+    return units
+
+
+def _distance(cosine: np.ndarray | float) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+
+
+def _cells_to_join(
+    units: np.ndarray, centroids: np.ndarray, visits: int, threshold: float
+) -> pa.Array:
+    """List each vector's cells, its home first. One end of every link joins the other's home.
+
+    Ends with different homes lie on either side of the plane halfway between the two centroids.
+    Their distances from it add up to at most the longest link, so one is within half of that.
+    """
+    scores = units @ centroids.T
+    home = scores.argmax(axis=1)
+    # A lead is the vector's distance from the plane, times the distance between the centroids.
+    lead = scores.max(axis=1, keepdims=True) - scores
+    joined = lead <= _distance(threshold) / 2 * _distance(centroids[home] @ centroids.T) + _SLACK
+    last = min(visits, len(centroids)) - 1
+    joined |= lead <= np.partition(lead, last, axis=1)[:, [last]]
+    rows, cells = np.nonzero(joined)
+    cells = cells[np.lexsort((cells != home[rows], rows))]
+    return pa.ListArray.from_arrays(offsets_of(joined.sum(axis=1)), cells.astype(np.int32))
 
 
 def _compare_in_cells(
-    distinct: DataFrame, centroids: np.ndarray, visits: int, threshold: float, block_rows: int
+    distinct: DataFrame,
+    centroids: np.ndarray,
+    visits: int,
+    threshold: float,
+    block_rows: int | None,
 ) -> DataFrame:
     """Give for each tile's linked nodes their ``links`` there, and a ``root`` that they reach."""
 
     def cells_of(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest(_unit_rows(vectors, centroids.shape[1]), centroids, visits)
-        lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1])
-        return lists.cast(pa.list_(pa.int32()))
+        parts = _parts(_projected(vectors, centroids.shape[1]))
+        lists = [_cells_to_join(part, centroids, visits, threshold) for part in parts]
+        return pa.concat_arrays(lists)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
     cells = batch_function(lambda: cells_of, "array<int>")(F.col("vector"))
-    placed = checkpoint(distinct.select("node", "label", "vector", "copies", cells.alias("cells")))
+    placed, totals = checkpoint_with_totals(
+        distinct.select("node", "label", "vector", "copies", cells.alias("cells")),
+        members=F.zeroifnull(F.sum(F.size("cells"))),
+    )
+    block_rows = block_rows or piece_size(placed.sparkSession, totals["members"], *_BLOCK_ROWS)
+    home = F.col("cells")[0]
+    at_home = F.col("cell") == home
     members = placed.withColumn("cell", F.explode("cells")).withColumns(
-        {"group": F.struct("label", "cell"), "size": F.lit(1), "is_probe": F.lit(True)}
+        {
+            "group": F.struct("label", "cell"),
+            "size": F.lit(1),
+            "is_probe": at_home,
+            "home": home,
+            "cells": F.when(at_home, F.col("cells")),
+        }
     )
     tiles = tiled(members, block_rows).groupBy(*TILE)
     return checkpoint(tiles.applyInArrow(compare, "node bigint, root bigint, links bigint"))
@@ -153,11 +214,12 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high, cell = (tile[name][0].as_py() for name in ("low_block", "high_block", "cell"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    home = tile["home"].to_numpy()
+    left, right = np.flatnonzero((block == low) & (home == cell)), np.flatnonzero(block == high)
     units = _unit_rows(tile["vector"])
     linked = units[left] @ units[right].T >= threshold
     if low == high:
-        linked = np.triu(linked, 1)
+        linked &= (left[:, None] < right) | (home[right] != cell)
 
     roots = np.arange(len(nodes))
     for row in np.flatnonzero(linked.any(axis=1)):
@@ -165,11 +227,12 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         if len(merged) > 1:
             roots[np.isin(roots, merged)] = merged[0]
 
-    # A pair that shares several cells is counted in the first of them.
-    cells = matrix_of(tile["cells"])
-    for own in cells[left].T:
-        for other in cells[right].T:
-            linked &= (own[:, None] != other) | (other >= cell)
+    # A pair whose ends visit each other's homes is counted in the first of the two.
+    cells = tile["cells"].take(left).combine_chunks()
+    rows, visited = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+    met_earlier = np.zeros((len(left), cell + 1), bool)
+    met_earlier[rows[visited < cell], visited[visited < cell]] = True
+    linked &= ~met_earlier[:, np.minimum(home[right], cell)]
     links = np.zeros(len(nodes), np.int64)
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked

@@ -18,6 +18,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def against_all_pairs(vectors: np.ndarray, threshold: float) -> list[tuple]:
+    linked = unit(vectors) @ unit(vectors).T >= threshold
+    np.fill_diagonal(linked, False)
+    first = smallest_reachable(range(len(linked)), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum(), first[n], first[n] == n) for n in first]
+
+
 @pytest.fixture(scope="module")
 def planted(frame):
     """Pairs around the threshold, a chain, exact copies, and one crowd of a third of the rows."""
@@ -55,6 +62,33 @@ def test_default_cells_find_nearly_all_links_and_no_false_one(planted):
     assert links[truth == 1].mean() >= 0.97
 
 
+def test_a_crowd_of_distinct_near_copies_keeps_all_its_links(frame):
+    rng = np.random.default_rng(0)
+    vectors = unit(rng.normal(size=(10_200, 64)))
+    vectors[:3_400] = unit(vectors[0] + rng.normal(0, 0.0125, (3_400, 64)))
+    truth = [((part @ vectors.T) >= 0.98).sum(axis=1) - 1 for part in np.split(vectors, 10)]
+    rows = frame([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)
+    found = sorted(dedup_embeddings(rows, label_column="label").collect())
+    assert sum(row.n_links for row in found) == np.sum(truth)
+    assert [row.n_links for row in found] == np.concatenate(truth).tolist()
+    assert [row.component_id for row in found] == [0] * 3_400 + list(range(3_400, 10_200))
+
+
+@pytest.mark.parametrize(("threshold", "block_rows"), [(0.5, None), (0.7, 20)])
+def test_links_beyond_the_nearest_cells_are_found(frame, threshold, block_rows):
+    vectors = np.random.default_rng(0).normal(size=(900, 16))
+    rows = frame([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)
+    found = dedup_embeddings(rows, threshold=threshold, block_rows=block_rows)
+    assert bag(found) == bag(against_all_pairs(vectors, threshold))
+
+
+def test_vectors_longer_than_the_centroids_link_by_their_whole_length(frame):
+    vectors = np.random.default_rng(0).normal(size=(600, 17))
+    vectors[:, 16] = np.where(np.arange(600) < 60, 40, 0)
+    rows = [(n, np.trim_zeros(vector, "b").tolist(), 0) for n, vector in enumerate(vectors)]
+    assert bag(dedup_embeddings(frame(rows, VECTORS))) == bag(against_all_pairs(vectors, 0.98))
+
+
 def test_single_precision_vectors_are_compared_in_double_precision(frame):
     """The two cosines lie on either side of the threshold, closer than a float can tell."""
     low = np.float32(0.2)
